@@ -18,6 +18,11 @@ def finite_or_null(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
+def canonical(value: Column) -> Column:
+    """The value with one bit pattern for zero and one for NaN. A stream's state compares its keys by their bits."""
+    return F.nanvl(value + 0.0, F.lit(math.nan))
+
+
 def floor_div(value: Column, divisor: int) -> Column:
     """Integer division that rounds down, exact over the whole 64-bit range."""
     return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("long")

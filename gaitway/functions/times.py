@@ -24,7 +24,7 @@ def event_time(time_ns: Column) -> Column:
 
     A double resolves about 240 ns at today's dates, so a reading just before a window's edge counts as on it.
     """
-    return (time_ns / 1e9).cast("timestamp")
+    return F.timestamp_micros(F.floor(time_ns / NANOS_PER_SECOND * MICROS_PER_SECOND))
 
 
 def period_number(instant: Column | str, seconds: int) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from gaitway.operators.samples import latest_windows
 from gaitway.sources.files import require_apart
 from gaitway.sources.tables import read_table, replace_partitions, replace_table
 
+log = logging.getLogger(__name__)
+
 
 def backfill(
     spark: SparkSession, source: str, target: str, spec: WindowSpec = STANDARD_WINDOWS, bands: Bands = STANDARD_BANDS
@@ -24,19 +28,23 @@ def backfill(
     return replace_partitions(labelled.withColumn("event_date", utc_date("event_timestamp")), target, "event_date")
 
 
-def newest_profile(profiles: DataFrame) -> tuple[int, Bands]:
-    """The id and limits of the newest row of a table of candidate limits."""
-    row = profiles.orderBy(F.desc("profile_id")).first()
-    if row is None:
-        raise ValueError("there is no profile to take limits from")
-    return row.profile_id, Bands(row.stationary_below, row.walking_below, row.running_below)
-
-
 def relabel(spark: SparkSession, source: str, profiles: str, target: str) -> DataFrame:
-    """Write and return an activity table's windows as the newest profile labels them. The source stays as it is."""
+    """Write and return an activity table's windows as the newest profile labels them. The source stays as it is.
+
+    While there is no profile, nothing is written and no rows are returned.
+    """
     require_apart(spark, source, target)
-    profile_id, bands = newest_profile(read_table(spark, profiles, schemas.BAND_PROFILES))
-    windows = latest_windows(read_table(spark, source, schemas.ACTIVITIES)).select(
+    activities = read_table(spark, source, schemas.ACTIVITIES)
+    newest = read_table(spark, profiles, schemas.BAND_PROFILES).orderBy(F.desc("profile_id")).first()
+    if newest is None:
+        log.warning("%s has no profile to take limits from; %s is left as it is", profiles, target)
+        return _relabelled(activities.limit(0), None, STANDARD_BANDS)
+    bands = Bands(newest.stationary_below, newest.walking_below, newest.running_below)
+    return replace_table(_relabelled(activities, newest.profile_id, bands), target, "event_date")
+
+
+def _relabelled(activities: DataFrame, profile_id: int | None, bands: Bands) -> DataFrame:
+    windows = latest_windows(activities).select(
         *WINDOW_KEY,
         "avg_magnitude",
         F.col("activity").alias("old_activity"),
@@ -44,7 +52,7 @@ def relabel(spark: SparkSession, source: str, profiles: str, target: str) -> Dat
         "log_offset",
         utc_date("event_timestamp").alias("event_date"),
     )
-    return replace_table(label_windows(windows, bands), target, "event_date")
+    return label_windows(windows, bands)
 
 
 def compact(spark: SparkSession, source: str, target: str) -> DataFrame:

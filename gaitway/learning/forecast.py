@@ -18,6 +18,9 @@ from gaitway.learning.features import on_training_day
 from gaitway.operators.blocks import OWNED, split_into_blocks, within_block
 from gaitway.sources.files import checkpointed
 
+# About how old a window's readings are when its label reaches the dashboard.
+HORIZON_SECONDS = 20
+
 # The numbers of labels (with one for any other text), levels of intensity and trends that situations are made of.
 _SHAPE = (len(ACTIVITIES) + 1, 16, 3)
 _TREND_SECONDS = 6
@@ -26,7 +29,7 @@ _TREND_FROM = 0.08
 _PRIOR_STRENGTH = 50.0
 
 
-def forecast_activity(windows: DataFrame, horizon_seconds: int = 20) -> DataFrame:
+def forecast_activity(windows: DataFrame, horizon_seconds: int = HORIZON_SECONDS) -> DataFrame:
     """For the held-out days' windows whose later label is known: that label, and its forecast probabilities."""
     examples = checkpointed(forecast_examples(windows, horizon_seconds))
     table = outcome_table(examples.where(on_training_day()))
@@ -36,7 +39,9 @@ def forecast_activity(windows: DataFrame, horizon_seconds: int = 20) -> DataFram
     )
 
 
-def forecast_examples(windows: DataFrame, horizon_seconds: int, block_seconds: int = HOUR) -> DataFrame:
+def forecast_examples(
+    windows: DataFrame, horizon_seconds: int = HORIZON_SECONDS, block_seconds: int = HOUR
+) -> DataFrame:
     """Each window's ``situation``, from itself and earlier windows only, with the ``later_activity`` that followed."""
     back, ahead = _TREND_SECONDS * MICROS_PER_SECOND, horizon_seconds * MICROS_PER_SECOND
     in_block = within_block(SESSION_KEY)

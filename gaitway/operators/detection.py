@@ -9,7 +9,7 @@ from gaitway.config import SESSION_KEY, STANDARD_BANDS, STANDARD_WINDOWS, Bands,
 from gaitway.functions.motion import AXES, activity_confidence, activity_label, has_finite_axes, norm
 from gaitway.functions.times import plus_seconds
 from gaitway.operators.joins import join_with_nulls
-from gaitway.operators.samples import timed_acceleration
+from gaitway.operators.samples import timed_acceleration, with_canonical_axes
 from gaitway.operators.windows import aggregate_windows, pane_start, spread_over_windows, watermarked, window_means
 
 # Limits that suit the standard deviation of magnitude, which is undefined for a window of one sample.
@@ -39,7 +39,7 @@ def detect_deduplicated(
 ) -> DataFrame:
     """Like :func:`detect_activity`, but equal readings count once. Adds each window's ``reading_count``."""
     identity = ["time_ns", *SESSION_KEY, *AXES]
-    samples = timed_acceleration(readings)
+    samples = with_canonical_axes(timed_acceleration(readings))
     if samples.isStreaming:
         # A reading matters until its last window ends, so it is admitted and remembered by that later time. Delaying
         # the watermark by as much leaves it where plain detection has it, and event time can then take it over.

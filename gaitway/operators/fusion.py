@@ -10,7 +10,7 @@ from gaitway.functions.motion import AXES
 from gaitway.functions.numbers import is_finite
 from gaitway.functions.times import NANOS_PER_MILLI
 from gaitway.operators.blocks import BLOCK, OFFSET, split_into_blocks
-from gaitway.operators.samples import filter_sensor, measure
+from gaitway.operators.samples import filter_sensor, measure, with_canonical_axes
 from gaitway.operators.windows import watermarked
 
 
@@ -25,7 +25,7 @@ def fuse_motion(readings: DataFrame, tolerance_ms: int = 50, spec: WindowSpec =
     def side(sensor: str, reach: int) -> DataFrame:
         used = measure(filter_sensor(readings, sensor).dropna(subset=[*SESSION_KEY, "time_ns"]))
         kept = used.where(is_finite("magnitude")).select(*SESSION_KEY, "time_ns", *AXES, "event_time", "magnitude")
-        distinct = watermarked(kept, spec).dropDuplicates().drop(*AXES)
+        distinct = watermarked(with_canonical_axes(kept), spec).dropDuplicates().drop(*AXES)
         return split_into_blocks(distinct, F.col("time_ns"), max(4 * tolerance, 1), reach, reach)
 
     accel, gyro = side(ACCELEROMETER, 0).alias("accel"), side(GYROSCOPE, tolerance).alias("gyro")

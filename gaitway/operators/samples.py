@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaitway.config import ACCELEROMETER, SESSION_KEY, WINDOW_KEY
-from gaitway.functions.motion import magnitude
-from gaitway.functions.numbers import is_finite
+from gaitway.functions.motion import AXES, magnitude
+from gaitway.functions.numbers import canonical, is_finite
 from gaitway.functions.times import event_time
 
 
@@ -21,6 +21,11 @@ def measure(readings: DataFrame) -> DataFrame:
     return readings.withColumns({"event_time": event_time(F.col("time_ns")), "magnitude": magnitude()})
 
 
+def with_canonical_axes(readings: DataFrame) -> DataFrame:
+    """Make axes that are equal as numbers equal as bits, ahead of dropping duplicates from a stream."""
+    return readings.withColumns({axis: canonical(F.col(axis)) for axis in AXES})
+
+
 def timed_acceleration(readings: DataFrame) -> DataFrame:
     """What detection works on: the accelerometer readings that have a time, measured, repeats included."""
     return measure(filter_sensor(readings).where(F.col("time_ns").isNotNull()))

@@ -17,7 +17,9 @@ def watermarked(samples: DataFrame, spec: WindowSpec) -> DataFrame:
 
 def aggregate_windows(samples: DataFrame, spec: WindowSpec, *aggregates: Column) -> DataFrame:
     """One row per non-empty window: ``event_timestamp`` (its end), its keys and the aggregates."""
-    window = F.window("event_time", f"{spec.size_seconds} seconds", f"{spec.slide_seconds} seconds")
+    # Spark aligns the starts of windows with the slide; the offset aligns their ends instead.
+    offset = -spec.size_seconds % spec.slide_seconds
+    window = F.window("event_time", *(f"{n} seconds" for n in (spec.size_seconds, spec.slide_seconds, offset)))
     grouped = samples.groupBy(window, *spec.keys).agg(*aggregates)
     return grouped.select(F.col("window.end").alias("event_timestamp"), "*").drop("window")
 

@@ -12,7 +12,7 @@ from gaitway.operators.records import decode_activities, header
 from gaitway.operators.samples import timed_acceleration
 from gaitway.plans.inputs import sensor_topic, stream, table
 from gaitway.sources.deliveries import DailyDeliveries
-from gaitway.sources.files import run_folder
+from gaitway.sources.files import make_folder, run_folder
 from gaitway.sources.tables import read_table, stream_table
 from gaitway.sources.topics import FolderTopic
 from gaitway.streaming import detection as live
@@ -60,6 +60,7 @@ def stream_detect_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_detect_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run live detection once per day of the reading log, resuming one checkpoint; tell which run closed a window."""
     deployment = live.Deployment(run_folder(spark, "detect-daily"))
+    make_folder(spark, deployment.topic.path)
     deliveries = DailyDeliveries(sensor_topic(data_dir).read(spark), "log_time")
     for day in deliveries:
         finish(deployment.start(FolderTopic(deliveries.inbox).read_stream(spark), tags={"emitted_after": day}))
@@ -100,8 +101,9 @@ def stream_detect_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_detect_own_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run live detection once per day of arrivals, judging lateness by each device's own clock."""
     root, tracker = run_folder(spark, "detect-own-clock"), OwnClockDetection()
+    make_folder(spark, f"{root}/windows")
     deliveries = DailyDeliveries(table(spark, data_dir, "readings"), "received_at")
     for _ in deliveries:
         readings = stream_table(spark, deliveries.inbox, schemas.READINGS)
-        finish(start_tracker(readings, tracker, root, f"{root}/_checkpoint"))
-    return read_output(spark, tracker, root)
+        finish(start_tracker(tracker, readings, f"{root}/windows", f"{root}/checkpoint"))
+    return read_output(spark, tracker, f"{root}/windows")

@@ -53,5 +53,5 @@ def stream_motion_fusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _track_activities(spark: SparkSession, data_dir: str, tracker: Tracker) -> DataFrame:
     root = run_folder(spark, tracker.name)
-    finish(start_tracker(stream(spark, data_dir, "activities"), tracker, f"{root}/events", f"{root}/checkpoint"))
+    finish(start_tracker(tracker, stream(spark, data_dir, "activities"), f"{root}/events", f"{root}/checkpoint"))
     return read_output(spark, tracker, f"{root}/events")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from importlib import resources
 
-_INCLUDE = re.compile(r"\$\{(\w+)(?::(\w+))?\}")
+_INCLUDE = re.compile(r"\$\{(\w+)(?::([^}]+))?\}")
 
 
 def read_sql(name: str, relation: str = "") -> str:

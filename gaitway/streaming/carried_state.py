@@ -42,7 +42,7 @@ class Tracker(Protocol):
 
 
 def start_tracker(
-    rows: DataFrame, tracker: Tracker, folder: str, checkpoint: str, interval: str | None = None
+    tracker: Tracker, rows: DataFrame, folder: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Start or resume a tracker on a stream, appending its output to ``folder``."""
     pin_settings(rows.sparkSession, checkpoint, tracker.name)
