@@ -6,23 +6,33 @@ A typed ``from_json`` field does neither, but is cheaper, so each decoder picks
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # How JSON text spells the doubles that have no digits.
 NON_FINITE_NAMES = ("NaN", "Infinity", "-Infinity")
 
 
-def json_object(text: Column, fields: str) -> Column:
-    """Generator of one value per row: the parsed ``fields``, or null unless the text is one JSON object in UTF-8.
+def with_json_object(rows: DataFrame, column: str, fields: str) -> DataFrame:
+    """Add ``document``: the ``fields`` parsed from a column, or null unless it holds one JSON object in UTF-8.
 
     The text is parsed inside an enclosing object, because ``from_json`` alone ignores whatever follows the first
-    value and answers broken input with the same all-null struct as ``{}``. Being a generator keeps the optimizer
-    from copying the parse into every filter and column that uses one of the fields.
+    value and answers broken input with the same all-null struct as ``{}``. Passing the result through a generator
+    keeps the optimizer from copying the parse into every filter and column that uses one of the fields.
     """
-    enclosed = F.concat(F.lit('{"document":'), F.try_validate_utf8(text.cast("string")), F.lit(',"whole":true}'))
+    text = F.try_validate_utf8(F.col(column).cast("string"))
+    enclosed = F.concat(F.lit('{"document":'), text, F.lit(',"whole":true}'))
     parsed = F.from_json(enclosed, f"document struct<{fields}>, whole boolean", {"allowSingleQuotes": "false"})
-    return F.explode(F.transform(F.array(parsed), lambda outer: F.when(outer["whole"], outer["document"])))
+    return (
+        rows.select("*", F.inline(F.array(parsed)))
+        .withColumn("document", F.when(F.col("whole"), F.col("document")))
+        .drop("whole")
+    )
+
+
+def reread(text: Column, key: str, kind: str = "variant") -> Column:
+    """One member of a JSON object, parsed again. For the rare values that a first, cheaper reading leaves in doubt."""
+    return F.from_json(text.cast("string"), f"`{key}` {kind}")[key]
 
 
 def member(value: Column, path: str) -> Column:
@@ -40,9 +50,13 @@ def as_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def as_text(value: Column) -> Column:
-    """A JSON string as it is, null as null, and any other value as compact JSON."""
-    return value.cast("string")
+def as_text(value: Column, verbatim: Column) -> Column:
+    """A JSON string as it is, null as null, and any other value as compact JSON.
+
+    A variant sorts keys and drops trailing zeros, so values that could have either are taken from ``verbatim``.
+    """
+    is_plain = F.schema_of_variant(value).isin("STRING", "VOID", "BIGINT", "BOOLEAN")
+    return F.when(~is_plain, verbatim).otherwise(value.cast("string"))
 
 
 def as_integer(value: Column, kind: str = "bigint") -> Column:
@@ -57,4 +71,4 @@ def as_double(value: Column) -> Column:
 
 def as_double_or_name(value: Column) -> Column:
     """Like :func:`as_double`, but NaN and the infinities may also come in quotes."""
-    return F.coalesce(as_double(value), F.when(as_text(value).isin(*NON_FINITE_NAMES), value.try_cast("double")))
+    return F.coalesce(as_double(value), F.when(as_string(value).isin(*NON_FINITE_NAMES), value.try_cast("double")))

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaitway.functions.json_values import NON_FINITE_NAMES, as_double, as_double_or_name, as_string, json_object
+from gaitway.config import ACTIVITIES
+from gaitway.functions.json_values import (
+    NON_FINITE_NAMES,
+    as_double,
+    as_double_or_name,
+    as_string,
+    reread,
+    with_json_object,
+)
 from gaitway.functions.keys import record_key
 from gaitway.functions.motion import AXES, has_finite_axes
 from gaitway.functions.numbers import is_finite
@@ -20,7 +28,7 @@ ORIGIN_HEADERS = ("request_id", "item_index")
 _READING_RECORD = ", ".join(f"{field}: {kind}" for _, field, kind in READING_FIELDS)
 _ACTIVITY_RECORD = (
     "timestamp: string, sessionId: string, deviceId: string, "
-    "activity: variant, confidence: variant, avg_magnitude: variant"
+    "activity: string, confidence: double, avg_magnitude: double"
 )
 _QUOTED_AXIS = f'("[xyz]":)"({"|".join(NON_FINITE_NAMES)})"'
 
@@ -42,14 +50,11 @@ def encode_readings(readings: DataFrame, headers: Sequence[str] = ()) -> DataFra
 
 def decode_readings(records: DataFrame) -> DataFrame:
     """Add ``readable`` and the typed reading columns. An absent or mistyped field nulls only its own column."""
-    document, text = F.col("document"), F.col("record_value").cast("string")
+    document = F.col("document")
     columns = {column: document[field] for column, field, _ in READING_FIELDS}
-    for axis in AXES:
-        # The typed parser takes a quoted "NaN" for a number, so the few non-finite values get a second, strict look.
-        strict = as_double(F.from_json(text, f"{axis} variant")[axis])
-        columns[axis] = F.when(~is_finite(document[axis]), strict).otherwise(document[axis])
+    columns |= {axis: _number(axis, as_double) for axis in AXES}
     return (
-        records.withColumn("document", json_object(text, _READING_RECORD))
+        with_json_object(records, "record_value", _READING_RECORD)
         .withColumns({"readable": document.isNotNull(), **columns})
         .drop("document")
     )
@@ -86,16 +91,18 @@ def encode_activities(activities: DataFrame, headers: Sequence[str] = ()) -> Dat
 def decode_activities(records: DataFrame) -> DataFrame:
     """Add the typed activity columns and ``valid``: whether the record has a label and a real time."""
     document = F.col("document")
+    # The typed parser turns any value into text, so an unfamiliar label is checked to have been a string.
+    label = F.when(document["activity"].isin(*ACTIVITIES), document["activity"])
     return (
-        records.withColumn("document", json_object(F.col("record_value"), _ACTIVITY_RECORD))
+        with_json_object(records, "record_value", _ACTIVITY_RECORD)
         .withColumns(
             {
                 "event_timestamp": parse_utc(document["timestamp"]),
                 "session_id": document["sessionId"],
                 "device_id": document["deviceId"],
-                "activity": as_string(document["activity"]),
-                "confidence": as_double_or_name(document["confidence"]),
-                "avg_magnitude": as_double_or_name(document["avg_magnitude"]),
+                "activity": label.otherwise(as_string(reread(F.col("record_value"), "activity"))),
+                "confidence": _number("confidence", as_double_or_name),
+                "avg_magnitude": _number("avg_magnitude", as_double_or_name),
             }
         )
         .withColumn("valid", F.col("event_timestamp").isNotNull() & F.col("activity").isNotNull())
@@ -133,6 +140,12 @@ def header(name: str, kind: str) -> Column:
     return F.get(matches, 0)["value"].cast("string").try_cast(kind).alias(name)
 
 
+def _number(field: str, strictly: Callable[[Column], Column]) -> Column:
+    """A double field. The typed parser takes several strings for NaN or infinity, so such values get a second look."""
+    value = F.col("document")[field]
+    return F.when(~is_finite(value), strictly(reread(F.col("record_value"), field))).otherwise(value)
+
+
 def _headers(columns: Sequence[str]) -> Column:
     entries = (F.struct(F.lit(name), F.col(name).cast("string")) for name in columns)
     return F.array(*entries).cast("array<struct<key: string, value: binary>>").alias("headers")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaitway.config import SESSION_KEY
-from gaitway.functions.json_values import as_double, as_integer, as_string, json_object, member, object_keys
+from gaitway.functions.json_values import as_double, as_integer, as_string, member, object_keys, with_json_object
 from gaitway.functions.numbers import floor_div
 from gaitway.functions.times import utc_date
 from gaitway.operators.blocks import running_before
@@ -56,10 +56,9 @@ def payload_shapes(envelopes: DataFrame) -> DataFrame:
 def decode_audit(records: DataFrame) -> DataFrame:
     """Per day and reading field, the number of log records in which it is ok, null, mistyped, absent or unreadable."""
     fields = {field: kind for _, field, kind in READING_FIELDS}
-    document = json_object(F.col("record_value"), ", ".join(f"{field}: variant" for field in fields))
     verdicts = (_verdict(F.col("document"), field, kind).alias(field) for field, kind in fields.items())
     return (
-        records.withColumn("document", document)
+        with_json_object(records, "record_value", ", ".join(f"{field}: variant" for field in fields))
         .groupBy(utc_date("log_time").alias("log_date"), *verdicts)
         .count()
         .unpivot(["log_date", "count"], list(fields), "field_name", "verdict")
@@ -89,8 +88,7 @@ def offset_gaps(records: DataFrame, block_size: int = NUMBERS_PER_BLOCK) -> Data
 def key_collisions(records: DataFrame) -> DataFrame:
     """The record keys that several devices share, so that compacting the log by key would lose readings."""
     return (
-        records.where(F.col("record_key").isNotNull())
-        .withColumn("document", json_object(F.col("record_value"), "deviceId: variant"))
+        with_json_object(records.where(F.col("record_key").isNotNull()), "record_value", "deviceId: variant")
         .select(
             F.make_valid_utf8(F.col("record_key").cast("string")).alias("key_text"),
             as_string(F.col("document.deviceId")).alias("device_id"),
