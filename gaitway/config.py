@@ -62,6 +62,11 @@ class WindowSpec:
         """Length of the longest slices of time that no window edge cuts through."""
         return math.gcd(self.size_seconds, self.slide_seconds)
 
+    @property
+    def windows_per_pane(self) -> int:
+        """The most windows that one instant lies in."""
+        return math.ceil(self.size_seconds / self.slide_seconds)
+
     @property
     def name(self) -> str:
         """A folder name that differs whenever the state of two streams would be incompatible."""

@@ -20,20 +20,22 @@ _VALUES = ("activity", "confidence", "avg_magnitude", "log_offset")
 def upsert(spark: SparkSession, source: str, waiting: Topic, target: str, quarantine: str) -> DataFrame:
     """Merge a log's valid records into ``target``, set its invalid ones aside, and return the merged table.
 
-    The first run makes ``target`` as a copy of the activity table ``source``. A record beats a stored row, and
-    ``merge_action`` tells how each row last changed: ``inserted``, ``updated`` or, if never, ``kept``. Only the
-    dates that the records touch are rewritten.
+    The first run makes ``target`` as a copy of the activity table ``source``, merging as it copies. Later runs
+    rewrite only the dates that the records touch. A record beats a stored row, and ``merge_action`` tells how each
+    row last changed: ``inserted``, ``updated`` or, if never, ``kept``.
     """
     for written in (target, quarantine):
         require_apart(spark, source, written)
-    if not is_complete(spark, target):
-        replace_table(_rows(read_table(spark, source, schemas.ACTIVITIES), "kept"), target, "event_date")
 
     records = waiting.read(spark)
     with cached(rejected_activities(records).withColumn("log_date", utc_date("log_time"))) as rejected:
         merge_into(rejected, quarantine, "log_date", lambda stored, new: stored.unionByName(new).distinct())
     with cached(_rows(valid_activities(records), "inserted")) as changes:
-        merge_into(changes, target, "event_date", _prefer_changes)
+        if is_complete(spark, target):
+            merge_into(changes, target, "event_date", _prefer_changes)
+        else:
+            copy = _rows(read_table(spark, source, schemas.ACTIVITIES), "kept")
+            replace_table(_prefer_changes(copy, changes), target, "event_date")
     return read_table(spark, target, changes.schema)
 
 

@@ -9,6 +9,8 @@ Results never depend on the block size.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -123,30 +125,42 @@ def find_runs(
         **(measures or {}),
     }
 
-    def run_number(window: WindowSpec, may_continue: Column) -> Column:
+    def continues(window: WindowSpec) -> Column:
         previous_end = F.lag("last_position").over(window)
-        continues = may_continue & previous_end.isNotNull()
-        for name in same:
-            continues &= F.col(name).eqNullSafe(F.lag(name).over(window))
+        tests = [previous_end.isNotNull(), *(F.col(name).eqNullSafe(F.lag(name).over(window)) for name in same)]
         if max_gap is not None:
-            continues &= F.try_subtract("first_position", previous_end) <= max_gap
-        return F.sum(F.when(continues, 0).otherwise(1)).over(window.rowsBetween(Window.unboundedPreceding, 0))
+            tests.append(F.try_subtract("first_position", previous_end) <= max_gap)
+        return reduce(and_, tests)
+
+    def run_number(window: WindowSpec, goes_on: Column) -> Column:
+        return F.sum(F.when(goes_on, 0).otherwise(1)).over(window.rowsBetween(Window.unboundedPreceding, 0))
 
     in_block = Window.partitionBy(BLOCK, *keys).orderBy("first_position")
+    opens, closes = F.col("_opens"), F.col("_closes")
+    inputs = {name: value for name, (_, value) in measures.items()}
+    members = rows.withColumns({BLOCK: floor_div(position, block_size), **inputs}).withColumns(
+        {
+            "_opens": F.lag(BLOCK).over(in_block).isNull(),
+            "_closes": F.lead(BLOCK).over(in_block).isNull(),
+            "_continues": continues(in_block),
+            "_repeated": reduce(and_, (F.col(n).eqNullSafe(F.lead(n).over(in_block)) for n in same), F.lit(True)),
+        }
+    )
+    if min_length > 1:
+        # Where most rows differ from both neighbours, dropping them now spares nearly all of the grouping.
+        members = members.where(opens | closes | F.col("_continues") | F.col("_repeated"))
     pieces = (
-        rows.withColumns({BLOCK: floor_div(position, block_size)} | {n: value for n, (_, value) in measures.items()})
-        .withColumns({"_piece": run_number(in_block, F.lit(True)), "_closes": F.lead(BLOCK).over(in_block).isNull()})
+        members.withColumn("_piece", run_number(in_block, F.col("_continues")))
         .groupBy(BLOCK, *keys, "_piece", *same)
-        .agg(F.max("_closes").alias("_closes"), *_merged(measures))
+        .agg(F.max(opens).alias("_opens"), F.max(closes).alias("_closes"), *_merged(measures))
     )
 
-    opens = F.col("_piece") == 1
-    at_edge = opens | F.col("_closes")
+    in_series = Window.partitionBy(*keys, "_inside_block").orderBy("first_position")
     long_enough = F.col("run_length") >= min_length
     return (
-        pieces.where(at_edge | long_enough)
-        .withColumn("_inside_block", F.when(~at_edge, F.col(BLOCK)))
-        .withColumn("_run", run_number(Window.partitionBy(*keys, "_inside_block").orderBy("first_position"), opens))
+        pieces.where(opens | closes | long_enough)
+        .withColumn("_inside_block", F.when(~(opens | closes), F.col(BLOCK)))
+        .withColumn("_run", run_number(in_series, opens & continues(in_series)))
         .groupBy(*keys, "_inside_block", "_run", *same)
         .agg(*_merged(measures))
         .where(long_enough)

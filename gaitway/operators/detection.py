@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaitway.config import SESSION_KEY, STANDARD_BANDS, STANDARD_WINDOWS, Bands, WindowSpec
 from gaitway.functions.motion import AXES, activity_confidence, activity_label, has_finite_axes, norm
 from gaitway.functions.times import plus_seconds
+from gaitway.operators.blocks import BLOCK, OWNED
 from gaitway.operators.joins import join_with_nulls
 from gaitway.operators.samples import timed_acceleration, with_canonical_axes
-from gaitway.operators.windows import aggregate_windows, pane_start, spread_over_windows, watermarked, window_means
+from gaitway.operators.windows import (
+    aggregate_windows,
+    gather_panes,
+    merge_panes,
+    pane_start,
+    spread_over_windows,
+    watermarked,
+    window_means,
+)
 
 # Limits that suit the standard deviation of magnitude, which is undefined for a window of one sample.
 STDDEV_BANDS = Bands(0.5, 2.5, 7.0, unknown_label="unknown")
@@ -80,32 +89,32 @@ def detect_without_gravity(
     joined once and measured against all of them.
     """
     samples = timed_acceleration(readings).where(has_finite_axes()).select(pane_start(spec), *spec.keys, *AXES)
-    pane_key, window_key = ("pane_start", *spec.keys), ("event_timestamp", *spec.keys)
-    panes = samples.groupBy(*pane_key).agg(F.count("*").alias("n"), *(F.sum(axis).alias(axis) for axis in AXES))
-    centres = (
-        spread_over_windows(panes, spec)
-        .groupBy(*window_key)
-        .agg(F.collect_list("pane_start").alias("panes"), *((F.sum(axis) / F.sum("n")).alias(axis) for axis in AXES))
-        .withColumn("pane_start", F.explode("panes"))
+    pane_key, places = ("pane_start", *spec.keys), range(spec.windows_per_pane)
+    distances = (F.sum(norm(*(F.col(axis) - F.col(f"{axis}_{place}") for axis in AXES))) for place in places)
+    panes = (
+        join_with_nulls(samples, _mean_vectors(samples, spec), pane_key)
         .groupBy(*pane_key)
-        .agg(F.sort_array(F.collect_list(F.struct("event_timestamp", *AXES))).alias("centres"))
+        .agg(F.count("*").alias("n"), F.array(*distances).alias("distances"))
+    )
+    dynamic = (F.sum(F.col("distances")[F.col("place")]) / F.sum("n")).alias("dynamic_magnitude")
+    windows = merge_panes(panes, spec, spec.keys, F.sum("n").alias("reading_count"), dynamic)
+    return windows.withColumn("activity", activity_label(F.col("dynamic_magnitude"), bands))
+
+
+def _mean_vectors(samples: DataFrame, spec: WindowSpec) -> DataFrame:
+    """Per pane, the mean vector of each window that holds it, in columns named ``<axis>_<place>``."""
+    panes = samples.groupBy("pane_start", *spec.keys).agg(F.count("*").alias("n"), *(F.sum(a).alias(a) for a in AXES))
+    whole_window = Window.partitionBy("event_timestamp", BLOCK, *spec.keys)
+    by_place = (
+        F.max(F.when(F.col("place") == place, F.col(axis))).alias(f"{axis}_{place}")
+        for place in range(spec.windows_per_pane)
+        for axis in AXES
     )
-
-    windows_per_pane = -(-spec.size_seconds // spec.slide_seconds)
-    shares = []
-    for place in range(windows_per_pane):
-        centre = F.get("centres", place)
-        distance = norm(*(F.col(axis) - centre[axis] for axis in AXES))
-        shares.append(
-            F.struct(F.max(centre["event_timestamp"]).alias("event_timestamp"), F.sum(distance).alias("distance"))
-        )
     return (
-        join_with_nulls(samples, centres, pane_key)
-        .groupBy(*pane_key)
-        .agg(F.count("*").alias("n"), F.array(*shares).alias("shares"))
-        .select(*spec.keys, "n", F.inline("shares"))
-        .where(F.col("event_timestamp").isNotNull())
-        .groupBy(*window_key)
-        .agg(F.sum("n").alias("reading_count"), (F.sum("distance") / F.sum("n")).alias("dynamic_magnitude"))
-        .withColumn("activity", activity_label(F.col("dynamic_magnitude"), bands))
+        spread_over_windows(gather_panes(panes, spec.keys, spec.size_seconds, spec.size_seconds), spec)
+        .withColumns({axis: F.sum(axis).over(whole_window) / F.sum("n").over(whole_window) for axis in AXES})
+        .where(OWNED)
+        .groupBy("pane_start", *spec.keys, BLOCK)
+        .agg(*by_place)
+        .drop(BLOCK)
     )

@@ -57,8 +57,9 @@ def stream_clock(rows: DataFrame, keys: Sequence[str], time: str, name: str) ->
 def delay_sweep(readings: DataFrame, delays_seconds: Sequence[int] = CANDIDATE_DELAYS_SECONDS) -> DataFrame:
     """How many readings each watermark delay would call late, with one clock for the ``fleet`` or per ``device``."""
     used = timed_acceleration(readings).select("device_id", "received_at", "time_ns")
-    clocks = stream_clock(used, ["device_id"], "time_ns", "device").join(
-        stream_clock(used, [], "time_ns", "fleet"), "received_at"
+    uploads = used.groupBy("received_at", "device_id").agg(F.max("time_ns").alias("newest"))
+    clocks = stream_clock(uploads, ["device_id"], "newest", "device").join(
+        stream_clock(uploads, [], "newest", "fleet"), "received_at"
     )
     outcomes = [
         F.struct(

@@ -18,7 +18,7 @@ from gaitway.functions.numbers import floor_div, is_finite
 from gaitway.functions.times import MINUTE, NANOS_PER_MILLI, NANOS_PER_SECOND, event_time, exact_period_start
 from gaitway.operators.blocks import BLOCK, OFFSET, OWNED, split_into_blocks, within_block
 from gaitway.operators.samples import acceleration_signal, measure
-from gaitway.operators.windows import pane_start, spread_over_windows
+from gaitway.operators.windows import merge_panes, pane_start
 
 BLOCK_SECONDS = 2 * MINUTE
 
@@ -69,16 +69,15 @@ def window_features(readings: DataFrame, spec: WindowSpec = STANDARD_WINDOWS) ->
             F.collect_list("magnitude").alias("magnitudes"),
         )
     )
-    windows = (
-        spread_over_windows(pane_rows, spec)
-        .groupBy(*WINDOW_KEY)
-        .agg(
-            F.sum("pane.n").alias("sample_count"),
-            (F.sum(F.col("pane.n") * F.col("pane.mean")) / F.sum("pane.n")).alias("mean_magnitude"),
-            F.sum("jerk").alias("jerk"),
-            F.sort_array(F.collect_list("pane")).alias("panes"),
-            F.sort_array(F.flatten(F.collect_list("magnitudes"))).alias("magnitudes"),
-        )
+    windows = merge_panes(
+        pane_rows,
+        spec,
+        SESSION_KEY,
+        F.sum("pane.n").alias("sample_count"),
+        (F.sum(F.col("pane.n") * F.col("pane.mean")) / F.sum("pane.n")).alias("mean_magnitude"),
+        F.sum("jerk").alias("jerk"),
+        F.sort_array(F.collect_list("pane")).alias("panes"),
+        F.sort_array(F.flatten(F.collect_list("magnitudes"))).alias("magnitudes"),
     )
 
     n, mean, panes = F.col("sample_count"), F.col("mean_magnitude"), F.col("panes")

@@ -7,7 +7,7 @@ a first answer; the search then descends the tree, one equi-join per level, into
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaitway.config import SESSION_KEY
@@ -27,7 +27,7 @@ def intensity_profiles(windows: DataFrame, min_windows: int = 30) -> DataFrame:
     usable = windows.dropna(subset=list(SESSION_KEY)).where(is_finite("avg_magnitude"))
     percents = {f"p{percent}": percent for percent in PROFILE_PERCENTS}
     return (
-        exact_percentiles(usable, SESSION_KEY, "avg_magnitude", log_bucket(F.col("avg_magnitude")), percents)
+        exact_percentiles(usable, SESSION_KEY, "avg_magnitude", log_bucket(F.col("avg_magnitude"), 64), percents)
         .where(F.col("value_count") >= min_windows)
         .select(*SESSION_KEY, F.array(*percents).alias("profile"))
     )
@@ -35,54 +35,50 @@ def intensity_profiles(windows: DataFrame, min_windows: int = 30) -> DataFrame:
 
 def nearest_sessions(profiles: DataFrame, neighbours: int = 5, leaf_size: int = 32, fan_out: int = 64) -> DataFrame:
     """For every session, the ``neighbours`` others whose profiles are closest, by ``place`` and with the distance."""
-    leaves = checkpointed(_leaves(profiles, max(leaf_size, neighbours + 1)))
-    levels = _upper_levels(leaves, leaves.count(), fan_out)
-    profile, radius = F.col("profile"), F.col("radius")
-
-    def closest(members: Column) -> Column:
-        others = F.filter(members, lambda member: member["number"] != F.col("number"))
-        scored = F.transform(
-            others,
-            lambda other: F.struct(
-                _distance(profile, other["profile"], other["profile"]).alias("distance"),
-                other["session_id"].alias("other_session_id"),
-                other["device_id"].alias("other_device_id"),
-            ),
-        )
-        return F.slice(F.sort_array(scored), 1, neighbours)
-
-    at_home = leaves.select(F.col("node").alias("home"), "members", F.inline("members")).withColumn(
-        "found", closest(F.col("members"))
-    )
-    searches = at_home.select(
-        "number", *SESSION_KEY, profile, "home", F.array_max("found.distance").alias("radius"), F.lit(0).alias("node")
-    )
-    for level in reversed(levels):
-        promising = F.filter("children", lambda child: _distance(profile, child["low"], child["high"]) < radius)
-        searches = searches.join(level, "node").withColumn("node", F.explode(promising["node"])).drop("children")
-    elsewhere = (
-        searches.where(F.col("node") != F.col("home"))
-        .join(leaves.select("node", "members"), "node")
-        .withColumn("found", F.filter(closest(F.col("members")), lambda found: found["distance"] < radius))
-    )
+    leaves, leaf_count = _leaves(profiles, max(leaf_size, neighbours + 1))
+    own, other, radius, distance = F.col("own"), F.col("other"), F.col("radius"), F.col("distance")
+
+    def distance_to(member: Column) -> Column:
+        return _distance(own["profile"], member["profile"], member["profile"])
+
+    def within_reach(node: Column, gap: Column) -> Column:
+        """Ties count only on the way to the session's own leaf, so a crowd of copies is never searched through."""
+        return F.when(node == F.col("way_home"), gap <= radius).otherwise(gap < radius)
+
+    # The session itself is the nearest member of its leaf, so the radius reaches one member further.
+    nearest_at_home = F.slice(F.sort_array(F.transform("members", distance_to)), 1, neighbours + 1)
+    searches = leaves.select(F.col("node").alias("home"), "members", F.explode("members").alias("own"))
+    searches = searches.select("home", own, F.array_max(nearest_at_home).alias("radius"))
+    levels = _upper_levels(leaves, leaf_count, fan_out)
+    for height, level in reversed(list(enumerate(levels))):
+        if level is levels[-1]:
+            # Every search starts at the root, which is one row of at most `fan_out` boxes.
+            opened = searches.withColumn("children", level.select("children").scalar())
+        else:
+            opened = searches.join(level, "node")
+        way_home = floor_div(F.col("home"), fan_out**height).alias("way_home")
+        promising = within_reach(F.col("node"), _distance(own["profile"], F.col("low"), F.col("high")))
+        searches = opened.select("home", own, radius, way_home, F.inline("children")).where(promising)
+
+    ranking = Window.partitionBy("number").orderBy(distance, "other_number")
     return (
-        at_home.select(*SESSION_KEY, "found")
-        .union(elsewhere.select(*SESSION_KEY, "found"))
-        .groupBy(*SESSION_KEY)
-        .agg(F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, neighbours).alias("found"))
-        .select(*SESSION_KEY, F.posexplode("found"))
+        searches.join(leaves.select("node", "members"), "node")
+        .withColumn("other", F.explode("members"))
+        .withColumns({"number": own["number"], "other_number": other["number"], "distance": distance_to(other)})
+        .where((F.col("number") != F.col("other_number")) & within_reach(F.col("node"), distance))
+        .withColumn("place", F.row_number().over(ranking))
+        .where(F.col("place") <= neighbours)
         .select(
-            *SESSION_KEY,
-            (F.col("pos") + 1).alias("place"),
-            "col.other_session_id",
-            "col.other_device_id",
-            "col.distance",
+            *(own[key].alias(key) for key in SESSION_KEY),
+            "place",
+            *(other[key].alias(f"other_{key}") for key in SESSION_KEY),
+            distance,
         )
     )
 
 
-def _leaves(profiles: DataFrame, leaf_size: int) -> DataFrame:
-    """Numbered groups of sessions that are neighbours on the curve. The last one also takes the remainder."""
+def _leaves(profiles: DataFrame, leaf_size: int) -> tuple[DataFrame, int]:
+    """Numbered groups of sessions that are neighbours on the curve, and their count. The last takes the remainder."""
     order = ("curve", "profile", *SESSION_KEY)
     ordered = checkpointed(
         profiles.withColumn("curve", _curve_position(F.col("profile")))
@@ -90,19 +86,20 @@ def _leaves(profiles: DataFrame, leaf_size: int) -> DataFrame:
         .sortWithinPartitions(*order)
         .withColumns({"part": F.spark_partition_id(), "id": F.monotonically_increasing_id()})
     )
-    last_leaf = max(ordered.count() // leaf_size - 1, 0)
-    return (
+    count = max(ordered.count() // leaf_size, 1)
+    leaves = (
         running_before(ordered, [], F.col("id"), F.col("part"), {"number": (F.sum, F.lit(1))})
         .fillna({"number": 0})
-        .groupBy(F.least(floor_div(F.col("number"), leaf_size), F.lit(last_leaf)).alias("node"))
+        .groupBy(F.least(floor_div(F.col("number"), leaf_size), F.lit(count - 1)).alias("node"))
         .agg(F.collect_list(F.struct("number", *SESSION_KEY, "profile")).alias("members"), *_box("profile", "profile"))
     )
+    return checkpointed(leaves), count
 
 
 def _upper_levels(leaves: DataFrame, leaf_count: int, fan_out: int) -> list[DataFrame]:
-    """From just above the leaves up to the root, node 0: each node with the boxes of its ``children``."""
+    """From just above the leaves up to the root: each node with the boxes of its ``children``."""
     levels, nodes, count = [], leaves, leaf_count
-    while count > 1:
+    while count > 1 or not levels:
         nodes = nodes.groupBy(floor_div(F.col("node"), fan_out).alias("node")).agg(
             F.collect_list(F.struct("node", "low", "high")).alias("children"), *_box("low", "high")
         )
@@ -121,7 +118,7 @@ def _box(low: str, high: str) -> tuple[Column, Column]:
 def _distance(point: Column, low: Column, high: Column) -> Column:
     """The distance from a point to the nearest point of a box."""
     gaps = (F.greatest(low[i] - point[i], point[i] - high[i], F.lit(0.0)) for i in _DIMENSIONS)
-    return F.sqrt(sum(gap**2 for gap in gaps))
+    return F.sqrt(sum(gap * gap for gap in gaps))
 
 
 def _curve_position(profile: Column) -> Column:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaitway.config import STANDARD_WINDOWS, WindowSpec
 from gaitway.functions.numbers import floor_div
-from gaitway.functions.times import period_number
+from gaitway.functions.times import HOUR, period_number
+from gaitway.operators.blocks import BLOCK, split_into_blocks
 
 
 def watermarked(samples: DataFrame, spec: WindowSpec) -> DataFrame:
@@ -36,9 +39,26 @@ def window_ends(spec: WindowSpec) -> Column:
 
 
 def spread_over_windows(panes: DataFrame, spec: WindowSpec) -> DataFrame:
-    """Repeat each pane once for every window that holds it, adding that window's ``event_timestamp``."""
-    return panes.withColumn("event_timestamp", F.explode(window_ends(spec))).withColumn(
-        "event_timestamp", F.timestamp_seconds("event_timestamp")
+    """Repeat each pane for every window that holds it, adding the window's ``place`` among them and its end."""
+    spread = panes.select("*", F.posexplode(window_ends(spec)).alias("place", "event_timestamp"))
+    return spread.withColumn("event_timestamp", F.timestamp_seconds("event_timestamp"))
+
+
+def gather_panes(panes: DataFrame, keys: Sequence[str], look_back: int, look_ahead: int = 0) -> DataFrame:
+    """Bring neighbouring panes together in blocks, so that their repeats for overlapping windows need no shuffle."""
+    blocks = split_into_blocks(panes, F.col("pane_start"), max(HOUR, look_back, look_ahead), look_back, look_ahead)
+    return blocks.repartition(BLOCK, *keys)
+
+
+def merge_panes(panes: DataFrame, spec: WindowSpec, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One row per window that holds a pane: ``event_timestamp``, the keys and the aggregates over its panes."""
+    ends_in_block = period_number("event_timestamp", max(HOUR, spec.size_seconds)) == F.col(BLOCK)
+    return (
+        spread_over_windows(gather_panes(panes, keys, spec.size_seconds), spec)
+        .where(ends_in_block)
+        .groupBy("event_timestamp", *keys, BLOCK)
+        .agg(*aggregates)
+        .drop(BLOCK)
     )
 
 
@@ -68,11 +88,7 @@ def window_totals(samples: DataFrame, spec: WindowSpec, *apart: str) -> DataFram
     """
     keys = (*spec.keys, *apart)
     panes = samples.groupBy(pane_start(spec), *keys).agg(*magnitude_totals(), F.max("event_time").alias("newest"))
-    return (
-        spread_over_windows(panes, spec)
-        .groupBy("event_timestamp", *keys)
-        .agg(*merged_totals(), F.max("newest").alias("newest"))
-    )
+    return merge_panes(panes, spec, keys, *merged_totals(), F.max("newest").alias("newest"))
 
 
 def window_means(samples: DataFrame, spec: WindowSpec = STANDARD_WINDOWS) -> DataFrame:

@@ -7,25 +7,18 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Settings that suit long-running jobs over large tables. Whatever the cluster or `spark-submit` sets wins.
+# Settings that suit jobs over large tables. Whatever the cluster or `spark-submit` sets wins.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default timestamp encoding, this one has statistics, so filters on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Stream state lives on disk instead of the heap, and each batch uploads only its changes.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def open_session(name: str) -> SparkSession:
     """The active session, or a new one, with the recommended settings wherever none is given."""
     spark = SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
-    for key, value in RECOMMENDED_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    _fill_in(spark, RECOMMENDED_SETTINGS)
     return spark
 
 
@@ -35,11 +28,16 @@ def settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]
 
     A streaming query copies the session when it starts, so it keeps them for as long as it runs.
     """
-    open_keys = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, defaults[key])
+    filled = _fill_in(spark, defaults)
     try:
         yield
     finally:
-        for key in open_keys:
+        for key in filled:
             spark.conf.unset(key)
+
+
+def _fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    open_keys = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in open_keys:
+        spark.conf.set(key, defaults[key])
+    return open_keys

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 
 from gaitway.functions.times import utc_date
 from gaitway.sources import files
-from gaitway.sources.tables import replace_table
 
 _DAY = "delivery_date"
 
@@ -27,7 +26,7 @@ class DailyDeliveries:
         self._waiting = f"{folder}/waiting"
         self.inbox = f"{folder}/inbox"
         files.make_folder(self._spark, self.inbox)
-        replace_table(rows.withColumn(_DAY, utc_date(arrival)), self._waiting, _DAY)
+        rows.withColumn(_DAY, utc_date(arrival)).write.parquet(self._waiting, partitionBy=_DAY)
 
     def __iter__(self) -> Iterator[date]:
         for name in files.list_names(self._spark, self._waiting):

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gaitway.session import settings
 from gaitway.sources import files
 
 _COMPLETE = "_SUCCESS"
 _PUBLISHED = "_PUBLISHED"
 _PENDING = "_pending"
+_SIZE_CACHE_BY_DATA = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -57,7 +59,8 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for several actions. Their lineage stays, so blocks lost with an executor are computed again."""
-    rows.persist()
+    with settings(rows.sparkSession, _SIZE_CACHE_BY_DATA):
+        rows.persist()
     try:
         yield rows
     finally:

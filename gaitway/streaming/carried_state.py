@@ -31,7 +31,10 @@ class Tracker(Protocol):
     def name(self) -> str:
         """A folder name that differs whenever the state of two trackers would be incompatible."""
 
-    def advance(self, batch: DataFrame, state: DataFrame) -> DataFrame:
+    def summarise(self, batch: DataFrame) -> DataFrame:
+        """What the tracker needs of a batch, aggregated. It is computed once, however often it is used."""
+
+    def advance(self, summary: DataFrame, state: DataFrame) -> DataFrame:
         """The rows from which both the batch's output and the next state are taken."""
 
     def output(self, advanced: DataFrame) -> DataFrame:
@@ -60,7 +63,7 @@ def start_tracker(
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         state = state_after(batch.sparkSession, batch_id - 1)
-        with cached(tracker.advance(batch, state)) as advanced:
+        with cached(tracker.summarise(batch)) as summary, cached(tracker.advance(summary, state)) as advanced:
             write_batch(tracker.output(advanced), folder, batch_id)
             written[batch_id] = files.ScratchFolder(batch.sparkSession, snapshots, str(batch_id))
             tracker.next_state(advanced, state).write.parquet(written[batch_id].path, mode="append")

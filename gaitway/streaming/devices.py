@@ -8,8 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaitway.config import ACCELEROMETER, STANDARD_WINDOWS
 from gaitway.operators.fusion import fuse_motion
-from gaitway.session import settings
-from gaitway.streaming.running import start, table_writer
+from gaitway.streaming.running import start_stateful, table_writer
 
 CONTACT_PERIODS = (
     "device_id string, first_seen timestamp, last_seen timestamp, reading_count bigint, accelerometer_count bigint"
@@ -41,14 +40,13 @@ def start_presence(
     readings: DataFrame, table: str, checkpoint: str, silence_seconds: int = 30, interval: str | None = None
 ) -> StreamingQuery:
     """Append each period of contact once it has ended."""
-    # Each task merges its own rows into periods first, so a device that floods the system is not shuffled row by row.
-    merge_early = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    with settings(readings.sparkSession, merge_early):
-        return start(table_writer(contact_periods(readings, silence_seconds), table), checkpoint, interval)
+    writer = table_writer(contact_periods(readings, silence_seconds), table)
+    return start_stateful(readings.sparkSession, writer, checkpoint, f"silence-of-{silence_seconds}s", interval)
 
 
 def start_fusion(
     readings: DataFrame, table: str, checkpoint: str, tolerance_ms: int = 50, interval: str | None = None
 ) -> StreamingQuery:
     """Append each pair of nearly simultaneous accelerometer and gyroscope readings as soon as both have arrived."""
-    return start(table_writer(fuse_motion(readings, tolerance_ms), table), checkpoint, interval)
+    writer = table_writer(fuse_motion(readings, tolerance_ms), table)
+    return start_stateful(readings.sparkSession, writer, checkpoint, f"pairs-within-{tolerance_ms}ms", interval)

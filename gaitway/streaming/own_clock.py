@@ -41,13 +41,15 @@ class OwnClockDetection:
     def name(self) -> str:
         return f"own-clock-{self.spec.name}-after-{self.spec.delay_seconds}s"
 
-    def advance(self, batch: DataFrame, state: DataFrame) -> DataFrame:
+    def summarise(self, batch: DataFrame) -> DataFrame:
+        return window_totals(timed_acceleration(batch), self.spec)
+
+    def advance(self, summary: DataFrame, state: DataFrame) -> DataFrame:
         """The windows that were open before the batch, with its readings added and whether they are now ``closed``.
 
         A device's newest reading always lies in an open window, so the state holds its clock.
         """
-        arrived = window_totals(timed_acceleration(batch), self.spec).withColumn("carried", F.lit(False))
-        windows = arrived.unionByName(state.withColumn("carried", F.lit(True)))
+        windows = summary.withColumn("carried", F.lit(False)).unionByName(state.withColumn("carried", F.lit(True)))
         newest = F.col("newest")
         clocks = {"before": (F.max, F.when(F.col("carried"), newest)), "after": (F.max, newest)}
         return (

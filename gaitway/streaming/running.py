@@ -10,10 +10,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from gaitway.session import settings
 from gaitway.sources import files
 from gaitway.sources.tables import read_table
 
-_POLL_SECONDS = 0.02
+# How stateful queries run unless the session says otherwise.
+STATE_SETTINGS = {
+    # State lives on disk instead of the heap, and each batch uploads only its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Each task merges its own rows into session windows first, so a key that floods is not shuffled row by row.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+
+_POLL_SECONDS = 0.05
 
 
 class IncompatibleCheckpoint(ValueError):
@@ -26,6 +38,15 @@ def start(writer: DataStreamWriter, checkpoint: str, interval: str | None = None
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def start_stateful(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, state_name: str, interval: str | None = None
+) -> StreamingQuery:
+    """Like :func:`start`, for a query with state. ``state_name`` spells out the settings that the state depends on."""
+    pin_settings(spark, checkpoint, state_name)
+    with settings(spark, STATE_SETTINGS):
+        return start(writer, checkpoint, interval)
+
+
 def finish(queries: StreamingQuery | Iterable[StreamingQuery]) -> None:
     """Wait until the queries have ended. If one fails, stop the others and raise its error."""
     running = [queries] if isinstance(queries, StreamingQuery) else list(queries)
@@ -40,18 +61,18 @@ def finish(queries: StreamingQuery | Iterable[StreamingQuery]) -> None:
             query.stop()
 
 
-def pin_settings(spark: SparkSession, checkpoint: str, settings: str) -> None:
+def pin_settings(spark: SparkSession, checkpoint: str, name: str) -> None:
     """Record the settings that a checkpoint's state depends on, and refuse to resume it under any others.
 
     Spark notices a change of grouping columns by itself, but would silently mix windows of different lengths.
     """
     folder = f"{checkpoint}/settings"
     pinned = files.list_names(spark, folder)
-    if pinned and pinned != [settings]:
+    if pinned and pinned != [name]:
         raise IncompatibleCheckpoint(
-            f"{checkpoint} holds state for {pinned[0]}; use a fresh checkpoint and target to replay with {settings}"
+            f"{checkpoint} holds state for {pinned[0]}; use a fresh checkpoint and target to replay with {name}"
         )
-    files.make_folder(spark, f"{folder}/{settings}")
+    files.make_folder(spark, f"{folder}/{name}")
 
 
 def table_writer(rows: DataFrame, path: str, *partitions: str) -> DataStreamWriter:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gaitway.config import STANDARD_WINDOWS, WindowSpec
 from gaitway.learning.classifier import ActivityClassifier
 from gaitway.learning.features import motion_features
-from gaitway.streaming.running import pin_settings, start, table_writer
+from gaitway.streaming.running import start_stateful, table_writer
 
 SCORED_WINDOWS = (
     "event_timestamp timestamp, session_id string, device_id string, predicted_activity string, confidence double"
@@ -24,7 +24,6 @@ def start_scoring(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append each finished window once, with the label and probability that the classifier saved at ``model`` gives."""
-    pin_settings(readings.sparkSession, checkpoint, spec.name)
     scored = ActivityClassifier.load(readings.sparkSession, model).predict(motion_features(readings, spec))
     rows = scored.select("event_timestamp", *spec.keys, "predicted_activity", "confidence")
-    return start(table_writer(rows, table), checkpoint, interval)
+    return start_stateful(readings.sparkSession, table_writer(rows, table), checkpoint, spec.name, interval)

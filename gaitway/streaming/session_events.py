@@ -20,8 +20,15 @@ _LAST_ACCEPTED = "event_timestamp timestamp, session_id string, device_id string
 _BEFORE_ALL_OFFSETS = -(1 << 63)
 
 
+class _SessionTracker:
+    def summarise(self, batch: DataFrame) -> DataFrame:
+        """Each window's first row: no later one can be accepted."""
+        first = (F.min("log_offset").alias("log_offset"), F.min_by("activity", "log_offset").alias("activity"))
+        return batch.groupBy(*WINDOW_KEY).agg(*first)
+
+
 @dataclass(frozen=True)
-class ActivityChanges:
+class ActivityChanges(_SessionTracker):
     """Publishes a session's first window, and each window whose label differs from the one before."""
 
     block_seconds: int = HOUR
@@ -33,11 +40,11 @@ class ActivityChanges:
         "previous_activity string, previous_since timestamp"
     )
 
-    def advance(self, batch: DataFrame, state: DataFrame) -> DataFrame:
+    def advance(self, summary: DataFrame, state: DataFrame) -> DataFrame:
         """The runs of one label, of which a session's first may go on from the state."""
         since = F.coalesce("since", "event_timestamp")
         return find_runs(
-            _accepted(batch, state, self.block_seconds),
+            _accepted(summary, state, self.block_seconds),
             SESSION_KEY,
             F.unix_micros("event_timestamp"),
             self.block_seconds * MICROS_PER_SECOND,
@@ -64,7 +71,7 @@ class ActivityChanges:
 
 
 @dataclass(frozen=True)
-class InactivityAlerts:
+class InactivityAlerts(_SessionTracker):
     """Publishes one alert when a session has been stationary for ``rest_windows`` windows without a break."""
 
     rest_windows: int = 30
@@ -78,7 +85,7 @@ class InactivityAlerts:
     def name(self) -> str:
         return f"rests-of-{self.rest_windows}-every-{self.slide_seconds}s"
 
-    def advance(self, batch: DataFrame, state: DataFrame) -> DataFrame:
+    def advance(self, summary: DataFrame, state: DataFrame) -> DataFrame:
         """The accepted rows, each with the start of its rest and the rest's length so far.
 
         A block looks back just far enough to see a rest reach the alert. Longer rests may be counted short, but
@@ -90,7 +97,7 @@ class InactivityAlerts:
         goes_on = resting & F.lag(resting).over(in_block) & (F.col(OFFSET) - F.lag(OFFSET).over(in_block) <= slide)
         return (
             split_into_blocks(
-                _accepted(batch, state, self.block_seconds),
+                _accepted(summary, state, self.block_seconds),
                 F.unix_micros("event_timestamp"),
                 self.block_seconds * MICROS_PER_SECOND,
                 look_back=self.rest_windows * slide,
@@ -114,20 +121,17 @@ class InactivityAlerts:
         return _newest_per_session(advanced, state)
 
 
-def _accepted(batch: DataFrame, state: DataFrame, block_seconds: int) -> DataFrame:
+def _accepted(arrivals: DataFrame, state: DataFrame, block_seconds: int) -> DataFrame:
     """The batch's accepted rows, after the state rows (``carried``) of the sessions that it touches.
 
     A row is newer than all earlier ones exactly when it is earlier than all that are as new or newer. Put that way,
     the rule is one scan back in time.
     """
     offset = F.col("log_offset")
-    arrivals = batch.groupBy(*WINDOW_KEY).agg(
-        F.min(offset).alias("log_offset"), F.min_by("activity", offset).alias("activity"), F.lit(False).alias("carried")
-    )
-    touched = join_with_nulls(state, batch.select(*SESSION_KEY).distinct(), SESSION_KEY, "left_semi")
+    touched = join_with_nulls(state, arrivals.select(*SESSION_KEY).distinct(), SESSION_KEY, "left_semi")
     carried = touched.withColumns({"log_offset": F.lit(_BEFORE_ALL_OFFSETS), "carried": F.lit(True)})
     scanned = running_before(
-        arrivals.unionByName(carried, allowMissingColumns=True),
+        arrivals.withColumn("carried", F.lit(False)).unionByName(carried, allowMissingColumns=True),
         SESSION_KEY,
         F.struct("event_timestamp", "carried"),
         period_number("event_timestamp", block_seconds),

@@ -17,7 +17,7 @@ from gaitway.operators.samples import filter_sensor, measure
 from gaitway.schemas import READING_COLUMNS
 from gaitway.sources.tables import read_table
 from gaitway.streaming.detection import RUNNING_MEANS, RUNNING_MEANS_KEY, running_means
-from gaitway.streaming.running import last_revisions, pin_settings, revision_writer, start, table_writer
+from gaitway.streaming.running import last_revisions, revision_writer, start, start_stateful, table_writer
 
 # The stages in order, each with the column that the next stage needs from it.
 STAGES = {"raw": "value_text", "filtered": "time_ns", "magnitude": "magnitude", "windowed": "avg_magnitude"}
@@ -45,12 +45,12 @@ def start_tap(
 ) -> StreamingQuery:
     """Send a stage's rows, unshortened, to ``folder/<stage>``, or to the console if no folder is given."""
     rows, revised = stage_rows(records, stage, spec), stage == "windowed"
-    if revised:
-        pin_settings(records.sparkSession, f"{checkpoint}/{stage}", spec.name)
     if folder is None:
         writer = rows.writeStream.format("console").option("truncate", False).outputMode("update")
     else:
         writer = (revision_writer if revised else table_writer)(rows, f"{folder}/{stage}")
+    if revised:
+        return start_stateful(records.sparkSession, writer, f"{checkpoint}/{stage}", spec.name, interval)
     return start(writer, f"{checkpoint}/{stage}", interval)
 
 

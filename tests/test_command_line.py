@@ -21,7 +21,7 @@ LATER = body([element(100, 1.0), element(without="time")])
 
 @pytest.fixture
 def run(spark):
-    """Run a command line. The recommended settings hold meanwhile, so streams keep their state in RocksDB."""
+    """Run a command line. The recommended settings, which it would leave behind, end with the test."""
     with settings(spark, RECOMMENDED_SETTINGS):
         yield lambda line: cli.main(line.split())
 
