@@ -7,6 +7,8 @@ a first answer; the search then descends the tree, one equi-join per level, into
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,82 +18,79 @@ from gaitway.operators.blocks import running_before
 from gaitway.operators.percentiles import exact_percentiles
 from gaitway.sources.files import checkpointed
 
-PROFILE_PERCENTS = (10, 30, 50, 70, 90)
+# The columns of a profile, each with the percentile of the session's window means that it holds.
+PROFILE = {"p10": 10, "p30": 30, "p50": 50, "p70": 70, "p90": 90}
 
-_DIMENSIONS = range(len(PROFILE_PERCENTS))
+_MEMBER = ("number", *SESSION_KEY, *PROFILE)
 _CURVE_BITS = 12
 
 
 def intensity_profiles(windows: DataFrame, min_windows: int = 30) -> DataFrame:
-    """Per identified session with enough finite window means, five percentiles of them as the array ``profile``."""
+    """The :data:`PROFILE` of each identified session that has enough finite window means."""
     usable = windows.dropna(subset=list(SESSION_KEY)).where(is_finite("avg_magnitude"))
-    percents = {f"p{percent}": percent for percent in PROFILE_PERCENTS}
     return (
-        exact_percentiles(usable, SESSION_KEY, "avg_magnitude", log_bucket(F.col("avg_magnitude"), 64), percents)
+        exact_percentiles(usable, SESSION_KEY, "avg_magnitude", log_bucket(F.col("avg_magnitude"), 64), PROFILE)
         .where(F.col("value_count") >= min_windows)
-        .select(*SESSION_KEY, F.array(*percents).alias("profile"))
+        .select(*SESSION_KEY, *PROFILE)
     )
 
 
 def nearest_sessions(profiles: DataFrame, neighbours: int = 5, leaf_size: int = 32, fan_out: int = 64) -> DataFrame:
     """For every session, the ``neighbours`` others whose profiles are closest, by ``place`` and with the distance."""
     leaves, leaf_count = _leaves(profiles, max(leaf_size, neighbours + 1))
-    own, other, radius, distance = F.col("own"), F.col("other"), F.col("radius"), F.col("distance")
-
-    def distance_to(member: Column) -> Column:
-        return _distance(own["profile"], member["profile"], member["profile"])
+    levels = _upper_levels(leaves, leaf_count, fan_out)
+    child, other = F.col("child"), F.col("other")
 
-    def within_reach(node: Column, gap: Column) -> Column:
-        """Ties count only on the way to the session's own leaf, so a crowd of copies is never searched through."""
-        return F.when(node == F.col("way_home"), gap <= radius).otherwise(gap < radius)
+    def reach(node: Column, height: int) -> Column:
+        """Away from its own leaf a search wants only what is strictly closer, so it never wades through copies."""
+        return F.when(node == floor_div(F.col("home"), fan_out**height), math.inf).otherwise(F.col("radius"))
 
-    # The session itself is the nearest member of its leaf, so the radius reaches one member further.
-    nearest_at_home = F.slice(F.sort_array(F.transform("members", distance_to)), 1, neighbours + 1)
-    searches = leaves.select(F.col("node").alias("home"), "members", F.explode("members").alias("own"))
-    searches = searches.select("home", own, F.array_max(nearest_at_home).alias("radius"))
-    levels = _upper_levels(leaves, leaf_count, fan_out)
+    # A session is itself the nearest member of its leaf, so its radius reaches one member further.
+    radius = F.array_max(F.slice(F.sort_array(F.transform("members", _distance_to)), 1, neighbours + 1))
+    searches = leaves.select("node", "members", F.inline("members"))
+    searches = searches.select(*_MEMBER, F.col("node").alias("home"), radius.alias("radius"))
     for height, level in reversed(list(enumerate(levels))):
         if level is levels[-1]:
             # Every search starts at the root, which is one row of at most `fan_out` boxes.
             opened = searches.withColumn("children", level.select("children").scalar())
         else:
             opened = searches.join(level, "node")
-        way_home = floor_div(F.col("home"), fan_out**height).alias("way_home")
-        promising = within_reach(F.col("node"), _distance(own["profile"], F.col("low"), F.col("high")))
-        searches = opened.select("home", own, radius, way_home, F.inline("children")).where(promising)
+        searches = (
+            opened.withColumn("child", F.explode("children"))
+            .where(_distance_to_box(child) < reach(child["node"], height))
+            .select(*_MEMBER, "home", "radius", "child.node")
+        )
 
-    ranking = Window.partitionBy("number").orderBy(distance, "other_number")
     return (
         searches.join(leaves.select("node", "members"), "node")
         .withColumn("other", F.explode("members"))
-        .withColumns({"number": own["number"], "other_number": other["number"], "distance": distance_to(other)})
-        .where((F.col("number") != F.col("other_number")) & within_reach(F.col("node"), distance))
-        .withColumn("place", F.row_number().over(ranking))
-        .where(F.col("place") <= neighbours)
+        .withColumn("distance", _distance_to(other))
+        .where((F.col("distance") < reach(F.col("node"), 0)) & (other["number"] != F.col("number")))
         .select(
-            *(own[key].alias(key) for key in SESSION_KEY),
-            "place",
+            *SESSION_KEY,
+            F.row_number().over(Window.partitionBy("number").orderBy("distance", other["number"])).alias("place"),
             *(other[key].alias(f"other_{key}") for key in SESSION_KEY),
-            distance,
+            "distance",
         )
+        .where(F.col("place") <= neighbours)
     )
 
 
 def _leaves(profiles: DataFrame, leaf_size: int) -> tuple[DataFrame, int]:
     """Numbered groups of sessions that are neighbours on the curve, and their count. The last takes the remainder."""
-    order = ("curve", "profile", *SESSION_KEY)
+    order = ("curve", *PROFILE, *SESSION_KEY)
     ordered = checkpointed(
-        profiles.withColumn("curve", _curve_position(F.col("profile")))
+        profiles.withColumn("curve", _curve_position())
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({"part": F.spark_partition_id(), "id": F.monotonically_increasing_id()})
     )
-    count = max(ordered.count() // leaf_size, 1)
+    count, point = max(ordered.count() // leaf_size, 1), F.struct(*PROFILE)
     leaves = (
         running_before(ordered, [], F.col("id"), F.col("part"), {"number": (F.sum, F.lit(1))})
         .fillna({"number": 0})
         .groupBy(F.least(floor_div(F.col("number"), leaf_size), F.lit(count - 1)).alias("node"))
-        .agg(F.collect_list(F.struct("number", *SESSION_KEY, "profile")).alias("members"), *_box("profile", "profile"))
+        .agg(F.collect_list(F.struct(*_MEMBER)).alias("members"), *_box(point, point))
     )
     return checkpointed(leaves), count
 
@@ -101,33 +100,33 @@ def _upper_levels(leaves: DataFrame, leaf_count: int, fan_out: int) -> list[Data
     levels, nodes, count = [], leaves, leaf_count
     while count > 1 or not levels:
         nodes = nodes.groupBy(floor_div(F.col("node"), fan_out).alias("node")).agg(
-            F.collect_list(F.struct("node", "low", "high")).alias("children"), *_box("low", "high")
+            F.collect_list(F.struct("node", "low", "high")).alias("children"), *_box(F.col("low"), F.col("high"))
         )
         levels.append(nodes.select("node", "children"))
-        count = -(-count // fan_out)
+        count = math.ceil(count / fan_out)
     return levels
 
 
-def _box(low: str, high: str) -> tuple[Column, Column]:
+def _box(low: Column, high: Column) -> tuple[Column, Column]:
     return (
-        F.array(*(F.min(F.col(low)[i]) for i in _DIMENSIONS)).alias("low"),
-        F.array(*(F.max(F.col(high)[i]) for i in _DIMENSIONS)).alias("high"),
+        F.struct(*(F.min(low[name]).alias(name) for name in PROFILE)).alias("low"),
+        F.struct(*(F.max(high[name]).alias(name) for name in PROFILE)).alias("high"),
     )
 
 
-def _distance(point: Column, low: Column, high: Column) -> Column:
-    """The distance from a point to the nearest point of a box."""
-    gaps = (F.greatest(low[i] - point[i], point[i] - high[i], F.lit(0.0)) for i in _DIMENSIONS)
-    return F.sqrt(sum(gap * gap for gap in gaps))
+def _distance_to(member: Column) -> Column:
+    return F.sqrt(sum((F.col(name) - member[name]) ** 2 for name in PROFILE))
 
 
-def _curve_position(profile: Column) -> Column:
-    """The place on a Z-order curve: the interleaved bits of the coordinates. It affects only speed."""
+def _distance_to_box(box: Column) -> Column:
+    nearest = {name: F.greatest(box["low"][name], F.least(F.col(name), box["high"][name])) for name in PROFILE}
+    return F.sqrt(sum((F.col(name) - nearest[name]) ** 2 for name in PROFILE))
 
-    def spread(value: Column, dimension: Column) -> Column:
-        cell = F.greatest(F.least(log_bucket(value, 1024), F.lit((1 << _CURVE_BITS) - 1)), F.lit(0))
-        # Reading binary digits in base 32 leaves four free bits between them, for the other coordinates.
-        spaced = F.conv(F.bin(cell), 1 << len(_DIMENSIONS), 10).cast("long")
-        return F.call_function("shiftleft", spaced, dimension)
 
-    return F.aggregate(F.transform(profile, spread), F.lit(0).cast("long"), lambda code, part: code + part)
+def _curve_position() -> Column:
+    """A profile's place on a Z-order curve: the interleaved bits of its coordinates. It affects only speed."""
+    last_cell = F.lit((1 << _CURVE_BITS) - 1)
+    cells = (F.greatest(F.least(log_bucket(F.col(name), 1024), last_cell), F.lit(0)) for name in PROFILE)
+    # Reading binary digits in base 32 leaves four free bits between them, for the other coordinates.
+    spaced = (F.conv(F.bin(cell), 1 << len(PROFILE), 10).cast("long") for cell in cells)
+    return sum(F.shiftleft(bits, dimension) for dimension, bits in enumerate(spaced))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaitway.jobs import publishing
 from gaitway.operators import envelopes, records
-from gaitway.plans.inputs import sensor_topic, table
+from gaitway.plans.inputs import sensor_topic, stored_windows, table
 from gaitway.schemas import READING_COLUMNS
 from gaitway.sources.files import run_folder
 from gaitway.sources.topics import FolderTopic, Topic
@@ -43,6 +43,22 @@ def flatten_positional(spark: SparkSession, data_dir: str) -> DataFrame:
     return envelopes.flatten_positional(table(spark, data_dir, "positional_envelopes"))
 
 
+def encode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table as keyed JSON records again, for replaying stored history into a reading topic."""
+    return records.encode_readings(table(spark, data_dir, "readings")).drop("headers")
+
+
+def decode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reading log as typed readings, for looking at it without landing it."""
+    decoded = records.decode_readings(sensor_topic(data_dir).read(spark))
+    return decoded.select("partition_id", "log_offset", "readable", *READING_COLUMNS)
+
+
+def encode_activities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored windows as JSON records again, each once, for supplying a new consumer of the activity topic."""
+    return records.encode_activities(stored_windows(spark, data_dir)).select("record_value")
+
+
 def inspect_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading log's keys and values as text beside their positions, for troubleshooting."""
     return records.inspect_records(sensor_topic(data_dir).read(spark))

@@ -13,11 +13,12 @@ RECOMMENDED_SETTINGS = {
     # Unlike the default timestamp encoding, this one has statistics, so filters on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+_AT_START = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
 
 
 def open_session(name: str) -> SparkSession:
     """The active session, or a new one, with the recommended settings wherever none is given."""
-    spark = SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
+    spark = SparkSession.getActiveSession() or SparkSession.builder.appName(name).config(map=_AT_START).getOrCreate()
     _fill_in(spark, RECOMMENDED_SETTINGS)
     return spark
 

@@ -18,6 +18,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from gaitway.schemas import LOG_RECORDS
 from gaitway.sources.tables import read_table, stream_table
 
+_OFFSETS_PER_MILLI = 1_000_000
+
 
 class Topic(Protocol):
     """An append-only log of records."""
@@ -40,7 +42,7 @@ class FolderTopic:
     """A log kept as Parquet files. A stream publishes to it exactly once.
 
     Records keep the position that they were stored with. Those published here have none, so each file counts as a
-    partition and each row's place in it as the offset.
+    partition, whose offsets start from the time it was written: what is published later has greater offsets.
     """
 
     path: str
@@ -61,10 +63,11 @@ class FolderTopic:
     @staticmethod
     def _positioned(records: DataFrame) -> DataFrame:
         implied_partition = F.when(F.col("log_offset").isNull(), F.xxhash64("_metadata.file_name")).otherwise(0)
+        first_offset = F.unix_millis("_metadata.file_modification_time") * _OFFSETS_PER_MILLI
         return records.withColumns(
             {
                 "partition_id": F.coalesce("partition_id", implied_partition),
-                "log_offset": F.coalesce("log_offset", "_metadata.row_index"),
+                "log_offset": F.coalesce("log_offset", first_offset + F.col("_metadata.row_index")),
                 "log_time": F.coalesce("log_time", "_metadata.file_modification_time"),
             }
         )

@@ -41,9 +41,14 @@ def start(writer: DataStreamWriter, checkpoint: str, interval: str | None = None
 def start_stateful(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, state_name: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Like :func:`start`, for a query with state. ``state_name`` spells out the settings that the state depends on."""
+    """Like :func:`start`, for a query with state. ``state_name`` spells out the settings that the state depends on.
+
+    The first start fixes the number of state partitions. Unless ``spark.sql.shuffle.partitions`` is set, there is
+    one per core, and on a cluster, whose executors may still be to come, at least Spark's default.
+    """
     pin_settings(spark, checkpoint, state_name)
-    with settings(spark, STATE_SETTINGS):
+    partitions = max(spark.sparkContext.defaultParallelism, 1 if files.is_local(spark) else 200)
+    with settings(spark, STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}):
         return start(writer, checkpoint, interval)
 
 

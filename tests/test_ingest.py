@@ -9,7 +9,9 @@ import pytest
 
 from gaitway.jobs.publishing import publish_readings
 from gaitway.operators import envelopes, records
-from gaitway.schemas import READING_COLUMNS
+from gaitway.plans.ingest import queries
+from gaitway.plans.inputs import stored_windows, table
+from gaitway.schemas import ACTIVITY_COLUMNS, READING_COLUMNS
 from gaitway.sources.envelopes import read_envelopes
 from gaitway.sources.topics import FolderTopic
 from tests.builders import body, element, envelope_rows, frame, log_rows, reading, reading_json, window
@@ -88,6 +90,13 @@ def test_activity_records_are_unkeyed_and_leave_nulls_out(spark):
     assert first.record_key is None
 
 
+def test_whole_tables_survive_encoding_and_decoding(spark, odd_data):
+    readings = records.decode_readings(queries.encode_readings(spark, odd_data))
+    assert_rows(readings.select(*READING_COLUMNS, "log_time"), rows_of(table(spark, odd_data, "readings")))
+    windows = records.decode_activities(queries.encode_activities(spark, odd_data))
+    assert_rows(windows.select(*ACTIVITY_COLUMNS), rows_of(stored_windows(spark, odd_data).drop("log_offset")))
+
+
 def test_inspection_shows_any_bytes_in_full(spark):
     values = [None, b"", " é\\n 🏃 ".encode() * 500, b"a\xffb", b"\xe2\x82", b"\xed\xa0\x80", b"\xc0\xaf", b"\xf0\x9f\x8fx"]
     log = frame(spark, "sensor_topic", [row | {"record_key": row["record_value"]} for row in log_rows(*values)])

@@ -88,8 +88,8 @@ def test_nearest_sessions_are_the_true_ones_even_among_many_copies(spark, count)
     points[: count // 3] = points[0]
     points[-1] = [-5, 0, 0, 1e6, 1e9]
     profiles = {(str(number), "d"): point for number, point in enumerate(points.tolist())}
-    rows = [(*ids, point) for ids, point in profiles.items()]
-    table_of_profiles = spark.createDataFrame(rows, "session_id string, device_id string, profile array<double>")
+    rows = [(*ids, *point) for ids, point in profiles.items()]
+    table_of_profiles = spark.createDataFrame(rows, ["session_id", "device_id", *similarity.PROFILE])
     check_neighbours(profiles, similarity.nearest_sessions(table_of_profiles, leaf_size=8, fan_out=4))
 
 

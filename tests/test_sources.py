@@ -9,6 +9,7 @@ import pytest
 
 from gaitway import schemas
 from gaitway.operators.records import ORIGIN_HEADERS, decode_readings, encode_readings
+from gaitway.session import settings
 from gaitway.sources import files
 from gaitway.sources.tables import empty_table
 from gaitway.sources.topics import FolderTopic, KafkaTopic, open_topic
@@ -49,11 +50,12 @@ def test_connector_rows_map_to_log_records_and_back(spark):
     assert KafkaTopic.to_connector(records).columns == ["key", "value", "headers"]
 
 
-def test_records_published_to_a_folder_get_distinct_positions(spark, tmp_path):
-    topic, records = FolderTopic(str(tmp_path)), encode_readings(frame(spark, "readings", [reading(1)] * 3).coalesce(1))
-    topic.append(records)
-    topic.append(records)
-    assert topic.read(spark).select("partition_id", "log_offset").distinct().count() == 6
+def test_records_published_to_a_folder_get_rising_offsets(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path))
+    for values in ([1.0, 2.0, 3.0], [4.0, 5.0]):
+        topic.append(encode_readings(frame(spark, "readings", [reading(1, x) for x in values]).coalesce(1)))
+    by_offset = dict(decode_readings(topic.read(spark)).select("log_offset", "x").collect())
+    assert [by_offset[offset] for offset in sorted(by_offset)] == [1.0, 2.0, 3.0, 4.0, 5.0]
 
 
 def test_the_warehouse_comes_from_settings_and_keeps_them_out_of_its_repr(spark):
@@ -67,6 +69,13 @@ def test_the_warehouse_comes_from_settings_and_keeps_them_out_of_its_repr(spark)
     assert "made-up" not in repr(warehouse)
 
 
+def test_temporary_settings_yield_to_the_sessions_own_and_do_not_stay(spark):
+    chosen, left_open = "spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes"
+    with settings(spark, {chosen: "3", left_open: "1024"}):
+        assert (spark.conf.get(chosen), spark.conf.get(left_open)) == ("8", "1024")
+    assert spark.conf.get(left_open, None) is None
+
+
 def test_working_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = files.run_folder(spark, "job"), files.run_folder(spark, "job")
     assert first != second
