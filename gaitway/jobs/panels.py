@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Executor, Future, ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from gaitway import schemas
@@ -18,12 +21,16 @@ def refresh_panels(spark: SparkSession, table: str, target: str) -> DataFrame:
     def publish(name: str, panel: DataFrame) -> DataFrame:
         return replace_table(panel, f"{target}/{name}")
 
+    def publish_soon(pool: Executor, name: str, panel: DataFrame) -> Future[DataFrame]:
+        return pool.submit(inheritable_thread_target(spark)(publish), name, panel)
+
     activities = read_table(spark, table, schemas.ACTIVITIES)
-    current = publish("current_activity", dashboard.current_activity(activities))
-    publish("confidence_gauge", dashboard.confidence_gauge(current))
-    publish("recent_activities", dashboard.recent_activities(activities))
-    with cached(latest_windows(activities).drop("confidence", "log_offset")) as windows:
-        trend = publish("magnitude_trend", dashboard.magnitude_trend(windows))
-        timeline = publish("activity_timeline", dashboard.activity_timeline(windows))
-        distribution = publish("activity_distribution", dashboard.activity_distribution(windows))
-    return dashboard.device_headlines(current, trend, timeline, distribution)
+    # The panels are independent, so their jobs run side by side and fill each other's idle cores.
+    with cached(latest_windows(activities).drop("confidence", "log_offset")) as windows, ThreadPoolExecutor() as pool:
+        trend = publish_soon(pool, "magnitude_trend", dashboard.magnitude_trend(windows))
+        timeline = publish_soon(pool, "activity_timeline", dashboard.activity_timeline(windows))
+        distribution = publish_soon(pool, "activity_distribution", dashboard.activity_distribution(windows))
+        current = publish("current_activity", dashboard.current_activity(activities))
+        publish("confidence_gauge", dashboard.confidence_gauge(current))
+        publish("recent_activities", dashboard.recent_activities(activities))
+        return dashboard.device_headlines(current, trend.result(), timeline.result(), distribution.result())

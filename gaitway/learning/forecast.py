@@ -47,9 +47,10 @@ def forecast_examples(
     in_block = within_block(SESSION_KEY)
     intensity = F.log1p(finite_or_null(F.col("avg_magnitude")))
     change = intensity - F.avg(intensity).over(in_block.rangeBetween(-back, -1))
+    later = F.first("activity").over(in_block.rangeBetween(ahead, ahead))
     return (
         split_into_blocks(windows, F.unix_micros("event_timestamp"), block_seconds * MICROS_PER_SECOND, back, ahead)
-        .withColumns({"change": change, "later_activity": F.first("activity").over(in_block.rangeBetween(ahead, ahead))})
+        .withColumns({"change": change, "later_activity": later})
         .where(F.col(OWNED) & F.col("later_activity").isin(*ACTIVITIES))
         .select(*WINDOW_KEY, _situation().alias("situation"), "later_activity")
     )

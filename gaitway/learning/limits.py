@@ -137,7 +137,8 @@ def best_limits(marked: DataFrame, step: float, highest: float) -> DataFrame:
     for level, activity in enumerate(ACTIVITIES[:-1]):
         so_far = F.min("best").over(lower) if level else F.col("best")
         limits = F.array_append(so_far["limits"], F.col("id") * float(step))
-        search = search.withColumn("best", F.when(so_far.isNotNull(), _choice(so_far["loss"] - F.col(activity), limits)))
+        extended = _choice(so_far["loss"] - F.col(activity), limits)
+        search = search.withColumn("best", F.when(so_far.isNotNull(), extended))
 
     best = F.min("best")
     return search.agg(

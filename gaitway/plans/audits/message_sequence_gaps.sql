@@ -6,7 +6,8 @@ WITH messages AS (
     FROM messages
     WINDOW s AS (PARTITION BY session_id, device_id ORDER BY message_id DESC)
 )
-SELECT session_id, device_id, min(message_id) AS first_message, max(message_id) AS last_message, count(*) AS message_count,
+SELECT session_id, device_id, min(message_id) AS first_message, max(message_id) AS last_message,
+       count(*) AS message_count,
        try_cast(max(message_id)::HUGEINT - min(message_id) + 1 - count(*) AS BIGINT) AS missing_count,
        count(*) FILTER (greater::HUGEINT - message_id > 1) AS gap_count, count(*) FILTER (arrivals > 1) AS resent_count,
        count(*) FILTER (earliest_from_here < arrived) AS overtaken_count

@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gaitway.operators import lateness, sensor_audits, transport_audits
-from gaitway.plans.inputs import activity_topic, sensor_topic, table
+from gaitway.plans.inputs import activity_topic, posted, sensor_topic, table
 
 
 def ingest_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and device, how many uploads fail and how many readings ingest loses."""
-    return transport_audits.ingest_loss(table(spark, data_dir, "envelopes"))
+    return transport_audits.ingest_loss(posted(spark, data_dir))
 
 
 def payload_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sensors and field layouts phones really send, and since when."""
-    return transport_audits.payload_shapes(table(spark, data_dir, "envelopes"))
+    return transport_audits.payload_shapes(posted(spark, data_dir))
 
 
 def topic_decode_audit(spark: SparkSession, data_dir: str) -> DataFrame:

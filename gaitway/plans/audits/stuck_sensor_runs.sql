@@ -2,7 +2,8 @@ WITH samples AS (
     SELECT session_id, device_id, sensor_type, time_ns, x, y, z
     FROM readings
     WHERE time_ns IS NOT NULL AND isfinite(x) AND isfinite(y) AND isfinite(z)
-    QUALIFY row_number() OVER (PARTITION BY session_id, device_id, sensor_type, time_ns ORDER BY x DESC, y DESC, z DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY session_id, device_id, sensor_type, time_ns ORDER BY x DESC, y DESC,
+    z DESC) = 1
 ), flagged AS (
     SELECT *, CASE WHEN x = lag(x) OVER s AND y = lag(y) OVER s AND z = lag(z) OVER s THEN 0 ELSE 1 END AS starts
     FROM samples

@@ -1,6 +1,7 @@
 WITH fields AS (
     SELECT log_time, doc,
-           unnest(['messageId', 'sessionId', 'deviceId', 'sensorType', 'x', 'y', 'z', 'accuracy', 'timestamp']) AS field_name
+           unnest(['messageId', 'sessionId', 'deviceId', 'sensorType', 'x', 'y', 'z', 'accuracy', 'timestamp'])
+               AS field_name
     FROM ${log_documents}
 ), typed AS (
     SELECT *, json_type(doc, field_name) AS kind, doc ->> field_name AS content FROM fields

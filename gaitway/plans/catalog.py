@@ -10,7 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-AREAS = ("ingest", "detection", "storage", "dashboard", "audits", "tuning", "signals", "reports", "monitoring", "models")
+AREAS = (
+    "ingest",
+    "detection",
+    "storage",
+    "dashboard",
+    "audits",
+    "tuning",
+    "signals",
+    "reports",
+    "monitoring",
+    "models",
+)
 
 
 def area_queries(area: str) -> dict[str, Query]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaitway.jobs.panels import refresh_panels
 from gaitway.operators import dashboard
-from gaitway.plans.inputs import stored_windows, stream, table
+from gaitway.plans.inputs import posted, stored_windows, table
 from gaitway.sources.files import run_folder
 from gaitway.sources.tables import table_path
 from gaitway.streaming.flow import Flow
@@ -50,5 +50,5 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def envelopes_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole flow from posted envelopes, and give each device's distribution and current state."""
     flow = Flow(run_folder(spark, "flow"))
-    flow.run(stream(spark, data_dir, "envelopes"))
+    flow.run(posted(spark, data_dir, streaming=True))
     return dashboard.device_overview(flow.activities(spark))

@@ -1,5 +1,6 @@
 WITH centred AS (
-    SELECT event_timestamp, session_id, device_id, x - avg(x) OVER w AS dx, y - avg(y) OVER w AS dy, z - avg(z) OVER w AS dz
+    SELECT event_timestamp, session_id, device_id, x - avg(x) OVER w AS dx, y - avg(y) OVER w AS dy,
+           z - avg(z) OVER w AS dz
     FROM ${in_windows:readings}
     WHERE isfinite(x) AND isfinite(y) AND isfinite(z)
     WINDOW w AS (PARTITION BY event_timestamp, session_id, device_id)

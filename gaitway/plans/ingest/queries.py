@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaitway.jobs import publishing
 from gaitway.operators import envelopes, records
-from gaitway.plans.inputs import sensor_topic, stored_windows, table
+from gaitway.plans.inputs import posted, sensor_topic, stored_windows, table
 from gaitway.schemas import READING_COLUMNS
 from gaitway.sources.files import run_folder
 from gaitway.sources.topics import FolderTopic, Topic
@@ -15,25 +15,25 @@ from gaitway.sources.topics import FolderTopic, Topic
 def ingest_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and flatten the envelopes, publish each reading as a keyed record, and read the records back."""
     target = FolderTopic(run_folder(spark, "ingest"))
-    publishing.publish_readings(table(spark, data_dir, "envelopes"), target)
+    publishing.publish_readings(posted(spark, data_dir), target)
     return _published_readings(spark, target)
 
 
 def ingest_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a receipt for every request: success and its number of readings, or its first fault."""
-    return publishing.write_receipts(table(spark, data_dir, "envelopes"), run_folder(spark, "receipts"))
+    return publishing.write_receipts(posted(spark, data_dir), run_folder(spark, "receipts"))
 
 
 def salvage_dropped_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the usable readings that ingest lost because their envelope stopped at a faulty element."""
     target = FolderTopic(run_folder(spark, "salvage"))
-    publishing.publish_salvaged(table(spark, data_dir, "envelopes"), target)
+    publishing.publish_salvaged(posted(spark, data_dir), target)
     return _published_readings(spark, target).drop("record_key")
 
 
 def validate_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of ingest: each request's ids, whether it is accepted, and how many readings it sends and keeps."""
-    return envelopes.validate_envelopes(table(spark, data_dir, "envelopes")).select(
+    return envelopes.validate_envelopes(posted(spark, data_dir)).select(
         "request_id", "message_id", "session_id", "device_id", "accepted", "sent_count", "published_count"
     )
 

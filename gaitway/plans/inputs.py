@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaitway.operators.samples import latest_windows
 from gaitway.schemas import TABLES
+from gaitway.sources.envelopes import read_envelopes
 from gaitway.sources.tables import read_table, stream_table, table_path
 from gaitway.sources.topics import FolderTopic
 
@@ -20,6 +21,11 @@ def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_table(spark, table_path(data_dir, name), TABLES[name])
 
 
+def posted(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
+    """The envelopes as posted."""
+    return read_envelopes(spark, table_path(data_dir, "envelopes"), streaming)
+
+
 def sensor_topic(data_dir: str) -> FolderTopic:
     """The log of published readings."""
     return FolderTopic(table_path(data_dir, "sensor_topic"))

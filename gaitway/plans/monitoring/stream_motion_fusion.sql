@@ -6,4 +6,5 @@ WITH once AS (
 SELECT session_id, device_id, a.time_ns AS accel_time_ns, g.time_ns AS gyro_time_ns,
        a.magnitude AS acceleration, g.magnitude AS rotation
 FROM once AS a JOIN once AS g USING (session_id, device_id)
-WHERE a.sensor_type = 'accelerometer' AND g.sensor_type = 'gyroscope' AND abs(a.time_ns::HUGEINT - g.time_ns) <= 50000000
+WHERE a.sensor_type = 'accelerometer' AND g.sensor_type = 'gyroscope'
+  AND abs(a.time_ns::HUGEINT - g.time_ns) <= 50000000

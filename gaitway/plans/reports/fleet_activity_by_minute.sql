@@ -7,7 +7,9 @@ WITH states AS (
     GROUP BY ALL
 )
 SELECT minute_start, count(*) AS device_count,
-       count(*) FILTER (state = 'stationary') AS stationary_devices, count(*) FILTER (state = 'walking') AS walking_devices,
-       count(*) FILTER (state = 'running') AS running_devices, count(*) FILTER (state = 'sprinting') AS sprinting_devices
+       count(*) FILTER (state = 'stationary') AS stationary_devices,
+       count(*) FILTER (state = 'walking') AS walking_devices,
+       count(*) FILTER (state = 'running') AS running_devices,
+       count(*) FILTER (state = 'sprinting') AS sprinting_devices
 FROM states
 GROUP BY ALL

@@ -8,7 +8,8 @@ WITH flagged AS (
            [avg(avg_magnitude) OVER (u ROWS 14 PRECEDING), avg(avg_magnitude) OVER (u ROWS 29 PRECEDING),
             avg(avg_magnitude) OVER (u ROWS 149 PRECEDING)] AS means
     FROM (
-        SELECT *, count(*) FILTER (starts) OVER (PARTITION BY session_id, device_id ORDER BY event_timestamp) AS unbroken
+        SELECT *, count(*) FILTER (starts)
+               OVER (PARTITION BY session_id, device_id ORDER BY event_timestamp) AS unbroken
         FROM flagged)
     WINDOW u AS (PARTITION BY session_id, device_id, unbroken ORDER BY event_timestamp)
 )

@@ -1,5 +1,6 @@
 -- The elements of accepted envelopes as readings, with whether they are usable and whether ingest publishes them.
-SELECT *, bool_and(usable AND json_exists(item, 'accuracy')) OVER (PARTITION BY request_id ORDER BY item_index) AS published
+SELECT *, bool_and(usable AND json_exists(item, 'accuracy'))
+       OVER (PARTITION BY request_id ORDER BY item_index) AS published
 FROM (
     SELECT *,
            list_has_all(json_keys(item), ['name', 'time', 'values'])

@@ -6,4 +6,5 @@ SELECT request_id, make_timestamp(epoch_us(received_at)) AS received_at, doc,
        coalesce(list_has_all(json_keys(doc), ['messageId', 'sessionId', 'deviceId'])
                 AND json_type(doc, 'payload') = 'ARRAY', false) AS accepted,
        coalesce(json_extract(doc, '$.payload[*]'), []) AS items
-FROM (SELECT *, CASE WHEN json_type(try_cast(body AS JSON)) = 'OBJECT' THEN try_cast(body AS JSON) END AS doc FROM envelopes)
+FROM (SELECT *, CASE WHEN json_type(try_cast(body AS JSON)) = 'OBJECT' THEN try_cast(body AS JSON) END AS doc
+      FROM envelopes)

@@ -5,7 +5,8 @@ FROM (
     SELECT *, sum(starts) OVER (PARTITION BY session_id, device_id ORDER BY event_timestamp) AS run
     FROM (
         SELECT *, CASE WHEN activity = lag(activity) OVER s
-                        AND event_timestamp <= lag(event_timestamp) OVER s + INTERVAL 2 SECOND THEN 0 ELSE 1 END AS starts
+                        AND event_timestamp <= lag(event_timestamp) OVER s + INTERVAL 2 SECOND THEN 0 ELSE 1
+                            END AS starts
         FROM ${stored_windows}
         WINDOW s AS (PARTITION BY session_id, device_id ORDER BY event_timestamp)))
 GROUP BY session_id, device_id, run, activity

@@ -7,4 +7,5 @@ WITH impacts AS (
 )
 SELECT *
 FROM impacts
-QUALIFY coalesce(time_ns::HUGEINT - lag(time_ns) OVER (PARTITION BY session_id, device_id ORDER BY time_ns) > 2000000000, true)
+QUALIFY coalesce(time_ns::HUGEINT - lag(time_ns)
+    OVER (PARTITION BY session_id, device_id ORDER BY time_ns) > 2000000000, true)

@@ -9,7 +9,7 @@ from gaitway import schemas
 from gaitway.jobs import history
 from gaitway.jobs.late_readings import merge_loads
 from gaitway.jobs.upsert import upsert
-from gaitway.plans.inputs import activity_topic, sensor_topic, stream
+from gaitway.plans.inputs import activity_topic, posted, sensor_topic
 from gaitway.sources.files import run_folder
 from gaitway.sources.tables import read_table, table_path
 from gaitway.sources.warehouse import Warehouse
@@ -38,7 +38,7 @@ def land_activities(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_envelopes_to_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the raw leg, from envelopes through the reading log to the raw table, and count what it stored."""
     flow = Flow(run_folder(spark, "raw-leg"))
-    flow.run(stream(spark, data_dir, "envelopes"), detect=False)
+    flow.run(posted(spark, data_dir, streaming=True), detect=False)
     return (
         flow.readings(spark)
         .groupBy("event_date", "device_id", "sensor_type")

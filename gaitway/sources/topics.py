@@ -11,9 +11,9 @@ from dataclasses import dataclass, field
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from gaitway.schemas import LOG_RECORDS
 from gaitway.sources.tables import read_table, stream_table
@@ -100,10 +100,10 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.from_connector(spark.read.load(format="kafka", **self.read_options))
+        return self._load(spark, spark.read)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        return self.from_connector(spark.readStream.load(format="kafka", **self.read_options))
+        return self._load(spark, spark.readStream)
 
     def append(self, records: DataFrame) -> None:
         self.to_connector(records).write.save(format="kafka", mode="append", **self.write_options)
@@ -111,6 +111,11 @@ class KafkaTopic:
     def stream_writer(self, records: DataFrame) -> DataStreamWriter:
         return self.to_connector(records).writeStream.format("kafka").options(**self.write_options)
 
+    def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        # A topic with few partitions, or one busy one, is still read by as many tasks as there are cores.
+        spread = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
+        return self.from_connector(spread.load(format="kafka", **self.read_options))
+
     @staticmethod
     def from_connector(rows: DataFrame) -> DataFrame:
         """The connector's rows as log records."""

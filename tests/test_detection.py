@@ -97,7 +97,8 @@ def test_running_means_are_revised_until_their_window_finishes(spark, tmp_path):
 
 def test_other_windows_need_a_fresh_checkpoint_but_other_limits_do_not(spark, tmp_path):
     inbox = Inbox(tmp_path, "sensor_topic").add(records([(1, 3.0)]))
-    log, target, checkpoint = FolderTopic(inbox.path).read_stream(spark), FolderTopic(f"{tmp_path}/out"), f"{tmp_path}/c"
+    log = FolderTopic(inbox.path).read_stream(spark)
+    target, checkpoint = FolderTopic(f"{tmp_path}/out"), f"{tmp_path}/checkpoint"
     finish(detection.start_detection(log, target, checkpoint))
     for changed in (WindowSpec(30, 10), WindowSpec(keys=("device_id",))):
         with pytest.raises(IncompatibleCheckpoint):

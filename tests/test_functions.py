@@ -78,7 +78,8 @@ def test_record_key_hashes_time_and_sensor(spark):
     def sha1(text: str) -> str:
         return hashlib.sha1(text.encode()).hexdigest()
 
-    named, unnamed = record_key(value(), F.lit("gyroscope")), record_key(value(), F.lit(None), present=value().isNotNull())
+    named = record_key(value(), F.lit("gyroscope"))
+    unnamed = record_key(value(), F.lit(None), present=value().isNotNull())
     expected = [(sha1("17-gyroscope"), sha1("17-None")), (sha1("None-gyroscope"), "fallback_key")]
     assert evaluate(spark, "long", [17, None], named, unnamed) == expected
 

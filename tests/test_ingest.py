@@ -94,11 +94,14 @@ def test_whole_tables_survive_encoding_and_decoding(spark, odd_data):
     readings = records.decode_readings(queries.encode_readings(spark, odd_data))
     assert_rows(readings.select(*READING_COLUMNS, "log_time"), rows_of(table(spark, odd_data, "readings")))
     windows = records.decode_activities(queries.encode_activities(spark, odd_data))
-    assert_rows(windows.select(*ACTIVITY_COLUMNS), rows_of(stored_windows(spark, odd_data).drop("log_offset")))
+    # An activity record spells its time in whole seconds.
+    stored = rows_of(stored_windows(spark, odd_data).drop("log_offset"))
+    assert_rows(windows.select(*ACTIVITY_COLUMNS), [(time.replace(microsecond=0), *rest) for time, *rest in stored])
 
 
 def test_inspection_shows_any_bytes_in_full(spark):
-    values = [None, b"", " é\\n 🏃 ".encode() * 500, b"a\xffb", b"\xe2\x82", b"\xed\xa0\x80", b"\xc0\xaf", b"\xf0\x9f\x8fx"]
+    values = [None, b"", " é\\n 🏃 ".encode() * 500]
+    values += [b"a\xffb", b"\xe2\x82", b"\xed\xa0\x80", b"\xc0\xaf", b"\xf0\x9f\x8fx"]
     log = frame(spark, "sensor_topic", [row | {"record_key": row["record_value"]} for row in log_rows(*values)])
     texts = [None if value is None else value.decode(errors="replace") for value in values]
     shown = records.inspect_records(log).select("log_offset", "key_text", "value_text")

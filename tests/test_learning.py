@@ -40,7 +40,8 @@ def band(means) -> np.ndarray:
 
 def held_out_windows(folder: str, readings: str, columns: str):
     statement = f"""
-        WITH detected AS ({read_sql("shared_sql/detected", readings)}), judged AS ({read_sql("shared_sql/marked", "detected")})
+        WITH detected AS ({read_sql("shared_sql/detected", readings)}),
+             judged AS ({read_sql("shared_sql/marked", "detected")})
         SELECT event_timestamp, session_id, device_id, {columns}
         FROM detected LEFT JOIN judged USING (event_timestamp, session_id, device_id)
         WHERE day(event_timestamp) % 2 = 0"""
@@ -102,10 +103,12 @@ def test_the_classifier_beats_the_fixed_limits_on_held_out_days(spark, trained):
 
 
 def test_a_saved_classifier_scores_a_stream_as_it_scores_a_table(spark, medium_data, trained, tmp_path):
-    finish(start_scoring(stream(spark, medium_data, "readings"), trained[0], f"{tmp_path}/out", f"{tmp_path}/checkpoint"))
+    readings = stream(spark, medium_data, "readings")
+    finish(start_scoring(readings, trained[0], f"{tmp_path}/out", f"{tmp_path}/checkpoint"))
     streamed = read_table(spark, f"{tmp_path}/out", SCORED_WINDOWS)
     batch = ActivityClassifier.load(spark, trained[0]).predict(motion_features(table(spark, medium_data, "readings")))
-    last_finished = max(row[0] for row in rows_of(run_sql(read_sql("shared_sql/finished", FINITE_READINGS), medium_data)))
+    finished = run_sql(read_sql("shared_sql/finished", FINITE_READINGS), medium_data)
+    last_finished = max(row[0] for row in rows_of(finished))
     assert_rows(streamed, [row for row in rows_of(batch.select(*streamed.columns)) if row[0] <= last_finished])
 
 
@@ -151,7 +154,8 @@ def test_learned_confidences_beat_the_fixed_ones(spark, medium_data):
 def later_labels(folder: str) -> pd.DataFrame:
     statement = f"""
         WITH kept AS ({read_sql("shared_sql/stored_windows")})
-        SELECT a.event_timestamp, a.session_id, a.device_id, b.activity AS later, day(a.event_timestamp) % 2 = 1 AS training
+        SELECT a.event_timestamp, a.session_id, a.device_id, b.activity AS later,
+               day(a.event_timestamp) % 2 = 1 AS training
         FROM kept AS a JOIN kept AS b
           ON a.session_id IS NOT DISTINCT FROM b.session_id AND a.device_id IS NOT DISTINCT FROM b.device_id
          AND b.event_timestamp = a.event_timestamp + INTERVAL 20 SECOND AND b.activity IN {ACTIVITIES}"""
