@@ -50,7 +50,7 @@ def clock_skew(readings: DataFrame, allowance_seconds: int = STANDARD_WINDOWS.de
 def stream_clock(rows: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
     """Per keys and ``received_at``, as column ``name``: the greatest ``time`` that had arrived strictly earlier."""
     arrivals = rows.groupBy("received_at", *keys).agg(F.max(time).alias(name))
-    block = period_number("received_at", 10 * MINUTE)
+    block = period_number("received_at", MINUTE)
     return running_before(arrivals, keys, F.col("received_at"), block, {name: (F.max, F.col(name))})
 
 

@@ -18,7 +18,7 @@ from gaitway.sources.topics import FolderTopic
 from gaitway.streaming import detection as live
 from gaitway.streaming.carried_state import read_output, start_tracker
 from gaitway.streaming.own_clock import OwnClockDetection
-from gaitway.streaming.running import finish, last_revisions
+from gaitway.streaming.running import finish
 from gaitway.streaming.taps import STAGES, start_tap, tap_totals
 
 PER_DEVICE_WINDOWS = WindowSpec(size_seconds=30, slide_seconds=10, keys=("device_id",))
@@ -88,7 +88,7 @@ def stream_running_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish provisional window means as readings arrive, and return the last one of each window."""
     root = run_folder(spark, "running-means")
     finish(live.start_running_means(stream(spark, data_dir, "readings"), f"{root}/means", f"{root}/checkpoint"))
-    return last_revisions(spark, f"{root}/means", live.RUNNING_MEANS, live.RUNNING_MEANS_KEY)
+    return live.read_running_means(spark, f"{root}/means")
 
 
 def stream_detect_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def holds_files(spark: SparkSession, folder: str) -> bool:
+    """Whether there is a file in a folder, at any depth."""
+    system, location = _locate(spark, folder)
+    return system.exists(location) and system.listFiles(location, True).hasNext()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
     if not system.mkdirs(location):

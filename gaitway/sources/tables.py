@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -56,6 +56,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return files.exists(spark, f"{path}/{_COMPLETE}")
 
 
+def require_batch_table(spark: SparkSession, path: str) -> None:
+    """Refuse a table that a stream writes. Its readers see only the files that the stream has logged."""
+    if files.exists(spark, f"{path}/_spark_metadata"):
+        raise ValueError(f"{path} is written by a stream, so a batch job needs a target of its own")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for several actions. Their lineage stays, so blocks lost with an executor are computed again."""
@@ -69,6 +75,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def replace_table(rows: DataFrame, path: str, partition: str | None = None) -> DataFrame:
     """Write a table in place of its earlier version and return it. A folder that holds anything else is refused."""
+    require_batch_table(rows.sparkSession, path)
     own_entries = ("_", ".", f"{partition}=" if partition else "part-")
     foreign = [name for name in files.list_names(rows.sparkSession, path) if not name.startswith(own_entries)]
     if foreign:
@@ -80,6 +87,7 @@ def replace_table(rows: DataFrame, path: str, partition: str | None = None) -> D
 
 def replace_partitions(rows: DataFrame, path: str, partition: str) -> DataFrame:
     """Replace the partitions that the rows fall in, leave the others alone, and return the whole table."""
+    require_batch_table(rows.sparkSession, path)
     _by_partition(rows, partition).option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
     return read_table(rows.sparkSession, path, rows.schema)
 
@@ -98,6 +106,7 @@ def merge_into(
     rows when the same changes come twice. Pass the ``touched`` partition values, never null, if they are known.
     """
     spark, schema = changes.sparkSession, changes.schema
+    require_batch_table(spark, path)
     pending = f"{path}/{_PENDING}"
 
     def publish(copy: str) -> None:
@@ -118,6 +127,6 @@ def merge_into(
     copy.discard()
 
 
-def _by_partition(rows: DataFrame, partition: str):
+def _by_partition(rows: DataFrame, partition: str) -> DataFrameWriter:
     """A partitioned writer. Rebalancing spreads a large partition over many tasks and gives a small one one file."""
     return rows.hint("rebalance", partition).write.partitionBy(partition)

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from gaitway.schemas import LOG_RECORDS
-from gaitway.sources.tables import read_table, stream_table
+from gaitway.sources.sinks import Sink, TableSink
+from gaitway.sources.tables import read_table, require_batch_table, stream_table
 
 _OFFSETS_PER_MILLI = 1_000_000
 
 
-class Topic(Protocol):
+class Topic(Sink, Protocol):
     """An append-only log of records."""
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -33,9 +34,6 @@ class Topic(Protocol):
     def append(self, records: DataFrame) -> None:
         """Publish a batch of records. A failed write raises."""
 
-    def stream_writer(self, records: DataFrame) -> DataStreamWriter:
-        """A writer, not yet started, that publishes a stream of records."""
-
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -55,10 +53,11 @@ class FolderTopic:
         return self._positioned(stream_table(spark, self.path, LOG_RECORDS, self.max_batch_bytes))
 
     def append(self, records: DataFrame) -> None:
+        require_batch_table(records.sparkSession, self.path)
         records.write.parquet(self.path, mode="append")
 
-    def stream_writer(self, records: DataFrame) -> DataStreamWriter:
-        return records.writeStream.format("parquet").option("path", self.path)
+    def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
+        return TableSink(self.path).stream_writer(rows)
 
     @staticmethod
     def _positioned(records: DataFrame) -> DataFrame:
@@ -84,6 +83,8 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    path = None
+
     @property
     def read_options(self) -> dict[str, str]:
         return {
@@ -108,8 +109,8 @@ class KafkaTopic:
     def append(self, records: DataFrame) -> None:
         self.to_connector(records).write.save(format="kafka", mode="append", **self.write_options)
 
-    def stream_writer(self, records: DataFrame) -> DataStreamWriter:
-        return self.to_connector(records).writeStream.format("kafka").options(**self.write_options)
+    def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
+        return self.to_connector(rows).writeStream.format("kafka").options(**self.write_options)
 
     def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         # A topic with few partitions, or one busy one, is still read by as many tasks as there are cores.

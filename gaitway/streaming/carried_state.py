@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gaitway.sources import files
+from gaitway.sources.sinks import BatchSink, write_batch
 from gaitway.sources.tables import cached, empty_table, is_complete, read_table
-from gaitway.streaming.running import pin_settings, start, write_batch
+from gaitway.streaming.running import start
 
 
 class Tracker(Protocol):
@@ -48,8 +49,6 @@ def start_tracker(
     tracker: Tracker, rows: DataFrame, folder: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Start or resume a tracker on a stream, appending its output to ``folder``."""
-    pin_settings(rows.sparkSession, checkpoint, tracker.name)
-    files.make_folder(rows.sparkSession, folder)
     snapshots = f"{checkpoint}/carried"
     written: dict[int, files.ScratchFolder] = {}
 
@@ -70,7 +69,7 @@ def start_tracker(
         if outdated := written.pop(batch_id - 2, None):
             outdated.discard()
 
-    return start(rows.writeStream.foreachBatch(run_batch), checkpoint, interval)
+    return start(rows, BatchSink(run_batch, folder), checkpoint, interval, tracker.name)
 
 
 def read_output(spark: SparkSession, tracker: Tracker, folder: str) -> DataFrame:

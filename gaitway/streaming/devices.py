@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaitway.config import ACCELEROMETER, STANDARD_WINDOWS
 from gaitway.operators.fusion import fuse_motion
-from gaitway.streaming.running import start_stateful, table_writer
+from gaitway.sources.sinks import TableSink
+from gaitway.streaming.running import start
 
 CONTACT_PERIODS = (
     "device_id string, first_seen timestamp, last_seen timestamp, reading_count bigint, accelerometer_count bigint"
@@ -40,13 +41,13 @@ def start_presence(
     readings: DataFrame, table: str, checkpoint: str, silence_seconds: int = 30, interval: str | None = None
 ) -> StreamingQuery:
     """Append each period of contact once it has ended."""
-    writer = table_writer(contact_periods(readings, silence_seconds), table)
-    return start_stateful(readings.sparkSession, writer, checkpoint, f"silence-of-{silence_seconds}s", interval)
+    periods = contact_periods(readings, silence_seconds)
+    return start(periods, TableSink(table), checkpoint, interval, f"silence-of-{silence_seconds}s")
 
 
 def start_fusion(
     readings: DataFrame, table: str, checkpoint: str, tolerance_ms: int = 50, interval: str | None = None
 ) -> StreamingQuery:
     """Append each pair of nearly simultaneous accelerometer and gyroscope readings as soon as both have arrived."""
-    writer = table_writer(fuse_motion(readings, tolerance_ms), table)
-    return start_stateful(readings.sparkSession, writer, checkpoint, f"pairs-within-{tolerance_ms}ms", interval)
+    pairs = fuse_motion(readings, tolerance_ms)
+    return start(pairs, TableSink(table), checkpoint, interval, f"pairs-within-{tolerance_ms}ms")

@@ -12,9 +12,9 @@ from gaitway.operators.records import valid_activities
 from gaitway.operators.samples import latest_windows
 from gaitway.operators.summaries import hourly_distribution
 from gaitway.schemas import ACTIVITY_COLUMNS
-from gaitway.sources import files
+from gaitway.sources.sinks import BatchSink
 from gaitway.sources.tables import cached, merge_into, read_table
-from gaitway.streaming.running import pin_settings, start
+from gaitway.streaming.running import start
 
 _CURRENT = (
     "device_id string, event_timestamp timestamp, session_id string, "
@@ -27,8 +27,6 @@ def start_current_activity(
     records: DataFrame, table: str, checkpoint: str, buckets: int = 8, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each device's newest valid record of an activity log in a table that is partitioned by device hash."""
-    pin_settings(records.sparkSession, checkpoint, f"{buckets}-buckets")
-    files.make_folder(records.sparkSession, table)
 
     def newest(rows: DataFrame) -> DataFrame:
         return newest_per_device(rows).withColumn("bucket", F.pmod(F.hash("device_id"), F.lit(buckets)))
@@ -37,7 +35,7 @@ def start_current_activity(
         with cached(newest(batch)) as changes:
             merge_into(changes, table, "bucket", lambda stored, new: newest(stored.unionByName(new)))
 
-    return start(valid_activities(records).writeStream.foreachBatch(upsert), checkpoint, interval)
+    return start(valid_activities(records), BatchSink(upsert, table), checkpoint, interval, f"{buckets}-buckets")
 
 
 def read_current_activity(spark: SparkSession, table: str) -> DataFrame:
@@ -54,7 +52,6 @@ def start_hourly_distribution(
     a ledger in the checkpoint folder instead, and each batch counts the hours that it touches afresh from there.
     """
     ledger = f"{checkpoint}/ledger"
-    files.make_folder(activities.sparkSession, table)
     entries = activities.select(
         "log_offset",
         *ACTIVITY_COLUMNS,
@@ -76,7 +73,7 @@ def start_hourly_distribution(
             touched=dates,
         )
 
-    return start(entries.writeStream.foreachBatch(recount), checkpoint, interval)
+    return start(entries, BatchSink(recount, table), checkpoint, interval)
 
 
 def read_hourly_distribution(spark: SparkSession, table: str) -> DataFrame:

@@ -6,15 +6,13 @@ import time
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import StreamingQuery
 
 from gaitway.session import settings
 from gaitway.sources import files
-from gaitway.sources.tables import read_table
+from gaitway.sources.sinks import Sink
 
-# How stateful queries run unless the session says otherwise.
+# How streams keep their state unless the session says otherwise.
 STATE_SETTINGS = {
     # State lives on disk instead of the heap, and each batch uploads only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,31 +23,32 @@ STATE_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+_MIN_CLUSTER_PARTITIONS = 200
 _POLL_SECONDS = 0.05
 
 
 class IncompatibleCheckpoint(ValueError):
-    """A checkpoint holds state that was built under other settings."""
+    """A checkpoint does not belong with the settings or the target that it is used with."""
 
 
-def start(writer: DataStreamWriter, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-    """Start a query that runs a batch every ``interval``, or, without one, takes what is available and ends."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
-
-def start_stateful(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, state_name: str, interval: str | None = None
+def start(
+    rows: DataFrame, sink: Sink, checkpoint: str, interval: str | None = None, state_name: str | None = None
 ) -> StreamingQuery:
-    """Like :func:`start`, for a query with state. ``state_name`` spells out the settings that the state depends on.
+    """Start a query that runs a batch every ``interval``, or, without one, takes what is available and ends.
 
-    The first start fixes the number of state partitions. Unless ``spark.sql.shuffle.partitions`` is set, there is
-    one per core, and on a cluster, whose executors may still be to come, at least Spark's default.
+    ``state_name`` spells out the settings that the query's state depends on; its checkpoint is never resumed under
+    another. The first start also fixes the number of state partitions. Unless ``spark.sql.shuffle.partitions`` is
+    set, there is one per core, and on a cluster, whose executors may still be to come, at least Spark's default.
     """
-    pin_settings(spark, checkpoint, state_name)
-    partitions = max(spark.sparkContext.defaultParallelism, 1 if files.is_local(spark) else 200)
+    spark = rows.sparkSession
+    if sink.path is not None:
+        _claim_target(spark, checkpoint, sink.path)
+    if state_name is not None:
+        _pin_state(spark, checkpoint, state_name)
+    partitions = max(spark.sparkContext.defaultParallelism, 1 if files.is_local(spark) else _MIN_CLUSTER_PARTITIONS)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with settings(spark, STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}):
-        return start(writer, checkpoint, interval)
+        return sink.stream_writer(rows).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def finish(queries: StreamingQuery | Iterable[StreamingQuery]) -> None:
@@ -66,38 +65,18 @@ def finish(queries: StreamingQuery | Iterable[StreamingQuery]) -> None:
             query.stop()
 
 
-def pin_settings(spark: SparkSession, checkpoint: str, name: str) -> None:
-    """Record the settings that a checkpoint's state depends on, and refuse to resume it under any others.
+def _claim_target(spark: SparkSession, checkpoint: str, target: str) -> None:
+    """A fresh checkpoint numbers its batches from zero, so in a used target they would be skipped or overwrite."""
+    if files.holds_files(spark, target) and not files.holds_files(spark, f"{checkpoint}/offsets"):
+        raise IncompatibleCheckpoint(f"{target} was not written from {checkpoint}; resume its own or use a new target")
+    files.make_folder(spark, target)
 
-    Spark notices a change of grouping columns by itself, but would silently mix windows of different lengths.
-    """
-    folder = f"{checkpoint}/settings"
-    pinned = files.list_names(spark, folder)
+
+def _pin_state(spark: SparkSession, checkpoint: str, name: str) -> None:
+    """Spark notices a change of grouping columns by itself, but would silently mix windows of different lengths."""
+    pinned = files.list_names(spark, f"{checkpoint}/settings")
     if pinned and pinned != [name]:
         raise IncompatibleCheckpoint(
             f"{checkpoint} holds state for {pinned[0]}; use a fresh checkpoint and target to replay with {name}"
         )
-    files.make_folder(spark, f"{folder}/{name}")
-
-
-def table_writer(rows: DataFrame, path: str, *partitions: str) -> DataStreamWriter:
-    """A writer that appends a stream to a Parquet table exactly once, creating the table if it is absent."""
-    return rows.writeStream.format("parquet").option("path", path).partitionBy(*partitions)
-
-
-def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
-    """Write a micro-batch's rows to a partition of its own, so that a retried batch adds nothing twice."""
-    rows.write.parquet(f"{folder}/batch_id={batch_id}", mode="overwrite")
-
-
-def revision_writer(rows: DataFrame, folder: str) -> DataStreamWriter:
-    """A writer that publishes every revision of an aggregate's rows, under the number of its batch."""
-    files.make_folder(rows.sparkSession, folder)
-    return rows.writeStream.outputMode("update").foreachBatch(lambda batch, number: write_batch(batch, folder, number))
-
-
-def last_revisions(spark: SparkSession, folder: str, schema: str, keys: Iterable[str]) -> DataFrame:
-    """The newest revision of each row that a :func:`revision_writer` has published."""
-    columns, keys = StructType.fromDDL(schema).names, list(keys)
-    newest = (F.max_by(name, "batch_id").alias(name) for name in columns if name not in keys)
-    return read_table(spark, folder, f"{schema}, batch_id bigint").groupBy(*keys).agg(*newest).select(*columns)
+    files.make_folder(spark, f"{checkpoint}/settings/{name}")

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from gaitway.config import STANDARD_WINDOWS, WindowSpec
 from gaitway.learning.classifier import ActivityClassifier
 from gaitway.learning.features import motion_features
-from gaitway.streaming.running import start_stateful, table_writer
+from gaitway.sources.sinks import TableSink
+from gaitway.streaming.running import start
 
 SCORED_WINDOWS = (
     "event_timestamp timestamp, session_id string, device_id string, predicted_activity string, confidence double"
@@ -26,4 +27,4 @@ def start_scoring(
     """Append each finished window once, with the label and probability that the classifier saved at ``model`` gives."""
     scored = ActivityClassifier.load(readings.sparkSession, model).predict(motion_features(readings, spec))
     rows = scored.select("event_timestamp", *spec.keys, "predicted_activity", "confidence")
-    return start_stateful(readings.sparkSession, table_writer(rows, table), checkpoint, spec.name, interval)
+    return start(rows, TableSink(table), checkpoint, interval, f"features-{spec.name}")

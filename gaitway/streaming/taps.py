@@ -15,9 +15,10 @@ from gaitway.config import STANDARD_WINDOWS, WindowSpec
 from gaitway.operators.records import decode_readings, inspect_records
 from gaitway.operators.samples import filter_sensor, measure
 from gaitway.schemas import READING_COLUMNS
+from gaitway.sources.sinks import ConsoleSink, RevisionSink, TableSink
 from gaitway.sources.tables import read_table
-from gaitway.streaming.detection import RUNNING_MEANS, RUNNING_MEANS_KEY, running_means
-from gaitway.streaming.running import last_revisions, revision_writer, start, start_stateful, table_writer
+from gaitway.streaming.detection import read_running_means, running_means
+from gaitway.streaming.running import start
 
 # The stages in order, each with the column that the next stage needs from it.
 STAGES = {"raw": "value_text", "filtered": "time_ns", "magnitude": "magnitude", "windowed": "avg_magnitude"}
@@ -44,14 +45,10 @@ def start_tap(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Send a stage's rows, unshortened, to ``folder/<stage>``, or to the console if no folder is given."""
-    rows, revised = stage_rows(records, stage, spec), stage == "windowed"
-    if folder is None:
-        writer = rows.writeStream.format("console").option("truncate", False).outputMode("update")
-    else:
-        writer = (revision_writer if revised else table_writer)(rows, f"{folder}/{stage}")
-    if revised:
-        return start_stateful(records.sparkSession, writer, f"{checkpoint}/{stage}", spec.name, interval)
-    return start(writer, f"{checkpoint}/{stage}", interval)
+    windowed = stage == "windowed"
+    sink = (RevisionSink if windowed else TableSink)(f"{folder}/{stage}") if folder else ConsoleSink()
+    state_name = spec.name if windowed else None
+    return start(stage_rows(records, stage, spec), sink, f"{checkpoint}/{stage}", interval, state_name)
 
 
 def tap_totals(spark: SparkSession, folder: str, stages: tuple[str, ...] = tuple(STAGES)) -> DataFrame:
@@ -59,7 +56,7 @@ def tap_totals(spark: SparkSession, folder: str, stages: tuple[str, ...] = tuple
 
     def totals(stage: str) -> DataFrame:
         if stage == "windowed":
-            rows = last_revisions(spark, f"{folder}/{stage}", RUNNING_MEANS, RUNNING_MEANS_KEY)
+            rows = read_running_means(spark, f"{folder}/{stage}")
         else:
             rows = read_table(spark, f"{folder}/{stage}", "value_text string, time_ns bigint, magnitude double")
         counts = (F.count("*").alias("row_count"), F.count(STAGES[stage]).alias("valued_count"))

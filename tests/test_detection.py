@@ -15,7 +15,7 @@ from gaitway.plans.inputs import table
 from gaitway.sources.tables import read_table, stream_table
 from gaitway.sources.topics import FolderTopic
 from gaitway.streaming import detection, taps
-from gaitway.streaming.running import IncompatibleCheckpoint, finish, last_revisions
+from gaitway.streaming.running import IncompatibleCheckpoint, finish
 from tests.builders import Inbox, at, frame, log_rows, reading, reading_json
 from tests.comparison import assert_rows, rows_of
 
@@ -89,7 +89,7 @@ def test_running_means_are_revised_until_their_window_finishes(spark, tmp_path):
         inbox.add([reading(*sample) for sample in samples])
         readings = stream_table(spark, inbox.path, schemas.READINGS)
         finish(detection.start_running_means(readings, f"{tmp_path}/out", f"{tmp_path}/checkpoint"))
-    latest = last_revisions(spark, f"{tmp_path}/out", detection.RUNNING_MEANS, detection.RUNNING_MEANS_KEY)
+    latest = detection.read_running_means(spark, f"{tmp_path}/out")
     assert_rows(latest.select("window_end", "avg_magnitude"), means(STEPS[1][1] | STEPS[4][1]))
     revisions = rows_of(spark.read.parquet(f"{tmp_path}/out").select("window_end", "avg_magnitude"))
     assert {mean for end, mean in revisions if end == at(12)} == {5.0, 17.5}

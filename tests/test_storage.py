@@ -14,7 +14,7 @@ from gaitway.jobs import history, late_readings
 from gaitway.jobs.panels import refresh_panels
 from gaitway.jobs.upsert import upsert
 from gaitway.operators.records import valid_activities
-from gaitway.plans.inputs import activity_topic
+from gaitway.plans.inputs import activity_topic, sensor_topic
 from gaitway.plans.sql_text import read_sql
 from gaitway.sources import files
 from gaitway.sources.tables import merge_into, read_table, replace_table, table_path
@@ -22,6 +22,7 @@ from gaitway.sources.topics import FolderTopic
 from gaitway.sources.warehouse import Warehouse
 from gaitway.streaming import landing
 from gaitway.streaming.export import start_export
+from gaitway.streaming.running import IncompatibleCheckpoint, finish
 from tests import odd_tables
 from tests.builders import Inbox, at, log_rows, reading, window, window_json
 from tests.comparison import assert_rows, assert_same_table, rows_of, run_sql
@@ -126,6 +127,18 @@ def test_jobs_refuse_to_write_over_their_input_or_foreign_files(spark, tmp_path)
     assert spark.read.parquet(source).count() == 1
 
 
+def test_a_streams_table_takes_no_writer_whose_rows_would_be_lost(spark, tmp_path, odd_data):
+    log, raw = sensor_topic(odd_data).read_stream(spark), f"{tmp_path}/raw"
+    finish(landing.start_reading_landing(log, raw, f"{tmp_path}/checkpoint"))
+    with pytest.raises(IncompatibleCheckpoint):
+        landing.start_reading_landing(log, raw, f"{tmp_path}/another-checkpoint")
+    for job in (history.compact, history.backfill):
+        with pytest.raises(ValueError, match="written by a stream"):
+            job(spark, table_path(odd_data, "readings"), raw)
+    with pytest.raises(ValueError, match="written by a stream"):
+        FolderTopic(raw).append(spark.range(1))
+
+
 def test_loads_resume_after_a_stop_and_a_repeated_load_changes_nothing(spark, tmp_path):
     rows = [reading(101, 1.0), reading(DAY + 101, 1.0), reading(101.5, 5.0, received_at=at(2 * DAY))]
     source, target = Inbox(tmp_path, "readings").add(rows).path, f"{tmp_path}/out"
