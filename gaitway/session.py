@@ -19,26 +19,28 @@ _AT_START = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.clean
 def open_session(name: str) -> SparkSession:
     """The active session, or a new one, with the recommended settings wherever none is given."""
     spark = SparkSession.getActiveSession() or SparkSession.builder.appName(name).config(map=_AT_START).getOrCreate()
-    _fill_in(spark, RECOMMENDED_SETTINGS)
+    for key, value in left_open(spark, RECOMMENDED_SETTINGS).items():
+        spark.conf.set(key, value)
     return spark
 
 
-@contextmanager
-def settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of the settings that the session leaves open, until the block ends.
+def left_open(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of the settings for which the session has no value of its own."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
 
-    A streaming query copies the session when it starts, so it keeps them for as long as it runs.
-    """
-    filled = _fill_in(spark, defaults)
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings until the block ends. A stream that starts meanwhile keeps them for as long as it runs."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    changed = [key for key in values if before[key] != values[key]]
+    for key in changed:
+        spark.conf.set(key, values[key])
     try:
         yield
     finally:
-        for key in filled:
-            spark.conf.unset(key)
-
-
-def _fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
-    open_keys = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, defaults[key])
-    return open_keys
+        for key in changed:
+            if before[key] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before[key])

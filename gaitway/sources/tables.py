@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaitway.session import settings
+from gaitway.session import left_open, settings
 from gaitway.sources import files
 
 _COMPLETE = "_SUCCESS"
@@ -65,7 +65,7 @@ def require_batch_table(spark: SparkSession, path: str) -> None:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for several actions. Their lineage stays, so blocks lost with an executor are computed again."""
-    with settings(rows.sparkSession, _SIZE_CACHE_BY_DATA):
+    with settings(rows.sparkSession, left_open(rows.sparkSession, _SIZE_CACHE_BY_DATA)):
         rows.persist()
     try:
         yield rows

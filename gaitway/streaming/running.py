@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from gaitway.session import settings
+from gaitway.session import left_open, settings
 from gaitway.sources import files
 from gaitway.sources.sinks import Sink
 
@@ -23,7 +23,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
-_MIN_CLUSTER_PARTITIONS = 200
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _POLL_SECONDS = 0.05
 
 
@@ -37,20 +37,31 @@ def start(
     """Start a query that runs a batch every ``interval``, or, without one, takes what is available and ends.
 
     ``state_name`` spells out the settings that the query's state depends on; its checkpoint is never resumed under
-    another. The first start also fixes the number of state partitions. Unless ``spark.sql.shuffle.partitions`` is
-    set, there is one per core, and on a cluster, whose executors may still be to come, at least Spark's default.
+    another.
     """
     spark = rows.sparkSession
     if sink.path is not None:
         _claim_target(spark, checkpoint, sink.path)
     if state_name is not None:
         _pin_state(spark, checkpoint, state_name)
-    partitions = max(spark.sparkContext.defaultParallelism, 1 if files.is_local(spark) else _MIN_CLUSTER_PARTITIONS)
+    tuning = left_open(spark, STATE_SETTINGS) | {_PARTITIONS: str(state_partitions(spark))}
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with settings(spark, STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}):
+    with settings(spark, tuning):
         return sink.stream_writer(rows).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """How many partitions a new query's state gets. Its checkpoint keeps that number for good.
+
+    Every partition costs a commit in every batch, so one machine gets no more than it has cores. A cluster gets
+    ``spark.sql.shuffle.partitions``, or one per core if that is more and the setting was left at its default.
+    """
+    cores, configured = spark.sparkContext.defaultParallelism, int(spark.conf.get(_PARTITIONS))
+    if files.is_local(spark):
+        return min(cores, configured)
+    return configured if spark.conf.get(_PARTITIONS, None) else max(cores, configured)
+
+
 def finish(queries: StreamingQuery | Iterable[StreamingQuery]) -> None:
     """Wait until the queries have ended. If one fails, stop the others and raise its error."""
     running = [queries] if isinstance(queries, StreamingQuery) else list(queries)

@@ -9,11 +9,12 @@ import pytest
 
 from gaitway import schemas
 from gaitway.operators.records import ORIGIN_HEADERS, decode_readings, encode_readings
-from gaitway.session import settings
+from gaitway.session import left_open, settings
 from gaitway.sources import files
 from gaitway.sources.tables import empty_table
 from gaitway.sources.topics import FolderTopic, KafkaTopic, open_topic
 from gaitway.sources.warehouse import Warehouse
+from gaitway.streaming.running import state_partitions
 from tests.builders import at, frame, reading, reading_json
 from tests.comparison import assert_rows
 
@@ -69,11 +70,20 @@ def test_the_warehouse_comes_from_settings_and_keeps_them_out_of_its_repr(spark)
     assert "made-up" not in repr(warehouse)
 
 
-def test_temporary_settings_yield_to_the_sessions_own_and_do_not_stay(spark):
-    chosen, left_open = "spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes"
-    with settings(spark, {chosen: "3", left_open: "1024"}):
-        assert (spark.conf.get(chosen), spark.conf.get(left_open)) == ("8", "1024")
-    assert spark.conf.get(left_open, None) is None
+def test_temporary_settings_do_not_stay_and_defaults_yield_to_the_session(spark):
+    session, chosen, unset = spark.newSession(), "spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes"
+    wanted = {chosen: "3", unset: "1024"}
+    with settings(session, wanted):
+        assert {key: session.conf.get(key) for key in wanted} == wanted
+    assert session.conf.get(chosen) == "8"
+    assert left_open(session, wanted) == {unset: "1024"}
+
+
+def test_one_machine_keeps_no_more_state_partitions_than_it_has_cores(spark):
+    session = spark.newSession()
+    for configured, expected in ((1, 1), (5000, spark.sparkContext.defaultParallelism)):
+        session.conf.set("spark.sql.shuffle.partitions", configured)
+        assert state_partitions(session) == expected
 
 
 def test_working_folders_are_new_and_lie_in_the_shared_folder(spark):
