@@ -128,13 +128,14 @@ def _land_activities(spark: SparkSession, args: Namespace) -> None:
     finish([stored, landing.start_quarantine(log, quarantine, f"{args.checkpoint}/quarantine", args.interval)])
 
 
-@command("export source checkpoint", LIVE)
+@command("export kind source checkpoint", LIVE, {"kind": {"choices": ["readings", "activities"]}})
 def _export(spark: SparkSession, args: Namespace) -> None:
-    """Deliver an activity topic to the warehouse that the spark.gaitway.warehouse.* settings name."""
+    """Deliver a topic to the warehouse that the spark.gaitway.warehouse.* settings name."""
     warehouse = Warehouse.from_settings(spark)
     if warehouse is None:
         raise SystemExit(f"set {SETTINGS_PREFIX}url to the warehouse's JDBC address")
-    finish(export.start_export(_log(spark, args), warehouse, args.checkpoint, args.interval))
+    start = export.start_reading_export if args.kind == "readings" else export.start_activity_export
+    finish(start(_log(spark, args), warehouse, args.checkpoint, args.interval))
 
 
 @command("dashboard table target")

@@ -16,17 +16,26 @@ NON_FINITE_NAMES = ("NaN", "Infinity", "-Infinity")
 def with_json_object(rows: DataFrame, column: str, fields: str) -> DataFrame:
     """Add ``document``: the ``fields`` parsed from a column, or null unless it holds one JSON object in UTF-8.
 
-    The text is parsed inside an enclosing object, because ``from_json`` alone ignores whatever follows the first
-    value and answers broken input with the same all-null struct as ``{}``. Passing the result through a generator
-    keeps the optimizer from copying the parse into every filter and column that uses one of the fields.
+    The parser reads on after a field that it cannot convert, even when the cause was broken syntax. Text that gave
+    it any trouble is therefore read once more, without fields. Passing the first result through a generator keeps
+    the optimizer from copying the parse into every filter and column that uses one of the fields.
     """
     text = F.try_validate_utf8(F.col(column).cast("string"))
-    enclosed = F.concat(F.lit('{"document":'), text, F.lit(',"whole":true}'))
-    parsed = F.from_json(enclosed, f"document struct<{fields}>, whole boolean", {"allowSingleQuotes": "false"})
+    well_formed = F.col("trouble").isNull() | _parse_enclosed(text, "")["trouble"].isNull()
+    is_one_object = F.col("whole") & (F.array_size("documents") == 1) & well_formed
     return (
-        rows.select("*", F.inline(F.array(parsed)))
-        .withColumn("document", F.when(F.col("whole"), F.col("document")))
-        .drop("whole")
+        rows.select("*", F.inline(F.array(_parse_enclosed(text, fields))))
+        .withColumn("document", F.when(is_one_object, F.get("documents", 0)))
+        .drop("documents", "whole", "trouble")
+    )
+
+
+def _parse_enclosed(text: Column, fields: str) -> Column:
+    """Parse text inside a list and an object, because ``from_json`` alone ignores whatever follows the first value."""
+    return F.from_json(
+        F.concat(F.lit('{"documents":['), text, F.lit('],"whole":true}')),
+        f"documents array<struct<{fields}>>, whole boolean, trouble string",
+        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "trouble"},
     )
 
 

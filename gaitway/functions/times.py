@@ -52,15 +52,24 @@ def end_of_day(day: date) -> Column:
     return F.timestamp_seconds((F.unix_date(F.lit(day)).cast("long") + 1) * DAY)
 
 
+def utc_clock_time(instant: Column | str) -> Column:
+    """What a clock in UTC shows at the instant, as a timestamp without a zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
+
+
+def from_utc_clock_time(clock_time: Column) -> Column:
+    """The instant at which a clock in UTC shows a time, given as text or without a zone; null if it never does."""
+    return F.concat(clock_time.cast("string"), F.lit("Z")).try_cast("timestamp")
+
+
 def format_utc(instant: Column | str) -> Column:
     """The instant as ``yyyy-MM-dd HH:mm:ss`` in UTC."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("SECOND", F.unix_seconds(instant), epoch).cast("string")
+    return utc_clock_time(period_start(instant, 1)).cast("string")
 
 
 def parse_utc(text: Column) -> Column:
     """The inverse of :func:`format_utc`; null for any other spelling and for times that do not exist."""
-    return F.when(text.rlike(_UTC_TEXT), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    return F.when(text.rlike(_UTC_TEXT), from_utc_clock_time(text))
 
 
 def plus_seconds(instant: Column | str, seconds: int) -> Column:

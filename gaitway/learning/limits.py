@@ -35,7 +35,8 @@ def cluster_means(
     with cached(windows.where(is_finite(value)).select(value)) as values:
         for iteration in range(1, max_iterations + 1):
             nearest = sum((value - low > high - value).cast("int") for low, high in pairwise(centres))
-            found = {level: (count, mean) for level, count, mean in _count_and_mean(values, nearest)}
+            clusters = values.groupBy(nearest).agg(F.count("*"), F.avg(value)).collect()
+            found = {level: (count, mean) for level, count, mean in clusters}
             counts, moved = zip(*(found.get(level, (0, centre)) for level, centre in enumerate(centres)))
             shift, centres = max(abs(new - old) for new, old in zip(moved, centres)), moved
             if shift <= tolerance:
@@ -48,60 +49,54 @@ def cluster_means(
     )
 
 
-def _count_and_mean(values: DataFrame, group: Column) -> list:
-    return values.groupBy(group).agg(F.count("*"), F.avg("avg_magnitude")).collect()
-
-
 class _Component(NamedTuple):
     weight: float
     mean: float
     variance: float
 
-    def log_density(self, value: Column) -> Column:
-        scale = math.log(self.weight) - math.log(self.variance) / 2 if self.weight else -math.inf
-        return scale - (value - self.mean) ** 2 / (2 * self.variance)
+    @property
+    def log_scale(self) -> float:
+        return math.log(self.weight) - math.log(self.variance) / 2 if self.weight else -math.inf
+
+    def refitted(self, weight: float | None, first: float, second: float, min_variance: float) -> _Component:
+        """The maximisation step, from this component's mean membership and its moments about the old mean."""
+        if not weight:
+            return self if weight is None else self._replace(weight=0.0)
+        shift = first / weight
+        return _Component(weight, self.mean + shift, max(second / weight - shift**2, min_variance))
 
 
 def fit_mixture(
     windows: DataFrame, start: Sequence[float] = TYPICAL_MEANS, iterations: int = 15, min_variance: float = 1e-4
 ) -> DataFrame:
     """Four overlapping classes, by expectation maximisation of normal distributions on the logs of the window means."""
-    mean = F.col("avg_magnitude")
-    components = [_Component(1 / len(start), math.log(typical), 0.25) for typical in start]
+    mean, value = F.col("avg_magnitude"), F.col("value")
+    fitted = {name: _Component(0.25, math.log(typical), 0.25) for name, typical in zip(ACTIVITIES, start, strict=True)}
+
+    # The expectation step reads the parameters from columns, so that it is the same in every iteration.
+    offsets = {name: value - F.col(f"{name}_mean") for name in ACTIVITIES}
+    log_densities = {n: F.col(f"{n}_log_scale") - d * d / (2 * F.col(f"{n}_variance")) for n, d in offsets.items()}
+    densities = {name: F.exp(F.col(name) - F.greatest(*ACTIVITIES)) for name in ACTIVITIES}
+    memberships = {name: F.col(name) / sum(map(F.col, ACTIVITIES)) for name in ACTIVITIES}
+    moments = [F.array(F.avg(n), F.avg(F.col(n) * d), F.avg(F.col(n) * d * d)).alias(n) for n, d in offsets.items()]
+
     with cached(windows.where(is_finite(mean) & (mean > 0)).select(F.log(mean).alias("value"))) as values:
         for _ in range(iterations):
-            components = _refit(values, components, min_variance)
+            parameters = {
+                f"{name}_{field}": F.lit(getattr(component, field))
+                for name, component in fitted.items()
+                for field in ("mean", "variance", "log_scale")
+            }
+            shares = values.withColumns(parameters).withColumns(log_densities).withColumns(densities)
+            found = shares.withColumns(memberships).agg(*moments).first()
+            fitted = {name: component.refitted(*found[name], min_variance) for name, component in fitted.items()}
     return small_table(
         windows.sparkSession,
-        [(a, c.weight, math.exp(c.mean), math.sqrt(c.variance)) for a, c in zip(ACTIVITIES, components, strict=True)],
+        [(name, c.weight, math.exp(c.mean), math.sqrt(c.variance)) for name, c in fitted.items()],
         "activity string, weight double, typical_magnitude double, log_spread double",
     )
 
 
-def _refit(values: DataFrame, components: list[_Component], min_variance: float) -> list[_Component]:
-    """One step of expectation maximisation. Moments are taken about the old means, which keeps them accurate."""
-    value, names = F.col("value"), [f"share_{index}" for index in range(len(components))]
-    total = sum(map(F.col, names))
-    memberships = (
-        values.withColumns({name: component.log_density(value) for name, component in zip(names, components)})
-        .withColumns({name: F.exp(F.col(name) - F.greatest(*names)) for name in names})
-        .withColumns({name: F.col(name) / total for name in names})
-    )
-    moments = []
-    for name, component in zip(names, components):
-        share, offset = F.col(name), value - component.mean
-        moments.append(F.array(F.avg(share), F.avg(share * offset), F.avg(share * offset * offset)))
-
-    refitted = []
-    for component, (weight, first, second) in zip(components, memberships.agg(*moments).first()):
-        if weight:
-            shift = first / weight
-            refitted.append(_Component(weight, component.mean + shift, max(second / weight - shift**2, min_variance)))
-        else:
-            refitted.append(component if weight is None else component._replace(weight=0.0))
-    return refitted
-
-
 def learn_limits(readings: DataFrame, marks: DataFrame, step: float = 0.25, highest: float = 40.0) -> DataFrame:
     """The three rising multiples of ``step`` that agree with the most marks (the lowest on ties), and how well."""
     windows = attach_marks(window_means(timed_acceleration(readings).where(has_finite_axes())), marks)

@@ -43,6 +43,11 @@ def flatten_positional(spark: SparkSession, data_dir: str) -> DataFrame:
     return envelopes.flatten_positional(table(spark, data_dir, "positional_envelopes"))
 
 
+def flatten_posted_positional(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard readings from the request bodies that ingest rejects because they have the positional form."""
+    return envelopes.flatten_positional(envelopes.parse_positional(posted(spark, data_dir)))
+
+
 def encode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table as keyed JSON records again, for replaying stored history into a reading topic."""
     return records.encode_readings(table(spark, data_dir, "readings")).drop("headers")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaitway import schemas
+from gaitway.functions.times import utc_date
 from gaitway.jobs import history
 from gaitway.jobs.late_readings import merge_loads
 from gaitway.jobs.upsert import upsert
@@ -13,8 +14,7 @@ from gaitway.plans.inputs import activity_topic, posted, sensor_topic
 from gaitway.sources.files import run_folder
 from gaitway.sources.tables import read_table, table_path
 from gaitway.sources.warehouse import Warehouse
-from gaitway.streaming import landing
-from gaitway.streaming.export import control_totals, start_export
+from gaitway.streaming import export, landing
 from gaitway.streaming.flow import Flow
 from gaitway.streaming.running import finish
 
@@ -68,8 +68,9 @@ def export_activities_to_warehouse(spark: SparkSession, data_dir: str) -> DataFr
     """Deliver the activity log to the session's warehouse, or else an embedded one, and return control totals."""
     root = run_folder(spark, "export")
     warehouse = Warehouse.from_settings(spark) or Warehouse.embedded(spark, root)
-    finish(start_export(activity_topic(data_dir).read_stream(spark), warehouse, f"{root}/checkpoint"))
-    return control_totals(spark, warehouse)
+    finish(export.start_activity_export(activity_topic(data_dir).read_stream(spark), warehouse, f"{root}/checkpoint"))
+    delivered = warehouse.read(spark, warehouse.activity_table)
+    return export.control_totals(delivered, utc_date("event_timestamp").alias("event_date"), "activity")
 
 
 def relabel_activities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,37 +1,40 @@
-"""The activity table of an outside relational warehouse, reached through JDBC."""
+"""An outside relational warehouse, reached through JDBC."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaitway.functions.numbers import finite_or_null, is_finite
-from gaitway.functions.times import format_utc, parse_utc
+from gaitway.functions.times import from_utc_clock_time, utc_clock_time
 from gaitway.sources import files
 
 SETTINGS_PREFIX = "spark.gaitway.warehouse."
 
 _KEY = ("partition_id", "log_offset")
-# Many databases have no NaN or infinity. Such a value is stored as null, with its name in the column beside it.
-_SPECIAL = {"confidence": "confidence_special", "avg_magnitude": "avg_magnitude_special"}
+# Many databases have no NaN or infinity. Such a value is stored as null, and named in a column with this suffix.
+_SPECIAL = "_special"
+_SQL_TYPES = {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE PRECISION", "timestamp_ntz": "TIMESTAMP"}
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A table that holds each activity record once, keyed by its log position. Times are stored as UTC.
+    """A database whose tables hold each log record once, keyed by its position. Times are stored as UTC.
 
     ``properties`` are the JDBC connection properties, such as the user. The account must be allowed to create
     tables: records are written to ``<table>_staging`` in parallel and moved on from there in one statement.
     """
 
     url: str = field(repr=False)
-    table: str = "activities"
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    activity_table: str = "activities"
+    reading_table: str = "readings"
     connections: int = 8
     text_type: str = "VARCHAR(32000)"
 
@@ -39,14 +42,14 @@ class Warehouse:
     def from_settings(cls, spark: SparkSession) -> Warehouse | None:
         """The warehouse that the session's ``spark.gaitway.warehouse.*`` settings name, if they give a ``url``.
 
-        Besides ``url``, ``table``, ``connections`` and ``text_type``, every such setting is a connection property.
+        Settings that are not named after a field of this class are connection properties.
         """
         given = {
             key.removeprefix(SETTINGS_PREFIX): value
             for key, value in spark.conf.getAll.items()
             if key.startswith(SETTINGS_PREFIX)
         }
-        kinds = {"url": str, "table": str, "connections": int, "text_type": str}
+        kinds = {"url": str, "activity_table": str, "reading_table": str, "connections": int, "text_type": str}
         fields = {name: kind(given.pop(name)) for name, kind in kinds.items() if name in given}
         return cls(properties=given, **fields) if "url" in fields else None
 
@@ -59,58 +62,33 @@ class Warehouse:
         spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
         return cls(f"jdbc:derby:{folder}/database;create=true")
 
-    def deliver(self, activities: DataFrame) -> None:
-        """Add the records that the table lacks, creating it if it is absent. One writer at a time."""
-        types, staging = self._column_types(), f"{self.table}_staging"
-        rows = activities.withColumns(
-            {"event_timestamp": format_utc("event_timestamp").cast("timestamp_ntz")}
-            | {name: finite_or_null(F.col(name)) for name in _SPECIAL}
-            | {special: F.when(~is_finite(name), F.col(name).cast("string")) for name, special in _SPECIAL.items()}
-        )
-        writer = rows.select(*types).write.option("numPartitions", self.connections)
+    def deliver(self, records: DataFrame, table: str) -> None:
+        """Add the decoded records that a table lacks, creating it if it is absent. One writer per table."""
+        rows, staging = _to_stored(records), f"{table}_staging"
+        writer = rows.write.option("numPartitions", self.connections)
         writer.jdbc(self.url, staging, mode="overwrite", properties=dict(self.properties))
 
+        types = {name: self.text_type if kind == "string" else _SQL_TYPES[kind] for name, kind in rows.dtypes}
         values = ", ".join(f'CAST(s."{name}" AS {kind})' for name, kind in types.items())
         same_record = " AND ".join(f't."{name}" = s."{name}"' for name in _KEY)
-        with self._statement(activities.sparkSession) as statement:
-            self._create_if_absent(statement)
+        with self._statement(records.sparkSession) as statement:
+            _create_if_absent(statement, table, types)
             # DISTINCT, because a task that is retried after its commit has staged its rows twice.
             statement.executeUpdate(
-                f"INSERT INTO {self.table} ({_quoted(types)}) SELECT DISTINCT {values} FROM {staging} s "
-                f"WHERE NOT EXISTS (SELECT 1 FROM {self.table} t WHERE {same_record})"
+                f"INSERT INTO {table} ({_quoted(types)}) SELECT DISTINCT {values} FROM {staging} s "
+                f"WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE {same_record})"
             )
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table's records as they were delivered, read over several connections."""
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """A table's records as they were delivered, read over several connections."""
         properties = {**self.properties, "preferTimestampNTZ": "true"}
-        extent = f'(SELECT MIN("log_offset") AS low, MAX("log_offset") AS high FROM {self.table}) extent'
-        low, high = (bound or 0 for bound in spark.read.jdbc(self.url, extent, properties=properties).first())
-        rows = spark.read.jdbc(self.url, self.table, "log_offset", low, high, self.connections, properties=properties)
-        return rows.withColumns(
-            {"event_timestamp": parse_utc(F.col("event_timestamp").cast("string"))}
-            | {name: F.coalesce(name, F.col(special).cast("double")) for name, special in _SPECIAL.items()}
-        ).drop(*_SPECIAL.values())
-
-    def _column_types(self) -> dict[str, str]:
-        return {
-            **dict.fromkeys(_KEY, "BIGINT"),
-            "event_timestamp": "TIMESTAMP",
-            **dict.fromkeys(("session_id", "device_id", "activity"), self.text_type),
-            **dict.fromkeys(_SPECIAL, "DOUBLE PRECISION"),
-            **dict.fromkeys(_SPECIAL.values(), "VARCHAR(9)"),
-        }
-
-    def _create_if_absent(self, statement) -> None:
-        try:
-            statement.executeQuery(f"SELECT 1 FROM {self.table} WHERE 1 = 0").close()
-        except Py4JJavaError:
-            columns = ", ".join(
-                f'"{name}" {kind}{" NOT NULL" if name in _KEY else ""}' for name, kind in self._column_types().items()
-            )
-            statement.executeUpdate(f"CREATE TABLE {self.table} ({columns}, PRIMARY KEY ({_quoted(_KEY)}))")
+        extent = f'(SELECT MIN("log_offset") AS low, MAX("log_offset") AS high FROM {table}) extent'
+        low, high = (int(bound or 0) for bound in spark.read.jdbc(self.url, extent, properties=properties).first())
+        stored = spark.read.jdbc(self.url, table, "log_offset", low, high, self.connections, properties=properties)
+        return _from_stored(stored)
 
     @contextmanager
-    def _statement(self, spark: SparkSession) -> Iterator:
+    def _statement(self, spark: SparkSession) -> Iterator[JavaObject]:
         properties = spark._jvm.java.util.Properties()
         for key, value in self.properties.items():
             properties.setProperty(key, value)
@@ -119,5 +97,31 @@ class Warehouse:
             yield statement
 
 
-def _quoted(names) -> str:
+def _to_stored(records: DataFrame) -> DataFrame:
+    columns = {}
+    for name, kind in records.dtypes:
+        if kind == "timestamp":
+            columns[name] = utc_clock_time(name)
+        elif kind == "double":
+            columns[name] = finite_or_null(F.col(name))
+            columns[name + _SPECIAL] = F.when(~is_finite(name), F.col(name).cast("string"))
+    return records.withColumns(columns)
+
+
+def _from_stored(rows: DataFrame) -> DataFrame:
+    specials = {name.removesuffix(_SPECIAL): name for name in rows.columns if name.endswith(_SPECIAL)}
+    doubles = {name: F.coalesce(name, F.col(special).cast("double")) for name, special in specials.items()}
+    instants = {name: from_utc_clock_time(F.col(name)) for name, kind in rows.dtypes if kind == "timestamp_ntz"}
+    return rows.withColumns(doubles | instants).drop(*specials.values())
+
+
+def _create_if_absent(statement: JavaObject, table: str, types: Mapping[str, str]) -> None:
+    try:
+        statement.executeQuery(f"SELECT 1 FROM {table} WHERE 1 = 0").close()
+    except Py4JJavaError:
+        columns = ", ".join(f'"{name}" {kind}{" NOT NULL" if name in _KEY else ""}' for name, kind in types.items())
+        statement.executeUpdate(f"CREATE TABLE {table} ({columns}, PRIMARY KEY ({_quoted(_KEY)}))")
+
+
+def _quoted(names: Iterable[str]) -> str:
     return ", ".join(f'"{name}"' for name in names)

@@ -35,6 +35,7 @@ SESSIONS = [("s", "d"), ("S", "d"), ("s", "D"), (None, "d"), ("s", None), (None,
 LABELS = ["stationary", "walking", "running", "sprinting"]
 BAD_NUMBERS = [None, math.nan, math.inf, -math.inf]
 NOT_OBJECTS = [None, "", " ", "null", "7", '"text"', "[]", "[{}]", "{", "{} trailing", "{}{}", "{'x': 1}"]
+NOT_OBJECTS += ["{},{}", '{},"x":1', '{"payload": [{"x": 3.']
 MISTYPED = [None, "12", "NaN", "", 1.5, 2.0, 1e3, True, [1, 2], {"a": 1}, 2**31, 2**63, math.nan]
 
 
@@ -147,6 +148,8 @@ def _envelopes() -> list[dict]:
     bodies += [body([element(x=v)], sessionId="bad axes") for v in BAD_NUMBERS]
     bodies += [body([element(name=v)], sessionId=v, deviceId=v) for v in (None, 17, True, [1, "a"], {"a": None})]
     bodies += [body(good, sessionId=session, deviceId=device, extra={"payload": 1}) for session, device in SESSIONS]
+    positional = [{"name": "accelerometer", "timestamp": 17 * 10**11, "values": v} for v in ([1, 2.5, 3], [1], None)]
+    bodies += [body(None, without="payload", sensorReadings=positional, messageId=number) for number in (4, "fourth")]
     return envelope_rows(*bodies)
 
 

@@ -69,15 +69,17 @@ def test_the_stages_run_as_separate_commands(spark, run, tmp_path):
     run(f"backfill {root}/raw {root}/batch --size 20 --slide 20 --keys device_id --limits 4 10 30")
     warehouse = Warehouse.embedded(spark, str(root))
     with settings(spark, {"spark.gaitway.warehouse.url": warehouse.url}):
-        run(f"export {root}/labels {root}/c4")
+        run(f"export activities {root}/labels {root}/c4")
+        run(f"export readings {root}/log {root}/c5")
 
     finished = [("stationary", 3.0), ("walking", 9.0)]
     for stored, expected in [
         (spark.read.parquet(f"{root}/live"), finished),
-        (warehouse.read(spark), finished),
+        (warehouse.read(spark, "activities"), finished),
         (spark.read.parquet(f"{root}/batch"), [*finished, ("stationary", 1.0)]),
     ]:
         assert_rows(stored.select("activity", "avg_magnitude"), expected)
+    assert_rows(warehouse.read(spark, "readings").select("x"), [(3.0,), (9.0,), (1.0,)])
     assert_rows(spark.read.parquet(f"{root}/receipts").select("status"), [("success",), ("error",)])
 
 
@@ -107,4 +109,4 @@ def test_the_other_commands_write_their_output(spark, run, odd_data, tmp_path, l
 
 def test_export_needs_a_warehouse(run, tmp_path):
     with pytest.raises(SystemExit, match="warehouse.url"):
-        run(f"export {tmp_path} {tmp_path}/c")
+        run(f"export activities {tmp_path} {tmp_path}/c")

@@ -58,6 +58,30 @@ def test_receipts_name_the_first_fault(requests):
             assert receipt.status == "success" and receipt.message is None
 
 
+def damaged(text: str) -> list[str]:
+    """The text cut at every place, and with one character dropped or put in at every place."""
+    places = range(len(text) + 1)
+    edits = [text[:at] for at in places] + [text[:at] + text[at + 1 :] for at in places]
+    return edits + [text[:at] + extra + text[at:] for at in places for extra in '"{}[],:\\x0\n']
+
+
+def is_json_object(text: str) -> bool:
+    try:
+        return isinstance(json.loads(text), dict)
+    except ValueError:
+        return False
+
+
+def test_damaged_text_is_readable_exactly_when_it_is_still_a_json_object(spark):
+    bodies = damaged(body([GOOD, GOOD]))
+    parsed = envelopes.parse_envelopes(frame(spark, "envelopes", envelope_rows(*bodies)))
+    assert [row.body for row in parsed.drop("payload").collect() if row.is_object != is_json_object(row.body)] == []
+
+    values = damaged(reading_json(reading(1)).replace('"x"', '"meta": {"tags": ["a"]}, "x"'))
+    decoded = records.decode_readings(frame(spark, "sensor_topic", log_rows(*values))).collect()
+    assert [row.record_value for row in decoded if row.readable != is_json_object(row.record_value)] == []
+
+
 def test_the_last_of_a_repeated_key_counts(spark):
     text = body([element(x=2.5)]).replace('"x"', '"x": 9, "x"').replace('"deviceId"', '"deviceId": "old", "deviceId"')
     flattened = envelopes.flatten_readings(frame(spark, "envelopes", envelope_rows(text)))

@@ -62,11 +62,11 @@ def test_records_published_to_a_folder_get_rising_offsets(spark, tmp_path):
 def test_the_warehouse_comes_from_settings_and_keeps_them_out_of_its_repr(spark):
     session = spark.newSession()
     assert Warehouse.from_settings(session) is None
-    given = {"url": "jdbc:example://host/db", "table": "motion.windows", "connections": "3", "password": "made-up"}
+    given = {"url": "jdbc:example://host/db", "activity_table": "labels", "connections": "3", "password": "made-up"}
     for key, value in given.items():
         session.conf.set(f"spark.gaitway.warehouse.{key}", value)
     warehouse = Warehouse.from_settings(session)
-    assert warehouse == Warehouse("jdbc:example://host/db", "motion.windows", {"password": "made-up"}, 3)
+    assert warehouse == Warehouse("jdbc:example://host/db", {"password": "made-up"}, "labels", connections=3)
     assert "made-up" not in repr(warehouse)
 
 

@@ -13,7 +13,7 @@ from gaitway import Bands, schemas
 from gaitway.jobs import history, late_readings
 from gaitway.jobs.panels import refresh_panels
 from gaitway.jobs.upsert import upsert
-from gaitway.operators.records import valid_activities
+from gaitway.operators.records import decode_readings, valid_activities
 from gaitway.plans.inputs import activity_topic, sensor_topic
 from gaitway.plans.sql_text import read_sql
 from gaitway.sources import files
@@ -21,7 +21,7 @@ from gaitway.sources.tables import merge_into, read_table, replace_table, table_
 from gaitway.sources.topics import FolderTopic
 from gaitway.sources.warehouse import Warehouse
 from gaitway.streaming import landing
-from gaitway.streaming.export import start_export
+from gaitway.streaming.export import start_activity_export, start_reading_export
 from gaitway.streaming.running import IncompatibleCheckpoint, finish
 from tests import odd_tables
 from tests.builders import Inbox, at, log_rows, reading, window, window_json
@@ -72,16 +72,24 @@ def test_the_warehouse_gets_each_record_once_with_all_its_values(spark, tmp_path
     warehouse = Warehouse.embedded(spark, str(tmp_path))
 
     def start(source: str, checkpoint: str):
-        return start_export(FolderTopic(source).read_stream(spark), warehouse, checkpoint)
+        return start_activity_export(FolderTopic(source).read_stream(spark), warehouse, checkpoint)
 
     deliver_in_parts(tmp_path, "activity_topic", start)
     sent = valid_activities(activity_topic(odd_data).read(spark))
-    warehouse.deliver(sent.union(sent))
+    warehouse.deliver(sent.union(sent), warehouse.activity_table)
     expected = rows_of(sent)
-    assert_rows(warehouse.read(spark), expected)
+    assert_rows(warehouse.read(spark, warehouse.activity_table), expected)
     assert any(row[-1] is not None and math.isnan(row[-1]) for row in expected)
 
 
+def test_the_warehouse_gets_every_readable_reading(spark, tmp_path, odd_data):
+    warehouse, log = Warehouse.embedded(spark, str(tmp_path)), sensor_topic(odd_data)
+    finish(start_reading_export(log.read_stream(spark), warehouse, f"{tmp_path}/checkpoint"))
+    readable = decode_readings(log.read(spark)).where("readable")
+    expected = rows_of(readable.select("partition_id", "log_offset", *schemas.READING_COLUMNS, "log_time"))
+    assert_rows(warehouse.read(spark, warehouse.reading_table), expected)
+
+
 def test_backfill_replaces_only_the_dates_that_it_covers(spark, tmp_path):
     (tmp_path / "again").mkdir()
     both_days = Inbox(tmp_path, "readings").add([reading(100, 1.0), reading(DAY + 100, 1.0)])
