@@ -21,7 +21,7 @@ from gaitway.config import SESSION_KEY, STANDARD_BANDS, STANDARD_WINDOWS, Bands,
 from gaitway.jobs import history, late_readings, panels, publishing, training, upsert
 from gaitway.plans.catalog import all_queries
 from gaitway.session import open_session
-from gaitway.sources.envelopes import read_envelopes
+from gaitway.sources.envelopes import read_envelopes, stream_envelopes
 from gaitway.sources.tables import read_table, stream_table
 from gaitway.sources.topics import open_topic
 from gaitway.sources.warehouse import SETTINGS_PREFIX, Warehouse
@@ -35,7 +35,11 @@ from gaitway.streaming.session_events import ActivityChanges, InactivityAlerts
 Handler = Callable[[SparkSession, Namespace], None]
 
 # Groups of options: flag -> the arguments of `add_argument`.
-LIVE = {"--interval": {"help": "keep running, with one batch per interval, such as '10 seconds'"}}
+LIVE = {
+    "--interval": {"help": "keep running, with one batch per interval, such as '10 seconds'"},
+    "--max-batch-bytes": {"type": int, "help": "take a folder's backlog in batches of this size, oldest files first"},
+}
+DATES = {"--dates": {"type": date.fromisoformat, "nargs": 2, "help": "only from the first through the last date"}}
 LINES = {"--lines": {"action": "store_true", "help": "the source is text with one body per line, not Parquet"}}
 LIMITS = {"--limits": {"type": float, "nargs": 3, "default": STANDARD_BANDS.limits, "help": "the three upper limits"}}
 WINDOWS = {
@@ -65,7 +69,7 @@ def command(usage: str, *option_groups: dict[str, dict]) -> Callable[[Handler],
 @command("flow source root", LINES, LIVE, WINDOWS, LIMITS)
 def _flow(spark: SparkSession, args: Namespace) -> None:
     """Run ingest, detection and landing together, from envelopes to a data folder."""
-    envelopes = read_envelopes(spark, args.source, streaming=True, lines=args.lines)
+    envelopes = stream_envelopes(spark, args.source, args.lines, args.max_batch_bytes)
     Flow(args.root, _spec(args), Bands(*args.limits)).run(envelopes, interval=args.interval)
 
 
@@ -81,7 +85,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 @command("ingest-live source target receipts checkpoint", LINES, LIVE)
 def _ingest_live(spark: SparkSession, args: Namespace) -> None:
     """Publish the readings of arriving envelopes to a topic, and append their receipts to a table."""
-    envelopes = read_envelopes(spark, args.source, streaming=True, lines=args.lines)
+    envelopes = stream_envelopes(spark, args.source, args.lines, args.max_batch_bytes)
     readings = ingest.start_ingest(envelopes, open_topic(args.target), f"{args.checkpoint}/readings", args.interval)
     finish([readings, ingest.start_receipts(envelopes, args.receipts, f"{args.checkpoint}/receipts", args.interval)])
 
@@ -144,10 +148,10 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
     panels.refresh_panels(spark, args.table, args.target)
 
 
-@command("backfill source target", WINDOWS, LIMITS)
+@command("backfill source target", WINDOWS, LIMITS, DATES)
 def _backfill(spark: SparkSession, args: Namespace) -> None:
-    """Label a whole raw table and write the activity table."""
-    history.backfill(spark, args.source, args.target, _spec(args), Bands(*args.limits))
+    """Label a raw table, or some dates of it, and write the activity table."""
+    history.backfill(spark, args.source, args.target, _spec(args), Bands(*args.limits), args.dates)
 
 
 @command("merge-loads source target through", LIMITS, {"through": {"type": date.fromisoformat}})
@@ -195,15 +199,15 @@ def _score(spark: SparkSession, args: Namespace) -> None:
 
 
 def _log(spark: SparkSession, args: Namespace) -> DataFrame:
-    return open_topic(args.source).read_stream(spark)
+    return open_topic(args.source, args.max_batch_bytes).read_stream(spark)
 
 
 def _readings(spark: SparkSession, args: Namespace) -> DataFrame:
-    return stream_table(spark, args.source, schemas.READINGS)
+    return stream_table(spark, args.source, schemas.READINGS, args.max_batch_bytes)
 
 
 def _activities(spark: SparkSession, args: Namespace) -> DataFrame:
-    return stream_table(spark, args.source, schemas.ACTIVITIES)
+    return stream_table(spark, args.source, schemas.ACTIVITIES, args.max_batch_bytes)
 
 
 def _spec(args: Namespace) -> WindowSpec:

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import calendar
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaitway import schemas
 from gaitway.config import STANDARD_BANDS, STANDARD_WINDOWS, WINDOW_KEY, Bands, WindowSpec
-from gaitway.functions.times import event_time, utc_date
+from gaitway.functions.times import DAY, NANOS_PER_SECOND, event_time, utc_date
 from gaitway.operators import signals
 from gaitway.operators.detection import detect_activity, label_windows
 from gaitway.operators.samples import latest_windows
@@ -20,12 +22,26 @@ log = logging.getLogger(__name__)
 
 
 def backfill(
-    spark: SparkSession, source: str, target: str, spec: WindowSpec = STANDARD_WINDOWS, bands: Bands = STANDARD_BANDS
+    spark: SparkSession,
+    source: str,
+    target: str,
+    spec: WindowSpec = STANDARD_WINDOWS,
+    bands: Bands = STANDARD_BANDS,
+    dates: tuple[date, date] | None = None,
 ) -> DataFrame:
-    """Label every window of a raw table, replace the dates that they cover in ``target``, and return that table."""
+    """Label every window of a raw table, replace the dates that they cover in ``target``, and return that table.
+
+    ``dates`` narrows the job to the windows that end from the first through the last of them. Only their readings
+    are read, including those from just before the first midnight.
+    """
     require_apart(spark, source, target)
-    labelled = detect_activity(read_table(spark, source, schemas.READINGS), spec, bands)
-    return replace_partitions(labelled.withColumn("event_date", utc_date("event_timestamp")), target, "event_date")
+    readings, wanted = read_table(spark, source, schemas.READINGS), F.lit(True)
+    if dates is not None:
+        first, last = (calendar.timegm(day.timetuple()) for day in dates)
+        bounds = (seconds * NANOS_PER_SECOND for seconds in (first - spec.size_seconds - 1, last + DAY))
+        readings, wanted = readings.where(F.col("time_ns").between(*bounds)), F.col("event_date").between(*dates)
+    labelled = detect_activity(readings, spec, bands).withColumn("event_date", utc_date("event_timestamp"))
+    return replace_partitions(labelled.where(wanted), target, "event_date")
 
 
 def relabel(spark: SparkSession, source: str, profiles: str, target: str) -> DataFrame:

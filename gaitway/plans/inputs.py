@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaitway.operators.samples import latest_windows
 from gaitway.schemas import TABLES
-from gaitway.sources.envelopes import read_envelopes
+from gaitway.sources.envelopes import read_envelopes, stream_envelopes
 from gaitway.sources.tables import read_table, stream_table, table_path
 from gaitway.sources.topics import FolderTopic
 
@@ -23,7 +23,7 @@ def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def posted(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
     """The envelopes as posted."""
-    return read_envelopes(spark, table_path(data_dir, "envelopes"), streaming)
+    return (stream_envelopes if streaming else read_envelopes)(spark, table_path(data_dir, "envelopes"))
 
 
 def sensor_topic(data_dir: str) -> FolderTopic:

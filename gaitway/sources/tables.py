@@ -41,14 +41,19 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence[object]], schema: s
 
 def stream_table(spark: SparkSession, path: str, schema: str, max_batch_bytes: int | None = None) -> DataFrame:
     """A table as a stream of the files that it has and gains; a batch takes all new ones unless a size is given."""
-    reader = spark.readStream.schema(schema)
+    return stream_files(spark, path, "parquet", schema, max_batch_bytes)
+
+
+def stream_files(spark: SparkSession, path: str, kind: str, schema: str, max_batch_bytes: int | None) -> DataFrame:
+    """Like :func:`stream_table`, for files of any kind that Spark reads."""
+    reader = spark.readStream.format(kind).schema(schema)
     if max_batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, but not the plain name of a file.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return reader.parquet(path)
+    return reader.load(path)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

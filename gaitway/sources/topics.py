@@ -137,11 +137,14 @@ class KafkaTopic:
         return records.select(F.col("record_key").alias("key"), F.col("record_value").alias("value"), "headers")
 
 
-def open_topic(address: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name[?option=value]``, or else the folder of that path."""
+def open_topic(address: str, max_batch_bytes: int | None = None) -> Topic:
+    """The topic at ``kafka://host:port[,host:port]/name[?option=value]``, or else the folder of that path.
+
+    ``max_batch_bytes`` paces a stream over a folder, as the option ``maxOffsetsPerTrigger`` does for Kafka.
+    """
     parts = urlsplit(address)
     if parts.scheme != "kafka":
-        return FolderTopic(address)
+        return FolderTopic(address, max_batch_bytes)
     if not parts.netloc or not parts.path.strip("/"):
         raise ValueError("a Kafka address needs servers and a topic name: kafka://host:port/name")
     return KafkaTopic(parts.netloc, parts.path.strip("/"), dict(parse_qsl(parts.query)))

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaitway.config import ACCELEROMETER, STANDARD_WINDOWS
 from gaitway.operators.fusion import fuse_motion
+from gaitway.session import settings
 from gaitway.sources.sinks import TableSink
 from gaitway.streaming.running import start
 
@@ -50,4 +51,6 @@ def start_fusion(
 ) -> StreamingQuery:
     """Append each pair of nearly simultaneous accelerometer and gyroscope readings as soon as both have arrived."""
     pairs = fuse_motion(readings, tolerance_ms)
-    return start(pairs, TableSink(table), checkpoint, interval, f"pairs-within-{tolerance_ms}ms")
+    # Either sensor moves the watermark. Otherwise readings would pile up for as long as no gyroscope reports.
+    with settings(readings.sparkSession, {"spark.sql.streaming.multipleWatermarkPolicy": "max"}):
+        return start(pairs, TableSink(table), checkpoint, interval, f"pairs-within-{tolerance_ms}ms")

@@ -107,6 +107,13 @@ def test_the_other_commands_write_their_output(spark, run, odd_data, tmp_path, l
     assert not spark.read.parquet(f"{tmp_path}/{written}").isEmpty()
 
 
+def test_a_backlog_can_be_taken_in_small_batches(spark, run, tmp_path):
+    posted = Inbox(tmp_path, "envelopes").add(envelope_rows(WALK)).add(envelope_rows(LATER, first=1)).path
+    run(f"ingest-live {posted} {tmp_path}/log {tmp_path}/receipts {tmp_path}/c --max-batch-bytes 1")
+    assert sorted(path.name for path in tmp_path.glob("c/readings/commits/[0-9]")) == ["0", "1"]
+    assert spark.read.parquet(f"{tmp_path}/log").count() == 3
+
+
 def test_export_needs_a_warehouse(run, tmp_path):
     with pytest.raises(SystemExit, match="warehouse.url"):
         run(f"export activities {tmp_path} {tmp_path}/c")

@@ -17,6 +17,7 @@ from gaitway.learning import habits, limits
 from gaitway.learning.classifier import ActivityClassifier, train_classifier
 from gaitway.learning.features import motion_features
 from gaitway.learning.forecast import forecast_examples
+from gaitway.learning.patterns import motion_patterns
 from gaitway.plans.inputs import stored_windows, stream, table
 from gaitway.plans.models import queries
 from gaitway.plans.sql_text import read_sql
@@ -126,6 +127,15 @@ def test_marks_of_held_out_days_teach_nothing_and_the_limits_stand_in(spark, tmp
     assert_rows(scored, [(at(end), "s", "d", "walking", 0.85) for end in (2, 4, 6, 8, 10)])
 
 
+def test_models_cope_with_one_label_and_windows_that_are_all_alike(spark):
+    readings = frame(spark, "readings", [reading(second, 9.0) for second in range(60)])
+    mark = {"mark_id": 0, "session_id": "s", "device_id": "d", "marked_activity": "stationary"}
+    marks = frame(spark, "activity_marks", [mark | {"started_at": at(0), "ended_at": at(60)}])
+    scored = train_classifier(readings, marks).predict(motion_features(readings))
+    assert_rows(scored.select("predicted_activity", "confidence").distinct(), [("stationary", 1.0)])
+    assert_rows(motion_patterns(readings).select("pattern").distinct(), [(0,)])
+
+
 def test_every_awkward_window_gets_a_prediction(spark, odd_data):
     predictions = queries.train_activity_classifier(spark, odd_data)
     assert_rows(predictions.drop("predicted_activity"), held_out_windows(odd_data, FINITE_READINGS, "marked_activity"))

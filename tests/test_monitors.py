@@ -104,8 +104,8 @@ def test_contact_ends_after_more_than_thirty_silent_seconds(spark, tmp_path):
 
 def test_fusion_waits_for_partners_only_within_the_allowance(spark, tmp_path):
     inbox = Inbox(tmp_path, "readings")
-    turns = [reading(seconds, sensor_type="gyroscope") for seconds in (1, 24.949, 24.95, 25.05, 25.051)]
-    for rows in ([reading(1), reading(25), reading(30), reading(30, sensor_type="gyroscope")], turns, turns):
+    turns = [reading(seconds, sensor_type="gyroscope") for seconds in (1, 24.949, 24.95, 25.05, 25.051, 30)]
+    for rows in ([reading(1), reading(25), reading(30)], turns, turns):
         readings = stream_table(spark, inbox.add(rows).path, schemas.READINGS)
         finish(devices.start_fusion(readings, f"{tmp_path}/out", f"{tmp_path}/checkpoint"))
     pairs = read_table(spark, f"{tmp_path}/out", "accel_time_ns bigint, gyro_time_ns bigint")

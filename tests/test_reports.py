@@ -17,7 +17,7 @@ from gaitway.operators import similarity, traffic
 from gaitway.operators.smoothing import smooth_labels
 from gaitway.plans.inputs import stored_windows, table
 from gaitway.plans.reports import queries
-from tests.builders import START, frame, window
+from tests.builders import START, frame, reading, window
 from tests.comparison import assert_rows, rows_of
 
 
@@ -133,6 +133,12 @@ def test_few_devices_are_counted_exactly(spark, odd_data):
     assert_rows(queries.approx_active_devices(spark, odd_data), expected)
 
 
+def test_a_day_without_ids_counts_no_devices(spark):
+    readings = frame(spark, "readings", [reading(1, device_id=None), reading(86_400, session_id=None, device_id="")])
+    counts = traffic.active_devices(readings, spans_days=[1]).select("device_count", "session_count")
+    assert_rows(counts, [(0, 0), (1, 0)])
+
+
 def test_many_devices_are_estimated_closely_and_repeats_change_nothing(spark):
     number, per_day = F.col("id"), 40_000
     readings = spark.range(9 * per_day).select(

@@ -103,6 +103,13 @@ def test_backfill_replaces_only_the_dates_that_it_covers(spark, tmp_path):
     assert (headline.current_activity, headline.window_count, headline.run_count) == ("walking", 10, 2)
 
 
+def test_a_backfill_of_one_date_counts_readings_from_before_midnight(spark, tmp_path):
+    source = Inbox(tmp_path, "readings").add([reading(-9, 1.0), reading(-1, 3.0), reading(DAY - 3, 9.0)]).path
+    stored = history.backfill(spark, source, f"{tmp_path}/out", dates=(date(2024, 1, 1), date(2024, 1, 1)))
+    expected = [(at(0), 2.0), *((at(end), 3.0) for end in (2, 4, 6, 8)), (at(DAY - 2), 9.0)]
+    assert_rows(stored.select("event_timestamp", "avg_magnitude"), expected)
+
+
 def test_a_refresh_replaces_all_six_panels(spark, tmp_path):
     inbox = Inbox(tmp_path, "activities")
     for row in (window(0, 2, "walking"), window(1, 2, "running")):
