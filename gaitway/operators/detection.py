@@ -111,7 +111,7 @@ def _mean_vectors(samples: DataFrame, spec: WindowSpec) -> DataFrame:
         for axis in AXES
     )
     return (
-        spread_over_windows(gather_panes(panes, spec.keys, spec.size_seconds, spec.size_seconds), spec)
+        spread_over_windows(gather_panes(panes, spec, spec.keys), spec)
         .withColumns({axis: F.sum(axis).over(whole_window) / F.sum("n").over(whole_window) for axis in AXES})
         .where(OWNED)
         .groupBy("pane_start", *spec.keys, BLOCK)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gaitway.config import STANDARD_WINDOWS, WindowSpec
 from gaitway.functions.numbers import floor_div
-from gaitway.functions.times import HOUR, period_number
+from gaitway.functions.times import period_number
 from gaitway.operators.blocks import BLOCK, split_into_blocks
 
 
@@ -44,17 +44,20 @@ def spread_over_windows(panes: DataFrame, spec: WindowSpec) -> DataFrame:
     return spread.withColumn("event_timestamp", F.timestamp_seconds("event_timestamp"))
 
 
-def gather_panes(panes: DataFrame, keys: Sequence[str], look_back: int, look_ahead: int = 0) -> DataFrame:
-    """Bring neighbouring panes together in blocks, so that their repeats for overlapping windows need no shuffle."""
-    blocks = split_into_blocks(panes, F.col("pane_start"), max(HOUR, look_back, look_ahead), look_back, look_ahead)
+def gather_panes(panes: DataFrame, spec: WindowSpec, keys: Sequence[str]) -> DataFrame:
+    """Bring neighbouring panes together in blocks, so that their repeats for overlapping windows need no shuffle.
+
+    A block has all panes of every window that ends in it or holds one of its own panes.
+    """
+    blocks = split_into_blocks(panes, F.col("pane_start"), _block_seconds(spec), spec.size_seconds, spec.size_seconds)
     return blocks.repartition(BLOCK, *keys)
 
 
 def merge_panes(panes: DataFrame, spec: WindowSpec, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row per window that holds a pane: ``event_timestamp``, the keys and the aggregates over its panes."""
-    ends_in_block = period_number("event_timestamp", max(HOUR, spec.size_seconds)) == F.col(BLOCK)
+    ends_in_block = period_number("event_timestamp", _block_seconds(spec)) == F.col(BLOCK)
     return (
-        spread_over_windows(gather_panes(panes, keys, spec.size_seconds), spec)
+        spread_over_windows(gather_panes(panes, spec, keys), spec)
         .where(ends_in_block)
         .groupBy("event_timestamp", *keys, BLOCK)
         .agg(*aggregates)
@@ -97,3 +100,8 @@ def window_means(samples: DataFrame, spec: WindowSpec = STANDARD_WINDOWS) -> Dat
         # No panes here: a pane would close before its last window, and turn away late readings that still count.
         return aggregate_windows(watermarked(samples, spec), spec, F.avg("magnitude").alias("avg_magnitude"))
     return window_totals(samples, spec).select("event_timestamp", *spec.keys, mean_of_totals().alias("avg_magnitude"))
+
+
+def _block_seconds(spec: WindowSpec) -> int:
+    """Long enough that the panes copied across a block's edges are well under one percent."""
+    return 360 * spec.size_seconds

@@ -13,12 +13,23 @@ RECOMMENDED_SETTINGS = {
     # Unlike the default timestamp encoding, this one has statistics, so filters on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
-_AT_START = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+
+# Settings that only a new session can take.
+START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs that build a plan in every batch or iteration would otherwise record a Python stack for every expression,
+    # and every stream would compile its generated code afresh for a class loader of its own.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 
 
 def open_session(name: str) -> SparkSession:
     """The active session, or a new one, with the recommended settings wherever none is given."""
-    spark = SparkSession.getActiveSession() or SparkSession.builder.appName(name).config(map=_AT_START).getOrCreate()
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        spark = SparkSession.builder.appName(name).config(map=START_SETTINGS).getOrCreate()
     for key, value in left_open(spark, RECOMMENDED_SETTINGS).items():
         spark.conf.set(key, value)
     return spark

@@ -28,6 +28,15 @@ def read_table(spark: SparkSession, path: str, schema: str | StructType) -> Data
     return spark.read.schema(schema).parquet(path)
 
 
+def read_partitions(
+    spark: SparkSession, path: str, schema: StructType, partition: str, values: Sequence[object]
+) -> DataFrame | None:
+    """Some date or integer partitions of a table, without listing its others; ``None`` if it has none of them."""
+    folders = [f"{path}/{partition}={value}" for value in values]
+    present = [folder for folder in folders if files.holds_files(spark, folder)]
+    return spark.read.schema(schema).option("basePath", path).parquet(*present) if present else None
+
+
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """A table without rows. The limit tells the optimizer so, and it plans no tasks for it."""
     return spark.createDataFrame([], schema).limit(0)
@@ -61,6 +70,11 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return files.exists(spark, f"{path}/{_COMPLETE}")
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Make :func:`is_complete` true, also on clusters whose committers leave no marker of their own."""
+    files.touch(spark, f"{path}/{_COMPLETE}")
+
+
 def require_batch_table(spark: SparkSession, path: str) -> None:
     """Refuse a table that a stream writes. Its readers see only the files that the stream has logged."""
     if files.exists(spark, f"{path}/_spark_metadata"):
@@ -87,6 +101,7 @@ def replace_table(rows: DataFrame, path: str, partition: str | None = None) -> D
         raise ValueError(f"{path} is not an earlier version of this table: it holds {foreign[0]}")
     writer = _by_partition(rows, partition) if partition else rows.write
     writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+    mark_complete(rows.sparkSession, path)
     return read_table(rows.sparkSession, path, rows.schema)
 
 
@@ -108,7 +123,8 @@ def merge_into(
 
     The new partitions are written in full beside the table before any old one is replaced. If a run stops while it
     replaces them, the next merge first finishes from that copy, so no row is lost. ``combine`` must give the same
-    rows when the same changes come twice. Pass the ``touched`` partition values, never null, if they are known.
+    rows when the same changes come twice. Partition values are dates or integers, never null; pass the ``touched``
+    ones if they are known.
     """
     spark, schema = changes.sparkSession, changes.schema
     require_batch_table(spark, path)
@@ -125,9 +141,14 @@ def merge_into(
 
     if touched is None:
         touched = changes.agg(F.collect_set(partition)).first()[0]
+    stored = read_partitions(spark, path, schema, partition, touched)
+    if stored is None:
+        # Nothing is replaced, so there is nothing that a stop could lose.
+        replace_partitions(combine(empty_table(spark, schema), changes), path, partition)
+        return
     copy = files.ScratchFolder(spark, pending, "merge")
-    stored = read_table(spark, path, schema).where(F.col(partition).isin(list(touched)))
     _by_partition(combine(stored, changes), partition).parquet(copy.path, mode="append")
+    mark_complete(spark, copy.path)
     publish(copy.path)
     copy.discard()
 

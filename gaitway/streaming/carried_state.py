@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaitway.sources import files
 from gaitway.sources.sinks import BatchSink, write_batch
-from gaitway.sources.tables import cached, empty_table, is_complete, read_table
+from gaitway.sources.tables import cached, empty_table, is_complete, mark_complete, read_table
 from gaitway.streaming.running import start
 
 
@@ -66,6 +66,7 @@ def start_tracker(
             write_batch(tracker.output(advanced), folder, batch_id)
             written[batch_id] = files.ScratchFolder(batch.sparkSession, snapshots, str(batch_id))
             tracker.next_state(advanced, state).write.parquet(written[batch_id].path, mode="append")
+            mark_complete(batch.sparkSession, written[batch_id].path)
         if outdated := written.pop(batch_id - 2, None):
             outdated.discard()
 

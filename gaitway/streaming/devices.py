@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaitway.config import ACCELEROMETER, STANDARD_WINDOWS
 from gaitway.operators.fusion import fuse_motion
-from gaitway.session import settings
+from gaitway.session import left_open, settings
 from gaitway.sources.sinks import TableSink
 from gaitway.streaming.running import start
 
@@ -20,6 +20,13 @@ FUSED_PAIRS = (
     "acceleration double, rotation double"
 )
 
+_FUSION_SETTINGS = {
+    # Either sensor moves the watermark. Otherwise readings would pile up for as long as no gyroscope reports.
+    "spark.sql.streaming.multipleWatermarkPolicy": "max",
+    # Every reading is written to the state, and counting the rows there would add a lookup to each write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def contact_periods(
     readings: DataFrame, silence_seconds: int = 30, delay_seconds: int = STANDARD_WINDOWS.delay_seconds
@@ -51,6 +58,5 @@ def start_fusion(
 ) -> StreamingQuery:
     """Append each pair of nearly simultaneous accelerometer and gyroscope readings as soon as both have arrived."""
     pairs = fuse_motion(readings, tolerance_ms)
-    # Either sensor moves the watermark. Otherwise readings would pile up for as long as no gyroscope reports.
-    with settings(readings.sparkSession, {"spark.sql.streaming.multipleWatermarkPolicy": "max"}):
+    with settings(readings.sparkSession, left_open(readings.sparkSession, _FUSION_SETTINGS)):
         return start(pairs, TableSink(table), checkpoint, interval, f"pairs-within-{tolerance_ms}ms")

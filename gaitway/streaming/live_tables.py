@@ -13,7 +13,7 @@ from gaitway.operators.samples import latest_windows
 from gaitway.operators.summaries import hourly_distribution
 from gaitway.schemas import ACTIVITY_COLUMNS
 from gaitway.sources.sinks import BatchSink
-from gaitway.sources.tables import cached, merge_into, read_table
+from gaitway.sources.tables import cached, merge_into, read_partitions, read_table
 from gaitway.streaming.running import start
 
 _CURRENT = (
@@ -62,8 +62,10 @@ def start_hourly_distribution(
     def recount(batch: DataFrame, _: int) -> None:
         dates, hours = batch.agg(F.collect_set("event_date"), F.collect_set("hour")).first()
         batch.sortWithinPartitions("event_date", "hour").write.parquet(ledger, mode="append", partitionBy="event_date")
-        known = read_table(batch.sparkSession, ledger, batch.schema)
-        counts = hourly_distribution(latest_windows(known.where(known.event_date.isin(dates) & known.hour.isin(hours))))
+        known = read_partitions(batch.sparkSession, ledger, batch.schema, "event_date", dates)
+        if known is None:
+            return
+        counts = hourly_distribution(latest_windows(known.where(known.hour.isin(hours))))
         untouched = ~period_number("hour_start", HOUR).isin(hours)
         merge_into(
             counts.withColumn("event_date", utc_date("hour_start")),
