@@ -18,14 +18,14 @@ UNSTATED = [name for name in QUERIES if name not in STATED]
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, small_data, odd_data, empty_data):
-    """The selected comparisons, run side by side because such small jobs mostly wait."""
+    """The selected comparisons, run side by side in sessions of their own, because such small jobs mostly wait."""
     folders = {"small": small_data, "odd": odd_data, "empty": empty_data}
 
     def compare(name: str, data: str) -> None:
-        assert_same_table(QUERIES[name](spark, folders[data]), run_sql(read_sql(name), folders[data]))
+        assert_same_table(QUERIES[name](spark.newSession(), folders[data]), run_sql(read_sql(name), folders[data]))
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
-    pool = ThreadPoolExecutor(5)
+    pool = ThreadPoolExecutor(min(spark.sparkContext.defaultParallelism, 8))
     yield {(params["name"], params["data"]): pool.submit(compare, **params) for params in selected}
     pool.shutdown(cancel_futures=True)
 
