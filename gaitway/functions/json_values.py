@@ -59,13 +59,14 @@ def as_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def as_text(value: Column, verbatim: Column) -> Column:
-    """A JSON string as it is, null as null, and any other value as compact JSON.
+def loses_spelling(value: Column) -> Column:
+    """Whether a variant may print unlike the JSON that it came from: it sorts keys and drops trailing zeros."""
+    return ~F.schema_of_variant(value).isin("STRING", "VOID", "BIGINT", "BOOLEAN")
 
-    A variant sorts keys and drops trailing zeros, so values that could have either are taken from ``verbatim``.
-    """
-    is_plain = F.schema_of_variant(value).isin("STRING", "VOID", "BIGINT", "BOOLEAN")
-    return F.when(~is_plain, verbatim).otherwise(value.cast("string"))
+
+def as_text(value: Column, verbatim: Column) -> Column:
+    """A JSON string as it is, null as null, and any other value as compact JSON, from ``verbatim`` if need be."""
+    return F.when(loses_spelling(value), verbatim).otherwise(value.cast("string"))
 
 
 def as_integer(value: Column, kind: str = "bigint") -> Column:

@@ -194,6 +194,7 @@ def _activity_topic(rng: random.Random, activities: list[dict]) -> list[dict]:
     record = json.loads(window_json(window(0, 7200)))
     times = ["2024-02-30 00:00:00", "2024-1-1 00:00:00", "2024-01-01T00:00:00", "2024-01-01 24:00:00", "", None, 5]
     times += ["2024-01-01 00:00:60", "2024-01-01 00:00:00 ", "2024-01-01 00:00:00\n", "2024-03-10 02:30:00"]
+    times += ["0001-01-01 00:00:00", "1969-12-31 23:59:59", "9999-12-31 23:59:59"]
     values = [window_json(row) for row in resent + fresh] + NOT_OBJECTS
     values += [json.dumps(record | {"timestamp": time}) for time in times]
     values += [json.dumps(record | {"activity": label}) for label in (None, 3, ["walking"], "", "walking ")]

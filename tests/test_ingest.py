@@ -82,6 +82,16 @@ def test_damaged_text_is_readable_exactly_when_it_is_still_a_json_object(spark):
     assert [row.record_value for row in decoded if row.readable != is_json_object(row.record_value)] == []
 
 
+def test_no_extreme_body_stops_ingest_and_a_large_backlog_is_taken_whole(spark):
+    one = body([element(x="here")])
+    extremes = ["1e999999999999", "0." + "1" * 60, "9" * 400, "9" * 5000, "[" * 9999 + "]" * 9999, '"\\ud83d\\u0000"']
+    backlog = body([GOOD] * 20_000 + [{}] + [GOOD] * 20_000)
+    posted = frame(spark, "envelopes", envelope_rows(backlog, *(one.replace('"here"', text) for text in extremes)))
+    assert len(envelopes.receipts(posted).collect()) == len(extremes) + 1
+    for flatten in (envelopes.flatten_readings, envelopes.salvage_readings):
+        assert flatten(posted).toArrow()["request_id"].to_pylist().count(0) == 20_000
+
+
 def test_the_last_of_a_repeated_key_counts(spark):
     text = body([element(x=2.5)]).replace('"x"', '"x": 9, "x"').replace('"deviceId"', '"deviceId": "old", "deviceId"')
     flattened = envelopes.flatten_readings(frame(spark, "envelopes", envelope_rows(text)))
