@@ -47,6 +47,9 @@ class Ragged:
         totals[filled] = np.add.reduceat(values, self.offsets[:-1][filled], dtype=dtype)
         return totals
 
+    def without_empty_rows(self) -> Ragged:
+        return Ragged(self.values, self.offsets[run_starts(self.offsets)])
+
     def distinct(self) -> Ragged:
         """Each row's hashes once, cut to their upper 40 bits and sorted."""
         pairs = np.sort(self.owners.astype(np.uint64) << 40 | self.values >> 24)

@@ -42,6 +42,11 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text")
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or quotes."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def words_of(text: Column) -> Column:
     """The words of a text, as ASCII white space separates them."""
     return F.array_remove(F.split(text, WHITE_SPACE), "")
@@ -105,7 +110,7 @@ def with_computed(
     """
     computed = StructType.fromDDL(schema)
     kept = {f"kept_{place}": name for place, name in enumerate(docs.columns) if name.lower() not in computed.names}
-    inputs = [_column(name).alias(alias) for alias, name in kept.items()]
+    inputs = [named(name).alias(alias) for alias, name in kept.items()]
     inputs.append(whole_text() if source is None else source.alias("text"))
     if facts is None:
         rows = docs.select(*inputs)
@@ -115,7 +120,7 @@ def with_computed(
     result = map_slices(rows, lambda batch: [*batch.columns[: len(kept)], *function(batch)], layout)
     in_place = [name.lower() if name.lower() in computed.names else name for name in docs.columns]
     order = dict.fromkeys(in_place + computed.names)
-    return result.toDF(*kept.values(), *computed.names).select(*map(_column, order))
+    return result.toDF(*kept.values(), *computed.names).select(*map(named, order))
 
 
 def rows_by_key(docs: DataFrame, keys: DataFrame, how: str, once: bool = False) -> DataFrame:
@@ -125,10 +130,6 @@ def rows_by_key(docs: DataFrame, keys: DataFrame, how: str, once: bool = False)
     return rows.join(keys.select(ROW_KEY), ROW_KEY, how).select("row.*")
 
 
-def _column(name: str) -> Column:
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def _lengths(column: pa.Array) -> np.ndarray:
     measure = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
     return measure(column).fill_null(0).to_numpy().astype(np.int64)

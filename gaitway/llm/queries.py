@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 from gaitway.llm.byte_bpe import Vocabulary, decode, encode
 from gaitway.llm.decontamination import flag_contaminated
+from gaitway.llm.frames import words_of
+from gaitway.llm.jaccard_join import similarity_classes
+from gaitway.llm.line_dedup import dedup_lines
+from gaitway.llm.lm_scoring import score_texts
 from gaitway.llm.quality_classifier import classify
 from gaitway.llm.quality_rules import apply_rules
+from gaitway.llm.substring_dedup import remove_repeated_words
+from gaitway.llm.suffix_dedup import remove_repeated_bytes
 from gaitway.sources.tables import table_path
 
 
@@ -23,6 +29,23 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify(corpus_table(spark, data_dir), labels, host=F.col("source"), path=F.col("lang"))
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and its number of links."""
+    return similarity_classes(corpus_table(spark, data_dir))
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that resemble earlier ones, and how many these were."""
+    return dedup_lines(corpus_table(spark, data_dir).select("doc_id", "text"))
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in repeated runs of 35, with a digest of the words that stay."""
+    cleaned = remove_repeated_words(corpus_table(spark, data_dir).select("doc_id", "text"))
+    kept = F.array_join(words_of(F.col("text")), " ")
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
 def byte_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     vocabulary = Vocabulary.from_file()
@@ -35,6 +58,12 @@ def byte_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's PPM and unigram scores, learned from nine tenths of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    return score_texts(corpus_table(spark, data_dir), held_out)
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, its distances from its language's references, and whether it is kept."""
     return apply_rules(corpus_table(spark, data_dir))
@@ -43,3 +72,14 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it holds benchmark items, and the one that matches best."""
     return flag_contaminated(corpus_table(spark, data_dir), corpus_table(spark, data_dir, "benchmark"))
+
+
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's bytes lie in repeated strings of 400, with a digest of the bytes that stay."""
+    return remove_repeated_bytes(corpus_table(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.array_size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
