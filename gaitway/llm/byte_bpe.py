@@ -8,13 +8,18 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import struct
+import sys
 from array import array
 from dataclasses import dataclass
+from functools import cache
+from itertools import groupby
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -89,6 +94,7 @@ class _Encoder(dict):
     def __init__(self, vocabulary: Vocabulary) -> None:
         super().__init__()
         self.vocabulary, self.processor = vocabulary, None
+        self.pattern, self.too_new = regex.compile(vocabulary.pattern), _newest_characters()
 
     def __missing__(self, pre_token: str) -> bytes:
         piece = _piece(pre_token.encode())
@@ -107,11 +113,16 @@ class _Encoder(dict):
         if self.processor is None:
             self.processor = sentencepiece.SentencePieceProcessor(model_proto=self.vocabulary.model)
             self.unknown = self.processor.unk_id()
-        split = regex.compile(self.vocabulary.pattern).findall
-        rows = [b"".join(map(self.__getitem__, split(text))) for text in texts]
+        rows = [b"".join(map(self.__getitem__, self._split(text))) for text in texts]
         ids = np.frombuffer(b"".join(rows), np.uint32).astype("<u4", copy=False)
         return Ragged(ids, offsets_of([len(row) // 4 for row in rows]))
 
+    def _split(self, text: str) -> list[str]:
+        masked, count = self.too_new.subn("\uffff", text)
+        if not count:
+            return self.pattern.findall(text)
+        return [text[found.start() : found.end()] for found in self.pattern.finditer(masked)]
+
 
 class _Decoder:
     """Maps the model's pieces back to bytes."""
@@ -138,6 +149,21 @@ class _Decoder:
         return Ragged(data, offsets_of(lengths)[offsets]).as_binary()
 
 
+@cache
+def _newest_characters() -> re.Pattern:
+    """Finds the letters and numbers that only the regex package knows as such.
+
+    It adopts new versions of Unicode well before Arrow and tiktoken do, for which such characters are symbols.
+    """
+    everything = "".join(map(chr, range(sys.maxunicode + 1)))
+    known = pa.array(regex.findall(r"[\p{L}\p{N}]", everything))
+    newest = "".join(known.filter(pc.invert(pc.utf8_is_alnum(known))).to_pylist()) or "\uffff"
+    runs = ([character for _, character in run] for _, run in groupby(enumerate(newest), lambda at: ord(at[1]) - at[0]))
+    listed = "".join(f"{run[0]}-{run[-1]}" for run in runs)
+    # One range rejects ordinary text quickly, before the list is tried.
+    return re.compile(f"[{newest[0]}-{newest[-1]}](?<=[{listed}])")
+
+
 def _piece(token: bytes) -> str:
     return token.decode("latin-1").translate(_TO_PIECE)
 

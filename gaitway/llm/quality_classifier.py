@@ -84,7 +84,7 @@ def _prior_strengths(groups: DataFrame, defects: list[str]) -> dict[str, float]:
     n, share = F.col("n"), F.col("n") / F.col("parent_n")
     correlations = []
     for defect in defects:
-        expected = F.col(f"parent_{defect}") / F.col("parent_n")
+        expected = F.try_divide(f"parent_{defect}", "parent_n")
         by_chance = expected * (1 - expected) * (1 - share)
         excess = n * (F.col(defect) / n - expected) ** 2 - by_chance
         correlations.append(F.try_divide(F.sum(excess), F.sum(by_chance * (n - 1))).alias(defect))

@@ -70,8 +70,8 @@ def write_archives(
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """The place, stored bytes' SHA-256 and identity of every record of the archives in a folder.
 
-    Bytes that are no well-formed record give one row, not ``readable``, up to the next record. So does an empty
-    archive.
+    Bytes that are no well-formed record give one row, not ``readable``, up to the next record. An empty file
+    gives none.
     """
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
     return map_batches(listing.select(F.substring_index("path", "/", -1)), partial(_read_archives, folder), RECORD_SCHEMA)
@@ -89,7 +89,7 @@ def _segments(file: _ReadAhead, compressed: bool) -> Iterator[Segment]:
             accounted = offset = offset + record.length
         else:
             offset = _find(file, marker, offset + 1)
-    if size > accounted or not size:
+    if size > accounted:
         yield Segment(accounted, size - accounted, None)
 
 
