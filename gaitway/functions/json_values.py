@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 # How JSON text spells the doubles that have no digits.
 NON_FINITE_NAMES = ("NaN", "Infinity", "-Infinity")
 
+_SEAL = "_seal"
+
 
 def with_json_object(rows: DataFrame, column: str, fields: str) -> DataFrame:
     """Add ``document``: the ``fields`` parsed from a column, or null unless it holds one JSON object in UTF-8.
@@ -20,21 +22,29 @@ def with_json_object(rows: DataFrame, column: str, fields: str) -> DataFrame:
     it any trouble is therefore read once more, without fields. Passing the first result through a generator keeps
     the optimizer from copying the parse into every filter and column that uses one of the fields.
     """
-    text = F.try_validate_utf8(F.col(column).cast("string"))
-    well_formed = F.col("trouble").isNull() | _parse_enclosed(text, "")["trouble"].isNull()
-    is_one_object = F.col("whole") & (F.array_size("documents") == 1) & well_formed
+    # A key may occur twice in a JSON object, and its last value counts. Variants follow that rule only on request.
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text, documents = F.try_validate_utf8(F.col(column).cast("string")), F.col("documents")
+    well_formed = F.col("trouble").isNull() | _parse_enclosed(text)["trouble"].isNull()
+    before, after = (F.get(documents, place)[_SEAL] == F.col(_SEAL) for place in (0, 2))
+    is_one_object = (F.array_size(documents) == 3) & before & after & well_formed
     return (
-        rows.select("*", F.inline(F.array(_parse_enclosed(text, fields))))
-        .withColumn("document", F.when(is_one_object, F.get("documents", 0)))
-        .drop("documents", "whole", "trouble")
+        rows.withColumn(_SEAL, F.xxhash64(column).cast("string"))
+        .select("*", F.inline(F.array(_parse_enclosed(text, fields))))
+        .withColumn("document", F.when(is_one_object, F.get(documents, 1)))
+        .drop("documents", "trouble", _SEAL)
     )
 
 
-def _parse_enclosed(text: Column, fields: str) -> Column:
-    """Parse text inside a list and an object, because ``from_json`` alone ignores whatever follows the first value."""
+def _parse_enclosed(text: Column, *fields: str) -> Column:
+    """Parse text as the middle of a list, because ``from_json`` alone ignores whatever follows the first value.
+
+    Its two neighbours hold a hash of it. A text that closes the list early cannot supply them itself.
+    """
+    seal = F.concat(F.lit(f'{{"{_SEAL}":'), _SEAL, F.lit("}"))
     return F.from_json(
-        F.concat(F.lit('{"documents":['), text, F.lit('],"whole":true}')),
-        f"documents array<struct<{fields}>>, whole boolean, trouble string",
+        F.concat(F.lit('{"documents":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}")),
+        f"documents array<struct<{', '.join([*fields, f'{_SEAL}: string'])}>>, trouble string",
         {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "trouble"},
     )
 

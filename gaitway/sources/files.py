@@ -8,8 +8,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-_ROW_GROUP_BYTES = 128 << 20
-
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -26,12 +24,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def is_small_file(spark: SparkSession, path: str) -> bool:
-    """Whether the path is one file of less than a usual Parquet row group, which only one task can read."""
-    system, location = _locate(spark, path)
-    return system.isFile(location) and system.getFileStatus(location).getLen() < _ROW_GROUP_BYTES
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if it does not exist."""
     system, location = _locate(spark, folder)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from gaitway.sources import files
 _COMPLETE = "_SUCCESS"
 _PUBLISHED = "_PUBLISHED"
 _PENDING = "_pending"
+_STREAMED = "_streamed"
 _SIZE_CACHE_BY_DATA = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
@@ -28,6 +30,12 @@ def read_table(spark: SparkSession, path: str, schema: str | StructType) -> Data
     return spark.read.schema(schema).parquet(path)
 
 
+def read_dates(spark: SparkSession, path: str, schema: str, first: date, last: date) -> DataFrame:
+    """A table without its ``event_date`` partitions outside a range. A table that has no dates is read whole."""
+    day = F.col("event_date")
+    return read_table(spark, path, f"{schema}, event_date date").where(day.between(first, last) | day.isNull()).drop(day)
+
+
 def read_partitions(
     spark: SparkSession, path: str, schema: StructType, partition: str, values: Sequence[object]
 ) -> DataFrame | None:
@@ -53,9 +61,16 @@ def stream_table(spark: SparkSession, path: str, schema: str, max_batch_bytes: i
     return stream_files(spark, path, "parquet", schema, max_batch_bytes)
 
 
-def stream_files(spark: SparkSession, path: str, kind: str, schema: str, max_batch_bytes: int | None) -> DataFrame:
+def stream_dated_table(spark: SparkSession, path: str, schema: str, max_batch_bytes: int | None = None) -> DataFrame:
+    """Like :func:`stream_table`, for a table that is partitioned by ``event_date``, or will be once it has rows."""
+    return stream_table(spark, path, f"{schema}, event_date date", max_batch_bytes).drop("event_date")
+
+
+def stream_files(
+    spark: SparkSession, path: str, kind: str, schema: str, max_batch_bytes: int | None, **options: object
+) -> DataFrame:
     """Like :func:`stream_table`, for files of any kind that Spark reads."""
-    reader = spark.readStream.format(kind).schema(schema)
+    reader = spark.readStream.format(kind).schema(schema).options(**options)
     if max_batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     if files.is_file(spark, path):
@@ -75,9 +90,14 @@ def mark_complete(spark: SparkSession, path: str) -> None:
     files.touch(spark, f"{path}/{_COMPLETE}")
 
 
+def mark_streamed(spark: SparkSession, path: str) -> None:
+    """Make :func:`require_batch_table` refuse a folder that a stream fills by other means than Spark's file sink."""
+    files.make_folder(spark, f"{path}/{_STREAMED}")
+
+
 def require_batch_table(spark: SparkSession, path: str) -> None:
-    """Refuse a table that a stream writes. Its readers see only the files that the stream has logged."""
-    if files.exists(spark, f"{path}/_spark_metadata"):
+    """Refuse a table that a stream writes: the stream or its readers would pass over rows from anywhere else."""
+    if files.exists(spark, f"{path}/_spark_metadata") or files.exists(spark, f"{path}/{_STREAMED}"):
         raise ValueError(f"{path} is written by a stream, so a batch job needs a target of its own")
 
 

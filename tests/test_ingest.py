@@ -9,6 +9,7 @@ import pytest
 
 from gaitway.jobs.publishing import publish_readings
 from gaitway.operators import envelopes, records
+from gaitway.operators.transport_audits import decode_audit
 from gaitway.plans.ingest import queries
 from gaitway.plans.inputs import stored_windows, table
 from gaitway.schemas import ACTIVITY_COLUMNS, READING_COLUMNS
@@ -33,6 +34,10 @@ CASES = [
     (body(None, without="payload", sensorReadings=[]), 0, 0, None, "payload"),
     (body(None), 0, 0, None, None),
     (body([GOOD]) + "}", 0, 0, None, None),
+    (body([GOOD]) + '],"a":[1', 0, 0, None, None),
+    (body([GOOD]) + '],"whole":true} junk', 0, 0, None, None),
+    (body([GOOD]) + ',{"_seal":0}]} junk', 0, 0, None, None),
+    (body([GOOD], _seal="a key like any other"), 1, 0, 1, None),
     (None, 0, 0, None, None),
 ]
 
@@ -142,11 +147,30 @@ def test_inspection_shows_any_bytes_in_full(spark):
     assert_rows(shown, [(offset, text, text) for offset, text in enumerate(texts)])
 
 
-def test_bodies_can_come_as_lines_of_text(spark, tmp_path):
-    (tmp_path / "requests.txt").write_text("\n".join([body([GOOD, GOOD]), "not json", body([])]))
+def test_bodies_can_come_as_lines_of_text_and_a_resent_line_is_a_request_of_its_own(spark, tmp_path):
+    (tmp_path / "requests.txt").write_text("\n".join([body([GOOD, GOOD]), "not json", body([]), body([]) + "\r", ""]))
+    (tmp_path / "nothing yet.txt").touch()
     answers = envelopes.receipts(read_envelopes(spark, str(tmp_path), lines=True)).collect()
-    assert [row.processed_readings for row in answers] == [2, None, 0]
-    assert len({row.request_id for row in answers}) == 3
+    assert [row.processed_readings for row in answers] == [2, None, 0, 0]
+    assert len({row.request_id for row in answers}) == 4
+
+
+def test_a_faulty_positional_element_spoils_nothing_else(spark):
+    def sent(values: object, timestamp: object = 5) -> dict:
+        return {"name": "accelerometer", "timestamp": timestamp, "values": values}
+
+    listed = [sent([1, 2, 3]), 5, sent([1, "a", 3]), None, sent("none", "soon"), sent([4, 5, 6])]
+    posted = frame(spark, "envelopes", envelope_rows(body(None, without="payload", sensorReadings=listed)))
+    assert_rows(
+        envelopes.flatten_positional(envelopes.parse_positional(posted)).select("item_index", "x", "y", "z", "time_ns"),
+        [(0, 1.0, 2.0, 3.0, 5 * 10**6), (2, 1.0, None, 3.0, 5 * 10**6), (4, *[None] * 4), (5, 4.0, 5.0, 6.0, 5 * 10**6)],
+    )
+
+
+def test_a_repeated_key_is_read_alike_in_a_session_that_has_parsed_nothing_before(spark):
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    log = frame(spark, "sensor_topic", log_rows('{"deviceId":{"a":1,"a":2}}'))
+    assert_rows(decode_audit(log).where("field_name = 'deviceId'").select("verdict"), [("mistyped",)])
 
 
 def test_a_failed_write_stops_ingest(requests, tmp_path):
