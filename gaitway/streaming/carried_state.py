@@ -4,9 +4,9 @@ Spark's per-key state functions give all of a key's rows to one task, in no orde
 needs a session's rows in order, or one clock for all sessions of a device, when one key can be a large part of the
 stream. Here a batch and the state meet as DataFrames, so the work on one key spreads over the cluster.
 
-The state after each batch is written into the checkpoint folder before Spark commits the batch. A retried batch
-starts again from its predecessor's state and replaces its own output, which makes the output exactly-once. The
-price is one copy of the state, a row or a few per session, per batch.
+The state is a table in the checkpoint folder. A batch looks up the keys that it touches and writes only those,
+before Spark commits it. A retried batch starts again from its predecessor's state and replaces its own output,
+which makes the output exactly-once.
 """
 
 from __future__ import annotations
@@ -16,9 +16,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from gaitway.sources import files
+from gaitway.sources.keyed_table import KeyedTable
 from gaitway.sources.sinks import BatchSink, write_batch
-from gaitway.sources.tables import cached, empty_table, is_complete, mark_complete, read_table
+from gaitway.sources.tables import cached, read_table
 from gaitway.streaming.running import start
 
 
@@ -26,6 +26,7 @@ class Tracker(Protocol):
     """The logic of one such stream."""
 
     state_schema: str
+    state_keys: tuple[str, ...]
     output_schema: str
 
     @property
@@ -36,39 +37,29 @@ class Tracker(Protocol):
         """What the tracker needs of a batch, aggregated. It is computed once, however often it is used."""
 
     def advance(self, summary: DataFrame, state: DataFrame) -> DataFrame:
-        """The rows from which both the batch's output and the next state are taken."""
+        """The rows from which both the output and the next state are taken, given the touched keys' state."""
 
     def output(self, advanced: DataFrame) -> DataFrame:
         """The rows that this batch publishes."""
 
     def next_state(self, advanced: DataFrame, state: DataFrame) -> DataFrame:
-        """The whole state after this batch."""
+        """The state after this batch of the keys that it touched: at least one row for each."""
 
 
 def start_tracker(
     tracker: Tracker, rows: DataFrame, folder: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Start or resume a tracker on a stream, appending its output to ``folder``."""
-    snapshots = f"{checkpoint}/carried"
-    written: dict[int, files.ScratchFolder] = {}
-
-    def state_after(spark: SparkSession, batch_id: int) -> DataFrame:
-        if batch_id < 0:
-            return empty_table(spark, tracker.state_schema)
-        for name in files.list_names(spark, snapshots):
-            if name.startswith(f"{batch_id}-") and is_complete(spark, f"{snapshots}/{name}"):
-                return read_table(spark, f"{snapshots}/{name}", tracker.state_schema)
-        raise FileNotFoundError(f"{snapshots} has lost the state after batch {batch_id}")
+    table = KeyedTable(f"{checkpoint}/carried", tracker.state_schema, tracker.state_keys)
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        state = state_after(batch.sparkSession, batch_id - 1)
-        with cached(tracker.summarise(batch)) as summary, cached(tracker.advance(summary, state)) as advanced:
+        with (
+            cached(tracker.summarise(batch)) as summary,
+            cached(table.lookup(summary, batch_id)) as state,
+            cached(tracker.advance(summary, state)) as advanced,
+        ):
             write_batch(tracker.output(advanced), folder, batch_id)
-            written[batch_id] = files.ScratchFolder(batch.sparkSession, snapshots, str(batch_id))
-            tracker.next_state(advanced, state).write.parquet(written[batch_id].path, mode="append")
-            mark_complete(batch.sparkSession, written[batch_id].path)
-        if outdated := written.pop(batch_id - 2, None):
-            outdated.discard()
+            table.write(tracker.next_state(advanced, state), batch_id)
 
     return start(rows, BatchSink(run_batch, folder), checkpoint, interval, tracker.name)
 

@@ -1,4 +1,7 @@
-"""Dashboard tables that a stream keeps up to date. Applying a batch twice leaves them as applying it once."""
+"""Dashboard tables that a stream keeps up to date, at a cost that follows the batch rather than the history.
+
+Applying a batch twice leaves them as applying it once.
+"""
 
 from __future__ import annotations
 
@@ -6,41 +9,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaitway.functions.times import HOUR, period_number, utc_date
-from gaitway.operators.dashboard import newest_per_device
+from gaitway.config import WINDOW_KEY
+from gaitway.functions.times import HOUR, period_start
+from gaitway.operators.dashboard import newest_per_device, share_within
 from gaitway.operators.records import valid_activities
 from gaitway.operators.samples import latest_windows
-from gaitway.operators.summaries import hourly_distribution
-from gaitway.schemas import ACTIVITY_COLUMNS
+from gaitway.schemas import ACTIVITIES
+from gaitway.sources.keyed_table import KeyedTable
 from gaitway.sources.sinks import BatchSink
-from gaitway.sources.tables import cached, merge_into, read_partitions, read_table
+from gaitway.sources.tables import cached
 from gaitway.streaming.running import start
 
 _CURRENT = (
-    "device_id string, event_timestamp timestamp, session_id string, "
+    "device_id string, event_timestamp timestamp, session_id string, log_offset bigint, "
     "activity string, confidence double, avg_magnitude double"
 )
 _HOURLY = "hour_start timestamp, activity string, window_count bigint, share double"
 
 
 def start_current_activity(
-    records: DataFrame, table: str, checkpoint: str, buckets: int = 8, interval: str | None = None
+    records: DataFrame, table: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each device's newest valid record of an activity log in a table that is partitioned by device hash."""
-
-    def newest(rows: DataFrame) -> DataFrame:
-        return newest_per_device(rows).withColumn("bucket", F.pmod(F.hash("device_id"), F.lit(buckets)))
+    """Keep each device's newest valid record of an activity log in a table."""
+    current = _current(table)
 
-    def upsert(batch: DataFrame, _: int) -> None:
-        with cached(newest(batch)) as changes:
-            merge_into(changes, table, "bucket", lambda stored, new: newest(stored.unionByName(new)))
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        with cached(newest_per_device(batch)) as arrivals:
+            current.write(newest_per_device(arrivals.unionByName(current.lookup(arrivals, batch_id))), batch_id)
 
-    return start(valid_activities(records), BatchSink(upsert, table), checkpoint, interval, f"{buckets}-buckets")
+    return start(valid_activities(records), BatchSink(upsert, table), checkpoint, interval, "current-activity")
 
 
 def read_current_activity(spark: SparkSession, table: str) -> DataFrame:
     """The table that :func:`start_current_activity` keeps."""
-    return read_table(spark, table, _CURRENT).drop("bucket")
+    return _current(table).read(spark).drop("log_offset")
 
 
 def start_hourly_distribution(
@@ -48,36 +50,41 @@ def start_hourly_distribution(
 ) -> StreamingQuery:
     """Keep the count and share of windows per hour and label in a table, correcting it when a window is resent.
 
-    A window may come again at any time, so no watermark could bound what has to be remembered. Rows are appended to
-    a ledger in the checkpoint folder instead, and each batch counts the hours that it touches afresh from there.
+    A window may come again at any time, so no watermark could bound what has to be remembered. A ledger in the
+    checkpoint folder has every window as it was counted. A batch looks up its own windows there, takes them out of
+    the counts, and puts in whichever version now stands.
     """
-    ledger = f"{checkpoint}/ledger"
-    entries = activities.select(
-        "log_offset",
-        *ACTIVITY_COLUMNS,
-        period_number("event_timestamp", HOUR).alias("hour"),
-        utc_date("event_timestamp").alias("event_date"),
-    )
-
-    def recount(batch: DataFrame, _: int) -> None:
-        dates, hours = batch.agg(F.collect_set("event_date"), F.collect_set("hour")).first()
-        batch.sortWithinPartitions("event_date", "hour").write.parquet(ledger, mode="append", partitionBy="event_date")
-        known = read_partitions(batch.sparkSession, ledger, batch.schema, "event_date", dates)
-        if known is None:
-            return
-        counts = hourly_distribution(latest_windows(known.where(known.hour.isin(hours))))
-        untouched = ~period_number("hour_start", HOUR).isin(hours)
-        merge_into(
-            counts.withColumn("event_date", utc_date("hour_start")),
-            table,
-            "event_date",
-            lambda stored, new: stored.where(untouched).unionByName(new),
-            touched=dates,
-        )
-
-    return start(entries, BatchSink(recount, table), checkpoint, interval)
+    hourly, ledger = _hourly(table), KeyedTable(f"{checkpoint}/ledger", ACTIVITIES, WINDOW_KEY, "event_timestamp")
+
+    def counted(windows: DataFrame, sign: int) -> DataFrame:
+        hour = period_start("event_timestamp", HOUR).alias("hour_start")
+        return windows.select(hour, "activity", F.lit(sign).cast("long").alias("window_count"))
+
+    def summed(first: DataFrame, second: DataFrame) -> DataFrame:
+        return first.union(second).groupBy("hour_start", "activity").agg(F.sum("window_count").alias("window_count"))
+
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        with (
+            cached(latest_windows(batch)) as arrivals,
+            cached(ledger.lookup(arrivals, batch_id)) as before,
+            cached(latest_windows(arrivals.unionByName(before))) as after,
+            cached(summed(counted(after, +1), counted(before, -1))) as changes,
+        ):
+            counts = summed(changes, hourly.lookup(changes, batch_id).drop("share")).where("window_count > 0")
+            hourly.write(counts.withColumn("share", share_within("hour_start")), batch_id)
+            ledger.write(after, batch_id)
+
+    return start(activities, BatchSink(revise, table), checkpoint, interval, "hourly-distribution")
 
 
 def read_hourly_distribution(spark: SparkSession, table: str) -> DataFrame:
     """The table that :func:`start_hourly_distribution` keeps."""
-    return read_table(spark, table, _HOURLY).drop("event_date")
+    return _hourly(table).read(spark)
+
+
+def _current(path: str) -> KeyedTable:
+    return KeyedTable(path, _CURRENT, ["device_id"])
+
+
+def _hourly(path: str) -> KeyedTable:
+    return KeyedTable(path, _HOURLY, ["hour_start"], "hour_start")

@@ -31,6 +31,7 @@ class OwnClockDetection:
         "event_timestamp timestamp, session_id string, device_id string, "
         "reading_count bigint, magnitude_count bigint, magnitude_sum double, newest timestamp"
     )
+    state_keys = ("device_id",)
     output_schema = LABELLED_WINDOWS
 
     def __post_init__(self) -> None:

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from gaitway.config import SESSION_KEY, STANDARD_WINDOWS, STATIONARY, WINDOW_KEY
 from gaitway.functions.times import HOUR, MICROS_PER_SECOND, period_number
 from gaitway.operators.blocks import OFFSET, OWNED, find_runs, running_before, split_into_blocks, within_block
-from gaitway.operators.joins import join_with_nulls
 
 _LAST_ACCEPTED = "event_timestamp timestamp, session_id string, device_id string, activity string"
 _BEFORE_ALL_OFFSETS = -(1 << 63)
 
 
 class _SessionTracker:
+    state_keys = SESSION_KEY
+
     def summarise(self, batch: DataFrame) -> DataFrame:
         """Each window's first row: no later one can be accepted."""
         first = (F.min("log_offset").alias("log_offset"), F.min_by("activity", "log_offset").alias("activity"))
@@ -128,8 +129,7 @@ def _accepted(arrivals: DataFrame, state: DataFrame, block_seconds: int) -> Data
     the rule is one scan back in time.
     """
     offset = F.col("log_offset")
-    touched = join_with_nulls(state, arrivals.select(*SESSION_KEY).distinct(), SESSION_KEY, "left_semi")
-    carried = touched.withColumns({"log_offset": F.lit(_BEFORE_ALL_OFFSETS), "carried": F.lit(True)})
+    carried = state.withColumns({"log_offset": F.lit(_BEFORE_ALL_OFFSETS), "carried": F.lit(True)})
     scanned = running_before(
         arrivals.withColumn("carried", F.lit(False)).unionByName(carried, allowMissingColumns=True),
         SESSION_KEY,
@@ -143,10 +143,4 @@ def _accepted(arrivals: DataFrame, state: DataFrame, block_seconds: int) -> Data
 
 def _newest_per_session(rows: DataFrame, state: DataFrame) -> DataFrame:
     values = [name for name in state.columns if name not in SESSION_KEY]
-    return (
-        rows.select(*state.columns)
-        .union(state)
-        .groupBy(*SESSION_KEY)
-        .agg(F.max(F.struct(*values)).alias("newest"))
-        .select(*SESSION_KEY, "newest.*")
-    )
+    return rows.groupBy(*SESSION_KEY).agg(F.max(F.struct(*values)).alias("newest")).select(*SESSION_KEY, "newest.*")
