@@ -10,13 +10,14 @@ from gaitway.functions.motion import AXES, activity_confidence, activity_label,
 from gaitway.functions.times import plus_seconds
 from gaitway.operators.blocks import BLOCK, OWNED
 from gaitway.operators.joins import join_with_nulls
-from gaitway.operators.samples import timed_acceleration, with_canonical_axes
+from gaitway.operators.samples import measure, thin_out_copies, timed_acceleration, with_canonical_axes
 from gaitway.operators.windows import (
     aggregate_windows,
     gather_panes,
     merge_panes,
     pane_start,
     spread_over_windows,
+    stream_lead,
     watermarked,
     window_means,
 )
@@ -48,11 +49,12 @@ def detect_deduplicated(
 ) -> DataFrame:
     """Like :func:`detect_activity`, but equal readings count once. Adds each window's ``reading_count``."""
     identity = ["time_ns", *SESSION_KEY, *AXES]
-    samples = with_canonical_axes(timed_acceleration(readings))
+    samples = with_canonical_axes(timed_acceleration(readings)).select(*identity)
     if samples.isStreaming:
+        ahead = measure(thin_out_copies(samples)).withColumn("event_time", plus_seconds("event_time", stream_lead(spec)))
         # A reading matters until its last window ends, so it is admitted and remembered by that later time. Delaying
         # the watermark by as much leaves it where plain detection has it, and event time can then take it over.
-        expiring = samples.withColumn("expires_at", plus_seconds("event_time", spec.size_seconds)).withWatermark(
+        expiring = ahead.withColumn("expires_at", plus_seconds("event_time", spec.size_seconds)).withWatermark(
             "expires_at", f"{spec.size_seconds + spec.delay_seconds} seconds"
         )
         distinct = (
@@ -61,7 +63,7 @@ def detect_deduplicated(
             .withMetadata("event_time", expiring.schema["expires_at"].metadata)
         )
     else:
-        distinct = samples.select(*identity, "event_time", "magnitude").distinct()
+        distinct = measure(samples.distinct())
     aggregates = (F.avg("magnitude").alias("avg_magnitude"), F.count("*").alias("reading_count"))
     return label_windows(aggregate_windows(distinct, spec, *aggregates), bands)
 

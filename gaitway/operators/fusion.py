@@ -2,46 +2,65 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaitway.config import ACCELEROMETER, GYROSCOPE, SESSION_KEY, STANDARD_WINDOWS, WindowSpec
-from gaitway.functions.motion import AXES
+from gaitway.functions.motion import AXES, magnitude, norm
 from gaitway.functions.numbers import is_finite
 from gaitway.functions.times import NANOS_PER_MILLI
-from gaitway.operators.blocks import BLOCK, OFFSET, split_into_blocks
-from gaitway.operators.samples import filter_sensor, measure, with_canonical_axes
-from gaitway.operators.windows import watermarked
+from gaitway.operators.blocks import BLOCK, OWNED, split_into_blocks
+from gaitway.operators.samples import with_canonical_axes
+from gaitway.operators.windows import stream_lead
 
 
 def fuse_motion(readings: DataFrame, tolerance_ms: int = 50, spec: WindowSpec = STANDARD_WINDOWS) -> DataFrame:
     """Every pair of distinct readings of the two sensors in one session that are at most ``tolerance_ms`` apart.
 
-    The join key holds a short block of time besides the session, so a reading only ever meets its close
-    neighbours. On a stream, a reading waits for partners as long as ``spec`` waits for late readings.
+    One aggregation gathers the distinct readings of each session and block of four tolerances, combining copies in
+    each task before the shuffle. A stream must run in update mode: every batch then gives the pairs that it
+    completes. A block takes late readings until its earliest is as late as ``spec`` allows.
     """
-    tolerance = tolerance_ms * NANOS_PER_MILLI
-
-    def side(sensor: str, reach: int) -> DataFrame:
-        used = measure(filter_sensor(readings, sensor).dropna(subset=[*SESSION_KEY, "time_ns"]))
-        kept = used.where(is_finite("magnitude")).select(*SESSION_KEY, "time_ns", *AXES, "event_time", "magnitude")
-        distinct = watermarked(with_canonical_axes(kept), spec).dropDuplicates().drop(*AXES)
-        return split_into_blocks(distinct, F.col("time_ns"), max(4 * tolerance, 1), reach, reach)
-
-    accel, gyro = side(ACCELEROMETER, 0).alias("accel"), side(GYROSCOPE, tolerance).alias("gyro")
-    # Nanoseconds decide. The slightly wider bound on event time tells a stream when it may forget a reading.
-    slack = F.expr(f"INTERVAL {tolerance_ms + 1} MILLISECONDS")
-    condition = [
-        *(F.col(f"accel.{key}") == F.col(f"gyro.{key}") for key in (BLOCK, *SESSION_KEY)),
-        F.abs(F.col(f"accel.{OFFSET}") - F.col(f"gyro.{OFFSET}")) <= tolerance,
-        F.col("gyro.event_time") >= F.col("accel.event_time") - slack,
-        F.col("gyro.event_time") <= F.col("accel.event_time") + slack,
-    ]
-    return accel.join(gyro, condition).select(
-        "accel.session_id",
-        "accel.device_id",
-        F.col("accel.time_ns").alias("accel_time_ns"),
-        F.col("gyro.time_ns").alias("gyro_time_ns"),
-        F.col("accel.magnitude").alias("acceleration"),
-        F.col("gyro.magnitude").alias("rotation"),
+    tolerance, block_ms = tolerance_ms * NANOS_PER_MILLI, max(4 * tolerance_ms, 1)
+    sensor, sensors = F.col("sensor_type"), (ACCELEROMETER, GYROSCOPE)
+    used = readings.dropna(subset=[*SESSION_KEY, "time_ns"]).where(sensor.isin(*sensors) & is_finite(magnitude()))
+    arrival = F.struct(F.struct("time_ns", *AXES).alias("reading"), "batch")
+    blocks = (
+        split_into_blocks(with_canonical_axes(used), F.col("time_ns"), block_ms * NANOS_PER_MILLI, tolerance, tolerance)
+        .where(F.col(OWNED) | (sensor == GYROSCOPE))
+        # On a stream, the current time is that of the batch, and the same again if the batch is retried.
+        .withColumn("batch", F.current_timestamp())
+        .withColumn("block_start", F.timestamp_millis(F.col(BLOCK) * block_ms + stream_lead(spec) * 1000))
+        .withWatermark("block_start", f"{spec.delay_seconds} seconds")
+        .groupBy("block_start", *SESSION_KEY)
+        .agg(*(F.sort_array(F.collect_set(F.when(sensor == name, arrival))).alias(name) for name in sensors))
+        .withColumn("this_batch", F.current_timestamp())
     )
+
+    def completes_pair(gyro: Column) -> Column:
+        close = F.abs(gyro["reading"]["time_ns"] - F.col("accel.reading.time_ns")) <= tolerance
+        return close & (gyro["is_new"] | F.col("accel.is_new"))
+
+    return (
+        blocks.select(*SESSION_KEY, *(_each_once(F.col(name)).alias(name) for name in sensors))
+        .select(*SESSION_KEY, GYROSCOPE, F.explode(ACCELEROMETER).alias("accel"))
+        .select(*SESSION_KEY, "accel", F.explode(F.filter(GYROSCOPE, completes_pair)).alias("gyro"))
+        .select(
+            *SESSION_KEY,
+            F.col("accel.reading.time_ns").alias("accel_time_ns"),
+            F.col("gyro.reading.time_ns").alias("gyro_time_ns"),
+            norm(*(F.col("accel.reading")[axis] for axis in AXES)).alias("acceleration"),
+            norm(*(F.col("gyro.reading")[axis] for axis in AXES)).alias("rotation"),
+        )
+    )
+
+
+def _each_once(arrivals: Column) -> Column:
+    """The distinct readings of sorted arrivals. One ``is_new`` if this batch is the only one that it came in."""
+
+    def first_arrival(arrival: Column, place: Column) -> Column:
+        before, after = (arrival["reading"].eqNullSafe(F.get(arrivals, place + step)["reading"]) for step in (-1, 1))
+        is_new = (arrival["batch"] == F.col("this_batch")) & ~after
+        return F.when(~before, F.struct(arrival["reading"].alias("reading"), is_new.alias("is_new")))
+
+    return F.array_compact(F.transform(arrivals, first_arrival))

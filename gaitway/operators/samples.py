@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,20 @@ def with_canonical_axes(readings: DataFrame) -> DataFrame:
     return readings.withColumns({axis: canonical(F.col(axis)) for axis in AXES})
 
 
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies that lie close together in a task, without a shuffle.
+
+    A stream's ``dropDuplicates`` shuffles every row, so a flood of copies would otherwise all go to one task.
+    """
+
+    def distinct(batches):
+        for batch in batches:
+            table = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from table.cast(batch.schema).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def timed_acceleration(readings: DataFrame) -> DataFrame:
     """What detection works on: the accelerometer readings that have a time, measured, repeats included."""
     return measure(filter_sensor(readings).where(F.col("time_ns").isNotNull()))

@@ -21,6 +21,7 @@ from gaitway.operators.samples import acceleration_signal, measure
 from gaitway.operators.windows import merge_panes, pane_start
 
 BLOCK_SECONDS = 2 * MINUTE
+_COPIES_PER_CHUNK = 1024
 
 # The rhythms that human movement is searched for, in hertz.
 CADENCES_HZ = tuple(tenths / 10 for tenths in range(5, 41))
@@ -100,23 +101,34 @@ def align_gyroscope(
 ) -> DataFrame:
     """Give each accelerometer reading its session's latest finite gyroscope reading, if that is recent enough.
 
-    This is an as-of join done by sorting both sensors together and carrying the gyroscope forward.
+    This is an as-of join done by sorting both sensors together and carrying the gyroscope forward. Copies of a
+    reading are counted first, matched once, and restored in chunks that spread over all tasks. Readings with a null
+    id can have no partner, and are not shuffled at all.
     """
-    sensor, time_ns = F.col("sensor_type"), F.col("time_ns")
-    identified = F.col("session_id").isNotNull() & F.col("device_id").isNotNull()
-    used = readings.where(
-        time_ns.isNotNull() & ((sensor == ACCELEROMETER) | ((sensor == GYROSCOPE) & identified & has_finite_axes()))
-    ).select(*SESSION_KEY, time_ns, *AXES, (sensor == ACCELEROMETER).alias("is_accelerometer"))
+    sensor, time_ns, copies = F.col("sensor_type"), F.col("time_ns"), F.col("copies")
+    own, identified = (*SESSION_KEY, "time_ns", *AXES), F.col("session_id").isNotNull() & F.col("device_id").isNotNull()
+    timed = readings.where(time_ns.isNotNull()).withColumn("is_accelerometer", sensor == ACCELEROMETER)
+    used = timed.where(identified & ((sensor == ACCELEROMETER) | ((sensor == GYROSCOPE) & has_finite_axes())))
+    # Grouping takes -0.0 for 0.0, so the sign of a zero is a key of its own, and the axes come back as aggregates.
+    signs = (F.when(F.col(axis) == 0, F.pow(axis, -1.0) < 0) for axis in AXES)
+    counted = used.groupBy(*SESSION_KEY, time_ns, "is_accelerometer", F.struct(*AXES, *signs)).agg(
+        F.count("*").alias("copies"), *(F.first(axis).alias(axis) for axis in AXES)
+    )
 
     so_far = within_block(SESSION_KEY, "is_accelerometer", *AXES).rowsBetween(Window.unboundedPreceding, 0)
     latest = F.last(F.when(~F.col("is_accelerometer"), F.struct(time_ns, *AXES)), ignorenulls=True).over(so_far)
     partner = F.when(time_ns - F.col("latest.time_ns") <= tolerance_ns, F.col("latest"))
-    return (
-        split_into_blocks(used, time_ns, block_seconds * NANOS_PER_SECOND, look_back=tolerance_ns)
+    matched = (
+        split_into_blocks(counted, time_ns, block_seconds * NANOS_PER_SECOND, look_back=tolerance_ns)
         .withColumn("latest", latest)
         .where(F.col(OWNED) & F.col("is_accelerometer"))
-        .select(*SESSION_KEY, time_ns, *AXES, *(partner[name].alias(f"gyro_{name}") for name in ("time_ns", *AXES)))
+        .withColumn("chunk", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_CHUNK))))
+        .repartition("chunk", time_ns, *SESSION_KEY)
+        .withColumn("copy", F.explode(F.sequence("chunk", F.least(copies, F.col("chunk") + _COPIES_PER_CHUNK - 1))))
+        .select(*own, *(partner[name].alias(f"gyro_{name}") for name in ("time_ns", *AXES)))
     )
+    unmatched = timed.where(~identified & (sensor == ACCELEROMETER)).select(*own)
+    return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
 def resample(

@@ -5,6 +5,7 @@ All of them take ``windows`` with each window once, and count a window as one sl
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -139,16 +140,21 @@ def peak_effort(
     slide_seconds: int = _SLIDE,
     block_seconds: int = HOUR,
 ) -> DataFrame:
-    """Per device and span, the greatest mean intensity over any unbroken stretch of windows of that length."""
+    """Per device and span, the greatest mean intensity over any unbroken stretch of windows of that length.
+
+    A total is made only of the stretch's own windows, so no value outside it can cost it precision. It is added up
+    from the sums of the longest pieces that all the spans divide into.
+    """
     slide, mean = slide_seconds * MICROS_PER_SECOND, F.col("avg_magnitude")
-    in_block, in_stretch = within_block(SESSION_KEY), within_block([*SESSION_KEY, "stretch"])
+    in_block, piece = within_block(SESSION_KEY), math.gcd(*(span // slide_seconds for span in spans_seconds))
     so_far = (Window.unboundedPreceding, Window.currentRow)
     breaks = ~(F.col(OFFSET) - F.lag(OFFSET).over(in_block)).eqNullSafe(slide)
 
     def effort(span: int) -> Column:
         length = span // slide_seconds
-        total = F.col("sum_through") - F.lag("sum_before", length - 1).over(in_stretch)
-        return F.struct(F.lit(span).alias("span_seconds"), (total / length).alias("effort"))
+        total = sum(F.lag("piece_sum", back).over(in_block) for back in range(0, length, piece))
+        unbroken = F.lag("stretch", length - 1).over(in_block) == F.col("stretch")
+        return F.struct(F.lit(span).alias("span_seconds"), F.when(unbroken, total / length).alias("effort"))
 
     return (
         split_into_blocks(
@@ -158,8 +164,7 @@ def peak_effort(
             look_back=max(spans_seconds) * MICROS_PER_SECOND,
         )
         .withColumn("stretch", F.sum(breaks.cast("int")).over(in_block.rowsBetween(*so_far)))
-        .withColumn("sum_through", F.sum(mean).over(in_stretch.rowsBetween(*so_far)))
-        .withColumn("sum_before", F.col("sum_through") - mean)
+        .withColumn("piece_sum", F.sum(mean).over(in_block.rowsBetween(1 - piece, 0)))
         .withColumn("efforts", F.array(*map(effort, spans_seconds)))
         .where(OWNED)
         .select("device_id", F.inline("efforts"))
@@ -184,15 +189,6 @@ def fleet_by_minute(windows: DataFrame) -> DataFrame:
     )
 
 
-def hourly_distribution(windows: DataFrame) -> DataFrame:
-    """Count and share of windows per hour and label, over all devices."""
-    return (
-        windows.groupBy(period_start("event_timestamp", HOUR).alias("hour_start"), "activity")
-        .agg(F.count("*").alias("window_count"))
-        .withColumn("share", share_within("hour_start"))
-    )
-
-
 def _moving_moments(windows: DataFrame) -> DataFrame:
     """The instants at which a device moves in any of its sessions, with the greatest ``intensity`` there."""
     return (

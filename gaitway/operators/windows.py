@@ -9,22 +9,36 @@ from pyspark.sql import functions as F
 
 from gaitway.config import STANDARD_WINDOWS, WindowSpec
 from gaitway.functions.numbers import floor_div
-from gaitway.functions.times import period_number
+from gaitway.functions.times import period_number, plus_seconds
 from gaitway.operators.blocks import BLOCK, split_into_blocks
 
+# Further back than 64-bit nanoseconds reach.
+_SECONDS_BEFORE_EPOCH = 10**10
+
+
+def stream_lead(spec: WindowSpec) -> int:
+    """The seconds, a whole number of slides, by which streams move event time forward while they window it.
+
+    Spark's watermark starts at the epoch, so without that any earlier reading would be late from the start.
+    """
+    return -(-_SECONDS_BEFORE_EPOCH // spec.slide_seconds) * spec.slide_seconds
+
 
 def watermarked(samples: DataFrame, spec: WindowSpec) -> DataFrame:
-    """On a stream, let windows finish once the newest event time is the allowed delay past their end."""
-    return samples.withWatermark("event_time", f"{spec.delay_seconds} seconds") if samples.isStreaming else samples
+    """Prepare a stream for :func:`aggregate_windows`, whose windows then finish the allowed delay after their end."""
+    if not samples.isStreaming:
+        return samples
+    ahead = samples.withColumn("event_time", plus_seconds("event_time", stream_lead(spec)))
+    return ahead.withWatermark("event_time", f"{spec.delay_seconds} seconds")
 
 
 def aggregate_windows(samples: DataFrame, spec: WindowSpec, *aggregates: Column) -> DataFrame:
-    """One row per non-empty window: ``event_timestamp`` (its end), its keys and the aggregates."""
+    """One row per non-empty window: ``event_timestamp`` (its end, without a stream's lead), keys and aggregates."""
     # Spark aligns the starts of windows with the slide; the offset aligns their ends instead.
     offset = -spec.size_seconds % spec.slide_seconds
     window = F.window("event_time", *(f"{n} seconds" for n in (spec.size_seconds, spec.slide_seconds, offset)))
-    grouped = samples.groupBy(window, *spec.keys).agg(*aggregates)
-    return grouped.select(F.col("window.end").alias("event_timestamp"), "*").drop("window")
+    end = plus_seconds("window.end", -stream_lead(spec)) if samples.isStreaming else F.col("window.end")
+    return samples.groupBy(window, *spec.keys).agg(*aggregates).select(end.alias("event_timestamp"), "*").drop("window")
 
 
 def pane_start(spec: WindowSpec) -> Column:

@@ -48,7 +48,7 @@ def stream_motion_fusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair live accelerometer and gyroscope readings that were taken at nearly the same instant."""
     root = run_folder(spark, "fusion")
     finish(devices.start_fusion(stream(spark, data_dir, "readings"), f"{root}/pairs", f"{root}/checkpoint"))
-    return read_table(spark, f"{root}/pairs", devices.FUSED_PAIRS)
+    return devices.read_fused_pairs(spark, f"{root}/pairs")
 
 
 def _track_activities(spark: SparkSession, data_dir: str, tracker: Tracker) -> DataFrame:

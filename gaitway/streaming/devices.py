@@ -2,39 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaitway.config import ACCELEROMETER, STANDARD_WINDOWS
+from gaitway.functions.times import DAY, MICROS_PER_SECOND
 from gaitway.operators.fusion import fuse_motion
-from gaitway.session import left_open, settings
-from gaitway.sources.sinks import TableSink
+from gaitway.sources.sinks import RevisionSink, TableSink
+from gaitway.sources.tables import read_table
 from gaitway.streaming.running import start
 
 CONTACT_PERIODS = (
     "device_id string, first_seen timestamp, last_seen timestamp, reading_count bigint, accelerometer_count bigint"
 )
-FUSED_PAIRS = (
+_FUSED_PAIRS = (
     "session_id string, device_id string, accel_time_ns bigint, gyro_time_ns bigint, "
     "acceleration double, rotation double"
 )
 
-_FUSION_SETTINGS = {
-    # Either sensor moves the watermark. Otherwise readings would pile up for as long as no gyroscope reports.
-    "spark.sql.streaming.multipleWatermarkPolicy": "max",
-    # Every reading is written to the state, and counting the rows there would add a lookup to each write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+# A watermark counts milliseconds from 1970. On a clock that starts a century earlier and runs a thousand times as
+# fast it resolves microseconds, up to the year 2120.
+_SPEED_UP = 1000
+_CENTURY_MICROS = 36_525 * DAY * MICROS_PER_SECOND
+_LAST_TICK = _CENTURY_MICROS * 5 // 2
 
 
 def contact_periods(
     readings: DataFrame, silence_seconds: int = 30, delay_seconds: int = STANDARD_WINDOWS.delay_seconds
 ) -> DataFrame:
     """Each device's periods of contact by the server's clock. One ends after more than ``silence_seconds``."""
+    ticks = F.least(F.greatest(F.unix_micros("received_at") + _CENTURY_MICROS, F.lit(1)), F.lit(_LAST_TICK))
     return (
-        readings.withWatermark("received_at", f"{delay_seconds} seconds")
-        .groupBy("device_id", F.session_window("received_at", f"{silence_seconds} seconds"))
+        readings.withColumn("clock", F.timestamp_micros(ticks * _SPEED_UP))
+        .withWatermark("clock", f"{delay_seconds * _SPEED_UP} seconds")
+        .groupBy("device_id", F.session_window("clock", f"{silence_seconds * _SPEED_UP} seconds"))
         .agg(
             F.min("received_at").alias("first_seen"),
             F.max("received_at").alias("last_seen"),
@@ -58,5 +60,9 @@ def start_fusion(
 ) -> StreamingQuery:
     """Append each pair of nearly simultaneous accelerometer and gyroscope readings as soon as both have arrived."""
     pairs = fuse_motion(readings, tolerance_ms)
-    with settings(readings.sparkSession, left_open(readings.sparkSession, _FUSION_SETTINGS)):
-        return start(pairs, TableSink(table), checkpoint, interval, f"pairs-within-{tolerance_ms}ms")
+    return start(pairs, RevisionSink(table), checkpoint, interval, f"pairs-within-{tolerance_ms}ms")
+
+
+def read_fused_pairs(spark: SparkSession, table: str) -> DataFrame:
+    """The pairs that :func:`start_fusion` has published."""
+    return read_table(spark, table, _FUSED_PAIRS).drop("batch_id")

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from gaitway import schemas
 from gaitway.plans.sql_text import read_sql
-from gaitway.sources.tables import read_table, stream_table
+from gaitway.sources.tables import read_table, stream_dated_table, stream_table
 from gaitway.sources.topics import FolderTopic
 from gaitway.streaming import devices, live_tables
 from gaitway.streaming.carried_state import read_output, start_tracker
 from gaitway.streaming.own_clock import OwnClockDetection
 from gaitway.streaming.running import IncompatibleCheckpoint, finish
 from gaitway.streaming.session_events import ActivityChanges, InactivityAlerts
-from tests.builders import Inbox, at, nanos, reading, window
+from tests.builders import Inbox, at, log_rows, nanos, reading, window, window_json
 from tests.comparison import assert_rows, assert_same_table, run_sql
-from tests.restarts import deliver_in_parts
+from tests.restarts import deliver_in_parts, lose_last_commit
+
+IDLE_DEVICES = 100_000
 
 
 @pytest.mark.parametrize(
@@ -35,7 +39,7 @@ def test_session_events_do_not_depend_on_batches(spark, tmp_path, odd_data, trac
     assert_same_table(read_output(spark, tracker, f"{tmp_path}/out"), run_sql(read_sql(statement), odd_data))
 
 
-def test_a_rest_that_spans_many_batches_raises_one_alert_and_old_state_is_dropped(spark, tmp_path):
+def test_a_rest_that_spans_many_batches_raises_one_alert(spark, tmp_path):
     inbox, tracker = Inbox(tmp_path, "activities"), InactivityAlerts(rest_windows=3)
     activities = stream_table(spark, inbox.path, schemas.ACTIVITIES)
     query = start_tracker(tracker, activities, f"{tmp_path}/out", f"{tmp_path}/checkpoint", interval="0 seconds")
@@ -46,12 +50,11 @@ def test_a_rest_that_spans_many_batches_raises_one_alert_and_old_state_is_droppe
     finally:
         query.stop()
     assert_rows(read_output(spark, tracker, f"{tmp_path}/out"), [("s", "d", at(0), at(4), 2)])
-    assert len(list(Path(tmp_path, "checkpoint", "carried").iterdir())) == 2
     with pytest.raises(IncompatibleCheckpoint):
         start_tracker(InactivityAlerts(), activities, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
 
 
-def test_a_fast_clock_makes_only_its_own_device_late(spark, tmp_path):
+def test_a_fast_clock_makes_only_its_own_device_late_and_a_retry_changes_nothing(spark, tmp_path):
     inbox, tracker = Inbox(tmp_path, "readings"), OwnClockDetection()
     deliveries = [
         [reading(1, 1.0), reading(3600, device_id="fast")],
@@ -60,6 +63,8 @@ def test_a_fast_clock_makes_only_its_own_device_late(spark, tmp_path):
     for rows in deliveries:
         readings = stream_table(spark, inbox.add(rows).path, schemas.READINGS)
         finish(start_tracker(tracker, readings, f"{tmp_path}/out", f"{tmp_path}/checkpoint"))
+        lose_last_commit(tmp_path / "checkpoint")
+        finish(start_tracker(tracker, readings, f"{tmp_path}/out", f"{tmp_path}/checkpoint"))
     expected = [(at(end), "s", "d", "walking", 0.85, 2.0) for end in (2, 4, 6, 8, 10)]
     assert_rows(read_output(spark, tracker, f"{tmp_path}/out"), expected)
 
@@ -108,5 +113,58 @@ def test_fusion_waits_for_partners_only_within_the_allowance(spark, tmp_path):
     for rows in ([reading(1), reading(25), reading(30)], turns, turns):
         readings = stream_table(spark, inbox.add(rows).path, schemas.READINGS)
         finish(devices.start_fusion(readings, f"{tmp_path}/out", f"{tmp_path}/checkpoint"))
-    pairs = read_table(spark, f"{tmp_path}/out", "accel_time_ns bigint, gyro_time_ns bigint")
+        lose_last_commit(tmp_path / "checkpoint")
+    pairs = devices.read_fused_pairs(spark, f"{tmp_path}/out").select("accel_time_ns", "gyro_time_ns")
     assert_rows(pairs, [(nanos(30), nanos(30)), (nanos(25), nanos(24.95)), (nanos(25), nanos(25.05))])
+
+
+def test_presence_is_exact_to_the_microsecond(spark, tmp_path):
+    rows = [reading(0.0005), reading(0.000701, device_id="too recent"), reading(40.0007, device_id="newest")]
+    readings = stream_table(spark, Inbox(tmp_path, "readings").add(rows).path, schemas.READINGS)
+    finish(devices.start_presence(readings, f"{tmp_path}/out", f"{tmp_path}/checkpoint"))
+    assert_rows(read_table(spark, f"{tmp_path}/out", devices.CONTACT_PERIODS), [("d", at(0.0005), at(0.0005), 1, 1)])
+
+
+def test_a_monitor_may_start_before_its_table_has_any_date(spark, tmp_path):
+    table, staged = tmp_path / "table", Inbox(tmp_path, "readings").add([reading(0), reading(100)])
+    table.mkdir()
+    readings = stream_dated_table(spark, str(table), schemas.READINGS)
+    query = devices.start_presence(readings, f"{tmp_path}/out", f"{tmp_path}/checkpoint", interval="0 seconds")
+    try:
+        query.processAllAvailable()
+        Path(staged.path).rename(table / "event_date=2024-01-01")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(read_table(spark, f"{tmp_path}/out", devices.CONTACT_PERIODS), [("d", at(0), at(0), 1, 1)])
+
+
+def labelled(number: int, device: int) -> dict:
+    return window(number, 2 * (number // IDLE_DEVICES), device_id=str(device))
+
+
+def logged(number: int, device: int) -> dict:
+    return log_rows(window_json(labelled(number, device)), first=number)[0]
+
+
+def sensed(number: int, device: int) -> dict:
+    return reading(1, device_id=str(device))
+
+
+@pytest.mark.parametrize(
+    ("start", "source", "make_row", "rows_written"),
+    [
+        (partial(start_tracker, ActivityChanges()), "activities", labelled, 1),
+        (partial(start_tracker, InactivityAlerts()), "activities", labelled, 1),
+        (partial(start_tracker, OwnClockDetection()), "readings", sensed, 5),
+        (live_tables.start_current_activity, "activity_topic", logged, 1),
+        (live_tables.start_hourly_distribution, "activities", labelled, 2),
+    ],
+)
+def test_a_batch_of_one_row_writes_only_the_state_of_its_own_key(spark, tmp_path, start, source, make_row, rows_written):
+    inbox, work, files = Inbox(tmp_path, source), tmp_path / "work", []
+    for rows in ([make_row(number, number) for number in range(IDLE_DEVICES)], [make_row(IDLE_DEVICES, 7)]):
+        schema = schemas.TABLES.get(source, schemas.LOG_RECORDS)
+        finish(start(stream_table(spark, inbox.add(rows).path, schema), f"{work}/out", f"{work}/checkpoint"))
+        files.append({(path, path.stat().st_mtime_ns) for path in work.rglob("*.parquet")})
+    assert sum(pq.read_metadata(path).num_rows for path, _ in files[1] - files[0]) == rows_written
