@@ -6,17 +6,18 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from gaitway.learning.classifier import accuracy_report, held_out_predictions, train_classifier
-from gaitway.sources.tables import replace_table
+from gaitway.learning.classifier import accuracy_report, held_out_predictions, marked_features, train_classifier
+from gaitway.sources.tables import cached, replace_table
 
 log = logging.getLogger(__name__)
 
 
 def train_and_evaluate(readings: DataFrame, marks: DataFrame, model: str) -> DataFrame:
     """Save a new classifier at ``model``, with its ``held_out`` predictions and ``accuracy``; return the former."""
-    classifier = train_classifier(readings, marks)
-    classifier.save(readings.sparkSession, model)
-    predictions = replace_table(held_out_predictions(classifier, readings, marks), f"{model}/held_out")
+    with cached(marked_features(readings, marks)) as windows:
+        classifier = train_classifier(windows)
+        classifier.save(readings.sparkSession, model)
+        predictions = replace_table(held_out_predictions(classifier, windows), f"{model}/held_out")
     report = replace_table(accuracy_report(predictions), f"{model}/accuracy")
     log.info("held-out accuracy on %s marked windows: model %s, fixed limits %s", *report.first())
     return predictions

@@ -71,14 +71,19 @@ class ActivityClassifier:
         return scored.withColumns({"predicted_activity": likeliest, "confidence": greatest})
 
 
-def train_classifier(readings: DataFrame, marks: DataFrame) -> ActivityClassifier:
-    """A classifier learned from the marked windows of the training days."""
-    return ActivityClassifier.fit(attach_marks(motion_features(readings).where(on_training_day()), marks))
+def marked_features(readings: DataFrame, marks: DataFrame) -> DataFrame:
+    """Every window's motion features, with its ``marked_activity`` if it has one."""
+    return attach_marks(motion_features(readings), marks)
 
 
-def held_out_predictions(classifier: ActivityClassifier, readings: DataFrame, marks: DataFrame) -> DataFrame:
-    """Every window of the held-out days with its mark, the classifier's label and that of the fixed limits."""
-    windows = attach_marks(motion_features(readings).where(~on_training_day()), marks)
+def train_classifier(windows: DataFrame) -> ActivityClassifier:
+    """A classifier learned from the :func:`marked_features` of the training days."""
+    return ActivityClassifier.fit(windows.where(on_training_day()))
+
+
+def held_out_predictions(classifier: ActivityClassifier, windows: DataFrame) -> DataFrame:
+    """The :func:`marked_features` of the held-out days as mark, classifier's label and label of the fixed limits."""
+    windows = windows.where(~on_training_day())
     by_limits = activity_label(F.col("mean_magnitude")).alias("limits_activity")
     return classifier.predict(windows).select(*WINDOW_KEY, "marked_activity", "predicted_activity", by_limits)
 
@@ -96,7 +101,8 @@ def accuracy_report(predictions: DataFrame) -> DataFrame:
 def calibrated_windows(readings: DataFrame, marks: DataFrame, bands: Bands = STANDARD_BANDS) -> DataFrame:
     """The held-out days' windows as the limits label them, with the learned probability that the label is right."""
     aggregates = (F.avg("magnitude").alias("avg_magnitude"), *feature_aggregates())
-    windows = attach_marks(aggregate_windows(timed_acceleration(readings), STANDARD_WINDOWS, *aggregates), marks)
+    windows = aggregate_windows(timed_acceleration(readings), STANDARD_WINDOWS, *aggregates)
+    windows = files.checkpointed(attach_marks(windows, marks))
     classifier = ActivityClassifier.fit(windows.where(on_training_day()))
     chance = F.get("probabilities", activity_level(F.col("activity")))
     return (

@@ -37,7 +37,8 @@ def train_activity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a classifier, then run live detection with the saved model in place of the fixed limits."""
     root = run_folder(spark, "scoring")
-    classifier.train_classifier(*_readings_and_marks(spark, data_dir)).save(spark, f"{root}/model")
+    windows = classifier.marked_features(*_readings_and_marks(spark, data_dir))
+    classifier.train_classifier(windows).save(spark, f"{root}/model")
     finish(start_scoring(stream(spark, data_dir, "readings"), f"{root}/model", f"{root}/scored", f"{root}/checkpoint"))
     return read_table(spark, f"{root}/scored", SCORED_WINDOWS)
 

@@ -14,7 +14,7 @@ from gaitway import ACTIVITIES, schemas
 from gaitway.config import CONFIDENCES, WINDOW_KEY
 from gaitway.jobs.training import train_and_evaluate
 from gaitway.learning import habits, limits
-from gaitway.learning.classifier import ActivityClassifier, train_classifier
+from gaitway.learning.classifier import ActivityClassifier, marked_features, train_classifier
 from gaitway.learning.features import motion_features
 from gaitway.learning.forecast import forecast_examples
 from gaitway.learning.patterns import motion_patterns
@@ -117,7 +117,8 @@ def test_marks_of_held_out_days_teach_nothing_and_the_limits_stand_in(spark, tmp
     second = 86_400
     mark = {"mark_id": 0, "session_id": "s", "device_id": "d", "marked_activity": "sprinting"}
     marks = frame(spark, "activity_marks", [mark | {"started_at": at(second), "ended_at": at(second + 100)}])
-    train_classifier(frame(spark, "readings", [reading(second + 50)]), marks).save(spark, f"{tmp_path}/model")
+    windows = marked_features(frame(spark, "readings", [reading(second + 50)]), marks)
+    train_classifier(windows).save(spark, f"{tmp_path}/model")
 
     inbox = Inbox(tmp_path, "readings")
     for row in (reading(1, 1.0), reading(1.5, 5.0), reading(100)):
@@ -131,7 +132,7 @@ def test_models_cope_with_one_label_and_windows_that_are_all_alike(spark):
     readings = frame(spark, "readings", [reading(second, 9.0) for second in range(60)])
     mark = {"mark_id": 0, "session_id": "s", "device_id": "d", "marked_activity": "stationary"}
     marks = frame(spark, "activity_marks", [mark | {"started_at": at(0), "ended_at": at(60)}])
-    scored = train_classifier(readings, marks).predict(motion_features(readings))
+    scored = train_classifier(marked_features(readings, marks)).predict(motion_features(readings))
     assert_rows(scored.select("predicted_activity", "confidence").distinct(), [("stationary", 1.0)])
     assert_rows(motion_patterns(readings).select("pattern").distinct(), [(0,)])
 
