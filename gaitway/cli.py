@@ -13,16 +13,25 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gaitway import schemas
-from gaitway.config import SESSION_KEY, STANDARD_BANDS, STANDARD_WINDOWS, Bands, WindowSpec
-from gaitway.jobs import history, late_readings, panels, publishing, training, upsert
+from gaitway.config import (
+    ACTIVITY_TOPIC,
+    READING_TOPIC,
+    SESSION_KEY,
+    STANDARD_BANDS,
+    STANDARD_WINDOWS,
+    Bands,
+    WindowSpec,
+)
+from gaitway.jobs import erasure, history, late_readings, panels, publishing, training, upsert
 from gaitway.plans.catalog import all_queries
 from gaitway.session import open_session
 from gaitway.sources.envelopes import read_envelopes, stream_envelopes
-from gaitway.sources.tables import read_table, stream_table
+from gaitway.sources.tables import read_table, stream_dated_table, table_path
 from gaitway.sources.topics import open_topic
 from gaitway.sources.warehouse import SETTINGS_PREFIX, Warehouse
 from gaitway.streaming import detection, devices, export, ingest, landing, live_tables, scoring, taps
@@ -40,7 +49,10 @@ LIVE = {
     "--max-batch-bytes": {"type": int, "help": "take a folder's backlog in batches of this size, oldest files first"},
 }
 DATES = {"--dates": {"type": date.fromisoformat, "nargs": 2, "help": "only from the first through the last date"}}
-LINES = {"--lines": {"action": "store_true", "help": "the source is text with one body per line, not Parquet"}}
+POSTED = {
+    "--lines": {"action": "store_true", "help": "the source is text with one body per line, not Parquet"},
+    "--spread": {"type": int, "help": "shuffle the bodies to this many tasks first, if they come in too few files"},
+}
 LIMITS = {"--limits": {"type": float, "nargs": 3, "default": STANDARD_BANDS.limits, "help": "the three upper limits"}}
 WINDOWS = {
     "--size": {"type": int, "default": STANDARD_WINDOWS.size_seconds, "help": "window length in seconds"},
@@ -66,34 +78,47 @@ def command(usage: str, *option_groups: dict[str, dict]) -> Callable[[Handler],
     return register
 
 
-@command("flow source root", LINES, LIVE, WINDOWS, LIMITS)
+@command(
+    "flow source root",
+    POSTED,
+    LIVE,
+    WINDOWS,
+    LIMITS,
+    {
+        "--reading-topic": {"help": f"default: a folder in the root; on a broker, {READING_TOPIC}"},
+        "--activity-topic": {"help": f"default: a folder in the root; on a broker, {ACTIVITY_TOPIC}"},
+        "--store": {"nargs": "+", "choices": ["tables", "warehouse"], "default": ["tables"]},
+    },
+)
 def _flow(spark: SparkSession, args: Namespace) -> None:
-    """Run ingest, detection and landing together, from envelopes to a data folder."""
-    envelopes = stream_envelopes(spark, args.source, args.lines, args.max_batch_bytes)
-    Flow(args.root, _spec(args), Bands(*args.limits)).run(envelopes, interval=args.interval)
+    """Run ingest, detection and storage together, from envelopes to a data folder, a warehouse or both."""
+    addresses = ((args.reading_topic, READING_TOPIC), (args.activity_topic, ACTIVITY_TOPIC))
+    topics = (open_topic(address, default_name=name) if address else None for address, name in addresses)
+    warehouse = _warehouse(spark) if "warehouse" in args.store else None
+    flow = Flow(args.root, _spec(args), Bands(*args.limits), *topics, warehouse, land="tables" in args.store)
+    flow.run(_arriving_envelopes(spark, args), interval=args.interval)
 
 
-@command("ingest source target", LINES, {"--receipts": {"help": "also write the receipts, to this table"}})
+@command("ingest source target", POSTED, {"--receipts": {"help": "also write the receipts, to this table"}})
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Publish the readings of stored envelopes to a topic."""
-    envelopes = read_envelopes(spark, args.source, lines=args.lines)
+    envelopes = _stored_envelopes(spark, args)
     publishing.publish_readings(envelopes, open_topic(args.target))
     if args.receipts:
         publishing.write_receipts(envelopes, args.receipts)
 
 
-@command("ingest-live source target receipts checkpoint", LINES, LIVE)
+@command("ingest-live source target receipts checkpoint", POSTED, LIVE)
 def _ingest_live(spark: SparkSession, args: Namespace) -> None:
     """Publish the readings of arriving envelopes to a topic, and append their receipts to a table."""
-    envelopes = stream_envelopes(spark, args.source, args.lines, args.max_batch_bytes)
-    readings = ingest.start_ingest(envelopes, open_topic(args.target), f"{args.checkpoint}/readings", args.interval)
-    finish([readings, ingest.start_receipts(envelopes, args.receipts, f"{args.checkpoint}/receipts", args.interval)])
+    envelopes, target = _arriving_envelopes(spark, args), open_topic(args.target)
+    finish(ingest.start_ingest(envelopes, target, args.receipts, args.checkpoint, args.interval))
 
 
-@command("salvage source target", LINES)
+@command("salvage source target", POSTED)
 def _salvage(spark: SparkSession, args: Namespace) -> None:
     """Publish the usable readings that ingest leaves behind in faulty envelopes."""
-    publishing.publish_salvaged(read_envelopes(spark, args.source, lines=args.lines), open_topic(args.target))
+    publishing.publish_salvaged(_stored_envelopes(spark, args), open_topic(args.target))
 
 
 @command("detect source target checkpoint", LIVE, WINDOWS, LIMITS)
@@ -109,13 +134,18 @@ def _detect(spark: SparkSession, args: Namespace) -> None:
     WINDOWS,
     {
         "--stages": {"nargs": "+", "choices": list(taps.STAGES), "default": list(taps.STAGES)},
-        "--folder": {"help": "write the stages here instead of printing them"},
+        "--folder": {"help": "where the stages are written; default: <checkpoint>-rows"},
+        "--preview": {"type": int, "metavar": "ROWS", "help": "write nothing, but print so many rows of each batch"},
     },
 )
 def _tap(spark: SparkSession, args: Namespace) -> None:
-    """Show intermediate stages of detection on a reading topic."""
+    """Write out the intermediate stages of detection on a reading topic."""
+    if args.preview is None:
+        start, output = taps.start_tap, args.folder or f"{args.checkpoint.rstrip('/')}-rows"
+    else:
+        start, output = taps.start_preview, args.preview
     log, spec = _log(spark, args), _spec(args)
-    finish([taps.start_tap(log, stage, args.folder, args.checkpoint, spec, args.interval) for stage in args.stages])
+    finish([start(log, stage, output, args.checkpoint, spec, args.interval) for stage in args.stages])
 
 
 @command("land-readings source table checkpoint", LIVE)
@@ -135,17 +165,14 @@ def _land_activities(spark: SparkSession, args: Namespace) -> None:
 @command("export kind source checkpoint", LIVE, {"kind": {"choices": ["readings", "activities"]}})
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Deliver a topic to the warehouse that the spark.gaitway.warehouse.* settings name."""
-    warehouse = Warehouse.from_settings(spark)
-    if warehouse is None:
-        raise SystemExit(f"set {SETTINGS_PREFIX}url to the warehouse's JDBC address")
     start = export.start_reading_export if args.kind == "readings" else export.start_activity_export
-    finish(start(_log(spark, args), warehouse, args.checkpoint, args.interval))
+    finish(start(_log(spark, args), _warehouse(spark), args.checkpoint, args.interval))
 
 
-@command("dashboard table target")
+@command("dashboard table target", DATES)
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the six dashboard panels from the activity table."""
-    panels.refresh_panels(spark, args.table, args.target)
+    panels.refresh_panels(spark, args.table, args.target, args.dates)
 
 
 @command("backfill source target", WINDOWS, LIMITS, DATES)
@@ -178,6 +205,26 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     history.compact(spark, args.source, args.target)
 
 
+@command("repair-times source target")
+def _repair_times(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the raw table with wrong time units and wrong phone clocks corrected."""
+    history.repair_times(spark, args.source, args.target)
+
+
+@command(
+    "erase data_dir target devices",
+    {
+        "devices": {"help": "a text file with one device id per line"},
+        "--tables": {"nargs": "+", "default": erasure.PERSONAL_TABLES, "help": "default: %(default)s"},
+    },
+)
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Copy a data folder's tables and logs without the data of some devices."""
+    device_ids = filter(None, Path(args.devices).read_text(encoding="utf-8").split("\n"))
+    tables = {name: table_path(args.data_dir, name) for name in args.tables}
+    erasure.erase_devices(spark, tables, args.target, device_ids).show(len(tables), truncate=False)
+
+
 @command("downsample source target")
 def _downsample(spark: SparkSession, args: Namespace) -> None:
     """Summarise the raw table by the second."""
@@ -198,16 +245,35 @@ def _score(spark: SparkSession, args: Namespace) -> None:
     finish(scoring.start_scoring(readings, args.model, args.table, args.checkpoint, interval=args.interval))
 
 
+def _stored_envelopes(spark: SparkSession, args: Namespace) -> DataFrame:
+    return _spread(read_envelopes(spark, args.source, args.lines), args)
+
+
+def _arriving_envelopes(spark: SparkSession, args: Namespace) -> DataFrame:
+    return _spread(stream_envelopes(spark, args.source, args.lines, args.max_batch_bytes), args)
+
+
+def _spread(envelopes: DataFrame, args: Namespace) -> DataFrame:
+    return envelopes.repartition(args.spread, "request_id") if args.spread else envelopes
+
+
+def _warehouse(spark: SparkSession) -> Warehouse:
+    warehouse = Warehouse.from_settings(spark)
+    if warehouse is None:
+        raise SystemExit(f"set {SETTINGS_PREFIX}url to the warehouse's JDBC address")
+    return warehouse
+
+
 def _log(spark: SparkSession, args: Namespace) -> DataFrame:
     return open_topic(args.source, args.max_batch_bytes).read_stream(spark)
 
 
 def _readings(spark: SparkSession, args: Namespace) -> DataFrame:
-    return stream_table(spark, args.source, schemas.READINGS, args.max_batch_bytes)
+    return stream_dated_table(spark, args.source, schemas.READINGS, args.max_batch_bytes)
 
 
 def _activities(spark: SparkSession, args: Namespace) -> DataFrame:
-    return stream_table(spark, args.source, schemas.ACTIVITIES, args.max_batch_bytes)
+    return stream_dated_table(spark, args.source, schemas.ACTIVITIES, args.max_batch_bytes)
 
 
 def _spec(args: Namespace) -> WindowSpec:

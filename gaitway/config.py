@@ -15,6 +15,13 @@ MOVING = ACTIVITIES[1:]
 ACCELEROMETER = "accelerometer"
 GYROSCOPE = "gyroscope"
 
+# The id that phones send when they withhold their own.
+PLACEHOLDER_DEVICE = "00000000-0000-0000-0000-000000000000"
+
+# What the two topics are called unless their addresses say otherwise.
+READING_TOPIC = "raw_sensor_data"
+ACTIVITY_TOPIC = "processed_activity"
+
 # The columns that identify a recording session, and one labelled window of it.
 SESSION_KEY = ("session_id", "device_id")
 WINDOW_KEY = ("event_timestamp", *SESSION_KEY)

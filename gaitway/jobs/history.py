@@ -1,10 +1,10 @@
-"""Jobs that derive one stored table from the whole of another: backfill, relabelling, compaction and downsampling."""
+"""Jobs that derive one stored table from the whole of another: backfill, relabel, compact, repair and downsample."""
 
 from __future__ import annotations
 
 import calendar
 import logging
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +13,11 @@ from gaitway import schemas
 from gaitway.config import STANDARD_BANDS, STANDARD_WINDOWS, WINDOW_KEY, Bands, WindowSpec
 from gaitway.functions.times import DAY, NANOS_PER_SECOND, event_time, utc_date
 from gaitway.operators import signals
+from gaitway.operators.clocks import corrected_times
 from gaitway.operators.detection import detect_activity, label_windows
 from gaitway.operators.samples import latest_windows
 from gaitway.sources.files import require_apart
-from gaitway.sources.tables import read_table, replace_partitions, replace_table
+from gaitway.sources.tables import cached, read_dates, read_table, replace_partitions, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +40,7 @@ def backfill(
     if dates is not None:
         first, last = (calendar.timegm(day.timetuple()) for day in dates)
         bounds = (seconds * NANOS_PER_SECOND for seconds in (first - spec.size_seconds - 1, last + DAY))
+        readings = read_dates(spark, source, schemas.READINGS, dates[0] - timedelta(spec.size_seconds // DAY + 1), dates[1])
         readings, wanted = readings.where(F.col("time_ns").between(*bounds)), F.col("event_date").between(*dates)
     labelled = detect_activity(readings, spec, bands).withColumn("event_date", utc_date("event_timestamp"))
     return replace_partitions(labelled.where(wanted), target, "event_date")
@@ -74,7 +76,7 @@ def _relabelled(activities: DataFrame, profile_id: int | None, bands: Bands) ->
 def compact(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Write and return a raw table with each reading once: its first arrival, and its number of copies.
 
-    Raises if the written copy counts do not add up to the source. Untimed readings go to the null date.
+    If the copy counts do not add up to the source, it raises and replaces nothing. Untimed readings go to the null date.
     """
     require_apart(spark, source, target)
     readings = read_table(spark, source, schemas.READINGS)
@@ -83,11 +85,18 @@ def compact(spark: SparkSession, source: str, target: str) -> DataFrame:
         .agg(F.min("received_at").alias("received_at"), F.count("*").alias("copy_count"))
         .withColumn("event_date", utc_date(event_time(F.col("time_ns"))))
     )
-    compacted = replace_table(distinct, target, "event_date")
-    expected, accounted = readings.count(), compacted.agg(F.sum("copy_count")).first()[0] or 0
-    if accounted != expected:
-        raise RuntimeError(f"{target} accounts for {accounted} of the {expected} readings of {source}")
-    return compacted
+    with cached(distinct):
+        expected, accounted = readings.count(), distinct.agg(F.sum("copy_count")).first()[0] or 0
+        if accounted != expected:
+            raise RuntimeError(f"compaction accounts for {accounted} of the {expected} readings of {source}")
+        return replace_table(distinct, target, "event_date")
+
+
+def repair_times(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Write and return a raw table with wrong time units and wrong phone clocks corrected, by its true dates."""
+    require_apart(spark, source, target)
+    repaired = corrected_times(read_table(spark, source, schemas.READINGS))
+    return replace_table(repaired.withColumn("event_date", utc_date(event_time(F.col("time_ns")))), target, "event_date")
 
 
 def downsample(spark: SparkSession, source: str, target: str) -> DataFrame:

@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 from concurrent.futures import Executor, Future, ThreadPoolExecutor
+from datetime import date, timedelta
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaitway import schemas
+from gaitway.functions.times import end_of_day
 from gaitway.operators import dashboard
 from gaitway.operators.samples import latest_windows
 from gaitway.sources.files import require_apart
-from gaitway.sources.tables import cached, read_table, replace_table
+from gaitway.sources.tables import cached, read_dates, read_table, replace_table
 
 
-def refresh_panels(spark: SparkSession, table: str, target: str) -> DataFrame:
-    """Replace the six panels under ``target`` from an activity table, and return each device's headline figures."""
+def refresh_panels(spark: SparkSession, table: str, target: str, dates: tuple[date, date] | None = None) -> DataFrame:
+    """Replace the six panels under ``target`` from an activity table, and return each device's headline figures.
+
+    With ``dates``, the panels show only the windows from the first through the last, and no others are read.
+    """
     require_apart(spark, table, target)
 
     def publish(name: str, panel: DataFrame) -> DataFrame:
@@ -25,6 +31,10 @@ def refresh_panels(spark: SparkSession, table: str, target: str) -> DataFrame:
         return pool.submit(inheritable_thread_target(spark)(publish), name, panel)
 
     activities = read_table(spark, table, schemas.ACTIVITIES)
+    if dates is not None:
+        end, (first, last) = F.col("event_timestamp"), dates
+        activities = read_dates(spark, table, schemas.ACTIVITIES, first, last)
+        activities = activities.where((end >= end_of_day(first - timedelta(1))) & (end < end_of_day(last)))
     # The panels are independent, so their jobs run side by side and fill each other's idle cores.
     with cached(latest_windows(activities).drop("confidence", "log_offset")) as windows, ThreadPoolExecutor() as pool:
         trend = publish_soon(pool, "magnitude_trend", dashboard.magnitude_trend(windows))

@@ -74,17 +74,24 @@ def raw_table_rows(records: DataFrame) -> DataFrame:
 
 
 def encode_activities(activities: DataFrame, headers: Sequence[str] = ()) -> DataFrame:
-    """One unkeyed record per labelled window. Nulls, and ids that the windows are not grouped by, are left out."""
-    ids = {"session_id": "sessionId", "device_id": "deviceId"}
+    """One unkeyed record per labelled window, with the ``sequence`` in which a topic is to publish it.
+
+    Nulls, and ids that the windows are not grouped by, are left out.
+    """
+    names = {"session_id": "sessionId", "device_id": "deviceId"}
+    ids = [column for column in names if column in activities.columns]
     fields = F.struct(
         format_utc("event_timestamp").alias("timestamp"),
-        *(F.col(column).alias(field) for column, field in ids.items() if column in activities.columns),
+        *(F.col(column).alias(names[column]) for column in ids),
         "activity",
         "confidence",
         "avg_magnitude",
     )
     return activities.select(
-        F.lit(None).cast("string").alias("record_key"), F.to_json(fields).alias("record_value"), _headers(headers)
+        F.lit(None).cast("string").alias("record_key"),
+        F.to_json(fields).alias("record_value"),
+        _headers(headers),
+        F.struct(F.col("event_timestamp").alias("time"), F.xxhash64(*ids).alias("series")).alias("sequence"),
     )
 
 

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaitway import schemas
+from gaitway.config import ACTIVITY_TOPIC, PLACEHOLDER_DEVICE, READING_TOPIC
 from gaitway.functions.times import utc_date
-from gaitway.jobs import history
+from gaitway.jobs import erasure, history
 from gaitway.jobs.late_readings import merge_loads
 from gaitway.jobs.upsert import upsert
 from gaitway.plans.inputs import activity_topic, posted, sensor_topic
 from gaitway.sources.files import run_folder
 from gaitway.sources.tables import read_table, table_path
+from gaitway.sources.topics import FolderTopic
 from gaitway.sources.warehouse import Warehouse
 from gaitway.streaming import export, landing
 from gaitway.streaming.flow import Flow
@@ -73,6 +75,16 @@ def export_activities_to_warehouse(spark: SparkSession, data_dir: str) -> DataFr
     return export.control_totals(delivered, utc_date("event_timestamp").alias("event_date"), "activity")
 
 
+def envelopes_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole flow into the session's warehouse, or else an embedded one, and return both tables' totals."""
+    root = run_folder(spark, "deployment")
+    warehouse = Warehouse.from_settings(spark) or Warehouse.embedded(spark, root)
+    readings, activities = (FolderTopic(f"{root}/{name}") for name in (READING_TOPIC, ACTIVITY_TOPIC))
+    flow = Flow(root, reading_topic=readings, activity_topic=activities, warehouse=warehouse, land=False)
+    flow.run(posted(spark, data_dir, streaming=True))
+    return export.layer_totals(spark, warehouse)
+
+
 def relabel_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the stored windows under the newest limits, without going back to the readings."""
     source, profiles = table_path(data_dir, "activities"), table_path(data_dir, "band_profiles")
@@ -88,3 +100,15 @@ def downsample_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one summary per sensor and second, for long-term storage and raw-signal charts."""
     target = run_folder(spark, "downsample")
     return history.downsample(spark, table_path(data_dir, "readings"), target).drop("event_date")
+
+
+def repair_reading_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the raw table with millisecond times scaled and wrong phone clocks set right."""
+    target = run_folder(spark, "repair-times")
+    return history.repair_times(spark, table_path(data_dir, "readings"), target).drop("event_date")
+
+
+def erase_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy every table and log without the data of the placeholder device, and count what was removed."""
+    tables = {name: table_path(data_dir, name) for name in erasure.PERSONAL_TABLES}
+    return erasure.erase_devices(spark, tables, run_folder(spark, "erasure"), [PLACEHOLDER_DEVICE])

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaitway.operators import lateness, tuning
+from gaitway.operators import bouts, lateness, tuning
+from gaitway.operators.detection import detect_activity
 from gaitway.plans.inputs import stored_windows, table
 
 
@@ -28,6 +29,12 @@ def label_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.label_confusion(table(spark, data_dir, "readings"), table(spark, data_dir, "activity_marks"))
 
 
+def bout_recognition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each bout that a wearer marked, whether detection recognised it, how soon, and whether the label held."""
+    windows = detect_activity(table(spark, data_dir, "readings"))
+    return bouts.bout_recognition(windows, table(spark, data_dir, "activity_marks"))
+
+
 def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of readings that would be late under each delay, with one shared clock or one per device."""
     return lateness.delay_sweep(table(spark, data_dir, "readings"))

@@ -43,6 +43,8 @@ ACTIVITY_MARKS = (
     "started_at timestamp, ended_at timestamp, marked_activity string"
 )
 
+TRIAL_REPORTS = "report_id bigint, session_id string, device_id string, reported_at timestamp, finding string"
+
 BAND_PROFILES = (
     "profile_id bigint, profile_name string, stationary_below double, walking_below double, running_below double"
 )
@@ -60,4 +62,6 @@ TABLES = {
     "activities": ACTIVITIES,
     "activity_marks": ACTIVITY_MARKS,
     "band_profiles": BAND_PROFILES,
+    "trial_readings": READINGS,
+    "trial_reports": TRIAL_REPORTS,
 }

@@ -63,13 +63,15 @@ class BatchSink:
         return rows.writeStream.foreachBatch(self.apply)
 
 
-class ConsoleSink:
-    """Prints the first rows of each batch, without shortening their values."""
+@dataclass(frozen=True)
+class PreviewSink:
+    """Prints the first ``rows`` rows of each batch, without shortening their values."""
 
+    rows: int
     path = None
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.format("console").option("truncate", False).outputMode("update")
+        return rows.writeStream.format("console").options(numRows=self.rows, truncate=False).outputMode("update")
 
 
 def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:

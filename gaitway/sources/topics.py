@@ -1,13 +1,16 @@
 """Logs of JSON records, kept in Kafka or in a folder.
 
 Both kinds are read as :data:`~gaitway.schemas.LOG_RECORDS` and take rows of ``record_key``, ``record_value`` and
-``headers``, so no job needs to know which kind it has.
+``headers``, so no job needs to know which kind it has. Rows may also have a ``sequence`` of ``time`` and ``series``;
+the records of each series are then published in the order of their times.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass, field
+from itertools import accumulate
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
@@ -16,10 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from gaitway.schemas import LOG_RECORDS
-from gaitway.sources.sinks import Sink, TableSink
-from gaitway.sources.tables import read_table, require_batch_table, stream_table
+from gaitway.sources import files
+from gaitway.sources.sinks import Sink
+from gaitway.sources.tables import cached, mark_streamed, require_batch_table, stream_files
 
-_OFFSETS_PER_MILLI = 1_000_000
+_BATCH, _NEXT_OFFSET = "batch=", "_next_offset"
+# `monotonically_increasing_id` counts a partition's rows in its lower 33 bits.
+_ROW_IN_PARTITION = (1 << 33) - 1
 
 
 class Topic(Sink, Protocol):
@@ -34,42 +40,64 @@ class Topic(Sink, Protocol):
     def append(self, records: DataFrame) -> None:
         """Publish a batch of records. A failed write raises."""
 
+    def publish(self, records: DataFrame, batch_id: int) -> None:
+        """Like :meth:`append`, for the numbered micro-batches of one stream."""
+
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A log kept as Parquet files. A stream publishes to it exactly once.
+    """A log kept as Parquet files, with one writer at a time. A stream publishes to it exactly once.
 
-    Records keep the position that they were stored with. Those published here have none, so each file counts as a
-    partition, whose offsets start from the time it was written: what is published later has greater offsets.
+    Published records are stored with consecutive offsets in partition 0. Each batch is a folder that appears whole.
     """
 
     path: str
     max_batch_bytes: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._positioned(read_table(spark, self.path, LOG_RECORDS))
+        return spark.read.schema(LOG_RECORDS).parquet(self.path, recursiveFileLookup=True).fillna({"partition_id": 0})
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        return self._positioned(stream_table(spark, self.path, LOG_RECORDS, self.max_batch_bytes))
+        log = stream_files(spark, self.path, "parquet", LOG_RECORDS, self.max_batch_bytes, recursiveFileLookup=True)
+        return log.fillna({"partition_id": 0})
 
     def append(self, records: DataFrame) -> None:
         require_batch_table(records.sparkSession, self.path)
-        records.write.parquet(self.path, mode="append")
+        names = (name for name in files.list_names(records.sparkSession, self.path) if name.startswith(_BATCH))
+        self._write(records, max((int(name.removeprefix(_BATCH)) + 1 for name in names), default=0))
 
-    def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
-        return TableSink(self.path).stream_writer(rows)
+    def publish(self, records: DataFrame, batch_id: int) -> None:
+        mark_streamed(records.sparkSession, self.path)
+        if files.exists(records.sparkSession, f"{self.path}/{_BATCH}{batch_id}"):
+            # A retried batch is published already, but a stateful query must still compute it to advance its state.
+            records.write.save(format="noop", mode="overwrite")
+        else:
+            self._write(records, batch_id)
 
-    @staticmethod
-    def _positioned(records: DataFrame) -> DataFrame:
-        implied_partition = F.when(F.col("log_offset").isNull(), F.xxhash64("_metadata.file_name")).otherwise(0)
-        first_offset = F.unix_millis("_metadata.file_modification_time") * _OFFSETS_PER_MILLI
-        return records.withColumns(
-            {
-                "partition_id": F.coalesce("partition_id", implied_partition),
-                "log_offset": F.coalesce("log_offset", first_offset + F.col("_metadata.row_index")),
-                "log_time": F.coalesce("log_time", "_metadata.file_modification_time"),
-            }
-        )
+    def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
+        return rows.writeStream.foreachBatch(self.publish)
+
+    def _write(self, records: DataFrame, batch_id: int) -> None:
+        spark = records.sparkSession
+        unfinished = files.ScratchFolder(spark, self.path, "_unfinished")
+        with ExitStack() as caches:
+            records = caches.enter_context(cached(records))
+            if "sequence" in records.columns:
+                records = caches.enter_context(cached(records.orderBy("sequence").drop("sequence")))
+            if "log_time" not in records.columns:
+                records = records.withColumn("log_time", F.current_timestamp())
+            numbered, next_offset = _numbered(records, self._first_offset(spark, batch_id))
+            numbered.write.parquet(unfinished.path, mode="append")
+        files.make_folder(spark, f"{unfinished.path}/{_NEXT_OFFSET}/{next_offset}")
+        files.move(spark, unfinished.path, f"{self.path}/{_BATCH}{batch_id}")
+
+    def _first_offset(self, spark: SparkSession, batch_id: int) -> int:
+        """Where the batch before ended. Without its note, as in a log that came from elsewhere, the records tell."""
+        for noted in files.list_names(spark, f"{self.path}/{_BATCH}{batch_id - 1}/{_NEXT_OFFSET}"):
+            return int(noted)
+        if not files.holds_files(spark, self.path):
+            return 0
+        return self.read(spark).agg(F.coalesce(F.max("log_offset") + 1, F.lit(0))).first()[0]
 
 
 @dataclass(frozen=True)
@@ -109,8 +137,11 @@ class KafkaTopic:
     def append(self, records: DataFrame) -> None:
         self.to_connector(records).write.save(format="kafka", mode="append", **self.write_options)
 
+    def publish(self, records: DataFrame, batch_id: int) -> None:
+        self.append(records)
+
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
-        return self.to_connector(rows).writeStream.format("kafka").options(**self.write_options)
+        return rows.writeStream.foreachBatch(self.publish)
 
     def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         # A topic with few partitions, or one busy one, is still read by as many tasks as there are cores.
@@ -133,11 +164,13 @@ class KafkaTopic:
 
     @staticmethod
     def to_connector(records: DataFrame) -> DataFrame:
-        """Records under the column names that the connector publishes."""
+        """Records under the column names that the connector publishes. A broker keeps only one sender's order."""
+        if "sequence" in records.columns:
+            records = records.repartition("sequence.series").sortWithinPartitions("sequence")
         return records.select(F.col("record_key").alias("key"), F.col("record_value").alias("value"), "headers")
 
 
-def open_topic(address: str, max_batch_bytes: int | None = None) -> Topic:
+def open_topic(address: str, max_batch_bytes: int | None = None, default_name: str = "") -> Topic:
     """The topic at ``kafka://host:port[,host:port]/name[?option=value]``, or else the folder of that path.
 
     ``max_batch_bytes`` paces a stream over a folder, as the option ``maxOffsetsPerTrigger`` does for Kafka.
@@ -145,6 +178,15 @@ def open_topic(address: str, max_batch_bytes: int | None = None) -> Topic:
     parts = urlsplit(address)
     if parts.scheme != "kafka":
         return FolderTopic(address, max_batch_bytes)
-    if not parts.netloc or not parts.path.strip("/"):
+    name = parts.path.strip("/") or default_name
+    if not parts.netloc or not name:
         raise ValueError("a Kafka address needs servers and a topic name: kafka://host:port/name")
-    return KafkaTopic(parts.netloc, parts.path.strip("/"), dict(parse_qsl(parts.query)))
+    return KafkaTopic(parts.netloc, name, dict(parse_qsl(parts.query)))
+
+
+def _numbered(records: DataFrame, first: int) -> tuple[DataFrame, int]:
+    """Cached records with consecutive offsets in their order, and the next offset. Each task numbers its own."""
+    sizes = dict(records.groupBy(F.spark_partition_id()).count().collect())
+    starts = list(accumulate((sizes.get(task, 0) for task in range(max(sizes, default=0) + 1)), initial=first))
+    offset = F.lit(starts)[F.spark_partition_id()] + F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
+    return records.withColumns({"partition_id": F.lit(0).cast("long"), "log_offset": offset}), starts[-1]

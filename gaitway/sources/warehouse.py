@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from gaitway.functions.numbers import finite_or_null, is_finite
 from gaitway.functions.times import from_utc_clock_time, utc_clock_time
 from gaitway.sources import files
+from gaitway.sources.tables import cached
 
 SETTINGS_PREFIX = "spark.gaitway.warehouse."
 
@@ -28,7 +31,8 @@ class Warehouse:
     """A database whose tables hold each log record once, keyed by its position. Times are stored as UTC.
 
     ``properties`` are the JDBC connection properties, such as the user. The account must be allowed to create
-    tables: records are written to ``<table>_staging`` in parallel and moved on from there in one statement.
+    tables: records are written to ``<table>_staging`` in parallel and moved on from there, about ``rows_per_move``
+    in each statement. Text that is longer than ``text_type`` allows fails the delivery; it is never cut.
     """
 
     url: str = field(repr=False)
@@ -37,6 +41,7 @@ class Warehouse:
     reading_table: str = "readings"
     connections: int = 8
     text_type: str = "VARCHAR(32000)"
+    rows_per_move: int = 1_000_000
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Warehouse | None:
@@ -49,7 +54,8 @@ class Warehouse:
             for key, value in spark.conf.getAll.items()
             if key.startswith(SETTINGS_PREFIX)
         }
-        kinds = {"url": str, "activity_table": str, "reading_table": str, "connections": int, "text_type": str}
+        kinds = dict.fromkeys(("url", "activity_table", "reading_table", "text_type"), str)
+        kinds |= dict.fromkeys(("connections", "rows_per_move"), int)
         fields = {name: kind(given.pop(name)) for name, kind in kinds.items() if name in given}
         return cls(properties=given, **fields) if "url" in fields else None
 
@@ -65,19 +71,23 @@ class Warehouse:
     def deliver(self, records: DataFrame, table: str) -> None:
         """Add the decoded records that a table lacks, creating it if it is absent. One writer per table."""
         rows, staging = _to_stored(records), f"{table}_staging"
-        writer = rows.write.option("numPartitions", self.connections)
-        writer.jdbc(self.url, staging, mode="overwrite", properties=dict(self.properties))
+        with cached(rows):
+            offsets = self._move_ranges(rows, self._checked_count(rows))
+            # Decoding has run on all cores. Only the writing is narrowed to the allowed connections.
+            rows.repartition(self.connections).write.jdbc(self.url, staging, "overwrite", dict(self.properties))
 
         types = {name: self.text_type if kind == "string" else _SQL_TYPES[kind] for name, kind in rows.dtypes}
         values = ", ".join(f'CAST(s."{name}" AS {kind})' for name, kind in types.items())
         same_record = " AND ".join(f't."{name}" = s."{name}"' for name in _KEY)
         with self._statement(records.sparkSession) as statement:
             _create_if_absent(statement, table, types)
-            # DISTINCT, because a task that is retried after its commit has staged its rows twice.
-            statement.executeUpdate(
-                f"INSERT INTO {table} ({_quoted(types)}) SELECT DISTINCT {values} FROM {staging} s "
-                f"WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE {same_record})"
-            )
+            for first, last in offsets:
+                # DISTINCT, because a task that is retried after its commit has staged its rows twice.
+                statement.executeUpdate(
+                    f"INSERT INTO {table} ({_quoted(types)}) SELECT DISTINCT {values} FROM {staging} s "
+                    f'WHERE s."log_offset" BETWEEN {first} AND {last} '
+                    f"AND NOT EXISTS (SELECT 1 FROM {table} t WHERE {same_record})"
+                )
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """A table's records as they were delivered, read over several connections."""
@@ -87,6 +97,25 @@ class Warehouse:
         stored = spark.read.jdbc(self.url, table, "log_offset", low, high, self.connections, properties=properties)
         return _from_stored(stored)
 
+    def _checked_count(self, rows: DataFrame) -> int:
+        """The number of rows, once all their texts are known to fit. Bytes are counted, as the strictest databases do."""
+        texts = [name for name, kind in rows.dtypes if kind == "string"]
+        count, *longest = rows.agg(F.count("*"), *(F.max(F.octet_length(name)) for name in texts)).first()
+        limit = re.search(r"\(\s*(\d+)\b", self.text_type)
+        for name, length in zip(texts, longest):
+            if limit and (length or 0) > int(limit[1]):
+                raise ValueError(f"a {name} of {length} bytes needs a wider {SETTINGS_PREFIX}text_type than {self.text_type}")
+        return count
+
+    def _move_ranges(self, rows: DataFrame, count: int) -> list[tuple[int, int]]:
+        """Disjoint ranges of offsets, both ends included, that hold all the rows in about equal parts."""
+        if not count:
+            return []
+        parts = -(-count // self.rows_per_move)
+        quantiles = F.percentile_approx("log_offset", [part / parts for part in range(parts)])
+        first, starts, last = rows.agg(F.min("log_offset"), quantiles, F.max("log_offset")).first()
+        return [(start, following - 1) for start, following in pairwise(sorted({first, *starts, last + 1}))]
+
     @contextmanager
     def _statement(self, spark: SparkSession) -> Iterator[JavaObject]:
         properties = spark._jvm.java.util.Properties()

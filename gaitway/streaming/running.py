@@ -25,6 +25,8 @@ STATE_SETTINGS = {
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _POLL_SECONDS = 0.05
+# Raised whenever the library changes what stored state means, so that older checkpoints are refused, not misread.
+_STATE_VERSION = 2
 
 
 class IncompatibleCheckpoint(ValueError):
@@ -41,9 +43,9 @@ def start(
     """
     spark = rows.sparkSession
     if sink.path is not None:
-        _claim_target(spark, checkpoint, sink.path)
+        claim_target(spark, checkpoint, sink.path)
     if state_name is not None:
-        _pin_state(spark, checkpoint, state_name)
+        _pin_state(spark, checkpoint, f"{state_name}-v{_STATE_VERSION}")
     tuning = left_open(spark, STATE_SETTINGS) | {_PARTITIONS: str(state_partitions(spark))}
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with settings(spark, tuning):
@@ -76,7 +78,7 @@ def finish(queries: StreamingQuery | Iterable[StreamingQuery]) -> None:
             query.stop()
 
 
-def _claim_target(spark: SparkSession, checkpoint: str, target: str) -> None:
+def claim_target(spark: SparkSession, checkpoint: str, target: str) -> None:
     """A fresh checkpoint numbers its batches from zero, so in a used target they would be skipped or overwrite."""
     if files.holds_files(spark, target) and not files.holds_files(spark, f"{checkpoint}/offsets"):
         raise IncompatibleCheckpoint(f"{target} was not written from {checkpoint}; resume its own or use a new target")

@@ -15,7 +15,7 @@ from gaitway.config import STANDARD_WINDOWS, WindowSpec
 from gaitway.operators.records import decode_readings, inspect_records
 from gaitway.operators.samples import filter_sensor, measure
 from gaitway.schemas import READING_COLUMNS
-from gaitway.sources.sinks import ConsoleSink, RevisionSink, TableSink
+from gaitway.sources.sinks import PreviewSink, RevisionSink, Sink, TableSink
 from gaitway.sources.tables import read_table
 from gaitway.streaming.detection import read_running_means, running_means
 from gaitway.streaming.running import start
@@ -39,16 +39,26 @@ def stage_rows(records: DataFrame, stage: str, spec: WindowSpec = STANDARD_WINDO
 def start_tap(
     records: DataFrame,
     stage: str,
-    folder: str | None,
+    folder: str,
     checkpoint: str,
     spec: WindowSpec = STANDARD_WINDOWS,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Send a stage's rows, unshortened, to ``folder/<stage>``, or to the console if no folder is given."""
-    windowed = stage == "windowed"
-    sink = (RevisionSink if windowed else TableSink)(f"{folder}/{stage}") if folder else ConsoleSink()
-    state_name = spec.name if windowed else None
-    return start(stage_rows(records, stage, spec), sink, f"{checkpoint}/{stage}", interval, state_name)
+    """Send all of a stage's rows, unshortened, to ``folder/<stage>``."""
+    sink = (RevisionSink if stage == "windowed" else TableSink)(f"{folder}/{stage}")
+    return _start(records, stage, sink, f"{checkpoint}/{stage}", spec, interval)
+
+
+def start_preview(
+    records: DataFrame,
+    stage: str,
+    rows: int,
+    checkpoint: str,
+    spec: WindowSpec = STANDARD_WINDOWS,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Print the first rows of each batch of a stage. This uses up nothing that a tap of the stage has yet to read."""
+    return _start(records, stage, PreviewSink(rows), f"{checkpoint}/{stage}-preview", spec, interval)
 
 
 def tap_totals(spark: SparkSession, folder: str, stages: tuple[str, ...] = tuple(STAGES)) -> DataFrame:
@@ -63,3 +73,10 @@ def tap_totals(spark: SparkSession, folder: str, stages: tuple[str, ...] = tuple
         return rows.agg(F.lit(stage).alias("stage"), *counts)
 
     return reduce(lambda left, right: left.union(right), map(totals, stages))
+
+
+def _start(
+    records: DataFrame, stage: str, sink: Sink, checkpoint: str, spec: WindowSpec, interval: str | None
+) -> StreamingQuery:
+    state_name = spec.name if stage == "windowed" else None
+    return start(stage_rows(records, stage, spec), sink, checkpoint, interval, state_name)

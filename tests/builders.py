@@ -60,7 +60,9 @@ LAYOUTS = {
         ("profile_name", _TEXT),
         *((f"{name}_below", _DOUBLE) for name in ("stationary", "walking", "running")),
     ],
+    "trial_reports": [("report_id", _LONG), *_IDS, ("reported_at", _TIME), ("finding", _TEXT)],
 }
+LAYOUTS["trial_readings"] = LAYOUTS["readings"]
 
 
 def at(seconds: float) -> datetime:

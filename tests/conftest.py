@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from gaitway.plans.catalog import all_queries
 from gaitway.session import START_SETTINGS
 from tests import odd_tables
 
@@ -50,3 +51,13 @@ def odd_data(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory) -> str:
     return odd_tables.write_folder(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def answer(spark, tmp_path_factory):
+    """Run a ready-made query on a data folder that holds only the given rows."""
+
+    def run(query: str, **tables: list[dict]):
+        return all_queries()[query](spark, odd_tables.write_folder(tmp_path_factory.mktemp(query), tables))
+
+    return run

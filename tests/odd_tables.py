@@ -36,6 +36,7 @@ LABELS = ["stationary", "walking", "running", "sprinting"]
 BAD_NUMBERS = [None, math.nan, math.inf, -math.inf]
 NOT_OBJECTS = [None, "", " ", "null", "7", '"text"', "[]", "[{}]", "{", "{} trailing", "{}{}", "{'x': 1}"]
 NOT_OBJECTS += ["{},{}", '{},"x":1', '{"payload": [{"x": 3.']
+NOT_OBJECTS += ['{}],"a":[1', '{}],"whole":true} junk', '{},{}]} junk', '{}],"documents":[{},{}']
 MISTYPED = [None, "12", "NaN", "", 1.5, 2.0, 1e3, True, [1, 2], {"a": 1}, 2**31, 2**63, math.nan]
 
 
@@ -97,6 +98,9 @@ def _readings(rng: random.Random) -> list[dict]:
     rows += [reading(1, message_id=number, session_id="extremes") for number in (-LARGEST - 1, LARGEST)]
     rows += [reading(1, time_ns=time, sensor_type="magnetometer") for time in (-LARGEST - 1, -1, 0, LARGEST)]
     rows += [reading(500, None, session_id="no axes"), reading(500, math.nan, session_id="one nan")]
+    unset_clock = {"session_id": "unset clock"}
+    rows += [reading(1, time_ns=time, **unset_clock) for time in (-(10**18), -5 * 10**9, 0)]
+    rows += [reading(1, time_ns=time, sensor_type="gyroscope", **unset_clock) for time in (-1, 0)]
     rng.shuffle(rows)
     return rows
 

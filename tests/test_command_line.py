@@ -10,10 +10,12 @@ import pytest
 from gaitway import cli, schemas
 from gaitway.session import RECOMMENDED_SETTINGS, settings
 from gaitway.sources.tables import stream_table, table_path
+from gaitway.sources.topics import FolderTopic, KafkaTopic
 from gaitway.sources.warehouse import Warehouse
 from gaitway.streaming.flow import Flow
-from tests.builders import Inbox, body, element, envelope_rows
+from tests.builders import Inbox, at, body, element, envelope_rows
 from tests.comparison import assert_rows
+from tests.restarts import lose_last_commit
 
 WALK = body([element(1, 3.0), element(30, 9.0)])
 LATER = body([element(100, 1.0), element(without="time")])
@@ -46,7 +48,7 @@ def test_all_stages_can_run_side_by_side(spark, tmp_path):
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(flow.run, stream_table(spark, inbox.path, schemas.ENVELOPES), interval="100 milliseconds")
         try:
-            while len(spark.streams.active) < 6 and not running.done():
+            while len(spark.streams.active) < 5 and not running.done():
                 time.sleep(0.1)
             inbox.add(envelope_rows(WALK))
             deadline = time.monotonic() + 120
@@ -94,6 +96,9 @@ def test_the_stages_run_as_separate_commands(spark, run, tmp_path):
         ("upsert {activities} {activity_topic} {out}/table {out}/rejected", "rejected"),
         ("relabel {activities} {band_profiles} {out}/table", "table"),
         ("compact {readings} {out}/table", "table"),
+        ("repair-times {readings} {out}/table", "table"),
+        ("dashboard {activities} {out} --dates 2024-01-01 2024-01-02", "magnitude_trend"),
+        ("ingest {envelopes} {out}/log --spread 3", "log"),
         ("downsample {readings} {out}/table", "table"),
         ("train {readings} {activity_marks} {out}/m; score {readings} {out}/m {out}/table {out}/c", "table"),
         ("monitor changes {activities} {out}/events {out}/c", "events"),
@@ -110,10 +115,57 @@ def test_the_other_commands_write_their_output(spark, run, odd_data, tmp_path, l
 def test_a_backlog_can_be_taken_in_small_batches(spark, run, tmp_path):
     posted = Inbox(tmp_path, "envelopes").add(envelope_rows(WALK)).add(envelope_rows(LATER, first=1)).path
     run(f"ingest-live {posted} {tmp_path}/log {tmp_path}/receipts {tmp_path}/c --max-batch-bytes 1")
-    assert sorted(path.name for path in tmp_path.glob("c/readings/commits/[0-9]")) == ["0", "1"]
+    assert sorted(path.name for path in tmp_path.glob("c/commits/[0-9]")) == ["0", "1"]
     assert spark.read.parquet(f"{tmp_path}/log").count() == 3
 
 
 def test_export_needs_a_warehouse(run, tmp_path):
     with pytest.raises(SystemExit, match="warehouse.url"):
         run(f"export activities {tmp_path} {tmp_path}/c")
+
+
+def test_a_tap_gives_every_row_unless_a_preview_is_asked_for(spark, run, odd_data, tmp_path):
+    log = table_path(odd_data, "sensor_topic")
+    run(f"tap {log} {tmp_path}/c --stages raw --preview 1")
+    assert not (tmp_path / "c-rows").exists()
+    run(f"tap {log} {tmp_path}/c --stages raw")
+    assert spark.read.parquet(f"{tmp_path}/c-rows/raw").count() == spark.read.parquet(log).count() > 20
+
+
+def test_the_monitors_work_on_a_backlog_that_the_flow_took_in_one_batch(spark, run, tmp_path):
+    bodies = [body([element(seconds, 0.5 if seconds < 600 else 5.0)]) for seconds in range(700)]
+    posted = Inbox(tmp_path, "envelopes").add(envelope_rows(*bodies[::2])).add(envelope_rows(*bodies[1::2], first=350))
+    run(f"flow {posted.path} {tmp_path}/data")
+    for kind in ("inactivity", "changes"):
+        run(f"monitor {kind} {tmp_path}/data/activities.parquet {tmp_path}/{kind} {tmp_path}/c-{kind}")
+    assert_rows(spark.read.parquet(f"{tmp_path}/inactivity").select("rest_start", "alert_at"), [(at(2), at(60))])
+    changes = spark.read.parquet(f"{tmp_path}/changes").select("event_timestamp", "activity")
+    assert_rows(changes, [(at(2), "stationary"), (at(604), "walking")])
+    assert_rows(Flow(f"{tmp_path}/data").readings(spark).select("log_offset"), [(offset,) for offset in range(700)])
+
+
+def test_the_flow_takes_topics_and_a_warehouse_and_a_retry_adds_nothing(spark, run, tmp_path):
+    posted, warehouse = Inbox(tmp_path, "envelopes").add(envelope_rows(WALK)), Warehouse.embedded(spark, str(tmp_path))
+    topics = f"--reading-topic {tmp_path}/in --activity-topic {tmp_path}/out"
+    with settings(spark, {"spark.gaitway.warehouse.url": warehouse.url}):
+        for _ in range(2):
+            run(f"flow {posted.path} {tmp_path}/root {topics} --store warehouse")
+            lose_last_commit(tmp_path / "root")
+    assert [warehouse.read(spark, table).count() for table in ("readings", "activities")] == [2, 5]
+    assert [FolderTopic(f"{tmp_path}/{name}").read(spark).count() for name in ("in", "out")] == [2, 5]
+    assert sorted(path.name for path in (tmp_path / "root").iterdir()) == ["checkpoints", "receipts.parquet"]
+
+
+def test_topics_on_a_broker_have_default_names(run, monkeypatch, tmp_path):
+    flows = []
+    monkeypatch.setattr(Flow, "run", lambda flow, *_, **__: flows.append(flow))
+    run(f"flow {tmp_path} {tmp_path}/root --reading-topic kafka://one:9092 --activity-topic kafka://one:9092?acks=all")
+    assert flows[0].reading_topic == KafkaTopic("one:9092", "raw_sensor_data")
+    assert flows[0].activity_topic == KafkaTopic("one:9092", "processed_activity", {"acks": "all"})
+
+
+def test_devices_to_erase_come_from_a_file(spark, run, odd_data, tmp_path):
+    (tmp_path / "devices.txt").write_text("d\n🏃\n", encoding="utf-8")
+    run(f"erase {odd_data} {tmp_path}/clean {tmp_path}/devices.txt --tables activities")
+    left = spark.read.parquet(f"{tmp_path}/clean/activities.parquet").select("session_id", "device_id").distinct()
+    assert_rows(left, [("s", "D"), (None, None), ('é "q" \\ 🏃', "￮")])

@@ -122,7 +122,7 @@ def test_taps_are_switched_on_one_by_one(spark, tmp_path):
     values = [reading_json(reading(1)), reading_json(reading(1, None)), reading_json(reading(1, sensor_type="light"))]
     log = FolderTopic(Inbox(tmp_path, "sensor_topic").add(log_rows(*values)).path).read_stream(spark)
     finish(taps.start_tap(log, "magnitude", f"{tmp_path}/taps", f"{tmp_path}/checkpoints"))
-    finish(printed := taps.start_tap(log, "filtered", None, f"{tmp_path}/checkpoints"))
+    finish(printed := taps.start_preview(log, "filtered", 1, f"{tmp_path}/checkpoints"))
     assert [path.name for path in (tmp_path / "taps").iterdir()] == ["magnitude"]
     assert_rows(taps.tap_totals(spark, f"{tmp_path}/taps", ("magnitude",)), [("magnitude", 2, 1)])
     assert printed.lastProgress.sink.numOutputRows == 2

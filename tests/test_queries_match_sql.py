@@ -43,5 +43,5 @@ def test_awkward_tables_give_every_statement_something_to_find(name, odd_data):
 
 @pytest.mark.parametrize("name", UNSTATED)
 def test_other_queries_accept_empty_tables(spark, name, empty_data):
-    fitted_classes = 4 if name in ("models/fit_bands_kmeans", "models/fit_magnitude_mixture") else 0
-    assert QUERIES[name](spark, empty_data).count() == fitted_classes
+    fixed_sizes = {"models/fit_bands_kmeans": 4, "models/fit_magnitude_mixture": 4, "storage/erase_devices": 9}
+    assert QUERIES[name](spark, empty_data).count() == fixed_sizes.get(name, 0)

@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from gaitway import schemas
-from gaitway.operators.records import ORIGIN_HEADERS, decode_readings, encode_readings
+from gaitway.operators.records import (
+    ORIGIN_HEADERS,
+    decode_activities,
+    decode_readings,
+    encode_activities,
+    encode_readings,
+)
 from gaitway.session import left_open, settings
 from gaitway.sources import files
-from gaitway.sources.tables import empty_table
+from gaitway.sources.keyed_table import KeyedTable
+from gaitway.sources.tables import empty_table, small_table
 from gaitway.sources.topics import FolderTopic, KafkaTopic, open_topic
 from gaitway.sources.warehouse import Warehouse
 from gaitway.streaming.running import state_partitions
-from tests.builders import at, frame, reading, reading_json
+from tests.builders import Inbox, at, frame, log_rows, reading, reading_json, window
 from tests.comparison import assert_rows
 
 CLUSTER_WITHOUT_SHARED_FOLDER = SimpleNamespace(
@@ -51,12 +59,44 @@ def test_connector_rows_map_to_log_records_and_back(spark):
     assert KafkaTopic.to_connector(records).columns == ["key", "value", "headers"]
 
 
-def test_records_published_to_a_folder_get_rising_offsets(spark, tmp_path):
-    topic = FolderTopic(str(tmp_path))
-    for values in ([1.0, 2.0, 3.0], [4.0, 5.0]):
-        topic.append(encode_readings(frame(spark, "readings", [reading(1, x) for x in values]).coalesce(1)))
-    by_offset = dict(decode_readings(topic.read(spark)).select("log_offset", "x").collect())
-    assert [by_offset[offset] for offset in sorted(by_offset)] == [1.0, 2.0, 3.0, 4.0, 5.0]
+def test_records_published_to_a_folder_get_consecutive_offsets_that_survive_a_copy(spark, tmp_path):
+    topic = FolderTopic(f"{tmp_path}/log")
+    for values in (range(20), [], range(20, 25)):
+        topic.append(encode_readings(frame(spark, "readings", [reading(1, x) for x in values])))
+    shutil.copytree(topic.path, tmp_path / "copy", copy_function=shutil.copyfile)
+    for path in (topic.path, f"{tmp_path}/copy"):
+        positions = decode_readings(FolderTopic(path).read(spark)).select("partition_id", "log_offset", "x")
+        assert_rows(positions, [(0, offset, float(offset)) for offset in range(25)])
+
+
+def test_appending_to_a_log_from_elsewhere_goes_on_after_its_last_offset(spark, tmp_path):
+    topic = FolderTopic(Inbox(tmp_path, "sensor_topic").add(log_rows("{}", first=41)).path)
+    topic.append(encode_readings(frame(spark, "readings", [reading(1)])))
+    assert_rows(topic.read(spark).select("log_offset"), [(41,), (42,)])
+
+
+def test_activities_are_published_in_the_order_of_their_times(spark, tmp_path):
+    times = [(7 * number) % 50 for number in range(50)]
+    records = encode_activities(frame(spark, "activities", [window(0, seconds) for seconds in times]))
+    FolderTopic(str(tmp_path)).append(records)
+    published = decode_activities(FolderTopic(str(tmp_path)).read(spark)).select("log_offset", "event_timestamp")
+    assert_rows(published, [(seconds, at(seconds)) for seconds in times])
+    sent = [row.value for row in KafkaTopic.to_connector(records).collect()]
+    assert sent == sorted(sent) and len(sent) == 50
+
+
+def test_a_keyed_table_keeps_few_parts_however_often_it_is_reopened_or_a_batch_retried(spark, tmp_path):
+    expected, layout = {}, "key int, value int"
+    for batch_id in range(14):
+        table = KeyedTable(str(tmp_path), layout, ["key"], fan_in=2)
+        key = [None, 1, 2, batch_id][batch_id % 4]
+        changes = small_table(spark, [(key, batch_id), (key, -1)], layout)
+        for _ in range(2 if batch_id in (3, 7, 8) else 1):
+            assert_rows(table.lookup(changes, batch_id), expected.get(key, []))
+            table.write(changes, batch_id)
+        expected[key] = [(key, batch_id), (key, -1)]
+    assert_rows(table.read(spark), [row for rows in expected.values() for row in rows])
+    assert len(list(tmp_path.iterdir())) == 7
 
 
 def test_the_warehouse_comes_from_settings_and_keeps_them_out_of_its_repr(spark):

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import math
 import shutil
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from gaitway import Bands, schemas
 from gaitway.jobs import history, late_readings
+from gaitway.jobs.erasure import erase_devices
 from gaitway.jobs.panels import refresh_panels
 from gaitway.jobs.upsert import upsert
 from gaitway.operators.records import decode_readings, valid_activities
@@ -24,7 +27,7 @@ from gaitway.streaming import landing
 from gaitway.streaming.export import start_activity_export, start_reading_export
 from gaitway.streaming.running import IncompatibleCheckpoint, finish
 from tests import odd_tables
-from tests.builders import Inbox, at, log_rows, reading, window, window_json
+from tests.builders import Inbox, arrow, at, frame, log_rows, reading, window, window_json
 from tests.comparison import assert_rows, assert_same_table, rows_of, run_sql
 from tests.restarts import deliver_in_parts
 
@@ -69,7 +72,7 @@ def test_stored_and_quarantined_activities_add_up_to_the_log(spark, tmp_path, od
 
 
 def test_the_warehouse_gets_each_record_once_with_all_its_values(spark, tmp_path, odd_data):
-    warehouse = Warehouse.embedded(spark, str(tmp_path))
+    warehouse = replace(Warehouse.embedded(spark, str(tmp_path)), rows_per_move=20)
 
     def start(source: str, checkpoint: str):
         return start_activity_export(FolderTopic(source).read_stream(spark), warehouse, checkpoint)
@@ -90,6 +93,48 @@ def test_the_warehouse_gets_every_readable_reading(spark, tmp_path, odd_data):
     assert_rows(warehouse.read(spark, warehouse.reading_table), expected)
 
 
+def test_long_text_is_stored_whole_or_refused(spark, tmp_path):
+    warehouse = Warehouse.embedded(spark, str(tmp_path))
+
+    def deliver(offset: int, length: int) -> None:
+        log = frame(spark, "sensor_topic", log_rows(window_json(window(0, 2, device_id="d" * length)), first=offset))
+        warehouse.deliver(valid_activities(log), "labels")
+
+    deliver(0, 32_000)
+    with pytest.raises(ValueError, match="device_id of 40000 bytes"):
+        deliver(1, 40_000)
+    assert_rows(warehouse.read(spark, "labels").select("device_id"), [("d" * 32_000,)])
+
+
+def test_dated_jobs_open_no_partition_of_another_date(spark, tmp_path):
+    dates = (date(2024, 1, 1), date(2024, 1, 1))
+    for name, row in (("readings", reading(100)), ("activities", window(0, 100))):
+        for day in ("2023-12-30", "2024-01-01", "2024-01-02"):
+            (tmp_path / name / f"event_date={day}").mkdir(parents=True)
+            # Made up for the test: a file that fails whoever reads it.
+            (tmp_path / name / f"event_date={day}" / "0.parquet").write_text("not a table")
+        pq.write_table(arrow(name, [row]), tmp_path / name / "event_date=2024-01-01" / "0.parquet")
+    assert history.backfill(spark, f"{tmp_path}/readings", f"{tmp_path}/out", dates=dates).count() == 5
+    assert refresh_panels(spark, f"{tmp_path}/activities", f"{tmp_path}/panels", dates).first().window_count == 1
+
+
+def test_erasure_follows_sessions_and_finds_ids_in_damaged_or_escaped_records(spark, tmp_path):
+    readings = [reading(1, 1.0, device_id="gone"), reading(1, 2.0, device_id=None), reading(1, 3.0)]
+    readings += [reading(1, 4.0, device_id=device, session_id="t") for device in (None, "Gone", "gone ", "Gone")]
+    # The damaged records are made up for the test.
+    erased = [b'{"deviceId": "gon\\u0065"}', b'\xff{"sessionId": "gone', '{"note": "🏃"}', b'{"deviceId":"\\ud83c\\udfc3"}']
+    kept = [None, b"", b'{"sessionId": "gon\\u0065"}', b'{"deviceId": "gon\\u0065"', b"\xff"]
+    rows = {"readings": readings, "activities": [window(0, 2, device_id=None)], "sensor_topic": log_rows(*erased, *kept)}
+    tables = {name: Inbox(tmp_path, name).add(content).path for name, content in rows.items()}
+    for _ in range(2):
+        report = erase_devices(spark, tables, f"{tmp_path}/clean", ["gone", "🏃", "gone", *map("x{}".format, range(5000))])
+    assert_rows(report, [("readings", 7, 2, 5), ("activities", 1, 1, 0), ("sensor_topic", 9, 4, 5)])
+    clean = {name: spark.read.parquet(table_path(f"{tmp_path}/clean", name)) for name in tables}
+    assert_rows(clean["readings"], rows_of(arrow("readings", readings[2:])))
+    assert_rows(clean["sensor_topic"].select("log_offset", "record_value"), enumerate(kept, len(erased)))
+    assert_rows(erase_devices(spark, tables, f"{tmp_path}/same", []).select("erased_count"), [(0,)] * 3)
+
+
 def test_backfill_replaces_only_the_dates_that_it_covers(spark, tmp_path):
     (tmp_path / "again").mkdir()
     both_days = Inbox(tmp_path, "readings").add([reading(100, 1.0), reading(DAY + 100, 1.0)])
