@@ -27,6 +27,7 @@ WHITE_SPACE = r"[\x20\x09-\x0D]"
 _LAST_ID = (1 << 63) - 1
 # Small enough for numpy's temporary arrays to stay in the processor's cache.
 _SLICE_SIZE = 1 << 18
+_REUSED_BYTES = 24 << 20
 
 
 def row_key() -> list[Column]:
@@ -58,6 +59,8 @@ def map_batches(rows: DataFrame, task: Callable[[Batches], Iterable[Columns]], s
     layout = to_arrow_schema(fields)
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+        # Once it has freed a large block, the C library keeps freed memory instead of faulting it in for every slice.
+        np.empty(_REUSED_BYTES, np.uint8)
         for columns in task(batches):
             arrays = [_as_array(column, field.type) for column, field in zip(columns, layout, strict=True)]
             if len(arrays[0]):

@@ -10,7 +10,7 @@ import pyarrow as pa
 from gaitway.llm.arrays import Ragged, mix, offsets_of, plain_bytes, ranges
 
 _DIGITS_TO_ZERO = bytes.maketrans(b"123456789", b"0" * 9)
-_LANE_LIMIT = 255
+_LANE_LIMIT, _LOW_BITS = 255, 0x0101010101010101
 
 
 def normalise(lines: pa.Array) -> Ragged:
@@ -21,17 +21,17 @@ def normalise(lines: pa.Array) -> Ragged:
 
 def simhash(features: Ragged, seed: int) -> np.ndarray:
     """64 bits per row, as booleans, each that of the majority of the row's features. No row may be empty."""
-    bits = np.unpackbits(mix(features.values, seed).view(np.uint8)).reshape(-1, 64)
+    hashes = mix(features.values, seed)
     # Eight votes are added at once in the bytes of a word, in parts short enough for no byte to overflow.
     parts = -(-features.lengths // _LANE_LIMIT)
     starts = np.repeat(features.offsets[:-1], parts) + _LANE_LIMIT * ranges(np.zeros_like(parts), parts)
-    prefixes = np.zeros((len(bits) + 1, 8), np.uint64)
-    np.cumsum(bits.view(np.uint64), axis=0, out=prefixes[1:])
-    votes = np.diff(prefixes[np.append(starts, len(bits))], axis=0).view(np.uint8).astype(np.int32)
+    lanes = np.column_stack([np.add.reduceat(hashes >> bit & _LOW_BITS, starts) for bit in range(8)])
+    votes = lanes.view(np.uint8).astype(np.int32)
     if len(votes) > len(features):
         votes = np.add.reduceat(votes, offsets_of(parts)[:-1], axis=0)
     # The first feature breaks ties, which keeps the bits of short lines unbiased.
-    return 2 * votes + bits[features.offsets[:-1]] > features.lengths[:, None]
+    casting = (hashes[features.offsets[:-1], None] >> np.arange(8, dtype=np.uint64) & _LOW_BITS).view(np.uint8)
+    return 2 * votes + casting > features.lengths[:, None]
 
 
 def edit_distance(first: Sequence[Hashable], second: Sequence[Hashable]) -> int:
