@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from gaitway.llm.arrays import Ragged, offsets_of, run_starts, span_hashes, text_bytes, word_hashes
 from gaitway.llm.components import components
+from gaitway.llm.edit_distance import within_edits
 from gaitway.llm.frames import (
     ROW_KEY,
     ROW_KEY_SCHEMA,
@@ -34,7 +35,7 @@ from gaitway.llm.frames import (
     whole_text,
     with_computed,
 )
-from gaitway.llm.lines import edit_distance, normalise, simhash
+from gaitway.llm.lines import normalise, simhash
 from gaitway.llm.staging import Stage, stored, workspace
 
 # Keeps a similarity that equals the limit from falling short of it by rounding.
@@ -68,7 +69,8 @@ def dedup_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     with workspace(docs.sparkSession, "line-dedup") as stage:
         schema = f"{ROW_KEY_SCHEMA}, line int, digest long, size int, sketch long, blocks binary"
         lines = map_slices(texts, partial(_fingerprint, likeness), schema)
-        forms = lines.groupBy("digest", "size", "sketch", "blocks").agg(F.min(F.struct(*ROW_KEY, "line")).alias("first"))
+        first = F.min(F.struct(*ROW_KEY, "line")).alias("first")
+        forms = lines.groupBy("digest", "size", "sketch", "blocks").agg(first)
         forms = stage(forms.withColumn("id", F.monotonically_increasing_id()))
 
         roots = _groups(forms, texts, likeness, stage).toDF("id", "root")
@@ -102,7 +104,7 @@ def _open_pairs(members: DataFrame, roots: DataFrame, likeness: Likeness, stage:
     grouped = members.join(roots.toDF("id", "root"), "id", "left").withColumn("root", F.coalesce("root", "id"))
     grouped = stage(grouped.select("bucket", "id", "size", "sketch", "root"))
     mixed = grouped.groupBy("bucket", "root").count().groupBy("bucket")
-    mixed = stage(mixed.agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("groups")).where("groups > 1"))
+    mixed = stage(mixed.agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("n")).where("n > 1"))
     strays = stage(grouped.join(mixed, "bucket").where("root != largest").select(grouped.columns))
     others = grouped.toDF("bucket", "other", "other_size", "other_sketch", "other_root")
     close = F.bit_count(F.col("sketch").bitwiseXOR(F.col("other_sketch"))) <= likeness.radius
@@ -114,8 +116,9 @@ def _open_pairs(members: DataFrame, roots: DataFrame, likeness: Likeness, stage:
 def _verified(pairs: DataFrame, wordings: DataFrame, likeness: Likeness) -> DataFrame:
     def verify(batch: pa.RecordBatch) -> Columns:
         firsts, seconds = (map(bytes.split, batch[name].to_pylist()) for name in ("wording", "other_wording"))
-        similarities = [1 - edit_distance(a, b) / max(len(a), len(b)) for a, b in zip(firsts, seconds)]
-        return batch.select(["id", "other"]).filter(np.array(similarities) + _ROUNDING >= likeness.similarity).columns
+        share = 1 - likeness.similarity + _ROUNDING
+        alike = [within_edits(a, b, share * max(len(a), len(b))) for a, b in zip(firsts, seconds)]
+        return batch.select(["id", "other"]).filter(alike).columns
 
     loaded = pairs.join(wordings, "id").join(wordings.toDF("other", "other_wording"), "other")
     return map_slices(loaded, verify, "id long, other long", by="wording")

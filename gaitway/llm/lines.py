@@ -1,9 +1,7 @@
-"""Lines as fuzzy deduplication sees them: normalised words, their SimHash, and their edit distance."""
+"""Lines as fuzzy deduplication sees them: normalised words and their SimHash."""
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Sequence
-
 import numpy as np
 import pyarrow as pa
 
@@ -32,18 +30,3 @@ def simhash(features: Ragged, seed: int) -> np.ndarray:
     # The first feature breaks ties, which keeps the bits of short lines unbiased.
     casting = (hashes[features.offsets[:-1], None] >> np.arange(8, dtype=np.uint64) & _LOW_BITS).view(np.uint8)
     return 2 * votes + casting > features.lengths[:, None]
-
-
-def edit_distance(first: Sequence[Hashable], second: Sequence[Hashable]) -> int:
-    """The Levenshtein distance of two sequences, by Myers's bit-parallel method."""
-    places: dict[Hashable, int] = {}
-    for place, item in enumerate(first):
-        places[item] = places.get(item, 0) | 1 << place
-    everywhere = (1 << len(first)) - 1
-    rising, falling = everywhere, 0
-    for item in second:
-        free = places.get(item, 0) | falling
-        level = ((free & rising) + rising ^ rising) | free
-        gained, lost = (falling | ~(level | rising)) << 1 | 1, (level & rising) << 1
-        rising, falling = (lost | ~(level | gained)) & everywhere, level & gained & everywhere
-    return len(second) + rising.bit_count() - falling.bit_count()

@@ -15,8 +15,9 @@ from hypothesis import strategies as st
 from gaitway.llm.anchors import anchored_runs
 from gaitway.llm.arrays import Ragged, mix, offsets_of, plain_bytes, shingle_hashes, text_bytes, word_hashes
 from gaitway.llm.components import components
+from gaitway.llm.edit_distance import edit_distance, within_edits
 from gaitway.llm.frames import whole_groups
-from gaitway.llm.lines import edit_distance, simhash
+from gaitway.llm.lines import simhash
 from gaitway.llm.staging import workspace
 from gaitway.llm.suffix_sort import PRIME, sort_suffixes
 from gaitway.sources.files import shared_folder
@@ -69,9 +70,11 @@ def test_suffixes_are_sorted_rightly_even_if_hashes_collide(text, bucket_size, m
 
 
 @repeatable
-@given(st.text("abc", max_size=80), st.text("abc", max_size=80))
-def test_bit_parallel_edit_distance(first, second):
-    assert edit_distance(first, second) == brute_force.edit_distance(first, second)
+@given(st.text("abc", max_size=80), st.text("abc", max_size=80), st.sampled_from([1, 3, 16, 100]))
+def test_bit_parallel_edit_distance_in_strips_of_any_height(first, second, strip):
+    distance = brute_force.edit_distance(first, second)
+    assert edit_distance(first, second, strip) == distance
+    assert within_edits(first, second, distance, strip) and not within_edits(first, second, distance - 1, strip)
 
 
 def test_simhash_is_a_majority_vote_at_any_length():
@@ -103,5 +106,6 @@ def test_components(spark, shape):
     roots = brute_force.least_connected({node for link in links for node in link}, links)
     table = pa.table({name: pa.array([link[end] for link in links], pa.int64()) for end, name in enumerate("ab")})
     with workspace(spark, "components") as stage:
-        assert_rows(components(spark.createDataFrame(table), stage), [pair for pair in roots.items() if pair[0] != pair[1]])
+        found = components(spark.createDataFrame(table), stage)
+        assert_rows(found, [(node, root) for node, root in roots.items() if node != root])
     assert not list(Path(shared_folder(spark)).glob("components-*"))

@@ -86,7 +86,7 @@ def test_most_lines_with_one_word_changed_are_found_and_no_others(spark):
 
 
 def test_awkward_rows(spark):
-    rows = awkward_rows(long_words=20_000)
+    rows = awkward_rows(long_words=300_000)
     result = dedup_lines(documents(spark, [*rows, (8, "start " + rows[3][1])]))
     assert_rows(result.select("doc_id", "text", "n_removed"), [*((n, text or "", 0) for n, text in rows), (8, "", 1)])
     assert_extras_kept(result, "n_removed")
