@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaitway.llm.staging import Stage, stored, workspace
 from gaitway.llm.warc import read_records
 
-_NODE = ["archive", "node"]
+_NODE, _PLACE = ["archive", "node"], ["archive", "offset"]
+_IDENTITY = ("length", "record_id", "target_uri")
 
 
 @dataclass(frozen=True)
@@ -39,16 +40,18 @@ def audit(spark: SparkSession, trusted: str, replica: str, shape: TreeShape = Tr
     """Where the archives in the folder ``replica`` differ from those of the same names in ``trusted``.
 
     Gives ``archive``, ``offset``, ``length``, ``record_id``, ``target_uri`` and ``fault``. A trusted record is
-    ``altered`` if the replica has another record there, ``unreadable`` if it has damaged bytes there, and ``missing``
-    if nothing starts there, as after a cut, a shift, or damage that began earlier. What starts only in the replica is
-    ``unexpected``. Equal folders, empty ones too, give no rows; equal records are told apart by their offsets.
+    ``moved`` if the replica's archive has it intact at another offset. Otherwise it is ``altered`` if the replica has
+    another record at its offset, ``unreadable`` if it has damaged bytes there, and ``missing`` if nothing new starts
+    there. Anything else that only the replica has is ``unexpected``. Equal folders, empty ones too, give no rows.
+    Repeated records are matched in their order.
     """
     with workspace(spark, "fixity") as stage:
         ours, theirs = (stage(read_records(spark, folder)) for folder in (trusted, replica))
         height = shape.height((ours.union(theirs).agg(F.max("offset")).first()[0] or 0) + 1)
-        leaves = differing_leaves(*(merkle_tree(records, shape, height, stage) for records in (ours, theirs)), shape, stage)
-        suspects = (_under(leaves, records, "offset", shape.leaf_bytes) for records in (ours, theirs))
-        return stored(_faults(*suspects), "fixity-faults")
+        trees = (merkle_tree(records, shape, height, stage) for records in (ours, theirs))
+        leaves = differing_leaves(*trees, shape, stage)
+        ours, theirs = (_under(leaves, records, "offset", shape.leaf_bytes) for records in (ours, theirs))
+        return stored(_faults(stage(_only_in(ours, theirs)), stage(_only_in(theirs, ours))), "fixity-faults")
 
 
 def merkle_tree(records: DataFrame, shape: TreeShape, height: int, stage: Stage) -> list[DataFrame]:
@@ -62,8 +65,9 @@ def merkle_tree(records: DataFrame, shape: TreeShape, height: int, stage: Stage)
 def differing_leaves(ours: list[DataFrame], theirs: list[DataFrame], shape: TreeShape, stage: Stage) -> DataFrame:
     """Descend from the roots, comparing only the children of nodes that differ or that one side lacks."""
     differing = None
-    for level in zip(reversed(ours), reversed(theirs), strict=True):
-        left, right = level if differing is None else (_under(differing, nodes, "node", shape.fan_out) for nodes in level)
+    for left, right in zip(reversed(ours), reversed(theirs), strict=True):
+        if differing is not None:
+            left, right = (_under(differing, nodes, "node", shape.fan_out) for nodes in (left, right))
         compared = left.join(right.withColumnRenamed("digest", "other"), _NODE, "full")
         differing = stage(compared.where(~F.col("digest").eqNullSafe(F.col("other"))).select(_NODE))
         if differing.isEmpty():
@@ -88,16 +92,22 @@ def _under(parents: DataFrame, children: DataFrame, place: str, width: int) -> D
     return placed.join(parents.withColumnRenamed("node", "parent"), ["archive", "parent"], "left_semi").drop("parent")
 
 
-def _faults(trusted: DataFrame, replica: DataFrame) -> DataFrame:
-    place, ours, theirs = ["archive", "offset"], F.col("ours"), F.col("theirs")
-    pairs = trusted.select(*place, F.struct("*").alias("ours")).join(
-        replica.select(*place, F.struct("*").alias("theirs")), place, "full"
-    )
+def _only_in(records: DataFrame, others: DataFrame) -> DataFrame:
+    """The records that the others lack at their offset. Equal ones of an archive are numbered as ``copy``."""
+    copy = F.row_number().over(Window.partitionBy("archive", "digest").orderBy("offset"))
+    return records.join(others, [*_PLACE, "digest"], "left_anti").withColumn("copy", copy)
+
+
+def _faults(lost: DataFrame, gained: DataFrame) -> DataFrame:
+    content, ours, theirs = ["archive", "digest", "copy"], F.col("ours"), F.col("theirs")
+    moved = lost.join(gained, content, "left_semi").select(*_PLACE, *_IDENTITY, F.lit("moved").alias("fault"))
+    gone = lost.join(gained, content, "left_anti").select(*_PLACE, F.struct("*").alias("ours"))
+    new = gained.join(lost, content, "left_anti").select(*_PLACE, F.struct("*").alias("theirs"))
     fault = (
         F.when(ours.isNull(), "unexpected")
         .when(theirs.isNull(), "missing")
         .when(theirs["readable"], "altered")
         .otherwise("unreadable")
     )
-    identity = (F.coalesce(ours, theirs)[name].alias(name) for name in ("length", "record_id", "target_uri"))
-    return pairs.where(~ours["digest"].eqNullSafe(theirs["digest"])).select(*place, *identity, fault.alias("fault"))
+    identity = (F.coalesce(ours, theirs)[name] for name in _IDENTITY)
+    return moved.union(gone.join(new, _PLACE, "full").select(*_PLACE, *identity, fault))

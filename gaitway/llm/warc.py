@@ -74,7 +74,8 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     gives none.
     """
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
-    return map_batches(listing.select(F.substring_index("path", "/", -1)), partial(_read_archives, folder), RECORD_SCHEMA)
+    names = listing.select(F.substring_index("path", "/", -1))
+    return map_batches(names, partial(_read_archives, folder), RECORD_SCHEMA)
 
 
 def _segments(file: _ReadAhead, compressed: bool) -> Iterator[Segment]:
@@ -117,7 +118,9 @@ def _record(page_id: object, url: str | None, html: bytes | None, date: str) ->
     return "\r\n".join(header).encode() + _BLANK_LINE + body + _BLANK_LINE
 
 
-def _write_partition(folder: str, date: str, limit: int, compression: int | None, batches: Batches) -> Iterator[Columns]:
+def _write_partition(
+    folder: str, date: str, limit: int, compression: int | None, batches: Batches
+) -> Iterator[Columns]:
     (system, path), task = open_folder(folder), TaskContext.get()
     records = (_record(*page.values(), date) for batch in slices(batches, "html") for page in batch.to_pylist())
     if compression is not None:
@@ -170,9 +173,10 @@ def _header(start: bytes) -> tuple[dict[str, str], int] | None:
     header, blank_line, _ = start.partition(_BLANK_LINE)
     lines = (line.partition(":") for line in header.decode(errors="replace").split("\r\n")[1:])
     fields = {name.lower(): value.strip() for name, _, value in lines}
-    if not (blank_line and header.startswith(_VERSION) and re.fullmatch("[0-9]{1,18}", fields.get("content-length", ""))):
+    length = fields.get("content-length", "")
+    if not (blank_line and header.startswith(_VERSION) and re.fullmatch("[0-9]{1,18}", length)):
         return None
-    return fields, len(header) + int(fields["content-length"]) + 2 * len(_BLANK_LINE)
+    return fields, len(header) + int(length) + 2 * len(_BLANK_LINE)
 
 
 def _plain_record(file: _ReadAhead, offset: int) -> Segment | None:

@@ -75,7 +75,17 @@ def test_cut_grown_lost_and_foreign_archives(spark, tmp_path):
     grown.write_bytes(grown.read_bytes() + b"\x1f\x8b\x08 trailing")
     lost.unlink()
     (tmp_path / "b" / "not an archive.warc").write_text("WARC/1.1")
-    assert_rows(audit(spark, f"{tmp_path}/a", f"{tmp_path}/b", SMALL_TREE).select("archive", "offset", "fault"), expected)
+    faults = audit(spark, f"{tmp_path}/a", f"{tmp_path}/b", SMALL_TREE)
+    assert_rows(faults.select("archive", "offset", "fault"), expected)
+
+
+def test_a_dropped_record_is_told_from_those_that_it_shifts(spark, tmp_path):
+    records = archived(spark, tmp_path / "a", PAGES[:20] + PAGES[10:11])
+    replica = Path(shutil.copytree(tmp_path / "a", tmp_path / "b"), records[0].archive)
+    data = replica.read_bytes()
+    replica.write_bytes(data[: records[5].offset] + data[records[6].offset :])
+    faults = audit(spark, f"{tmp_path}/a", f"{tmp_path}/b", SMALL_TREE).select("offset", "fault")
+    assert_rows(faults, [(records[5].offset, "missing"), *((row.offset, "moved") for row in records[6:])])
 
 
 def test_branches_whose_digests_agree_are_not_descended(spark, tmp_path):
