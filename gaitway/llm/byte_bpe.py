@@ -70,7 +70,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> Dat
     A null or empty text has no tokens. Rows are independent, so null ids and repeats pass through. Other columns
     are kept, except those that the new ones replace.
     """
-    encoder = _Encoder(vocabulary)
+    encoder = _Encoder(vocabulary, _newest_characters())
 
     def encode_slice(batch: pa.RecordBatch) -> Columns:
         ids = encoder.encode(batch["text"].to_pylist())
@@ -91,10 +91,10 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 class _Encoder(dict):
     """Maps pre-tokens to their packed ids, remembering a bounded number of them. Each task loads its own model."""
 
-    def __init__(self, vocabulary: Vocabulary) -> None:
+    def __init__(self, vocabulary: Vocabulary, too_new: re.Pattern) -> None:
         super().__init__()
         self.vocabulary, self.processor = vocabulary, None
-        self.pattern, self.too_new = regex.compile(vocabulary.pattern), _newest_characters()
+        self.pattern, self.too_new = regex.compile(vocabulary.pattern), too_new
 
     def __missing__(self, pre_token: str) -> bytes:
         piece = _piece(pre_token.encode())

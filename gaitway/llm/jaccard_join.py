@@ -3,26 +3,21 @@
 Copies are collapsed first. The distinct texts' labels are sorted, which lays out each tree's trie and tells how
 long a prefix every text shares with a neighbour. The search starts with whole labels, and shortens the prefix for
 as long as the weakest link found so far would have been missed more often than the target recall allows.
-
-No candidate pair becomes a row. Similar texts are dealt into cells of bounded size, and two cells that meet in a
-trie node form a tile, which one task verifies exactly. It returns only link counts and a spanning forest. So a
-crowd of near copies spreads over many tasks, and each of its pairs is checked once, however many trees it shares.
+Candidates are verified exactly in ``tiles``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaitway.llm.arrays import Ragged, run_starts, shingle_hashes, text_bytes, word_hashes
+from gaitway.llm.arrays import text_bytes
 from gaitway.llm.components import components
 from gaitway.llm.frames import (
     ROW_KEY,
@@ -33,15 +28,16 @@ from gaitway.llm.frames import (
     map_slices,
     row_key,
     rows_by_key,
-    whole_groups,
     whole_text,
 )
-from gaitway.llm.minhash import DEPTH, LEVEL_BITS, Forest, shared_depth
+from gaitway.llm.minhash import DEPTH, LEVEL_BITS, Forest, folded_words, shared_depth
 from gaitway.llm.staging import Stage, stored, workspace
+from gaitway.llm.tiles import deal_into_tiles, verify_tiles
 
 # A text of more shingles than this takes up the room of several in a cell.
 _USUAL_SHINGLES = 1000
-_MATRIX_COLUMNS = 4096
+_SIGNATURE = f"{ROW_KEY_SCHEMA}, digest binary, room double, labels binary"
+_LEAF = "tree int, label long, id long"
 
 
 def similarity_classes(docs: DataFrame, forest: Forest = Forest(), cell_texts: int = 256) -> DataFrame:
@@ -63,85 +59,67 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest(), cell_texts:
 
 
 def _classes(docs: DataFrame, forest: Forest, cell_texts: int) -> DataFrame:
-    texts, first = docs.select(*row_key(), whole_text()), F.min("first").alias("first")
+    texts, first = docs.select(*row_key(), whole_text()), F.col("first")
     with workspace(docs.sparkSession, "jaccard-join") as stage:
-        schema = f"{ROW_KEY_SCHEMA}, digest binary, room double, labels binary"
-        signed = stage(map_slices(texts, partial(_sign, forest), schema))
-        originals = signed.withColumn("first", F.struct(ROW_KEY)).groupBy("digest", "room", "labels")
-        originals = stage(originals.agg(first, F.count("*").alias("copies")).withColumn("id", F.monotonically_increasing_id()))
-
-        findings = _search(originals, texts, forest, cell_texts, stage)
-        roots = components(findings.select("id", "root"), stage).toDF("id", "root")
-        linked = findings.groupBy("id").agg(F.sum("links").alias("links")).join(roots, "id", "left")
-        members = stage(
-            originals.join(linked, "id", "left").select(
-                "digest",
-                "first",
-                F.coalesce("root", "id").alias("root"),
-                (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-            )
+        signed = stage(map_slices(texts, partial(_sign, forest), _SIGNATURE))
+        originals = stage(
+            signed.groupBy("digest", "room", "labels")
+            .agg(F.min(F.struct(ROW_KEY)).alias("first"), F.count("*").alias("copies"))
+            .withColumn("id", F.monotonically_increasing_id())
         )
-        classes = stage(members.drop("first").join(stage(members.groupBy("root").agg(first)), "root"))
-        placed = signed.select(*ROW_KEY, "digest").join(classes, "digest").select(*ROW_KEY, "first", "n_links").distinct()
-        representative = F.coalesce(F.col("first") == F.struct(ROW_KEY), F.lit(True))
-        result = docs.select(*row_key(), F.col("doc_id").cast("long")).join(placed, ROW_KEY, "left").select(
+        classes = stage(_connect(originals, _search(originals, texts, forest, cell_texts, stage), stage))
+        placed = signed.join(classes, "digest").select(*ROW_KEY, "first", "n_links").distinct()
+        rows = docs.select(*row_key(), F.col("doc_id").cast("long")).join(placed, ROW_KEY, "left")
+        result = rows.select(
             *ROW_KEY,
             "doc_id",
-            F.when(F.col("first.row_id") < F.col("row_id"), F.col("first.row_id")).otherwise(F.col("doc_id")).alias("class_id"),
+            F.when(first["row_id"] < F.col("row_id"), first["row_id"]).otherwise(F.col("doc_id")).alias("class_id"),
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
-            representative.alias("is_representative"),
+            F.coalesce(first == F.struct(ROW_KEY), F.lit(True)).alias("is_representative"),
         )
         return stored(result, "similarity-classes")
 
 
 def _search(originals: DataFrame, texts: DataFrame, forest: Forest, cell_texts: int, stage: Stage) -> DataFrame:
-    """Ascend the tries until the recall suffices. Gives, per tile and linked text, its links and its local root."""
-    leaves = map_slices(originals.select("id", "labels"), _leaves, "tree int, label long, id long", by="labels")
-    # Ranges, unlike hashes, keep a trie's neighbours together and still split a crowded leaf among tasks.
-    in_order = stage(leaves).repartitionByRange("tree", "label", "id").sortWithinPartitions("tree", "label")
-    shortest = forest.depth_for(forest.threshold)
-    tries = stage(map_batches(in_order, partial(_reaches, shortest), "tree int, label long, id long, reach int"))
+    """Ascend the tries until the recall suffices. Gives the findings of all tiles on the way."""
+    tries = stage(_sorted_tries(originals, forest, stage))
     involved = originals.join(tries.select("id").distinct(), "id").select("id", "room", "copies", "first.*")
     involved = stage(involved.join(texts, ROW_KEY).dropDuplicates(ROW_KEY))
 
     findings, searched, depth = None, DEPTH + 1, DEPTH
     while depth < searched:
         node = F.xxhash64("tree", F.shiftrightunsigned("label", LEVEL_BITS * (DEPTH - depth))).alias("node")
-        tiles = _tiles(tries.where(F.col("reach") >= depth).select(node, "id"), involved, cell_texts, stage)
-        loaded = tiles.join(involved.select("id", "copies", "text"), "id").repartition("tile").sortWithinPartitions("tile")
-        verify = partial(_verify, forest, range(depth, searched))
-        found = stage(map_batches(loaded, verify, "id long, root long, links long, weakest double"))
+        tiles = deal_into_tiles(tries.where(F.col("reach") >= depth).select(node, "id"), involved, cell_texts, stage)
+        found = stage(verify_tiles(tiles, involved, forest, range(depth, searched)))
         findings = found if findings is None else findings.union(found)
         weakest = findings.agg(F.min("weakest")).first()[0]
         searched, depth = depth, forest.depth_for(weakest or forest.threshold)
     return findings
 
 
-def _tiles(members: DataFrame, texts: DataFrame, cell_texts: int, stage: Stage) -> DataFrame:
-    """For the members of trie nodes: which text goes to which ``tile``, and from which ``cell``."""
-    nodes = members.groupBy("node").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    led = members.join(stage(nodes), "node").groupBy("id")
-    led = led.agg(F.min("leader").alias("leader"), F.collect_list("node").alias("nodes"))
-    led = stage(led.join(texts.select("id", "room"), "id"))
-    sizes = stage(led.groupBy("leader").agg(F.ceil(F.sum("room") / cell_texts).alias("cells")))
-    cell = F.xxhash64("leader", F.pmod(F.xxhash64("id"), F.col("cells"))).alias("cell")
-    slots = led.join(sizes, "leader").select(F.explode("nodes").alias("node"), cell, "id")
-    slots = stage(slots.groupBy("node", "cell").agg(F.collect_list("id").alias("ids")))
-    visits = slots.join(slots.select("node", F.col("cell").alias("other")), "node").groupBy("cell", "other")
-    visits = visits.agg(F.array_distinct(F.flatten(F.collect_list("ids"))).alias("ids"))
-    tile = F.xxhash64(F.least("cell", "other"), F.greatest("cell", "other")).alias("tile")
-    return visits.select(tile, "cell", F.explode("ids").alias("id"))
+def _sorted_tries(originals: DataFrame, forest: Forest, stage: Stage) -> DataFrame:
+    """All tries' leaves that can matter, in order, each with the ``reach`` of the prefix that it shares."""
+    leaves = stage(map_slices(originals.select("id", "labels"), _leaves, _LEAF, by="labels"))
+    # Ranges, unlike hashes, keep a trie's neighbours together and still split a crowded leaf among tasks.
+    in_order = leaves.repartitionByRange("tree", "label", "id").sortWithinPartitions("tree", "label")
+    return map_batches(in_order, partial(_reaches, forest.depth_for(forest.threshold)), f"{_LEAF}, reach int")
 
 
-def _words(texts: pa.Array) -> Ragged:
-    return word_hashes(text_bytes(pc.utf8_lower(texts)))
+def _connect(originals: DataFrame, findings: DataFrame, stage: Stage) -> DataFrame:
+    """For each distinct text's ``digest``: its ``n_links`` and the ``first`` row of its class."""
+    roots = components(findings.select("id", "root"), stage).toDF("id", "root")
+    linked = findings.groupBy("id").agg(F.sum("links").alias("links")).join(roots, "id", "left")
+    n_links = (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
+    root = F.coalesce("root", "id").alias("root")
+    members = stage(originals.join(linked, "id", "left").select("digest", "first", root, n_links))
+    return members.drop("first").join(stage(members.groupBy("root").agg(F.min("first").alias("first"))), "root")
 
 
 def _sign(forest: Forest, batch: pa.RecordBatch) -> Columns:
     """For each text with words: a digest that its copies share, the room that it needs, and its labels."""
-    words = _words(batch["text"])
+    words = folded_words(batch["text"])
     rows, words = np.flatnonzero(words.lengths), words.without_empty_rows()
-    labels = forest.labels(shingle_hashes(words, forest.shingle_words))
+    labels = forest.labels(forest.shingles(words))
     return (
         *batch.select(ROW_KEY).take(rows).columns,
         [xxhash.xxh3_128_digest(words.row(row)) for row in range(len(words))],
@@ -166,47 +144,3 @@ def _reaches(shortest: int, batches: Batches) -> Iterator[Columns]:
         shared = np.pad(shared_depth(labels[1:] ^ labels[:-1]) * (trees[1:] == trees[:-1]), 1, constant_values=DEPTH)
         reach = np.maximum(shared[1:], shared[:-1])
         yield *batch.filter(reach >= shortest).columns, reach[reach >= shortest]
-
-
-def _verify(forest: Forest, depths: range, batches: Batches) -> Iterator[Columns]:
-    """In each tile, verify the pairs whose longest shared prefix has one of the given lengths."""
-    for batch in whole_groups(batches, "tile", "text"):
-        shingles = shingle_hashes(_words(batch["text"]), forest.shingle_words)
-        labels, found = forest.labels(shingles), []
-        ids, cells, copies = (batch[name].to_numpy() for name in ("id", "cell", "copies"))
-        for start, end in pairwise([*run_starts(batch["tile"].to_numpy()), len(batch)]):
-            tile = slice(start, end)
-            depth = shared_depth(np.array([(labels[tile] ^ label).min(axis=1) for label in labels[tile]]))
-            across = cells[tile, None] != cells[tile]
-            own_pairs = across if across.any() else ids[tile, None] != ids[tile]
-            candidates = own_pairs & (depth >= depths.start) & (depth < depths.stop)
-            if not candidates.any():
-                continue
-            similarity = _jaccard([np.unique(shingles.row(row)) for row in range(start, end)])
-            links = candidates & (similarity >= forest.threshold)
-            columns = ids[tile], _roots(ids[tile], links), links @ copies[tile], np.where(links, similarity, 1).min(axis=1)
-            found.append([column[links.any(axis=1)] for column in columns])
-        if found:
-            yield [np.concatenate(column) for column in zip(*found)]
-
-
-def _jaccard(sets: list[np.ndarray]) -> np.ndarray:
-    """The exact similarities of some sets, from the product of the incidence matrix of their shared elements."""
-    sizes = np.array([len(elements) for elements in sets])
-    _, element, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = uses[element] > 1
-    owner, column = np.repeat(np.arange(len(sets)), sizes)[shared], (np.cumsum(uses > 1) - 1)[element[shared]]
-    common, width = np.zeros((len(sets), len(sets))), np.count_nonzero(uses > 1)
-    for base in range(0, width, _MATRIX_COLUMNS):
-        part = (column >= base) & (column < base + _MATRIX_COLUMNS)
-        incidence = np.zeros((len(sets), min(width - base, _MATRIX_COLUMNS)), np.float32)
-        incidence[owner[part], column[part] - base] = 1
-        common += incidence @ incidence.T
-    return common / (sizes[:, None] + sizes - common)
-
-
-def _roots(ids: np.ndarray, links: np.ndarray) -> np.ndarray:
-    """The least id that each text can reach within its tile."""
-    while ((lower := np.where(links, ids, ids[:, None]).min(axis=1)) < ids).any():
-        ids = lower
-    return ids

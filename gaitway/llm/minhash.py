@@ -5,8 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from gaitway.llm.arrays import Ragged, mix
+from gaitway.llm.arrays import Ragged, mix, shingle_hashes, text_bytes, word_hashes
 
 # A label is one 64-bit number with a byte per level, so that sorting labels lays a trie out in depth-first order.
 DEPTH, LEVEL_BITS = 8, 8
@@ -33,6 +35,9 @@ class Forest:
         """The longest prefix that finds texts this similar with the wanted recall."""
         return next(depth for depth in range(DEPTH, 0, -1) if self.recall_at(similarity, depth) >= self.recall)
 
+    def shingles(self, words: Ragged) -> Ragged:
+        return shingle_hashes(words, self.shingle_words)
+
     def labels(self, shingles: Ragged) -> np.ndarray:
         """Each text's label in each tree: one byte of a MinHash per level. Texts must have shingles."""
         values, starts = shingles.values.astype(np.uint32), shingles.offsets[:-1]
@@ -41,6 +46,11 @@ class Forest:
         return mix(minima.astype(np.uint64)).astype(np.uint8).view(np.uint64)
 
 
+def folded_words(texts: pa.Array) -> Ragged:
+    """The hashes of each text's lower-cased words."""
+    return word_hashes(text_bytes(pc.utf8_lower(texts)))
+
+
 def shared_depth(differences: np.ndarray) -> np.ndarray:
     """The number of leading levels in which two labels agree, given their exclusive or."""
     return sum((differences >> (LEVEL_BITS * level) == 0).astype(np.int32) for level in range(DEPTH))

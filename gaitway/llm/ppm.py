@@ -65,7 +65,7 @@ def _shortened(gram: Column, order: Column) -> Column:
 
 def _contexts(trie: DataFrame) -> DataFrame:
     """Per context: ``n``, ``d``, and the count that its symbols have in the next shorter context, ``excluded``."""
-    shorter = trie.select((F.col("order") + 1).alias("order"), F.col("gram").alias("suffix"), F.col("seen").alias("there"))
+    shorter = trie.select(F.col("order") + 1, "gram", "seen").toDF("order", "suffix", "there")
     return (
         trie.withColumn("suffix", _shortened(F.col("gram"), F.col("order") - 1))
         .join(shorter, ["order", "suffix"], "left")
@@ -81,7 +81,7 @@ def _escaping(chain: Column) -> Column:
     """
 
     def state(score: Column, n: Column, d: Column, coded: Column) -> Column:
-        return F.struct(score.alias("score"), n.cast("long").alias("n"), d.cast("long").alias("d"), coded.alias("coded"))
+        return F.struct(score, n, d, coded).cast("struct<score: double, n: long, d: long, coded: boolean>")
 
     def descend(so_far: Column, context: Column) -> Column:
         n, d = context["n"] - so_far["n"], context["d"] - so_far["d"]

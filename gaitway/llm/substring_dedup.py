@@ -15,6 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,10 @@ from gaitway.llm.frames import ROW_KEY, ROW_KEY_SCHEMA, Columns, map_slices, row
 from gaitway.llm.spans import SPANS_TYPE, spans_by_row, without
 from gaitway.llm.staging import Stage, stored, workspace
 
+_STRETCH = f"{ROW_KEY_SCHEMA}, start int, words binary"
+_OCCURRENCE = "edge long, following long, stretch long, at int"
+_RESULT = f"text string, n_words long, n_removed long, removed_spans {SPANS_TYPE}"
+
 
 def remove_repeated_words(docs: DataFrame, window: int = 35, hash_bits: int = 64) -> DataFrame:
     """Every row without the words covered by a run of ``window`` words that also starts anywhere else.
@@ -38,28 +43,22 @@ def remove_repeated_words(docs: DataFrame, window: int = 35, hash_bits: int = 64
     texts = docs.select(*row_key(), whole_text())
     with workspace(docs.sparkSession, "substring-dedup") as stage:
         suspects = stage(suspect_windows(texts, _words, window, core=-(-window // 3), stage=stage))
-        schema = f"{ROW_KEY_SCHEMA}, start int, words binary"
-        stretches = map_slices(texts.join(suspects, ROW_KEY), partial(_stretches, window), schema)
+        stretches = map_slices(texts.join(suspects, ROW_KEY), partial(_stretches, window), _STRETCH)
         stretches = stage(stretches.withColumn("stretch", F.monotonically_increasing_id()))
-
-        walk = partial(_edges, window, hash_bits)
-        occurrences = map_slices(stretches, walk, "edge long, following long, stretch long, at int", by="words")
+        occurrences = map_slices(stretches, partial(_edges, window, hash_bits), _OCCURRENCE, by="words")
         ends = stage(path_ends(stage(repeated_edges(occurrences))))
-        marks = occurrences.join(ends, "edge").groupBy("stretch").agg(
-            F.sort_array(F.collect_list(F.when(F.col("opens"), F.struct("at", "edge")))).alias("heads"),
-            F.sort_array(F.collect_list(F.when(F.col("closes"), F.col("at")))).alias("tails"),
-        )
-        paths = map_slices(stretches.join(stage(marks), "stretch"), partial(_spell, window), f"{schema}, path long", "words")
-        spans = _verified(stage(paths), window, stage).groupBy(ROW_KEY)
+        marked = stretches.join(stage(_ends_by_stretch(occurrences, ends)), "stretch")
+        paths = stage(map_slices(marked, partial(_spell, window), f"{_STRETCH}, end int, path long", by="words"))
+        spans = _verified(paths, window, stage).groupBy(ROW_KEY)
         spans = stored(spans.agg(F.collect_list(F.struct("start", "end")).alias("spans")), "repeated-words")
-    return with_computed(docs, _cut, f"text string, n_words long, n_removed long, removed_spans {SPANS_TYPE}", facts=spans)
+    return with_computed(docs, _cut, _RESULT, facts=spans)
 
 
 def repeated_edges(occurrences: DataFrame) -> DataFrame:
     """The edges that occur more than once, with their ``uses`` and, if it is always the same, the ``next`` edge."""
-    always_same = (F.min("following") == F.max("following")) & (F.min("following") != F.col("edge"))
-    edges = occurrences.groupBy("edge").agg(F.count("*").alias("uses"), F.when(always_same, F.min("following")).alias("next"))
-    return edges.where("uses > 1")
+    following = F.min("following")
+    always_next = F.when((following == F.max("following")) & (following != F.col("edge")), following)
+    return occurrences.groupBy("edge").agg(F.count("*").alias("uses"), always_next.alias("next")).where("uses > 1")
 
 
 def path_ends(edges: DataFrame) -> DataFrame:
@@ -72,24 +71,29 @@ def path_ends(edges: DataFrame) -> DataFrame:
     return ends.groupBy("edge").agg(F.bool_or("opens").alias("opens"), F.bool_or(~F.col("opens")).alias("closes"))
 
 
+def _ends_by_stretch(occurrences: DataFrame, ends: DataFrame) -> DataFrame:
+    """The source coordinates of all paths: where in each stretch one opens (``heads``) and closes (``tails``)."""
+    heads = F.sort_array(F.collect_list(F.when(F.col("opens"), F.struct("at", "edge"))))
+    tails = F.sort_array(F.collect_list(F.when(F.col("closes"), F.col("at"))))
+    return occurrences.join(ends, "edge").groupBy("stretch").agg(heads.alias("heads"), tails.alias("tails"))
+
+
 def _verified(paths: DataFrame, window: int, stage: Stage) -> DataFrame:
     """The spans of paths that read the same everywhere. Any other path is judged window by window, on its words."""
     spellings = paths.select("path", "words").distinct().groupBy("path").count()
     collided = stage(spellings.where("count > 1").select("path"))
-    paths = paths.withColumn("words", F.split(F.col("words").cast("string"), " "))
-    whole = paths.select(*ROW_KEY, "path", "start", (F.col("start") + F.array_size("words")).alias("end"))
     if collided.isEmpty():
-        return whole
-    places = F.explode(F.sequence(F.lit(0), F.array_size("words") - window)).alias("at")
-    windows = paths.join(collided, "path").select("*", places).select(
-        *ROW_KEY,
-        "path",
-        (F.col("start") + F.col("at")).alias("start"),
-        (F.col("start") + F.col("at") + window).alias("end"),
-        F.array_join(F.slice("words", F.col("at") + 1, window), " ").alias("words"),
+        return paths
+    at, start = F.col("at"), F.col("start") + F.col("at")
+    windows = (
+        paths.join(collided, "path")
+        .withColumn("words", F.split(F.col("words").cast("string"), " "))
+        .withColumn("at", F.explode(F.sequence(F.lit(0), F.array_size("words") - window)))
+        .withColumns({"start": start, "end": start + window, "words": F.slice("words", at + 1, window)})
     )
-    repeated = stage(windows.groupBy("words").count().where("count > 1"))
-    return whole.join(collided, "path", "left_anti").unionByName(windows.join(repeated, "words").select(whole.columns))
+    repeated = windows.join(stage(windows.groupBy("words").count().where("count > 1")), "words")
+    span = *ROW_KEY, "start", "end"
+    return paths.join(collided, "path", "left_anti").select(*span).union(repeated.select(*span))
 
 
 def _words(texts: pa.Array) -> Ragged:
@@ -99,7 +103,8 @@ def _words(texts: pa.Array) -> Ragged:
 def _stretches(window: int, batch: pa.RecordBatch) -> Columns:
     """The words of each maximal run of suspect windows, joined by single spaces."""
     rows, starts, stretches = [], [], []
-    for row, (text, suspects) in enumerate(zip(batch["text"].cast(pa.binary()).to_pylist(), spans_by_row(batch["suspects"]))):
+    texts = batch["text"].cast(pa.binary()).to_pylist()
+    for row, (text, suspects) in enumerate(zip(texts, spans_by_row(batch["suspects"]))):
         words = text.split()
         for start, end in suspects:
             rows.append(row)
@@ -120,15 +125,12 @@ def _edges(window: int, hash_bits: int, batch: pa.RecordBatch) -> Columns:
 
 def _spell(window: int, batch: pa.RecordBatch) -> Columns:
     """The words of each occurrence of a path. Along a stretch, heads and tails take turns."""
-    rows, starts, spellings, paths = [], [], [], []
-    for row, stretch in enumerate(batch.select(["start", "words", "heads", "tails"]).to_pylist()):
-        words = stretch["words"].split()
-        for head, tail in zip(stretch["heads"], stretch["tails"], strict=True):
-            rows.append(row)
-            starts.append(stretch["start"] + head["at"])
-            spellings.append(b" ".join(words[head["at"] : tail + window]))
-            paths.append(head["edge"])
-    return *batch.select(ROW_KEY).take(rows).columns, starts, spellings, paths
+    text, heads = text_bytes(batch["words"]), batch["heads"].flatten()
+    rows, (starts, ends) = pc.list_parent_indices(batch["heads"]).to_numpy(), word_spans(text)
+    first, limit = heads.field("at").to_numpy(), batch["tails"].flatten().to_numpy() + window
+    data, base, origin = text.values.tobytes(), starts.offsets[rows], batch["start"].to_numpy()[rows]
+    spellings = [data[a:b] for a, b in zip(starts.values[base + first].tolist(), ends[base + limit - 1].tolist())]
+    return *batch.select(ROW_KEY).take(rows).columns, origin + first, spellings, origin + limit, heads.field("edge")
 
 
 def _cut(batch: pa.RecordBatch) -> Columns:

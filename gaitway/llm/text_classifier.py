@@ -96,7 +96,8 @@ def describe(labelled: DataFrame) -> DataFrame:
         family = np.array([shingles.row(row).min(initial=(1 << 64) - 1) for row in range(len(batch))], np.uint64)
         return batch["labels"], family, features.shape.tolist(), features.vocabulary.as_lists()
 
-    return map_slices(labelled, describe_slice, "labels array<int>, family long, shape array<double>, words array<long>")
+    schema = "labels array<int>, family long, shape array<double>, words array<long>"
+    return map_slices(labelled, describe_slice, schema)
 
 
 def fit(examples: DataFrame) -> DefectModel:

@@ -28,7 +28,8 @@ def test_a_crowd_spread_over_many_cells_a_chain_and_pairs_on_the_threshold(spark
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 100, 8)]
     texts += [" ".join(limit), " ".join(limit[:44]), " ".join(limit[11:]), "Two words", "two\nWORDS", "two words more"]
     texts = dict(zip(rng.sample(range(1000), len(texts)), texts))
-    assert_rows(similarity_classes(documents(spark, texts.items()), cell_texts=10), brute_force.similarity_classes(texts))
+    found = similarity_classes(documents(spark, texts.items()), cell_texts=10)
+    assert_rows(found, brute_force.similarity_classes(texts))
 
 
 def test_prefixes_are_shortened_until_weak_links_are_found(spark):
@@ -37,7 +38,8 @@ def test_prefixes_are_shortened_until_weak_links_are_found(spark):
         words = prose(pair, 84)
         texts |= {2 * pair: " ".join(words), 2 * pair + 1: " ".join(words[: 44 + pair])}
     assert forest.recall_at(0.5, 8) < 0.2
-    assert_rows(similarity_classes(documents(spark, texts.items()), forest), brute_force.similarity_classes(texts, 5, 0.5))
+    found = similarity_classes(documents(spark, texts.items()), forest)
+    assert_rows(found, brute_force.similarity_classes(texts, threshold=0.5))
 
 
 def test_labels_share_prefixes_as_often_as_the_recall_model_says():

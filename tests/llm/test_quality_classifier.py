@@ -79,6 +79,6 @@ def test_no_labels_and_no_documents(spark):
 
 
 def test_a_url_gives_host_and_first_path_segment(spark):
-    urls = small_table(spark, [("https://News.Example.org/fr/1?x",), ("http://example.org",), ("::",), (None,)], "url string")
-    found = urls.select(*site_of(F.col("url")))
+    urls = [("https://News.Example.org/fr/1?x",), ("http://example.org",), ("::",), (None,)]
+    found = small_table(spark, urls, "url string").select(*site_of(F.col("url")))
     assert_rows(found, [("news.example.org", "fr"), ("example.org", ""), (None, None), (None, None)])

@@ -110,5 +110,6 @@ def test_the_queries_on_the_sample_corpus(spark, small_data):
     words = [(*head, sha256(" ".join(kept).encode()).hexdigest()) for *head, _, kept in word_results(rows, 35)]
     assert_rows(queries.substring_dedup(spark, small_data), words)
     result = queries.suffix_dedup(spark, small_data)
-    assert_rows(result, [(*head, len(spans), sha256(kept).hexdigest()) for *head, spans, kept in byte_results(rows, 400)])
+    data = [(*head, len(spans), sha256(kept).hexdigest()) for *head, spans, kept in byte_results(rows, 400)]
+    assert_rows(result, data)
     assert not result.where(F.col("n_spans") > 0).isEmpty()
