@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from gaitway.llm.line_dedup import dedup_lines
 from gaitway.llm.quality_classifier import keep_good
 from gaitway.llm.queries import corpus_table
 from gaitway.llm.staging import stored, workspace
+from gaitway.session import open_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +71,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = write(stage(spark, docs, sf_dir))
         return stored(last(spark, docs, sf_dir), "training-tokens")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the new table of tokens")
+    args = parser.parse_args()
+    run(open_session("corpus pipeline"), args.data_dir).write.parquet(args.output)
