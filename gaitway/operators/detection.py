@@ -51,7 +51,8 @@ def detect_deduplicated(
     identity = ["time_ns", *SESSION_KEY, *AXES]
     samples = with_canonical_axes(timed_acceleration(readings)).select(*identity)
     if samples.isStreaming:
-        ahead = measure(thin_out_copies(samples)).withColumn("event_time", plus_seconds("event_time", stream_lead(spec)))
+        samples = measure(thin_out_copies(samples))
+        ahead = samples.withColumn("event_time", plus_seconds("event_time", stream_lead(spec)))
         # A reading matters until its last window ends, so it is admitted and remembered by that later time. Delaying
         # the watermark by as much leaves it where plain detection has it, and event time can then take it over.
         expiring = ahead.withColumn("expires_at", plus_seconds("event_time", spec.size_seconds)).withWatermark(
@@ -88,15 +89,16 @@ def detect_without_gravity(
     """Label each window by the mean distance of its readings from their mean vector, which cancels gravity.
 
     The mean vectors come from pane sums. Each pane then gets those of its few windows in one row, so a reading is
-    joined once and measured against all of them.
+    joined once, with the count of its copies, and measured against all of them.
     """
     samples = timed_acceleration(readings).where(has_finite_axes()).select(pane_start(spec), *spec.keys, *AXES)
+    samples, copies = samples.groupBy(samples.columns).agg(F.count("*").alias("copies")), F.col("copies")
     pane_key, places = ("pane_start", *spec.keys), range(spec.windows_per_pane)
-    distances = (F.sum(norm(*(F.col(axis) - F.col(f"{axis}_{place}") for axis in AXES))) for place in places)
+    distances = (F.sum(copies * norm(*(F.col(a) - F.col(f"{a}_{place}") for a in AXES))) for place in places)
     panes = (
         join_with_nulls(samples, _mean_vectors(samples, spec), pane_key)
         .groupBy(*pane_key)
-        .agg(F.count("*").alias("n"), F.array(*distances).alias("distances"))
+        .agg(F.sum(copies).alias("n"), F.array(*distances).alias("distances"))
     )
     dynamic = (F.sum(F.col("distances")[F.col("place")]) / F.sum("n")).alias("dynamic_magnitude")
     windows = merge_panes(panes, spec, spec.keys, F.sum("n").alias("reading_count"), dynamic)
@@ -105,7 +107,8 @@ def detect_without_gravity(
 
 def _mean_vectors(samples: DataFrame, spec: WindowSpec) -> DataFrame:
     """Per pane, the mean vector of each window that holds it, in columns named ``<axis>_<place>``."""
-    panes = samples.groupBy("pane_start", *spec.keys).agg(F.count("*").alias("n"), *(F.sum(a).alias(a) for a in AXES))
+    sums = (F.sum(F.col("copies") * F.col(axis)).alias(axis) for axis in AXES)
+    panes = samples.groupBy("pane_start", *spec.keys).agg(F.sum("copies").alias("n"), *sums)
     whole_window = Window.partitionBy("event_timestamp", BLOCK, *spec.keys)
     by_place = (
         F.max(F.when(F.col("place") == place, F.col(axis))).alias(f"{axis}_{place}")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaitway.config import STANDARD_BANDS, STANDARD_WINDOWS, Bands, WindowSpec
@@ -56,23 +56,24 @@ def stream_clock(rows: DataFrame, keys: Sequence[str], time: str, name: str) ->
 
 def delay_sweep(readings: DataFrame, delays_seconds: Sequence[int] = CANDIDATE_DELAYS_SECONDS) -> DataFrame:
     """How many readings each watermark delay would call late, with one clock for the ``fleet`` or per ``device``."""
-    used = timed_acceleration(readings).select("device_id", "received_at", "time_ns")
+    used = timed_acceleration(readings).groupBy("device_id", "received_at", "time_ns").agg(F.count("*").alias("copies"))
     uploads = used.groupBy("received_at", "device_id").agg(F.max("time_ns").alias("newest"))
     clocks = stream_clock(uploads, ["device_id"], "newest", "device").join(
         stream_clock(uploads, [], "newest", "fleet"), "received_at"
     )
+
+    def late_count(scope: str, delay: int) -> Column:
+        late = F.try_subtract(scope, F.lit(delay * NANOS_PER_SECOND)) > F.col("time_ns")
+        return F.coalesce(F.sum(F.when(late, F.col("copies"))), F.lit(0)).alias("late_count")
+
     outcomes = [
-        F.struct(
-            F.lit(scope).alias("scope"),
-            F.lit(delay).alias("delay_seconds"),
-            F.count_if(F.try_subtract(scope, F.lit(delay * NANOS_PER_SECOND)) > F.col("time_ns")).alias("late_count"),
-        )
+        F.struct(F.lit(scope).alias("scope"), F.lit(delay).alias("delay_seconds"), late_count(scope, delay))
         for scope in ("fleet", "device")
         for delay in delays_seconds
     ]
     return (
         join_with_nulls(used, clocks, ["received_at", "device_id"])
-        .agg(F.count("*").alias("total"), F.array(*outcomes).alias("outcomes"))
+        .agg(F.sum("copies").alias("total"), F.array(*outcomes).alias("outcomes"))
         .select("total", F.inline("outcomes"))
         .select("scope", "delay_seconds", "late_count", F.try_divide("late_count", "total").alias("late_share"))
     )
