@@ -63,5 +63,11 @@ def unusual_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return habits.unusual_sessions(table(spark, data_dir, "readings"))
 
 
+def trial_flags_by_finding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the field trial's sessions are flagged as unusual, by what testers found: recall and false alarms."""
+    judged = habits.unusual_sessions(table(spark, data_dir, "trial_readings"))
+    return habits.flags_by_finding(judged, table(spark, data_dir, "trial_reports"))
+
+
 def _readings_and_marks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return table(spark, data_dir, "readings"), table(spark, data_dir, "activity_marks")

@@ -228,6 +228,7 @@ def test_sessions_that_break_their_devices_habit_are_flagged_for_the_right_trait
     planted = {
         "bias": {"change": gravity},
         "intensity": {"level": 40.0},
+        "spikiness": {"change": lambda n: {"x": 20.0 if n % 50 == 0 else rng.gauss(0, 1)}},
         "sampling_rate": {"rate": 1},
         "frozen_share": {"change": lambda n: {"x": 0.5} if n > 100 else {}},
         "faulty_share": {"change": lambda n: {"y": rng.choice([None, math.nan, 0.0])}},
@@ -239,6 +240,12 @@ def test_sessions_that_break_their_devices_habit_are_flagged_for_the_right_trait
         rows += session("planted", device, **planted.get(device, habit))
 
     judged = habits.unusual_sessions(frame(spark, "readings", rows))
-    assert judged.count() == 6 * 9 + 1 == judged.where(F.col("score") < math.inf).count()
+    assert judged.count() == 7 * 9 + 1 == judged.where(F.col("score") < math.inf).count()
     flagged = judged.where("is_unusual").select("session_id", "device_id", "trait")
     assert_rows(flagged, [("planted", trait, trait) for trait in planted])
+
+
+def test_most_sessions_that_testers_found_troubled_are_flagged_and_few_sound_ones(spark, medium_data):
+    shares = dict(queries.trial_flags_by_finding(spark, medium_data).select("finding", "flagged_share").collect())
+    assert shares.pop("sound") < 0.1
+    assert len(shares) == 3 and min(shares.values()) > 0.6
