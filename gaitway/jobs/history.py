@@ -40,7 +40,8 @@ def backfill(
     if dates is not None:
         first, last = (calendar.timegm(day.timetuple()) for day in dates)
         bounds = (seconds * NANOS_PER_SECOND for seconds in (first - spec.size_seconds - 1, last + DAY))
-        readings = read_dates(spark, source, schemas.READINGS, dates[0] - timedelta(spec.size_seconds // DAY + 1), dates[1])
+        earliest = dates[0] - timedelta(spec.size_seconds // DAY + 1)
+        readings = read_dates(spark, source, schemas.READINGS, earliest, dates[1])
         readings, wanted = readings.where(F.col("time_ns").between(*bounds)), F.col("event_date").between(*dates)
     labelled = detect_activity(readings, spec, bands).withColumn("event_date", utc_date("event_timestamp"))
     return replace_partitions(labelled.where(wanted), target, "event_date")
@@ -76,7 +77,7 @@ def _relabelled(activities: DataFrame, profile_id: int | None, bands: Bands) ->
 def compact(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Write and return a raw table with each reading once: its first arrival, and its number of copies.
 
-    If the copy counts do not add up to the source, it raises and replaces nothing. Untimed readings go to the null date.
+    Untimed readings go to the null date. If the counts do not add up to the source, it raises and replaces nothing.
     """
     require_apart(spark, source, target)
     readings = read_table(spark, source, schemas.READINGS)
@@ -96,7 +97,8 @@ def repair_times(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Write and return a raw table with wrong time units and wrong phone clocks corrected, by its true dates."""
     require_apart(spark, source, target)
     repaired = corrected_times(read_table(spark, source, schemas.READINGS))
-    return replace_table(repaired.withColumn("event_date", utc_date(event_time(F.col("time_ns")))), target, "event_date")
+    dated = repaired.withColumn("event_date", utc_date(event_time(F.col("time_ns"))))
+    return replace_table(dated, target, "event_date")
 
 
 def downsample(spark: SparkSession, source: str, target: str) -> DataFrame:

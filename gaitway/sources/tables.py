@@ -33,7 +33,8 @@ def read_table(spark: SparkSession, path: str, schema: str | StructType) -> Data
 def read_dates(spark: SparkSession, path: str, schema: str, first: date, last: date) -> DataFrame:
     """A table without its ``event_date`` partitions outside a range. A table that has no dates is read whole."""
     day = F.col("event_date")
-    return read_table(spark, path, f"{schema}, event_date date").where(day.between(first, last) | day.isNull()).drop(day)
+    dated = read_table(spark, path, f"{schema}, event_date date")
+    return dated.where(day.between(first, last) | day.isNull()).drop("event_date")
 
 
 def read_partitions(

@@ -98,13 +98,13 @@ class Warehouse:
         return _from_stored(stored)
 
     def _checked_count(self, rows: DataFrame) -> int:
-        """The number of rows, once all their texts are known to fit. Bytes are counted, as the strictest databases do."""
+        """The number of rows, once all their texts are known to fit even a database that counts bytes."""
         texts = [name for name, kind in rows.dtypes if kind == "string"]
         count, *longest = rows.agg(F.count("*"), *(F.max(F.octet_length(name)) for name in texts)).first()
         limit = re.search(r"\(\s*(\d+)\b", self.text_type)
         for name, length in zip(texts, longest):
             if limit and (length or 0) > int(limit[1]):
-                raise ValueError(f"a {name} of {length} bytes needs a wider {SETTINGS_PREFIX}text_type than {self.text_type}")
+                raise ValueError(f"a {name} of {length} bytes exceeds {self.text_type}; set {SETTINGS_PREFIX}text_type")
         return count
 
     def _move_ranges(self, rows: DataFrame, count: int) -> list[tuple[int, int]]:

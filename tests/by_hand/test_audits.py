@@ -20,7 +20,8 @@ def test_ingest_loss(answer):
 
 
 def test_payload_shapes(answer):
-    light, reordered = {"name": "light", "values": {"lux": 1, "Z": None}}, {"values": {"Z": 2, "lux": 3}, "name": "light"}
+    light = {"name": "light", "values": {"lux": 1, "Z": None}}
+    reordered = {"values": {"Z": 2, "lux": 3}, "name": "light"}
     bodies = [body([light, reordered, 5]), body([light, {"name": 7, "values": [1]}], without="deviceId")]
     assert_rows(
         answer("payload_shape_profile", envelopes=envelope_rows(*bodies)),
@@ -33,7 +34,8 @@ def test_decode_audit(answer):
     verdicts = dict.fromkeys(("messageId", "accuracy", "y", "deviceId"), "mistyped") | {"x": "ok", "sessionId": "ok"}
     verdicts |= {"z": "null", "timestamp": "absent", "sensorType": "absent"}
     audit = answer("topic_decode_audit", sensor_topic=log_rows(record + '"Timestamp": 1}', record, None))
-    assert_rows(audit, [(DAY, field, *found) for field in verdicts for found in ((verdicts[field], 1), ("unreadable", 2))])
+    expected = [(DAY, field, verdict, 1) for field, verdict in verdicts.items()]
+    assert_rows(audit, expected + [(DAY, field, "unreadable", 2) for field in verdicts])
 
 
 def test_offset_gaps(answer):
@@ -72,7 +74,8 @@ def test_clock_skew(answer):
 def test_stuck_sensors(answer):
     rows = [reading(seconds, 4.0) for seconds in (*range(9), 5000)] + [reading(3, 1.0), reading(4.5, math.nan)]
     rows += [reading(5001 + n, 2.0) for n in range(9)]
-    assert_rows(answer("stuck_sensor_runs", readings=rows), [(*ACCELEROMETER, nanos(0), nanos(5000), 10, 4.0, 0.0, 0.0)])
+    runs = answer("stuck_sensor_runs", readings=rows)
+    assert_rows(runs, [(*ACCELEROMETER, nanos(0), nanos(5000), 10, 4.0, 0.0, 0.0)])
 
 
 def test_quality_rollup(answer):

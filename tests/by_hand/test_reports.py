@@ -47,7 +47,8 @@ def test_timeline_transitions_and_summary_of_one_session(answer):
 
 def test_daily_totals(answer):
     labels = {0: "walking", 1: "walking", 2: "stationary", 6: "walking", 7: "walking", 9: "Walking"}
-    rows = numbered(window(0, 0, "running", session_id="t"), *(window(0, n * DAY, label) for n, label in labels.items()))
+    overlapping = window(0, 0, "running", session_id="t")
+    rows = numbered(overlapping, *(window(0, n * DAY, label) for n, label in labels.items()))
     totals = {1: (0, 0, 2, 0, 2, 1), 2: (0, 2, 0, 0, 4, 2), 3: (2, 0, 0, 0, 4, 0)}
     totals |= {7: (0, 2, 0, 0, 6, 1), 8: (0, 2, 0, 0, 6, 2)}
     expected = [("d", date(2024, 1, day), *row) for day, row in totals.items()]

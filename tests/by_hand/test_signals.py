@@ -29,7 +29,10 @@ def test_positional_envelopes(answer):
     sent = [{"message_id": " +07 ", "session_id": "s", "sensor_readings": items}, {"message_id": "8"}]
     assert_rows(
         answer("flatten_positional", positional_envelopes=sent),
-        [(7, "s", None, "accelerometer", 0.0, 6.0, 8.0, None, START_NS, 1), (7, "s", None, "light", 7.0, *[None] * 4, 2)],
+        [
+            (7, "s", None, "accelerometer", 0.0, 6.0, 8.0, None, START_NS, 1),
+            (7, "s", None, "light", 7.0, None, None, None, None, 2),
+        ],
     )
     expected = [(at(end), "s", None, "running", 0.75, 10.0) for end in ENDS]
     assert_rows(answer("detect_activity_positional", positional_envelopes=sent), expected)
@@ -107,7 +110,7 @@ def test_time_repair(answer):
     shifts = {"ok": 0, "ahead": -10.001, "behind": 60, "backlog": 0}
     rows = [reading(0, session_id=clock, received_at=at(lag)) for clock, values in lags.items() for lag in values]
     rows += [reading(0, session_id="ahead", time_ns=None), reading(1, session_id=None, time_ns=START_NS // 10**6)]
-    expected = [(clock, round(1000 * shifts[clock]), nanos(shifts[clock]), START_NS) for clock in lags for _ in lags[clock]]
+    expected = [(clock, round(1000 * s), nanos(s), START_NS) for clock, s in shifts.items() for _ in lags[clock]]
     expected += [("ahead", -10_001, None, None), ("ok", 0, START_NS, START_NS // 10**6)]
     repaired = answer("repair_reading_times", readings=rows)
     assert_rows(repaired.select("clock", "shift_ms", "time_ns", "original_ns"), expected)

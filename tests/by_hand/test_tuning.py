@@ -55,7 +55,8 @@ def test_late_data_impact(answer):
 
 def test_confusion_and_learned_limits(answer):
     rows = [reading(1, 3.0), reading(101, 5.0)]
-    marks = [mark(1, -8, 6, "stationary"), mark(2, -4, 6, "running"), mark(3, 92, 104, "walking"), mark(4, 0, 200, None)]
+    marks = [mark(1, -8, 6, "stationary"), mark(2, -4, 6, "running"), mark(3, 92, 104, "walking")]
+    marks.append(mark(4, 0, 200, None))
     confusion = answer("label_confusion", readings=rows, activity_marks=marks)
     assert_rows(confusion, [("stationary", "walking", 2, 1.0), ("walking", "walking", 2, 1.0)])
     assert_rows(answer("learn_thresholds", readings=rows, activity_marks=marks), [(3.25, 5.25, 5.5, 4, 4, 2)])

@@ -163,7 +163,7 @@ def test_a_faulty_positional_element_spoils_nothing_else(spark):
     posted = frame(spark, "envelopes", envelope_rows(body(None, without="payload", sensorReadings=listed)))
     assert_rows(
         envelopes.flatten_positional(envelopes.parse_positional(posted)).select("item_index", "x", "y", "z", "time_ns"),
-        [(0, 1.0, 2.0, 3.0, 5 * 10**6), (2, 1.0, None, 3.0, 5 * 10**6), (4, *[None] * 4), (5, 4.0, 5.0, 6.0, 5 * 10**6)],
+        [(0, 1.0, 2.0, 3.0, 5e6), (2, 1.0, None, 3.0, 5e6), (4, None, None, None, None), (5, 4.0, 5.0, 6.0, 5e6)],
     )
 
 

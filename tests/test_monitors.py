@@ -161,7 +161,7 @@ def sensed(number: int, device: int) -> dict:
         (live_tables.start_hourly_distribution, "activities", labelled, 2),
     ],
 )
-def test_a_batch_of_one_row_writes_only_the_state_of_its_own_key(spark, tmp_path, start, source, make_row, rows_written):
+def test_a_batch_of_one_row_writes_only_its_own_keys_state(spark, tmp_path, start, source, make_row, rows_written):
     inbox, work, files = Inbox(tmp_path, source), tmp_path / "work", []
     for rows in ([make_row(number, number) for number in range(IDLE_DEVICES)], [make_row(IDLE_DEVICES, 7)]):
         schema = schemas.TABLES.get(source, schemas.LOG_RECORDS)

@@ -122,12 +122,13 @@ def test_erasure_follows_sessions_and_finds_ids_in_damaged_or_escaped_records(sp
     readings = [reading(1, 1.0, device_id="gone"), reading(1, 2.0, device_id=None), reading(1, 3.0)]
     readings += [reading(1, 4.0, device_id=device, session_id="t") for device in (None, "Gone", "gone ", "Gone")]
     # The damaged records are made up for the test.
-    erased = [b'{"deviceId": "gon\\u0065"}', b'\xff{"sessionId": "gone', '{"note": "🏃"}', b'{"deviceId":"\\ud83c\\udfc3"}']
+    erased = [b'{"deviceId": "gon\\u0065"}', b'{"deviceId":"\\ud83c\\udfc3"}', b'\xff{"sessionId": "gone', '"🏃"']
     kept = [None, b"", b'{"sessionId": "gon\\u0065"}', b'{"deviceId": "gon\\u0065"', b"\xff"]
-    rows = {"readings": readings, "activities": [window(0, 2, device_id=None)], "sensor_topic": log_rows(*erased, *kept)}
+    rows = dict(readings=readings, activities=[window(0, 2, device_id=None)], sensor_topic=log_rows(*erased, *kept))
     tables = {name: Inbox(tmp_path, name).add(content).path for name, content in rows.items()}
+    listed = ["gone", "🏃", "gone", *(f"x{number}" for number in range(5000))]
     for _ in range(2):
-        report = erase_devices(spark, tables, f"{tmp_path}/clean", ["gone", "🏃", "gone", *map("x{}".format, range(5000))])
+        report = erase_devices(spark, tables, f"{tmp_path}/clean", listed)
     assert_rows(report, [("readings", 7, 2, 5), ("activities", 1, 1, 0), ("sensor_topic", 9, 4, 5)])
     clean = {name: spark.read.parquet(table_path(f"{tmp_path}/clean", name)) for name in tables}
     assert_rows(clean["readings"], rows_of(arrow("readings", readings[2:])))
