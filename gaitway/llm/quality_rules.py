@@ -94,8 +94,10 @@ def _profiles(texts: DataFrame, rules: Rules) -> DataFrame:
     for name, pattern in _CHARACTER_CLASSES.items():
         rows = rows.withColumn("stripped", F.regexp_replace("rest", pattern + "+", ""))
         rows = rows.withColumns({name: F.length("rest") - F.length("stripped"), "rest": F.col("stripped")})
-    uses = F.transform(F.coalesce("common", F.array()), lambda word: n_words - F.array_size(F.array_remove(words, word)))
-    rows = _with_repeat_words(rows.withColumn("uses", uses))
+    places = F.transform(words, lambda word: F.array_position(F.col("common"), word))
+    rows = rows.withColumn("places", F.array_remove(places, 0))
+    uses = (F.array_size("places") - F.array_size(F.array_remove("places", n + 1)) for n in range(rules.common_words))
+    rows = _with_repeat_words(rows.withColumn("uses", F.array(*uses)))
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     return rows.select(
         "doc_id",
