@@ -7,6 +7,7 @@ That takes every hot key and most of the volume out of the shuffle, and all othe
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ Units = Callable[[pa.Array], Ragged]
 
 _SLICE_SIZE = 1 << 21
 _COMBINED_ENTRIES = 1 << 20
+_LONGEST_BROADCAST, _BANDS_PER_DOUBLING = 64, 8
 
 
 def count_units(texts: DataFrame, units_of: Units, unit_type: str) -> DataFrame:
@@ -55,8 +57,7 @@ def sum_scores(texts: DataFrame, units_of: Units, table: DataFrame, head_size: i
     ``table`` gives every ``unit`` of the texts its ``uses``, training ``count`` and ``score``. At most ``head_size``
     entries, none with a unit of over 64 bytes, are broadcast.
     """
-    short = table.where(F.octet_length(F.col("unit").cast("string")) <= 64)
-    frequent = short.orderBy(F.desc("uses"), "unit").limit(head_size).select("unit", F.col("count") > 0, "score")
+    frequent = _most_used(table, head_size).select("unit", F.col("count") > 0, "score")
     head = texts.sparkSession.sparkContext.broadcast([column.combine_chunks() for column in frequent.toArrow().columns])
 
     def add_up(batches: Batches) -> Iterator[Columns]:
@@ -87,3 +88,12 @@ def sum_scores(texts: DataFrame, units_of: Units, table: DataFrame, head_size: i
             (F.sum("score") / repeats).alias("score"),
         )
     )
+
+
+def _most_used(table: DataFrame, limit: int) -> DataFrame:
+    """At most so many of the most used short entries. A histogram gives the cut, so no task has to rank them all."""
+    short = table.where(F.octet_length(F.col("unit").cast("string")) <= _LONGEST_BROADCAST)
+    band = F.floor(F.log2("uses") * _BANDS_PER_DOUBLING)
+    histogram = sorted(short.groupBy(band).count().collect(), reverse=True)
+    totals = accumulate(size for _, size in histogram)
+    return short.where(band > next((level for (level, _), total in zip(histogram, totals) if total > limit), -1))
