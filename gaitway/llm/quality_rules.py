@@ -137,9 +137,11 @@ def _with_repeat_words(rows: DataFrame) -> DataFrame:
 
 def _beside_equal(ordered: Column, key: Callable[[Column], Column]) -> Column:
     """The elements of a sorted array whose key occurs more than once."""
-    return F.filter(
-        ordered, lambda item, at: (key(item) == key(F.get(ordered, at - 1))) | (key(item) == key(F.get(ordered, at + 1)))
-    )
+
+    def has_twin(item: Column, at: Column) -> Column:
+        return (key(item) == key(F.get(ordered, at - 1))) | (key(item) == key(F.get(ordered, at + 1)))
+
+    return F.filter(ordered, has_twin)
 
 
 def _references(profiles: DataFrame, rules: Rules) -> DataFrame:

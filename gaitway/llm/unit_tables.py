@@ -31,7 +31,8 @@ def count_units(texts: DataFrame, units_of: Units, unit_type: str) -> DataFrame:
     """Every ``unit`` with its ``uses`` in all texts and its ``count`` in those that are marked as ``training``."""
 
     def combined(parts: list[pa.Table]) -> pa.Table:
-        sums = pa.concat_tables(parts).group_by("unit", use_threads=False).aggregate([("uses", "sum"), ("count", "sum")])
+        groups = pa.concat_tables(parts).group_by("unit", use_threads=False)
+        sums = groups.aggregate([("uses", "sum"), ("count", "sum")])
         return sums.select(["unit", "uses_sum", "count_sum"]).rename_columns(parts[0].column_names)
 
     def count(batches: Batches) -> Iterator[Columns]:
