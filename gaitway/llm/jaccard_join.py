@@ -40,7 +40,7 @@ _SIGNATURE = f"{ROW_KEY_SCHEMA}, digest binary, room double, labels binary"
 _LEAF = "tree int, label long, id long"
 
 
-def similarity_classes(docs: DataFrame, forest: Forest = Forest(), cell_texts: int = 256) -> DataFrame:
+def similarity_classes(docs: DataFrame, forest: Forest = Forest(), cell_texts: int = 128) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``class_id``, ``n_links`` and ``is_representative``.
 
     Two rows are linked if the sets of shingles of their lower-cased words reach the threshold. A class is a
@@ -53,7 +53,7 @@ def similarity_classes(docs: DataFrame, forest: Forest = Forest(), cell_texts: i
     return _classes(docs, forest, cell_texts).drop(*ROW_KEY)
 
 
-def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest(), cell_texts: int = 256) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest(), cell_texts: int = 128) -> DataFrame:
     """The representative of each of the ``similarity_classes``, unchanged, and once even if its row is repeated."""
     return rows_by_key(docs, _classes(docs, forest, cell_texts).where(~F.col("is_representative")), "left_anti", True)
 
