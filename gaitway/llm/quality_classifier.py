@@ -119,8 +119,9 @@ def _verdicts(docs: DataFrame, labels: DataFrame, host: Column, path: Column, ma
 
 def _fit_models(texts: DataFrame, labels: DataFrame, max_examples: int, stage: Stage) -> dict[str, DefectModel]:
     marks = F.array(*(F.max(F.expr(condition).cast("int")) for condition in _DEFECTS.values())).alias("labels")
-    known = labels.join(texts.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id").agg(marks)
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    known = stage(labels.join(texts.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id").agg(marks))
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(known.count() + 1))
+    sample = known.where(lot < 2 * max_examples).orderBy(lot, "doc_id").limit(max_examples)
     described = describe(texts.join(F.broadcast(sample), "doc_id").select("text", "labels"))
     # One example per family of near copies, whose rare words would otherwise pass for cues.
     families = described.groupBy("family").agg(F.min(F.struct("shape", "words", "labels")).alias("example"))
