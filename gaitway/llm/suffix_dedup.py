@@ -40,7 +40,7 @@ from gaitway.llm.suffix_sort import sort_suffixes
 _SPLIT_WAYS = 4
 
 
-def remove_repeated_bytes(docs: DataFrame, window: int = 400, bucket_pieces: int = 1024) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, window: int = 400, bucket_pieces: int = 512) -> DataFrame:
     """Every row without the UTF-8 bytes covered by a string of ``window`` bytes that also starts anywhere else.
 
     All occurrences go, overlapping ones within a text too, and no match crosses texts. Adds ``n_bytes``,
