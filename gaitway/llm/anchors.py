@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaitway.llm.arrays import Ragged, run_starts, window_hashes
-from gaitway.llm.frames import ROW_KEY, ROW_KEY_SCHEMA, Columns, map_slices
+from gaitway.llm.frames import ROW_KEY, ROW_KEY_SCHEMA, Columns, map_slices, per_key
 from gaitway.llm.staging import Stage
 
 _POSITION = (1 << 32) - 1
@@ -65,5 +65,5 @@ def suspect_windows(
         return *keys, runs.keys[first], np.diff(bounds), runs.starts[first] - base, runs.ends[last] - base
 
     runs = stage(map_slices(texts, find_runs, f"{ROW_KEY_SCHEMA}, anchor long, uses int, start int, end int"))
-    shared = stage(runs.groupBy("anchor").agg(F.sum("uses").alias("uses")).where("uses > 1").select("anchor"))
+    shared = per_key(runs, "anchor", F.sum("uses").alias("uses")).where("uses > 1").select("anchor")
     return runs.join(shared, "anchor").groupBy(ROW_KEY).agg(F.collect_list(F.struct("start", "end")).alias("suspects"))

@@ -1,30 +1,75 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components: contraction within tasks, and small-star and large-star steps (Kiveris et al., 2014)."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaitway.llm.frames import Batches, Columns, map_batches, per_key
 from gaitway.llm.staging import Stage
 
 
-def components(links: DataFrame, stage: Stage) -> DataFrame:
+def components(links: DataFrame, stage: Stage, links_at_once: int = 1 << 17) -> DataFrame:
     """For a table of two node columns: every linked ``node`` but the least of its component, which is its ``root``.
 
-    A step joins each link with one aggregated row, so no node's neighbours are ever gathered. The number of steps
-    grows with the logarithm of a component's diameter.
+    In each step, tasks replace about ``links_at_once`` links at a time by stars, and joins merge the stars that
+    touch. These join each link with one aggregated row, so no node's neighbours are ever gathered. The number of
+    steps grows with the logarithm of a component's size.
     """
-    ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")
-    edges = stage(links.select(*ends).where("node != root").distinct())
     while True:
-        least = stage(edges.groupBy("node").agg(F.min("root").alias("least"), F.count("*").alias("roots")))
-        if not least.where("roots > 1").isEmpty():
-            # Small star: a node and all its lesser neighbours move under the least of these.
-            moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-            edges = stage(edges.join(least, "node").select(moved, "least").toDF("node", "root").distinct())
-            least = stage(edges.groupBy("node").agg(F.min("root").alias("least"), F.count("*").alias("roots")))
-        # Large star: a node's greater neighbours move under its least one.
-        lifted = stage(edges.join(least.select(F.col("node").alias("root"), "least"), "root", "left"))
-        if lifted.where("least is not null").isEmpty() and least.where("roots > 1").isEmpty():
-            return edges
-        edges = lifted.select("node", F.coalesce("least", "root").alias("root"))
+        links = stage(links)
+        portions = links.coalesce(links.count() // links_at_once + 1)
+        stars = stage(map_batches(portions, partial(_contract, links_at_once), "node long, root long"))
+        if _are_apart(stars):
+            return stars
+        links = _large_star(_small_star(stars))
+
+
+def _contract(links_at_once: int, batches: Batches) -> Iterator[Columns]:
+    waiting = []
+    for batch in batches:
+        waiting.append(np.column_stack([column.to_numpy() for column in batch.columns]))
+        if sum(map(len, waiting)) >= links_at_once:
+            yield _stars_of(np.concatenate(waiting))
+            waiting = []
+    if waiting:
+        yield _stars_of(np.concatenate(waiting))
+
+
+def _stars_of(links: np.ndarray) -> Columns:
+    """Hook the greater root of every link under the lesser, and shorten the paths, until all links are within trees."""
+    nodes, ends = np.unique(links.ravel(), return_inverse=True)
+    roots, ends = np.arange(len(nodes)), ends.reshape(-1, 2)
+    while len(ends := ends[ends[:, 0] != ends[:, 1]]):
+        np.minimum.at(roots, ends.max(axis=1), ends.min(axis=1))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    hooked = nodes[roots] != nodes
+    return nodes[hooked], nodes[roots[hooked]]
+
+
+def _are_apart(edges: DataFrame) -> bool:
+    """Whether no stars touch: every node that has a root has only one, and is no root itself."""
+    ends = edges.select("node", F.lit(1).alias("roots")).union(edges.select("root", F.lit(0)))
+    return ends.groupBy("node").agg(((F.max("roots") == 1) & (F.count("*") > 1)).alias("open")).where("open").isEmpty()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Move each node and all its lesser neighbours under the least of these."""
+    moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
+    return edges.join(_least_neighbours(edges), "node").select(moved, "least").toDF("node", "root").distinct()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Move each node's greater neighbours under its least one."""
+    lifted = edges.join(_least_neighbours(edges).toDF("root", "least"), "root", "left")
+    return lifted.select("node", F.coalesce("least", "root").alias("root")).distinct()
+
+
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    return per_key(edges, "node", F.min("root").alias("least"))

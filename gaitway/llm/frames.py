@@ -53,6 +53,15 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(text, WHITE_SPACE), "")
 
 
+def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Aggregates by a key, for joining back to rows in which that key may be hot.
+
+    Spark can split a hot key only if neither side of the join is partitioned by it yet. So the key is returned as
+    an aggregate too, which hides the partitioning.
+    """
+    return rows.groupBy(F.col(key).alias("group")).agg(F.min(key).alias(key), *aggregates).drop("group")
+
+
 def map_batches(rows: DataFrame, task: Callable[[Batches], Iterable[Columns]], schema: str | StructType) -> DataFrame:
     """``mapInArrow`` for a task that yields plain sequences of columns."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -26,6 +26,7 @@ from gaitway.llm.frames import (
     Columns,
     map_batches,
     map_slices,
+    per_key,
     row_key,
     rows_by_key,
     whole_text,
@@ -82,7 +83,7 @@ def _classes(docs: DataFrame, forest: Forest, cell_texts: int) -> DataFrame:
 
 def _search(originals: DataFrame, texts: DataFrame, forest: Forest, cell_texts: int, stage: Stage) -> DataFrame:
     """Ascend the tries until the recall suffices. Gives the findings of all tiles on the way."""
-    tries = stage(_sorted_tries(originals, forest, stage))
+    tries = stage(_sorted_tries(originals, forest))
     involved = originals.join(tries.select("id").distinct(), "id").select("id", "room", "copies", "first.*")
     involved = stage(involved.join(texts, ROW_KEY).dropDuplicates(ROW_KEY))
 
@@ -97,9 +98,9 @@ def _search(originals: DataFrame, texts: DataFrame, forest: Forest, cell_texts:
     return findings
 
 
-def _sorted_tries(originals: DataFrame, forest: Forest, stage: Stage) -> DataFrame:
+def _sorted_tries(originals: DataFrame, forest: Forest) -> DataFrame:
     """All tries' leaves that can matter, in order, each with the ``reach`` of the prefix that it shares."""
-    leaves = stage(map_slices(originals.select("id", "labels"), _leaves, _LEAF, by="labels"))
+    leaves = map_slices(originals.select("id", "labels"), _leaves, _LEAF, by="labels")
     # Ranges, unlike hashes, keep a trie's neighbours together and still split a crowded leaf among tasks.
     in_order = leaves.repartitionByRange("tree", "label", "id").sortWithinPartitions("tree", "label")
     return map_batches(in_order, partial(_reaches, forest.depth_for(forest.threshold)), f"{_LEAF}, reach int")
@@ -112,7 +113,7 @@ def _connect(originals: DataFrame, findings: DataFrame, stage: Stage) -> DataFra
     n_links = (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
     root = F.coalesce("root", "id").alias("root")
     members = stage(originals.join(linked, "id", "left").select("digest", "first", root, n_links))
-    return members.drop("first").join(stage(members.groupBy("root").agg(F.min("first").alias("first"))), "root")
+    return members.drop("first").join(per_key(members, "root", F.min("first").alias("first")), "root")
 
 
 def _sign(forest: Forest, batch: pa.RecordBatch) -> Columns:

@@ -31,6 +31,7 @@ from gaitway.llm.frames import (
     Columns,
     map_batches,
     map_slices,
+    per_key,
     row_key,
     whole_text,
     with_computed,
@@ -103,8 +104,9 @@ def _open_pairs(members: DataFrame, roots: DataFrame, likeness: Likeness, stage:
     """The candidates in different groups. One of each pair is outside its bucket's largest group."""
     grouped = members.join(roots.toDF("id", "root"), "id", "left").withColumn("root", F.coalesce("root", "id"))
     grouped = stage(grouped.select("bucket", "id", "size", "sketch", "root"))
-    mixed = grouped.groupBy("bucket", "root").count().groupBy("bucket")
-    mixed = stage(mixed.agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("n")).where("n > 1"))
+    sizes = grouped.groupBy("bucket", "root").count()
+    largest = F.max_by("root", F.struct("count", "root")).alias("largest")
+    mixed = per_key(sizes, "bucket", largest, F.count("*").alias("groups")).where("groups > 1")
     strays = stage(grouped.join(mixed, "bucket").where("root != largest").select(grouped.columns))
     others = grouped.toDF("bucket", "other", "other_size", "other_sketch", "other_root")
     close = F.bit_count(F.col("sketch").bitwiseXOR(F.col("other_sketch"))) <= likeness.radius

@@ -23,11 +23,7 @@ _WHILE_WRITING = {
 
 @contextmanager
 def workspace(spark: SparkSession, job: str) -> Iterator[Stage]:
-    """Gives a function that computes rows once into a table, which lasts until the block ends.
-
-    Stage an aggregate before joining it back to its input: Spark then knows its size, and it can split a hot key
-    only when neither side of the join is already partitioned by that key.
-    """
+    """Gives a function that computes rows once into a table, which lasts until the block ends."""
     folder = ScratchFolder(spark, shared_folder(spark), job)
     try:
         yield lambda rows: _written(rows, f"{folder.path}/{uuid.uuid4().hex}")

@@ -42,7 +42,7 @@ def remove_repeated_words(docs: DataFrame, window: int = 35, hash_bits: int = 64
     """
     texts = docs.select(*row_key(), whole_text())
     with workspace(docs.sparkSession, "substring-dedup") as stage:
-        suspects = stage(suspect_windows(texts, _words, window, core=-(-window // 3), stage=stage))
+        suspects = suspect_windows(texts, _words, window, core=-(-window // 3), stage=stage)
         stretches = map_slices(texts.join(suspects, ROW_KEY), partial(_stretches, window), _STRETCH)
         stretches = stage(stretches.withColumn("stretch", F.monotonically_increasing_id()))
         occurrences = map_slices(stretches, partial(_edges, window, hash_bits), _OCCURRENCE, by="words")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaitway.llm.arrays import run_starts
-from gaitway.llm.frames import Batches, Columns, map_batches, whole_groups
+from gaitway.llm.frames import Batches, Columns, map_batches, per_key, whole_groups
 from gaitway.llm.minhash import Forest, folded_words, shared_depth
 from gaitway.llm.staging import Stage
 
@@ -29,13 +29,13 @@ def deal_into_tiles(members: DataFrame, texts: DataFrame, cell_texts: int, stage
     Texts whose nodes have the same least member are a family, and get as many cells as their ``room`` needs. A text
     is sent to every cell of its family, so the cells of a very large one hold a few times ``cell_texts``.
     """
-    nodes = members.groupBy("node").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    led = members.join(stage(nodes), "node").groupBy("id")
+    nodes = per_key(members, "node", F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1")
+    led = members.join(nodes, "node").groupBy("id")
     led = led.agg(F.min("leader").alias("leader"), F.collect_list("node").alias("nodes"))
     led = stage(led.join(texts.select("id", "room"), "id"))
 
     capacity = F.least(F.greatest(2 * F.sqrt(F.sum("room")), F.lit(cell_texts)), F.lit(_CELL_GROWTH * cell_texts))
-    families = stage(led.groupBy("leader").agg(F.ceil(F.sum("room") / capacity).alias("cells")))
+    families = per_key(led, "leader", F.ceil(F.sum("room") / capacity).alias("cells"))
     cell = F.xxhash64("leader", F.pmod(F.xxhash64("id"), F.col("cells"))).alias("cell")
     slots = led.join(families, "leader").select(F.explode("nodes").alias("node"), cell, "id")
     slots = stage(slots.groupBy("node", "cell").agg(F.collect_list("id").alias("ids")))

@@ -9,22 +9,25 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
+from hypothesis import settings as search_settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from gaitway.llm.anchors import anchored_runs
 from gaitway.llm.arrays import Ragged, mix, offsets_of, plain_bytes, shingle_hashes, text_bytes, word_hashes
 from gaitway.llm.components import components
 from gaitway.llm.edit_distance import edit_distance, within_edits
-from gaitway.llm.frames import whole_groups
+from gaitway.llm.frames import per_key, whole_groups
 from gaitway.llm.lines import simhash
 from gaitway.llm.staging import workspace
 from gaitway.llm.suffix_sort import PRIME, sort_suffixes
+from gaitway.session import settings
 from gaitway.sources.files import shared_folder
 from tests.comparison import assert_rows
 from tests.llm import brute_force
 
-repeatable = settings(derandomize=True, database=None, deadline=None, max_examples=150)
+repeatable = search_settings(derandomize=True, database=None, deadline=None, max_examples=150)
 
 
 @repeatable
@@ -94,8 +97,23 @@ def test_groups_are_never_cut_by_batches_or_slices():
     assert sum(len(set(part)) for part in parts) == 40
 
 
+def test_spark_splits_a_hot_key_that_is_joined_with_its_aggregate(spark, capsys):
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    rows = spark.range(100_000, numPartitions=8).withColumn("key", F.least("id", F.lit(20_000)))
+    with settings(spark, as_if_large):
+        joined = rows.join(per_key(rows, "key", F.count("*").alias("n")), "key")
+        assert joined.toArrow().num_rows == 100_000
+        joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("shape", ["path", "random", "star on its greatest node", "none"])
-def test_components(spark, shape):
+@pytest.mark.parametrize("links_at_once", [5, 1000])
+def test_components(spark, shape, links_at_once):
     rng = random.Random(5)
     links = {
         "path": [(node, node + 1) for node in range(100)],
@@ -105,7 +123,7 @@ def test_components(spark, shape):
     }[shape]
     roots = brute_force.least_connected({node for link in links for node in link}, links)
     table = pa.table({name: pa.array([link[end] for link in links], pa.int64()) for end, name in enumerate("ab")})
-    with workspace(spark, "components") as stage:
-        found = components(spark.createDataFrame(table), stage)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}), workspace(spark, "links") as stage:
+        found = components(spark.createDataFrame(table), stage, links_at_once)
         assert_rows(found, [(node, root) for node, root in roots.items() if node != root])
-    assert not list(Path(shared_folder(spark)).glob("components-*"))
+    assert not list(Path(shared_folder(spark)).glob("links-*"))
