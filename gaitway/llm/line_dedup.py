@@ -5,15 +5,18 @@ and lie within a Hamming radius are candidates; by the pigeonhole principle thes
 fewer bits than there are blocks. Candidates are linked if their edit similarity is high enough.
 
 A bucket is not expanded to all its pairs. Each form is first verified against one pivot, which connects a crowd of
-variants with as many checks as it has members. Only candidates that are still in different groups are joined after
-that, so the groups are those that verifying every candidate would give.
+variants with as many checks as it has members. If large groups still share buckets, each stray is verified against
+one envoy of the largest, for as long as that halves the pairs. Only candidates that remain in different groups are
+joined after that, so the groups are those that verifying every candidate would give.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +44,8 @@ from gaitway.llm.staging import Stage, stored, workspace
 
 # Keeps a similarity that equals the limit from falling short of it by rounding.
 _ROUNDING = 1e-9
+# Joining strays with their whole buckets is cheaper than an attempt with envoys up to this many pairs.
+_PAIRS_PER_MEMBER = 4
 
 
 @dataclass(frozen=True)
@@ -94,25 +99,43 @@ def _groups(forms: DataFrame, texts: DataFrame, likeness: Likeness, stage: Stage
     wordings = map_slices(texts.join(wanted, ROW_KEY).dropDuplicates(ROW_KEY), _wordings, "id long, wording binary")
     verified = partial(_verified, wordings=stage(wordings), likeness=likeness)
 
-    tried = pivots.dropna().select(F.least("id", "pivot").alias("id"), F.greatest("id", "pivot").alias("other"))
-    roots = components(verified(tried.distinct()), stage)
-    further = stage(verified(_open_pairs(members, roots, likeness, stage).join(tried, ["id", "other"], "left_anti")))
-    return roots if further.isEmpty() else components(roots.union(further), stage)
-
-
-def _open_pairs(members: DataFrame, roots: DataFrame, likeness: Likeness, stage: Stage) -> DataFrame:
-    """The candidates in different groups. One of each pair is outside its bucket's largest group."""
-    grouped = members.join(roots.toDF("id", "root"), "id", "left").withColumn("root", F.coalesce("root", "id"))
-    grouped = stage(grouped.select("bucket", "id", "size", "sketch", "root"))
-    sizes = grouped.groupBy("bucket", "root").count()
-    largest = F.max_by("root", F.struct("count", "root")).alias("largest")
-    mixed = per_key(sizes, "bucket", largest, F.count("*").alias("groups")).where("groups > 1")
-    strays = stage(grouped.join(mixed, "bucket").where("root != largest").select(grouped.columns))
+    roots = components(verified(_pairs(pivots.dropna(), "pivot")), stage)
+    affordable, work_before = _PAIRS_PER_MEMBER * members.count(), math.inf
+    for attempt in count():
+        grouped = members.join(roots.toDF("id", "root"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+        grouped = stage(grouped.select("bucket", "id", "size", "sketch", "root"))
+        strays = stage(_strays(grouped, attempt))
+        work = strays.agg(F.sum("members")).first()[0] or 0
+        by_envoys = affordable < work < work_before / 2
+        links = stage(verified(_open_pairs(strays, grouped, likeness, by_envoys)))
+        if not links.isEmpty():
+            roots = components(roots.union(links), stage)
+        if not by_envoys:
+            return roots
+        work_before = work
+
+
+def _strays(grouped: DataFrame, seed: int) -> DataFrame:
+    """Those outside their bucket's largest group, with a random ``envoy`` of it and the bucket's ``members``."""
+    envoy = F.min_by("id", F.xxhash64("id", "bucket", F.lit(seed))).alias("envoy")
+    groups = grouped.groupBy("bucket", "root").agg(F.count("*").alias("n"), envoy)
+    largest = F.max(F.struct("n", "root", "envoy")).alias("largest")
+    mixed = per_key(groups, "bucket", largest, F.sum("n").alias("members")).where("members > largest.n")
+    outside = grouped.join(mixed, "bucket").where("root != largest.root")
+    return outside.select(*grouped.columns, "members", "largest.envoy")
+
+
+def _open_pairs(strays: DataFrame, grouped: DataFrame, likeness: Likeness, envoys_only: bool) -> DataFrame:
+    """The candidates that are in different groups. At least one of any such pair is a stray."""
     others = grouped.toDF("bucket", "other", "other_size", "other_sketch", "other_root")
     close = F.bit_count(F.col("sketch").bitwiseXOR(F.col("other_sketch"))) <= likeness.radius
     alike_in_size = F.least("size", "other_size") + _ROUNDING >= likeness.similarity * F.greatest("size", "other_size")
-    pairs = strays.join(others, "bucket").where((F.col("root") != F.col("other_root")) & close & alike_in_size)
-    return pairs.select(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other")).distinct()
+    pairs = strays.join(others, "bucket").where("other = envoy" if envoys_only else "root != other_root")
+    return _pairs(pairs.where(close & alike_in_size), "other")
+
+
+def _pairs(rows: DataFrame, other: str) -> DataFrame:
+    return rows.select(F.least("id", other).alias("id"), F.greatest("id", other).alias("other")).distinct()
 
 
 def _verified(pairs: DataFrame, wordings: DataFrame, likeness: Likeness) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gaitway.llm import queries
+from gaitway.llm import line_dedup, queries
 from gaitway.llm.arrays import word_hashes
 from gaitway.llm.line_dedup import Likeness, dedup_lines
 from gaitway.llm.lines import normalise, simhash
@@ -78,6 +78,21 @@ def test_pivots_lose_no_link_in_crowded_buckets(spark, batch_rows):
     assert 100 < sum(removed for *_, removed in expected) < 150
 
 
+def test_a_crowd_that_pivots_do_not_connect_is_not_expanded_to_pairs(spark, monkeypatch):
+    checked, verify = [], line_dedup._verified
+
+    def counting(pairs, **others):
+        checked.append(pairs.count())
+        return verify(pairs, **others)
+
+    monkeypatch.setattr(line_dedup, "_verified", counting)
+    rows = [(n, edited(prose("crowd", 100), n % 100, mark=n)) for n in range(400)]
+    # Pivots are chosen within a batch, so batches of one row leave every line in a group of its own.
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        assert_rows(dedup_lines(documents(spark, rows)).where("n_removed = 0").select("doc_id"), [(0,)])
+    assert len(checked) > 2 and sum(checked) < 15 * len(rows)
+
+
 def test_most_lines_with_one_word_changed_are_found_and_no_others(spark):
     rows = [(n, f"{sentence(n, 60)}\n{edited(prose(n, 60), n % 60)}") for n in range(300)]
     kept = dict(dedup_lines(documents(spark, rows)).select("doc_id", "text").collect())
