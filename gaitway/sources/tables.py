@@ -47,8 +47,12 @@ def read_partitions(
 
 
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
-    """A table without rows. The limit tells the optimizer so, and it plans no tasks for it."""
-    return spark.createDataFrame([], schema).limit(0)
+    """A table without rows. The limit tells the optimizer so, and it plans no tasks for it.
+
+    ``createDataFrame`` would make its session, such as a micro-batch's private one, the whole process's active one.
+    """
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields)).limit(0)
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence[object]], schema: str) -> DataFrame:
