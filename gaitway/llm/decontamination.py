@@ -33,6 +33,7 @@ from gaitway.llm.frames import (
     whole_text,
 )
 from gaitway.llm.staging import stored, workspace
+from gaitway.sources.tables import empty_table
 
 _MATCH_SCHEMA = f"{ROW_KEY_SCHEMA}, doc_id long, item_id long, similarity double, first_word long"
 # Votes are counted in bytes. Items that are longer are indexed by all their windows of this size.
@@ -195,7 +196,7 @@ def _weights(passage: bytes, size: int) -> Counter:
 def _matches(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select(*row_key(), F.col("doc_id").cast("long"), whole_text())
-    found = spark.createDataFrame([], _MATCH_SCHEMA).limit(0)
+    found = empty_table(spark, _MATCH_SCHEMA)
     with workspace(spark, "decontamination") as stage:
         for items in _shards(benchmark, search.shard_size):
             shard = spark.sparkContext.broadcast(items)
