@@ -20,8 +20,8 @@ class Forest:
 
     shingle_words: int = 5
     threshold: float = 0.8
-    recall: float = 0.9999
-    trees: int = 32
+    recall: float = 0.999999
+    trees: int = 48
 
     def __post_init__(self) -> None:
         if self.recall_at(self.threshold, 1) < self.recall:
