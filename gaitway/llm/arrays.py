@@ -47,6 +47,11 @@ class Ragged:
         totals[filled] = np.add.reduceat(values, self.offsets[:-1][filled], dtype=dtype)
         return totals
 
+    def where(self, chosen: np.ndarray) -> Ragged:
+        """The same rows with only the chosen values."""
+        dropped = np.flatnonzero(~chosen)
+        return Ragged(self.values[chosen], self.offsets - np.searchsorted(dropped, self.offsets))
+
     def without_empty_rows(self) -> Ragged:
         return Ragged(self.values, self.offsets[run_starts(self.offsets)])
 

@@ -2,7 +2,8 @@
 
 Equal normalised lines are collapsed to one form. A form's SimHash is cut into blocks, and forms that share a block
 and lie within a Hamming radius are candidates; by the pigeonhole principle these include all forms that differ in
-fewer bits than there are blocks. Candidates are linked if their edit similarity is high enough.
+fewer bits than there are blocks. Each block ignores another stretch of the line, so forms that differ in one
+replaced word always share a block. Candidates are linked if their edit similarity is high enough.
 
 A bucket is not expanded to all its pairs. Each form is first verified against one pivot, which connects a crowd of
 variants with as many checks as it has members. If large groups still share buckets, each stray is verified against
@@ -39,7 +40,7 @@ from gaitway.llm.frames import (
     whole_text,
     with_computed,
 )
-from gaitway.llm.lines import normalise, simhash
+from gaitway.llm.lines import MAX_BLOCKS, fingerprints, normalise
 from gaitway.llm.staging import Stage, stored, workspace
 
 # Keeps a similarity that equals the limit from falling short of it by rounding.
@@ -62,6 +63,10 @@ class Likeness:
     block_bits: int = 24
     radius: int = 16
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.blocks <= MAX_BLOCKS or self.block_bits < 1 or self.blocks << self.block_bits >= 1 << 63:
+            raise ValueError(f"there must be 1 to {MAX_BLOCKS} blocks, whose number and bits fit into a long together")
+
 
 def dedup_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Every row with the duplicate lines cut from its ``text``, and with ``n_lines`` and ``n_removed``.
@@ -160,9 +165,9 @@ def _fingerprint(likeness: Likeness, batch: pa.RecordBatch) -> Columns:
     words = word_hashes(normalise(lines.values))
     filled = np.flatnonzero(words.lengths)
     words, owners = words.without_empty_rows(), lines.owner_of(filled)
-    features, block_bits = words.distinct(), likeness.blocks * likeness.block_bits
-    sketch, *rest = (simhash(features, seed) for seed in range(1 - block_bits // -64))
-    blocks = np.packbits(np.hstack(rest)[:, :block_bits], axis=1)
+    editable = words.lengths * (1 - likeness.similarity + _ROUNDING) >= 1
+    sketch, bits = fingerprints(words, likeness.blocks, likeness.block_bits, editable)
+    blocks = np.packbits(bits, axis=1)
     return (
         *batch.select(ROW_KEY).take(owners).columns,
         filled - lines.offsets[owners],

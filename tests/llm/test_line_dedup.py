@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from itertools import combinations
@@ -11,9 +12,9 @@ import pyarrow as pa
 import pytest
 
 from gaitway.llm import line_dedup, queries
-from gaitway.llm.arrays import word_hashes
+from gaitway.llm.arrays import Ragged, offsets_of, word_hashes
 from gaitway.llm.line_dedup import Likeness, dedup_lines
-from gaitway.llm.lines import normalise, simhash
+from gaitway.llm.lines import FEATURE_BITS, fingerprints, normalise, simhash
 from gaitway.session import settings
 from tests.comparison import assert_rows
 from tests.llm import brute_force
@@ -24,6 +25,18 @@ def form(line: str) -> tuple[str, ...]:
     return tuple(re.findall(r"[^\W_]+", re.sub("[0-9]", "0", line.lower())))
 
 
+def set_simhash(lines: list[tuple[str, ...]], seed: int, **options) -> np.ndarray:
+    hashes = word_hashes(normalise(pa.array([" ".join(words) for words in lines])))
+    sets = [np.unique(hashes.row(row) >> 64 - FEATURE_BITS) for row in range(len(lines))]
+    return simhash(Ragged(np.concatenate(sets), offsets_of([len(words) for words in sets])), seed, **options)
+
+
+def outside_gap(words: tuple[str, ...], block: int, blocks: int) -> tuple[str, ...]:
+    rounded = len(words) - len(words) % (1 if len(words) < 8 else 2 if len(words) < 16 else 4)
+    before, after = math.ceil(block * rounded / blocks), rounded - math.ceil((block + 1) * rounded / blocks)
+    return words if len(words) < 5 else words[:before] + words[len(words) - after :]
+
+
 def expected_rows(texts: dict[int, str], likeness: Likeness = Likeness()) -> list[tuple]:
     first = {}
     for doc_id in sorted(texts):
@@ -31,14 +44,14 @@ def expected_rows(texts: dict[int, str], likeness: Likeness = Likeness()) -> lis
             if form(line):
                 first.setdefault(form(line), (doc_id, place))
     forms = list(first)
-    features = word_hashes(normalise(pa.array([" ".join(words) for words in forms]))).distinct()
-    bits, buckets = np.hstack([simhash(features, seed) for seed in range(5)]), {}
-    for row, blocks in enumerate(bits[:, 64 : 64 + likeness.blocks * likeness.block_bits]):
-        for number, block in enumerate(blocks.reshape(likeness.blocks, -1)):
+    sketches, buckets = set_simhash(forms, 0), {}
+    for number in range(likeness.blocks):
+        voters = [outside_gap(words, number, likeness.blocks) for words in forms]
+        for row, block in enumerate(set_simhash(voters, number + 1, bits=likeness.block_bits, unbiased=True)):
             buckets.setdefault((number, block.tobytes()), []).append(row)
     links = []
     for a, b in {pair for rows in buckets.values() for pair in combinations(rows, 2)}:
-        if (bits[a, :64] != bits[b, :64]).sum() <= likeness.radius:
+        if (sketches[a] != sketches[b]).sum() <= likeness.radius:
             if 5 * brute_force.edit_distance(forms[a], forms[b]) <= max(len(forms[a]), len(forms[b])):
                 links.append((first[forms[a]], first[forms[b]]))
     staying, rows = set(brute_force.least_connected(first.values(), links).values()), []
@@ -93,11 +106,37 @@ def test_a_crowd_that_pivots_do_not_connect_is_not_expanded_to_pairs(spark, monk
     assert len(checked) > 2 and sum(checked) < 15 * len(rows)
 
 
-def test_most_lines_with_one_word_changed_are_found_and_no_others(spark):
-    rows = [(n, f"{sentence(n, 60)}\n{edited(prose(n, 60), n % 60)}") for n in range(300)]
+def all_share_a_block_with_the_first(*lines: str) -> bool:
+    hashes = word_hashes(normalise(pa.array(lines)))
+    blocks = fingerprints(hashes, 10, 24, np.ones(len(lines), bool))[1].reshape(-1, 10, 24)
+    return (blocks == blocks[0]).all(axis=2).any(axis=1).all()
+
+
+@pytest.mark.parametrize("length", [5, 9, 10, 11, 37, 700])
+def test_a_replaced_word_leaves_one_block_as_it_was(length):
+    words = random.Random(length).choices(prose("repeating", length), k=length)
+    assert all_share_a_block_with_the_first(" ".join(words), *(edited(words, place) for place in range(length)))
+
+
+@pytest.mark.parametrize("length", [9, 11, 18, 37, 700])
+def test_so_does_a_dropped_word_that_keeps_the_rounded_length(length):
+    words = random.Random(length).choices(prose("repeating", length), k=length)
+    shorter = (" ".join(words[:place] + words[place + 1 :]) for place in range(length))
+    assert all_share_a_block_with_the_first(" ".join(words), *shorter)
+
+
+def test_lines_of_any_length_with_one_word_changed_are_found_and_no_others(spark):
+    lines = [prose(n, (6, 8, 10, 20, 60)[n % 5]) for n in range(500)]
+    rows = [(n, f"{' '.join(words)}\n{edited(words, n // 5 % len(words))}") for n, words in enumerate(lines)]
     kept = dict(dedup_lines(documents(spark, rows)).select("doc_id", "text").collect())
-    assert all(kept[n] in (text, sentence(n, 60)) for n, text in rows)
-    assert sum(kept[n] != text for n, text in rows) > 0.85 * len(rows)
+    assert all(kept[n] in (text, " ".join(lines[n])) for n, text in rows)
+    assert sum(kept[n] != text for n, text in rows) > 0.97 * len(rows)
+
+
+@pytest.mark.parametrize("shape", [{"blocks": 0}, {"blocks": 64}, {"block_bits": 0}, {"block_bits": 60}])
+def test_blocks_that_do_not_fit_are_refused(shape):
+    with pytest.raises(ValueError, match="blocks"):
+        Likeness(**shape)
 
 
 def test_awkward_rows(spark):
