@@ -75,8 +75,14 @@ def loses_spelling(value: Column) -> Column:
 
 
 def as_text(value: Column, verbatim: Column) -> Column:
-    """A JSON string as it is, null as null, and any other value as compact JSON, from ``verbatim`` if need be."""
-    return F.when(loses_spelling(value), verbatim).otherwise(value.cast("string"))
+    """A JSON string as it is, null as null, and any other value as compact JSON, from ``verbatim`` if need be.
+
+    The parser behind ``verbatim`` gives large and small fractions an exponent that they were not sent with.
+    """
+    printed = value.cast("string")
+    gained_exponent = F.schema_of_variant(value).startswith("DECIMAL") & verbatim.contains("E")
+    spelled = F.when(gained_exponent, F.regexp_replace(F.to_json(value), r"^-?\d+$", "$0.0")).otherwise(verbatim)
+    return F.when(loses_spelling(value), spelled).otherwise(printed)
 
 
 def as_integer(value: Column, kind: str = "bigint") -> Column:

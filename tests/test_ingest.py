@@ -13,7 +13,8 @@ from gaitway.operators.transport_audits import decode_audit
 from gaitway.plans.ingest import queries
 from gaitway.plans.inputs import stored_windows, table
 from gaitway.schemas import ACTIVITY_COLUMNS, READING_COLUMNS
-from gaitway.sources.envelopes import read_envelopes
+from gaitway.session import settings
+from gaitway.sources.envelopes import read_envelopes, stream_envelopes
 from gaitway.sources.topics import FolderTopic
 from tests.builders import body, element, envelope_rows, frame, log_rows, reading, reading_json, window
 from tests.comparison import assert_rows, rows_of
@@ -155,6 +156,30 @@ def test_bodies_can_come_as_lines_of_text_and_a_resent_line_is_a_request_of_its_
     assert len({row.request_id for row in answers}) == 4
 
 
+@pytest.mark.parametrize("streaming", [False, True])
+def test_a_large_file_of_lines_is_shared_among_tasks_and_its_ids_stay_distinct(spark, tmp_path, streaming):
+    inbox, copy = tmp_path / "inbox", str(tmp_path / "copy")
+    inbox.mkdir()
+    (inbox / "requests.txt").write_bytes(f"{body([GOOD])}\r\n".encode() * 300 + b"\xff\r{")
+    small = {"spark.sql.files.maxPartitionBytes": "8192", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with settings(spark, small):
+        if streaming:
+            writer = stream_envelopes(spark, str(inbox), lines=True).writeStream.trigger(availableNow=True)
+            writer.start(copy, checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+        else:
+            read_envelopes(spark, str(inbox), lines=True).write.parquet(copy)
+    stored = spark.read.parquet(copy)
+    assert len(stored.inputFiles()) > 4
+    assert stored.select("request_id").distinct().count() == stored.count() == 301
+    assert stored.where(stored.body == body([GOOD])).count() == 300
+
+
+def test_a_numeric_id_keeps_its_digits(spark):
+    ids = [12345678.5, -12345678.0, 0.0005, 1.0, 2.5, 10**20]
+    posted = frame(spark, "envelopes", envelope_rows(*(body([GOOD], deviceId=number) for number in ids)))
+    assert_rows(envelopes.flatten_readings(posted).select("device_id"), [(str(number),) for number in ids])
+
+
 def test_a_faulty_positional_element_spoils_nothing_else(spark):
     def sent(values: object, timestamp: object = 5) -> dict:
         return {"name": "accelerometer", "timestamp": timestamp, "values": values}
