@@ -80,13 +80,15 @@ def test_bit_parallel_edit_distance_in_strips_of_any_height(first, second, strip
     assert within_edits(first, second, distance, strip) and not within_edits(first, second, distance - 1, strip)
 
 
-def test_simhash_is_a_majority_vote_at_any_length():
+@pytest.mark.parametrize("unbiased", [False, True])
+@pytest.mark.parametrize("width", [24, 64])
+def test_simhash_is_a_majority_vote_at_any_length(width, unbiased):
     lengths = [1, 2, 7, 255, 256, 1001]
     features = Ragged(np.arange(sum(lengths), dtype=np.uint64), offsets_of(lengths))
-    for row, found in enumerate(simhash(features, seed=3)):
+    for row, found in enumerate(simhash(features, 3, width, unbiased)):
         hashes = mix(features.row(row), 3).tolist()
-        votes = [[value >> (8 * byte + bit) & 1 for value in hashes] for bit in range(8) for byte in range(8)]
-        assert found.tolist() == [2 * sum(bits) + bits[0] > len(bits) for bits in votes]
+        votes = [[value >> 8 * byte + bit & 1 for value in hashes] for bit in range(width // 8) for byte in range(8)]
+        assert found.tolist() == [2 * sum(bits) + unbiased * bits[0] > len(bits) for bits in votes]
 
 
 def test_groups_are_never_cut_by_batches_or_slices():
