@@ -1,14 +1,13 @@
 """Fuzzy line deduplication: of every connected group of similar lines, only the first occurrence stays.
 
-Equal normalised lines are collapsed to one form. A form's SimHash is cut into blocks, and forms that share a block
-and lie within a Hamming radius are candidates; by the pigeonhole principle these include all forms that differ in
-fewer bits than there are blocks. Each block ignores another stretch of the line, so forms that differ in one
-replaced word always share a block. Candidates are linked if their edit similarity is high enough.
+Equal normalised lines are collapsed to one form. A form is put in a bucket for each of its rarest runs of words, and
+these are so many that two similar forms always share one, wherever their edits lie. Forms in a bucket are candidates
+unless their sketches prove that too many words differ. Candidates are linked if their edit similarity is high enough.
 
 A bucket is not expanded to all its pairs. Each form is first verified against one pivot, which connects a crowd of
 variants with as many checks as it has members. If large groups still share buckets, each stray is verified against
 one envoy of the largest, for as long as that halves the pairs. Only candidates that remain in different groups are
-joined after that, so the groups are those that verifying every candidate would give.
+joined after that, so the groups are those that comparing all lines with each other would give.
 """
 
 from __future__ import annotations
@@ -17,12 +16,14 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
+from itertools import chain, count, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaitway.llm.arrays import Ragged, offsets_of, run_starts, span_hashes, text_bytes, word_hashes
@@ -37,35 +38,45 @@ from gaitway.llm.frames import (
     map_slices,
     per_key,
     row_key,
+    slices,
     whole_text,
     with_computed,
 )
-from gaitway.llm.lines import MAX_BLOCKS, fingerprints, normalise
+from gaitway.llm.lines import SKETCH_LONGS, commonness_of, line_keys, normalise, sketches
 from gaitway.llm.staging import Stage, stored, workspace
 
 # Keeps a similarity that equals the limit from falling short of it by rounding.
 _ROUNDING = 1e-9
 # Joining strays with their whole buckets is cheaper than an attempt with envoys up to this many pairs.
 _PAIRS_PER_MEMBER = 4
+_PIVOT_TRIES = 64
+# The sample only tells which words are rare. It bears on the cost, never on the result.
+_SAMPLE_TEXTS, _SAMPLE_CHARACTERS = 2000, 4096
+# Keys are shuffled in packs. Their upper bits choose a part, which is small enough to be sorted in memory.
+_ENTRY = np.dtype([("key", np.uint32), ("id", np.int64)])
+_WORDS_PER_PART, _ENTRIES_AT_ONCE = 1 << 17, 1 << 20
+_SKETCH = [f"sketch_{number}" for number in range(SKETCH_LONGS)]
+_TRAITS = ["size", *_SKETCH]
+_TRAITS_SCHEMA = ", ".join(f"{name} long" for name in _TRAITS)
 
 
 @dataclass(frozen=True)
 class Likeness:
     """When two lines are alike.
 
-    ``similarity`` is one minus the edit distance in words, divided by the longer line's words. Lines are compared if
-    they agree in one of ``blocks`` blocks of ``block_bits`` SimHash bits, and in all but ``radius`` of 64 further
-    bits. Unrelated lines share a block once in ``2 ** block_bits``, so give billions of lines wider and more blocks.
+    ``similarity`` is one minus the edit distance in words, divided by the longer line's words.
     """
 
     similarity: float = 0.8
-    blocks: int = 10
-    block_bits: int = 24
-    radius: int = 16
 
     def __post_init__(self) -> None:
-        if not 1 <= self.blocks <= MAX_BLOCKS or self.block_bits < 1 or self.blocks << self.block_bits >= 1 << 63:
-            raise ValueError(f"there must be 1 to {MAX_BLOCKS} blocks, whose number and bits fit into a long together")
+        if not 0 < self.similarity <= 1:
+            raise ValueError("the similarity must be above 0 and at most 1")
+
+    @property
+    def share(self) -> float:
+        """The edits that are allowed per word of the longer line."""
+        return 1 - self.similarity + _ROUNDING
 
 
 def dedup_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -78,11 +89,8 @@ def dedup_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """
     texts = docs.select(*row_key(), whole_text())
     with workspace(docs.sparkSession, "line-dedup") as stage:
-        schema = f"{ROW_KEY_SCHEMA}, line int, digest long, size int, sketch long, blocks binary"
-        lines = map_slices(texts, partial(_fingerprint, likeness), schema)
-        first = F.min(F.struct(*ROW_KEY, "line")).alias("first")
-        forms = lines.groupBy("digest", "size", "sketch", "blocks").agg(first)
-        forms = stage(forms.withColumn("id", F.monotonically_increasing_id()))
+        lines = map_slices(texts, _digests, f"{ROW_KEY_SCHEMA}, line int, id long, size int")
+        forms = stage(lines.groupBy("id", "size").agg(F.min(F.struct(*ROW_KEY, "line")).alias("first")))
 
         roots = _groups(forms, texts, likeness, stage).toDF("id", "root")
         firsts = forms.join(roots, "id", "left").groupBy(F.coalesce("root", "id")).agg(F.min("first").alias("first"))
@@ -93,22 +101,24 @@ def dedup_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
 
 def _groups(forms: DataFrame, texts: DataFrame, likeness: Likeness, stage: Stage) -> DataFrame:
     """The connected components of the forms."""
-    schema = "bucket long, id long, size int, sketch long"
-    entries = map_slices(forms.select("id", "size", "sketch", "blocks"), partial(_entries, likeness), schema, "blocks")
-    in_order = entries.repartitionByRange("bucket", "id").sortWithinPartitions("bucket", "id")
-    members = stage(map_batches(in_order, partial(_pivots, likeness), f"{schema}, pivot long"))
-    pivots = stage(members.groupBy("id").agg(F.min("pivot").alias("pivot")))
-
-    wanted = forms.join(pivots, "id").select("id", "first.*").groupBy(ROW_KEY)
+    entries = _shared_buckets(texts, forms.agg(F.sum("size")).first()[0] or 0, likeness, stage)
+    wanted = forms.join(entries, "id", "left_semi").select("id", "first.*").groupBy(ROW_KEY)
     wanted = wanted.agg(F.collect_list(F.struct("id", "line")).alias("wanted"))
-    wordings = map_slices(texts.join(wanted, ROW_KEY).dropDuplicates(ROW_KEY), _wordings, "id long, wording binary")
-    verified = partial(_verified, wordings=stage(wordings), likeness=likeness)
+    sources = texts.join(wanted, ROW_KEY).dropDuplicates(ROW_KEY)
+    wordings = stage(map_slices(sources, _wordings, f"id long, wording binary, {_TRAITS_SCHEMA}"))
+    verified = partial(_verified, wordings=wordings.select("id", "wording"), likeness=likeness)
+
+    entries = entries.join(wordings, "id").select("bucket", "id", *_TRAITS)
+    in_order = entries.repartitionByRange("bucket", "id").sortWithinPartitions("bucket", "id")
+    schema = f"bucket long, id long, {_TRAITS_SCHEMA}, pivot long"
+    members = stage(map_batches(in_order, partial(_pivots, likeness), schema))
+    pivots = members.groupBy("id").agg(F.min("pivot").alias("pivot"))
 
     roots = components(verified(_pairs(pivots.dropna(), "pivot")), stage)
     affordable, work_before = _PAIRS_PER_MEMBER * members.count(), math.inf
     for attempt in count():
         grouped = members.join(roots.toDF("id", "root"), "id", "left").withColumn("root", F.coalesce("root", "id"))
-        grouped = stage(grouped.select("bucket", "id", "size", "sketch", "root"))
+        grouped = stage(grouped.select("bucket", "id", *_TRAITS, "root"))
         strays = stage(_strays(grouped, attempt))
         work = strays.agg(F.sum("members")).first()[0] or 0
         by_envoys = affordable < work < work_before / 2
@@ -120,6 +130,18 @@ def _groups(forms: DataFrame, texts: DataFrame, likeness: Likeness, stage: Stage
         work_before = work
 
 
+def _shared_buckets(texts: DataFrame, words: int, likeness: Likeness, stage: Stage) -> DataFrame:
+    """Which form (``id``) is in which ``bucket``. Most keys belong to one form alone, and never become a row."""
+    sample = texts.select(F.substring("text", 1, _SAMPLE_CHARACTERS)).take(_SAMPLE_TEXTS)
+    sample = word_hashes(normalise(pa.array([row[0] for row in sample], pa.string())))
+    commonness = texts.sparkSession.sparkContext.broadcast(commonness_of(sample.values))
+    pack = partial(_packs, likeness, commonness, words // _WORDS_PER_PART + 1)
+    packs = map_batches(texts, pack, "part long, entries binary").repartition("part").sortWithinPartitions("part")
+    entries = stage(map_batches(packs, _sieve, "bucket long, id long").distinct())
+    commonness.destroy()
+    return entries
+
+
 def _strays(grouped: DataFrame, seed: int) -> DataFrame:
     """Those outside their bucket's largest group, with a random ``envoy`` of it and the bucket's ``members``."""
     envoy = F.min_by("id", F.xxhash64("id", "bucket", F.lit(seed))).alias("envoy")
@@ -132,11 +154,19 @@ def _strays(grouped: DataFrame, seed: int) -> DataFrame:
 
 def _open_pairs(strays: DataFrame, grouped: DataFrame, likeness: Likeness, envoys_only: bool) -> DataFrame:
     """The candidates that are in different groups. At least one of any such pair is a stray."""
-    others = grouped.toDF("bucket", "other", "other_size", "other_sketch", "other_root")
-    close = F.bit_count(F.col("sketch").bitwiseXOR(F.col("other_sketch"))) <= likeness.radius
-    alike_in_size = F.least("size", "other_size") + _ROUNDING >= likeness.similarity * F.greatest("size", "other_size")
-    pairs = strays.join(others, "bucket").where("other = envoy" if envoys_only else "root != other_root")
-    return _pairs(pairs.where(close & alike_in_size), "other")
+
+    def matchable(ours: str, theirs: str) -> Column:
+        lacking = (F.col(ours + name).bitwiseAND(F.bitwise_not(theirs + name)) for name in _SKETCH)
+        return F.col(f"{ours}size") - sum(map(F.bit_count, lacking))
+
+    others = grouped.toDF("bucket", "other", *(f"other_{name}" for name in _TRAITS), "other_root")
+    longer = F.greatest("size", "other_size")
+    close = longer - F.least(matchable("", "other_"), matchable("other_", "")) <= likeness.share * longer
+    if envoys_only:
+        pairs = strays.withColumn("other", F.col("envoy")).join(others, ["bucket", "other"])
+    else:
+        pairs = strays.join(others, "bucket").where("root != other_root")
+    return _pairs(pairs.where(close), "other")
 
 
 def _pairs(rows: DataFrame, other: str) -> DataFrame:
@@ -146,8 +176,7 @@ def _pairs(rows: DataFrame, other: str) -> DataFrame:
 def _verified(pairs: DataFrame, wordings: DataFrame, likeness: Likeness) -> DataFrame:
     def verify(batch: pa.RecordBatch) -> Columns:
         firsts, seconds = (map(bytes.split, batch[name].to_pylist()) for name in ("wording", "other_wording"))
-        share = 1 - likeness.similarity + _ROUNDING
-        alike = [within_edits(a, b, share * max(len(a), len(b))) for a, b in zip(firsts, seconds)]
+        alike = [within_edits(a, b, likeness.share * max(len(a), len(b))) for a, b in zip(firsts, seconds)]
         return batch.select(["id", "other"]).filter(alike).columns
 
     loaded = pairs.join(wordings, "id").join(wordings.toDF("other", "other_wording"), "other")
@@ -159,59 +188,116 @@ def _split_lines(texts: pa.Array) -> Ragged:
     return Ragged(lists.flatten(), lists.offsets.to_numpy().astype(np.int64))
 
 
-def _fingerprint(likeness: Likeness, batch: pa.RecordBatch) -> Columns:
-    """For every line with words: its place, a digest of its words, their number, and its SimHash bits."""
+def _digest(words: Ragged) -> np.ndarray:
+    return span_hashes(words.values, words.offsets[:-1], words.offsets[1:]).view(np.int64)
+
+
+def _digests(batch: pa.RecordBatch) -> Columns:
+    """For every line with words: its place, a digest of its words, which is its form's id, and their number."""
     lines = _split_lines(batch["text"])
     words = word_hashes(normalise(lines.values))
     filled = np.flatnonzero(words.lengths)
     words, owners = words.without_empty_rows(), lines.owner_of(filled)
-    editable = words.lengths * (1 - likeness.similarity + _ROUNDING) >= 1
-    sketch, bits = fingerprints(words, likeness.blocks, likeness.block_bits, editable)
-    blocks = np.packbits(bits, axis=1)
-    return (
-        *batch.select(ROW_KEY).take(owners).columns,
-        filled - lines.offsets[owners],
-        span_hashes(words.values, words.offsets[:-1], words.offsets[1:]),
-        words.lengths,
-        np.packbits(sketch).view(np.uint64),
-        Ragged(blocks.ravel(), np.arange(len(blocks) + 1) * blocks.shape[1]).as_binary(),
-    )
-
-
-def _entries(likeness: Likeness, batch: pa.RecordBatch) -> Columns:
-    """Each form once per block, under a bucket made of the block's value and number."""
-    bits = np.unpackbits(text_bytes(batch["blocks"]).values.reshape(len(batch), -1), axis=1)
-    bits = bits[:, : likeness.blocks * likeness.block_bits].reshape(len(batch), likeness.blocks, -1)
-    buckets = bits @ (1 << np.arange(likeness.block_bits)) * likeness.blocks + np.arange(likeness.blocks)
-    return buckets.ravel(), *(np.repeat(batch[name].to_numpy(), likeness.blocks) for name in ("id", "size", "sketch"))
+    return *batch.select(ROW_KEY).take(owners).columns, filled - lines.offsets[owners], _digest(words), words.lengths
+
+
+def _packs(likeness: Likeness, commonness: Broadcast, parts: int, batches: Batches) -> Iterator[Columns]:
+    """The keys and ids of the forms that are long enough to be like another, packed by part."""
+    waiting, size = [], 0
+    for batch in slices(batches):
+        words = word_hashes(normalise(_split_lines(batch["text"]).values)).without_empty_rows()
+        ids, chosen = _digest(words), np.zeros(len(words), bool)
+        chosen[np.unique(ids, return_index=True)[1]] = True
+        chosen &= (words.lengths + 1) * likeness.share >= 1
+        keys = line_keys(words, likeness.share, commonness.value)
+        waiting.append((keys.values[np.repeat(chosen, keys.lengths)], np.repeat(ids, keys.lengths * chosen)))
+        size += len(keys.values)
+        if size >= _ENTRIES_AT_ONCE:
+            yield _packed(waiting, parts)
+            waiting, size = [], 0
+    if waiting:
+        yield _packed(waiting, parts)
+
+
+def _packed(found: list[tuple[np.ndarray, np.ndarray]], parts: int) -> Columns:
+    keys, ids = map(np.concatenate, zip(*found))
+    part = ((keys >> 32) * parts >> 32).astype(np.min_scalar_type(parts))
+    order, entries = np.argsort(part, kind="stable"), np.empty(len(keys), _ENTRY)
+    entries["key"], entries["id"], part = keys.astype(np.uint32)[order], ids[order], part[order]
+    starts = run_starts(part)
+    return part[starts], Ragged(entries.view(np.uint8), np.append(starts, len(part)) * _ENTRY.itemsize).as_binary()
+
+
+def _unpacked(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
+    for batch in slices(batches, "entries"):
+        parts = batch["part"].to_numpy()
+        for start, end in pairwise([*run_starts(parts), len(batch)]):
+            yield parts[start], text_bytes(batch["entries"][start:end]).values.view(_ENTRY)
+
+
+def _sieve(batches: Batches, at_once: int = _ENTRIES_AT_ONCE) -> Iterator[Columns]:
+    """The buckets and ids in sorted packs, without lone keys. A part that a crowd overfills is passed on whole."""
+    for part, pieces in groupby(_unpacked(batches), itemgetter(0)):
+        pieces, waiting, size = map(itemgetter(1), pieces), [], 0
+        while size <= at_once and (piece := next(pieces, None)) is not None:
+            waiting.append(piece)
+            size += len(piece)
+        if size <= at_once:
+            yield _shared(np.concatenate(waiting))
+        else:
+            for piece in chain(waiting, pieces):
+                yield part << 32 | piece["key"].astype(np.int64), piece["id"].copy()
+
+
+def _shared(entries: np.ndarray) -> Columns:
+    """The buckets of several forms. Each is named by the sum of its ids, so those with the same members are one."""
+    ranks = np.sort(entries["key"].astype(np.int64) << 32 | np.arange(len(entries)))
+    uses = np.diff(run_starts(ranks >> 32), append=len(ranks))
+    entries = entries[ranks[np.repeat(uses > 1, uses)].astype(np.uint32)]
+    entries = entries[np.lexsort((entries["id"], entries["key"]))]
+    entries = entries[run_starts(entries["key"], entries["id"])]
+    buckets = Ragged(entries["id"], np.append(run_starts(entries["key"]), len(entries)))
+    shared = np.repeat(buckets.lengths > 1, buckets.lengths)
+    return np.repeat(buckets.sums(buckets.values, np.int64), buckets.lengths)[shared], buckets.values[shared]
 
 
 def _pivots(likeness: Likeness, batches: Batches) -> Iterator[Columns]:
     """The sorted entries that have a candidate in their bucket, with the first such candidate as their pivot.
 
-    The buckets at the edges of a batch may go on in another, so their entries stay even without a pivot.
+    The buckets at the edges of a batch may go on in another, so their entries stay even without a pivot. So do
+    entries that found none among the first of a large bucket. The join of strays finds their candidates.
     """
     for batch in filter(len, batches):
-        buckets, ids, sizes, sketches = (column.to_numpy() for column in batch.columns)
+        buckets, ids, sizes, *longs = (column.to_numpy() for column in batch.columns)
+        bits = np.stack(longs).view(np.uint64)
         bounds = np.append(run_starts(buckets), len(batch))
         starts, ends = (np.repeat(side, np.diff(bounds)) for side in (bounds[:-1], bounds[1:]))
         pivots, rows = np.full(len(batch), -1), np.flatnonzero(ends - starts > 1)
         others = starts[rows]
-        while len(rows):
-            close = np.bitwise_count((sketches[rows] ^ sketches[others]).view(np.uint64)) <= likeness.radius
-            smaller, larger = np.minimum(sizes[rows], sizes[others]), np.maximum(sizes[rows], sizes[others])
-            close &= (smaller + _ROUNDING >= likeness.similarity * larger) & (rows != others)
+        for _ in range(_PIVOT_TRIES):
+            if not len(rows):
+                break
+            ours, theirs = bits[:, rows], bits[:, others]
+            matchable = np.minimum(
+                sizes[rows] - np.bitwise_count(ours & ~theirs).sum(axis=0, dtype=np.int64),
+                sizes[others] - np.bitwise_count(theirs & ~ours).sum(axis=0, dtype=np.int64),
+            )
+            longer = np.maximum(sizes[rows], sizes[others])
+            close = (longer - matchable <= likeness.share * longer) & (rows != others)
             pivots[rows[close]] = others[close]
             going_on = ~close & (others + 1 < ends[rows])
             rows, others = rows[going_on], others[going_on] + 1
         stay = (pivots >= 0) | (starts == 0) | (ends == len(batch))
+        stay[rows] = True
         yield *batch.filter(stay).columns, pa.array(ids[pivots[stay]], mask=pivots[stay] < 0)
 
 
 def _wordings(batch: pa.RecordBatch) -> Columns:
     lines, wanted = _split_lines(batch["text"]), batch["wanted"].flatten()
     places = lines.offsets[pc.list_parent_indices(batch["wanted"]).to_numpy()] + wanted.field("line").to_numpy()
-    return wanted.field("id"), normalise(lines.values.take(places)).as_binary()
+    plain = normalise(lines.values.take(places))
+    words = word_hashes(plain)
+    return wanted.field("id"), plain.as_binary(), words.lengths, *sketches(words).T.copy()
 
 
 def _cut_lines(batch: pa.RecordBatch) -> Columns:

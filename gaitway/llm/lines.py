@@ -1,17 +1,15 @@
-"""Lines as fuzzy deduplication sees them: normalised words and their SimHash."""
+"""Lines as fuzzy deduplication sees them: normalised words, keys that similar lines must share, and sketches."""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
 
-from gaitway.llm.arrays import Ragged, mix, offsets_of, plain_bytes, ranges, run_starts
+from gaitway.llm.arrays import Ragged, offsets_of, plain_bytes, window_hashes
 
 _DIGITS_TO_ZERO = bytes.maketrans(b"123456789", b"0" * 9)
-_LANE_LIMIT, _LOW_BITS = 255, 0x0101010101010101
-# A word is sorted as one number that holds its line, its hash, and the numbers of two blocks.
-FEATURE_BITS, _NUMBER_BITS = 28, 6
-MAX_BLOCKS = (1 << _NUMBER_BITS) - 1
+_RUN_WORDS, _SLOT_BITS = 3, 20
+SKETCH_LONGS = 8
 
 
 def normalise(lines: pa.Array) -> Ragged:
@@ -20,54 +18,43 @@ def normalise(lines: pa.Array) -> Ragged:
     return Ragged(np.frombuffer(plain.values.tobytes().translate(_DIGITS_TO_ZERO), np.uint8), plain.offsets)
 
 
-def simhash(features: Ragged, seed: int, bits: int = 64, unbiased: bool = False) -> np.ndarray:
-    """Up to 64 bits per row, as booleans, each that of the majority of the row's features. No row may be empty.
-
-    A tie gives false. With ``unbiased`` the first feature decides it, which spreads short rows evenly over buckets
-    but lets a change of that feature flip more bits.
-    """
-    hashes, shifts = mix(features.values, seed), np.arange(-(-bits // 8), dtype=np.uint64)
-    # Eight votes are added at once in the bytes of a word, in parts short enough for no byte to overflow.
-    parts = -(-features.lengths // _LANE_LIMIT)
-    starts = np.repeat(features.offsets[:-1], parts) + _LANE_LIMIT * ranges(np.zeros_like(parts), parts)
-    lanes = np.column_stack([np.add.reduceat(hashes >> bit & _LOW_BITS, starts) for bit in shifts])
-    votes = lanes.view(np.uint8).astype(np.int32)
-    if len(votes) > len(features):
-        votes = np.add.reduceat(votes, offsets_of(parts)[:-1], axis=0)
-    votes *= 2
-    if unbiased:
-        votes += (hashes[features.offsets[:-1], None] >> shifts & _LOW_BITS).view(np.uint8)
-    return (votes > features.lengths[:, None].astype(np.int32))[:, :bits]
+def commonness_of(words: np.ndarray) -> np.ndarray:
+    """Two tables of fixed size with the logarithm of how often each word, and each repeated run of words, occurs."""
+    runs, uses = np.unique(window_hashes(words, _RUN_WORDS), return_counts=True)
+    size = 1 << _SLOT_BITS
+    counts = np.stack([np.bincount(_slots(words), minlength=size), np.bincount(_slots(runs), uses - 1, size)])
+    return (2 * np.log2(1 + counts)).astype(np.uint8)
 
 
-def fingerprints(words: Ragged, blocks: int, block_bits: int, editable: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two SimHashes of each line's distinct words: a sketch of 64 bits, and ``blocks`` blocks side by side.
+def line_keys(words: Ragged, share: float, commonness: np.ndarray) -> Ragged:
+    """Hashes of each line's rarest runs of words. Lines share one if their edits are at most ``share`` of the longer.
 
-    In a short line every word tips many votes. So each block of an ``editable`` line has a gap whose words abstain,
-    and the gaps cover the line: a replaced word leaves at least one block as it was. The numbers of words before
-    and after a gap depend only on the line's ``rounded_length``, so the same holds for an added or dropped word
-    unless it changes that length.
+    Runs may overhang a line's ends. An edit spoils at most ``width`` of them, so a line has at most ``width * share``
+    runs per word that a similar line lacks. With one more than that, its keys include the rarest run that both have.
+    This holds for any ``commonness`` that is the same for all lines; a good one keeps unrelated lines apart.
     """
-    features, first, last = _abstentions(words, blocks, editable & (words.lengths > 1) & (blocks > 1))
-    voters = (features.where((block < first) | (block > last)) for block in range(blocks))
-    bits = [simhash(some, seed, block_bits, unbiased=True) for seed, some in enumerate(voters, 1)]
-    return simhash(features, 0), np.hstack(bits)
-
-
-def rounded_length(lengths: np.ndarray) -> np.ndarray:
-    """Lengths rounded down to a multiple of four, or else two, where that takes off less than a fifth."""
-    return lengths - lengths % np.select([lengths >= 16, lengths >= 8], [4, 2], 1)
-
-
-def _abstentions(words: Ragged, blocks: int, gapped: np.ndarray) -> tuple[Ragged, np.ndarray, np.ndarray]:
-    """Each line's words once, with the first and last block whose gap holds all their occurrences."""
-    lines, rounded = words.owners, rounded_length(words.lengths)
-    places, length = np.arange(len(lines)) - words.offsets[lines], rounded[lines]
-    first = np.where(gapped[lines], np.maximum(places - (words.lengths - rounded)[lines], 0) * blocks // length, blocks)
-    last = np.minimum(places * blocks // length, blocks - 1)
-    keys = lines.view(np.uint64) << FEATURE_BITS | words.values >> 64 - FEATURE_BITS
-    entries = np.sort(keys << 2 * _NUMBER_BITS | (first << _NUMBER_BITS | last).view(np.uint64))
-    bounds = np.append(run_starts(entries >> 2 * _NUMBER_BITS), len(entries))
-    earliest, latest = entries[bounds[:-1]], entries[bounds[1:] - 1]
-    features = Ragged(earliest >> 2 * _NUMBER_BITS & (1 << FEATURE_BITS) - 1, np.searchsorted(bounds, words.offsets))
-    return features, (latest >> _NUMBER_BITS).astype(np.uint8) & MAX_BLOCKS, earliest.astype(np.uint8) & MAX_BLOCKS
+    width = max(min(_RUN_WORDS, int(1 / share)), 1)
+    places = np.arange(len(words.values)) + (words.owners + 1) * (width - 1)
+    padded = np.zeros(len(places) + (len(words) + 1) * (width - 1), np.uint64)
+    (of_word, of_run), most = commonness, commonness[0].max()
+    scores = np.full(len(padded), most, np.uint64)
+    padded[places], scores[places] = words.values, of_word[_slots(words.values)]
+    runs = Ragged(window_hashes(padded, width), offsets_of(words.lengths + width - 1))
+    score = sum(scores[at : at + len(runs.values)] for at in range(width))
+    # Set phrases are far more common than their words suggest, and so are the outermost runs, which hold one word.
+    score += of_run[_slots(runs.values)] * np.uint64(most // 2)
+    score[np.append(runs.offsets[:-1], runs.offsets[1:] - 1)] += most
+    ranks = runs.owners.view(np.uint64) << 32 | score << 20 | runs.values >> 44
+    spoiled = np.minimum((width * share * words.lengths).astype(np.int64), runs.lengths - 1)
+    return runs.where(ranks <= np.repeat(np.sort(ranks)[runs.offsets[:-1] + spoiled], runs.lengths))
+
+
+def sketches(words: Ragged) -> np.ndarray:
+    """A row of longs per line, in which each word sets one bit. A bit that another line lacks is a word it lacks."""
+    bits = np.zeros((len(words), 64 * SKETCH_LONGS), bool)
+    bits[words.owners, _slots(words.values) % bits.shape[1]] = True
+    return np.packbits(bits, axis=1).view(np.uint64)
+
+
+def _slots(words: np.ndarray) -> np.ndarray:
+    return (words >> 64 - _SLOT_BITS).view(np.int64)

@@ -15,11 +15,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gaitway.llm.anchors import anchored_runs
-from gaitway.llm.arrays import Ragged, mix, offsets_of, plain_bytes, shingle_hashes, text_bytes, word_hashes
+from gaitway.llm.arrays import Ragged, offsets_of, plain_bytes, shingle_hashes, text_bytes, word_hashes
 from gaitway.llm.components import components
 from gaitway.llm.edit_distance import edit_distance, within_edits
 from gaitway.llm.frames import per_key, whole_groups
-from gaitway.llm.lines import simhash
+from gaitway.llm.lines import sketches
 from gaitway.llm.staging import workspace
 from gaitway.llm.suffix_sort import PRIME, sort_suffixes
 from gaitway.session import settings
@@ -80,15 +80,12 @@ def test_bit_parallel_edit_distance_in_strips_of_any_height(first, second, strip
     assert within_edits(first, second, distance, strip) and not within_edits(first, second, distance - 1, strip)
 
 
-@pytest.mark.parametrize("unbiased", [False, True])
-@pytest.mark.parametrize("width", [24, 64])
-def test_simhash_is_a_majority_vote_at_any_length(width, unbiased):
-    lengths = [1, 2, 7, 255, 256, 1001]
-    features = Ragged(np.arange(sum(lengths), dtype=np.uint64), offsets_of(lengths))
-    for row, found in enumerate(simhash(features, 3, width, unbiased)):
-        hashes = mix(features.row(row), 3).tolist()
-        votes = [[value >> 8 * byte + bit & 1 for value in hashes] for bit in range(width // 8) for byte in range(8)]
-        assert found.tolist() == [2 * sum(bits) + unbiased * bits[0] > len(bits) for bits in votes]
+def test_a_sketch_has_the_bits_of_its_words_at_any_length():
+    lengths = [1, 2, 255, 256, 1000]
+    words = Ragged(np.random.default_rng(0).integers(0, 1 << 64, sum(lengths), np.uint64), offsets_of(lengths))
+    alone = sketches(Ragged(words.values, np.arange(sum(lengths) + 1)))
+    assert (np.bitwise_count(alone).sum(axis=1) == 1).all()
+    assert (sketches(words) == np.bitwise_or.reduceat(alone, words.offsets[:-1])).all()
 
 
 def test_groups_are_never_cut_by_batches_or_slices():

@@ -1,20 +1,20 @@
-"""Fuzzy line deduplication, by hand and against verifying every candidate pair."""
+"""Fuzzy line deduplication, by hand and against comparing all lines with each other."""
 
 from __future__ import annotations
 
-import math
 import random
 import re
+from collections import Counter
+from functools import partial
 from itertools import combinations
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
 from gaitway.llm import line_dedup, queries
-from gaitway.llm.arrays import Ragged, offsets_of, word_hashes
+from gaitway.llm.arrays import word_hashes
 from gaitway.llm.line_dedup import Likeness, dedup_lines
-from gaitway.llm.lines import FEATURE_BITS, fingerprints, normalise, simhash
+from gaitway.llm.lines import commonness_of, line_keys, normalise
 from gaitway.session import settings
 from tests.comparison import assert_rows
 from tests.llm import brute_force
@@ -25,16 +25,13 @@ def form(line: str) -> tuple[str, ...]:
     return tuple(re.findall(r"[^\W_]+", re.sub("[0-9]", "0", line.lower())))
 
 
-def set_simhash(lines: list[tuple[str, ...]], seed: int, **options) -> np.ndarray:
-    hashes = word_hashes(normalise(pa.array([" ".join(words) for words in lines])))
-    sets = [np.unique(hashes.row(row) >> 64 - FEATURE_BITS) for row in range(len(lines))]
-    return simhash(Ragged(np.concatenate(sets), offsets_of([len(words) for words in sets])), seed, **options)
-
-
-def outside_gap(words: tuple[str, ...], block: int, blocks: int) -> tuple[str, ...]:
-    rounded = len(words) - len(words) % (1 if len(words) < 8 else 2 if len(words) < 16 else 4)
-    before, after = math.ceil(block * rounded / blocks), rounded - math.ceil((block + 1) * rounded / blocks)
-    return words if len(words) < 5 else words[:before] + words[len(words) - after :]
+def with_edits(words: list[str], edits: int, rng: random.Random) -> str:
+    """The words as a text, after some were replaced, added or dropped."""
+    words = list(words)
+    for _ in range(edits):
+        place, (dropped, added) = rng.randrange(len(words)), rng.choice([(1, 1), (0, 1), (1, 0)])
+        words[place : place + dropped] = prose(rng.random(), added)
+    return " ".join(words)
 
 
 def expected_rows(texts: dict[int, str], likeness: Likeness = Likeness()) -> list[tuple]:
@@ -43,17 +40,14 @@ def expected_rows(texts: dict[int, str], likeness: Likeness = Likeness()) -> lis
         for place, line in enumerate(texts[doc_id].split("\n")):
             if form(line):
                 first.setdefault(form(line), (doc_id, place))
-    forms = list(first)
-    sketches, buckets = set_simhash(forms, 0), {}
-    for number in range(likeness.blocks):
-        voters = [outside_gap(words, number, likeness.blocks) for words in forms]
-        for row, block in enumerate(set_simhash(voters, number + 1, bits=likeness.block_bits, unbiased=True)):
-            buckets.setdefault((number, block.tobytes()), []).append(row)
-    links = []
-    for a, b in {pair for rows in buckets.values() for pair in combinations(rows, 2)}:
-        if (sketches[a] != sketches[b]).sum() <= likeness.radius:
-            if 5 * brute_force.edit_distance(forms[a], forms[b]) <= max(len(forms[a]), len(forms[b])):
-                links.append((first[forms[a]], first[forms[b]]))
+    bags = {words: {(word, n) for word, uses in Counter(words).items() for n in range(uses)} for words in first}
+    links, percent = [], round(100 * (1 - likeness.similarity))
+    for (a, ours), (b, theirs) in combinations(bags.items(), 2):
+        longer = max(len(a), len(b))
+        limit = longer * percent // 100
+        # Every word of the longer line that the other lacks takes an edit.
+        if longer - len(ours & theirs) <= limit and brute_force.edit_distance(a, b) <= limit:
+            links.append((first[a], first[b]))
     staying, rows = set(brute_force.least_connected(first.values(), links).values()), []
     for doc_id, text in texts.items():
         lines = text.split("\n")
@@ -80,7 +74,7 @@ def test_the_first_of_similar_lines_stays(spark):
 
 @pytest.mark.parametrize("batch_rows", [10_000, 7])
 def test_pivots_lose_no_link_in_crowded_buckets(spark, batch_rows):
-    rng, base, likeness = random.Random(3), prose("base", 15), Likeness(blocks=4, block_bits=6, radius=24)
+    rng, base, likeness = random.Random(3), prose("base", 15), Likeness()
     lines = [edited(base, *rng.sample(range(15), rng.randint(1, 5)), mark=n % 2) for n in range(150)]
     lines += [" ".join(rng.sample(base, 15)) for _ in range(20)]
     texts = dict(enumerate(rng.sample(lines, len(lines))))
@@ -106,23 +100,23 @@ def test_a_crowd_that_pivots_do_not_connect_is_not_expanded_to_pairs(spark, monk
     assert len(checked) > 2 and sum(checked) < 15 * len(rows)
 
 
-def all_share_a_block_with_the_first(*lines: str) -> bool:
+def all_share_a_key_with_the_first(*lines: str) -> bool:
     hashes = word_hashes(normalise(pa.array(lines)))
-    blocks = fingerprints(hashes, 10, 24, np.ones(len(lines), bool))[1].reshape(-1, 10, 24)
-    return (blocks == blocks[0]).all(axis=2).any(axis=1).all()
+    keys = line_keys(hashes, Likeness().share, commonness_of(hashes.values))
+    return all(set(keys.row(0)) & set(keys.row(row)) for row in range(len(lines)))
 
 
 @pytest.mark.parametrize("length", [5, 9, 10, 11, 37, 700])
-def test_a_replaced_word_leaves_one_block_as_it_was(length):
+def test_a_replaced_word_leaves_one_key_as_it_was(length):
     words = random.Random(length).choices(prose("repeating", length), k=length)
-    assert all_share_a_block_with_the_first(" ".join(words), *(edited(words, place) for place in range(length)))
+    assert all_share_a_key_with_the_first(" ".join(words), *(edited(words, place) for place in range(length)))
 
 
-@pytest.mark.parametrize("length", [9, 11, 18, 37, 700])
-def test_so_does_a_dropped_word_that_keeps_the_rounded_length(length):
+@pytest.mark.parametrize("length", [5, 9, 10, 11, 18, 20, 37, 700])
+def test_so_does_a_dropped_word(length):
     words = random.Random(length).choices(prose("repeating", length), k=length)
     shorter = (" ".join(words[:place] + words[place + 1 :]) for place in range(length))
-    assert all_share_a_block_with_the_first(" ".join(words), *shorter)
+    assert all_share_a_key_with_the_first(" ".join(words), *shorter)
 
 
 def test_lines_of_any_length_with_one_word_changed_are_found_and_no_others(spark):
@@ -130,13 +124,34 @@ def test_lines_of_any_length_with_one_word_changed_are_found_and_no_others(spark
     rows = [(n, f"{' '.join(words)}\n{edited(words, n // 5 % len(words))}") for n, words in enumerate(lines)]
     kept = dict(dedup_lines(documents(spark, rows)).select("doc_id", "text").collect())
     assert all(kept[n] in (text, " ".join(lines[n])) for n, text in rows)
-    assert sum(kept[n] != text for n, text in rows) > 0.97 * len(rows)
-
-
-@pytest.mark.parametrize("shape", [{"blocks": 0}, {"blocks": 64}, {"block_bits": 0}, {"block_bits": 60}])
-def test_blocks_that_do_not_fit_are_refused(shape):
-    with pytest.raises(ValueError, match="blocks"):
-        Likeness(**shape)
+    assert all(kept[n] != text for n, text in rows)
+
+
+@pytest.mark.parametrize("similarity", [0.8, 0.6])
+def test_lines_with_several_edits_are_found_up_to_the_limit(spark, similarity):
+    rng, texts = random.Random(5), {}
+    for n in range(300):
+        words = prose(n, 4 + n % 60)
+        spread = edited(words, *range(4, len(words), 5))
+        mixed = with_edits(words, round(len(words) * (1 - similarity)) + n % 2, rng)
+        texts[n] = f"{' '.join(words)}\n{spread}\n{mixed}"
+    result = dedup_lines(documents(spark, texts.items()), Likeness(similarity))
+    assert_rows(result.select("doc_id", "text", "n_lines", "n_removed"), expected_rows(texts, Likeness(similarity)))
+
+
+def test_overfull_parts_and_missing_pivots_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_WORDS_PER_PART", 100)
+    monkeypatch.setattr(line_dedup, "_sieve", partial(line_dedup._sieve, at_once=60))
+    lines = [prose("shared", 18) + prose(n, 12) for n in range(150)]
+    texts = {n: f"{' '.join(words)}\n{edited(words, *range(18, 30, 2))}" for n, words in enumerate(lines)}
+    result = dedup_lines(documents(spark, texts.items()))
+    assert_rows(result.select("doc_id", "text", "n_lines", "n_removed"), expected_rows(texts))
+
+
+@pytest.mark.parametrize("similarity", [-1, 0, 1.1])
+def test_similarities_out_of_range_are_refused(similarity):
+    with pytest.raises(ValueError, match="similarity"):
+        Likeness(similarity)
 
 
 def test_awkward_rows(spark):
