@@ -1,8 +1,8 @@
-"""Finding benchmark items in documents, by SimHash fingerprints of item-sized windows.
+"""Finding benchmark items in documents: whole, edited, or as verbatim excerpts.
 
-Items are put in size classes, so that a window is at least four fifths of its item. Every window of every document
-is fingerprinted at each class's size, and looked up in a multi-index of the items' fingerprints that finds all
-those within a Hamming radius. The passage at such a place is then compared exactly with the whole item.
+Every word shingle of every document is looked up in an index of the items' shingles. The weight of the hits in a
+passage bounds its similarity to an item, and every passage that the bound leaves open is compared exactly. Excerpts
+are looked up by their first words and compared word by word. Neither search can miss a match.
 
 The benchmark is broadcast in shards of bounded size, each of which costs one scan. Documents are not shuffled.
 """
@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaitway.llm.arrays import Ragged, offsets_of, plain_bytes, ranges, span_hashes, word_spans
+from gaitway.llm.arrays import Ragged, offsets_of, plain_bytes, ranges, run_starts, span_hashes, word_spans
 from gaitway.llm.frames import (
     ROW_KEY,
     ROW_KEY_SCHEMA,
@@ -36,29 +36,33 @@ from gaitway.llm.staging import stored, workspace
 from gaitway.sources.tables import empty_table
 
 _MATCH_SCHEMA = f"{ROW_KEY_SCHEMA}, doc_id long, item_id long, similarity double, first_word long"
-# Votes are counted in bytes. Items that are longer are indexed by all their windows of this size.
-_LONGEST_WINDOW = 255
-_BLOCKS, _BLOCK_VALUES = 4, 1 << 16
-_WINDOWS_AT_ONCE = 1 << 13
+_SLOT_BITS = 22
 
 
 @dataclass(frozen=True)
 class Search:
-    """What counts as a match, and how much benchmark text (in characters) is broadcast at a time."""
+    """What counts as a match, and how much benchmark text (in characters) is broadcast at a time.
+
+    An excerpt is any run of ``run_words`` words of an item, or a whole line of it with at least ``line_words``.
+    Shorter pieces are too likely to occur by chance.
+    """
 
-    radius: int = 7
     shingle_words: int = 3
     min_similarity: float = 0.5
+    run_words: int = 13
+    line_words: int = 8
     shard_size: int = 2 << 20
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """One row per document and item found in it: ``doc_id``, ``item_id``, ``similarity`` and ``first_word``.
 
+    An item is found if a passage of its length is similar enough, or if the document holds an excerpt of it.
     Case and punctuation are ignored. ``similarity`` is the weighted Jaccard similarity of the word shingles of the
-    item and of the best passage, which starts at ``first_word`` (the earliest, on a tie); a shingle weighs as much
-    as it is long. Texts and items that are null or have no words match nothing, and an item shorter than a shingle
-    must occur whole. Null ids are values, repeated rows count once, and other columns are ignored.
+    whole item and of the best passage, which starts at ``first_word`` (the earliest, on a tie); a shingle weighs as
+    much as it is long. An excerpt's passage is where the whole item would lie, and its similarity may be low. Texts
+    and items that are null or have no words match nothing, and an item shorter than a shingle must occur whole. Null
+    ids are values, repeated rows count once, and other columns are ignored.
     """
     return _matches(docs, benchmark, search).drop(*ROW_KEY)
 
@@ -80,50 +84,19 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Se
     return rows_by_key(docs, _matches(docs, benchmark, search), "left_anti")
 
 
-def window_size(item_words: int) -> int:
-    """The size class of an item: the largest step of a ladder, rising by quarters, that it can fill."""
-    size = 1
-    while (larger := max(size + 1, size * 5 // 4)) <= min(item_words, _LONGEST_WINDOW):
-        size = larger
-    return size
-
-
-def running_votes(words: np.ndarray) -> np.ndarray:
-    """Prefix sums of the bits of word hashes, in 64 one-byte lanes. Carries cancel when two rows are subtracted."""
-    votes = np.zeros((len(words) + 1, 8), np.uint64)
-    np.cumsum(np.unpackbits(words.view(np.uint8)).view(np.uint64).reshape(-1, 8), axis=0, out=votes[1:])
-    return votes
-
+class HashIndex:
+    """Finds all stored hashes that equal a query. A table of their upper bits turns most queries away."""
 
-def window_fingerprints(votes: np.ndarray, size: int) -> np.ndarray:
-    """The SimHash of every window of ``size`` words: each bit is that of the majority of its words."""
-    return np.packbits((votes[size:] - votes[:-size]).view(np.uint8) > size // 2).view(np.uint64)
+    def __init__(self, hashes: np.ndarray) -> None:
+        self.order = np.argsort(hashes)
+        self.hashes, self.occupied = hashes[self.order], np.zeros(1 << _SLOT_BITS, bool)
+        self.occupied[hashes >> 64 - _SLOT_BITS] = True
 
-
-class HammingIndex:
-    """Finds all stored fingerprints within a radius: one of their four blocks differs in at most a quarter of it."""
-
-    def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
-        self.fingerprints, self.radius, self.tables = fingerprints, radius, []
-        values = np.arange(_BLOCK_VALUES, dtype=np.uint16)
-        flips = values[np.bitwise_count(values) <= radius // _BLOCKS]
-        for block in fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T:
-            keys = (block[:, None] ^ flips).ravel()
-            counts = np.bincount(keys, minlength=_BLOCK_VALUES)
-            entries = (np.argsort(keys) // len(flips)).astype(np.int32)
-            self.tables.append((counts > 0, offsets_of(counts).astype(np.int32), entries))
-
-    def near(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places of the queries and of the stored fingerprints in all near pairs; a pair may come repeatedly."""
-        pairs = []
-        for block, (occupied, offsets, entries) in zip(queries.view(np.uint16).reshape(-1, _BLOCKS).T, self.tables):
-            hits = np.flatnonzero(occupied.take(block))
-            keys = block[hits].astype(np.intp)
-            counts = offsets[keys + 1] - offsets[keys]
-            query, entry = np.repeat(hits, counts), entries[ranges(offsets[keys], counts)]
-            close = np.bitwise_count(queries[query] ^ self.fingerprints[entry]) <= self.radius
-            pairs.append((query[close], entry[close]))
-        return tuple(map(np.concatenate, zip(*pairs)))
+    def equal(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the queries and of the stored hashes in all equal pairs, in the order of the queries."""
+        hits = np.flatnonzero(self.occupied.take((queries >> 64 - _SLOT_BITS).view(np.int64)))
+        starts, ends = (np.searchsorted(self.hashes, queries[hits], side) for side in ("left", "right"))
+        return np.repeat(hits, ends - starts), self.order[ranges(starts, ends - starts)]
 
 
 class _Passages:
@@ -141,43 +114,103 @@ class _Passages:
         last = min(base + first + count, limit) - 1
         return self.data[self.starts[base + max(first, 0)] : self.ends[last]].tobytes()
 
+    def windows_in(self, index: HashIndex, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text, place and entry wherever a run of ``size`` words is in an index."""
+        windows = slice(0, max(len(self.starts) - size + 1, 0))
+        start, entry = index.equal(span_hashes(self.words.values, windows, slice(size, None)))
+        text = self.words.owner_of(start)
+        inside = start + size <= self.words.offsets[text + 1]
+        return text[inside], (start - self.words.offsets[text])[inside], entry[inside]
+
+
+class _Shingles:
+    """The shingles of some items, each once per item, with their weights."""
+
+    def __init__(self, items: _Passages, chosen: np.ndarray, size: int) -> None:
+        self.size, self.lengths = size, items.words.lengths
+        counts = self.lengths[chosen] - size + 1
+        starts, owners = ranges(items.words.offsets[chosen], counts), np.repeat(chosen, counts)
+        hashes, letters = span_hashes(items.words.values, starts, starts + size), offsets_of(items.ends - items.starts)
+        weights = letters[starts + size] - letters[starts] + size - 1
+        order = np.lexsort((owners, hashes))
+        once = order[run_starts(hashes[order], owners[order])]
+        self.index, self.items, self.weights = HashIndex(hashes[once]), owners[once], weights[once]
+        self.totals = np.bincount(owners, weights)
+
+    def candidates(self, texts: _Passages, least: float) -> Iterator[tuple[int, int, Iterator[tuple[float, int]]]]:
+        """Per text and item, the bounds and starts of the passages that may be similar enough, highest bound first.
+
+        A passage's similarity is at most the weight of its hits, divided by the weight of the item.
+        """
+        text, place, entry = texts.windows_in(self.index, self.size)
+        order = np.argsort(self.items[entry], kind="stable")
+        text, place, item = text[order], place[order], self.items[entry[order]]
+        running, cuts = offsets_of(self.weights[entry[order]]), np.append(run_starts(item, text), len(text))
+        enough = np.diff(running[cuts]) / self.totals[item[cuts[:-1]]] >= least
+        for start, end in zip(cuts[:-1][enough], cuts[1:][enough]):
+            hits, reach = place[start:end], self.lengths[item[start]] - self.size
+            firsts = np.arange(hits[0] - reach, hits[-1] + 1)
+            before, after = (running[start + np.searchsorted(hits, edge)] for edge in (firsts, firsts + reach + 1))
+            bounds = np.minimum((after - before) / self.totals[item[start]], 1)
+            best = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds >= least)]
+            yield int(text[start]), int(item[start]), zip(bounds[best].tolist(), firsts[best].tolist())
+
+
+class _Excerpts:
+    """The runs and short lines of the items, each once per item, indexed by as many words as the shortest has."""
+
+    def __init__(self, items: _Passages, lines: Ragged, search: Search) -> None:
+        self.items, self.size, words = items, min(search.line_words, search.run_words), items.words
+        runs = ranges(words.offsets[:-1], np.maximum(words.lengths - search.run_words + 1, 0))
+        short = (lines.lengths >= search.line_words) & (lines.lengths < search.run_words)
+        starts = np.concatenate([runs, lines.offsets[:-1][short]])
+        ends = np.concatenate([runs + search.run_words, lines.offsets[1:][short]])
+        hashes, owners = span_hashes(words.values, starts, ends), words.owner_of(starts)
+        order = np.lexsort((owners, hashes))
+        once = order[run_starts(hashes[order], owners[order])]
+        self.index = HashIndex(span_hashes(words.values, starts[once], starts[once] + self.size))
+        self.entries = np.column_stack([owners, starts - words.offsets[owners], ends - starts])[once]
+
+    def found(self, texts: _Passages) -> Iterator[tuple[int, int, int]]:
+        """Text, item and the word at which the item would start, wherever an excerpt occurs."""
+        for text, place, entry in zip(*(column.tolist() for column in texts.windows_in(self.index, self.size))):
+            item, start, count = self.entries[entry].tolist()
+            if texts.passage(text, place, count).split() == self.items.passage(item, start, count).split():
+                yield text, item, place - start
+
 
 class _Shard:
-    """A part of the benchmark, indexed by size class."""
+    """A part of the benchmark, indexed by shingles and by excerpts."""
 
     def __init__(self, texts: list[str], search: Search) -> None:
         self.search, self.items = search, _Passages(pa.array(texts, pa.large_string()))
-        self.lengths, self.classes = self.items.words.lengths, {}
-        sizes = np.array([window_size(length) for length in self.lengths])
-        for size in set(sizes[self.lengths > 0].tolist()):
-            items = np.flatnonzero((sizes == size) & (self.lengths > 0))
-            prints = [window_fingerprints(running_votes(self.items.words.row(item)), size) for item in items]
-            counts = self.lengths[items] - size + 1
-            index = HammingIndex(np.concatenate(prints), search.radius)
-            self.classes[size] = index, np.repeat(items, counts), ranges(np.zeros_like(counts), counts)
+        self.lengths = self.items.words.lengths
+        sizes = np.minimum(self.lengths, search.shingle_words)
+        self.shingles = [_Shingles(self.items, np.flatnonzero(sizes == n), n) for n in set(sizes.tolist()) - {0}]
+        lines = _Passages(pa.array([line for text in texts for line in text.split("\n")], pa.large_string()))
+        self.excerpts = _Excerpts(self.items, lines.words, search)
         # Repetitive texts propose the same passage over and over.
         self.similarity = lru_cache(maxsize=1024)(self._similarity)
 
     def best_matches(self, texts: _Passages) -> dict[tuple[int, int], tuple[float, int]]:
-        """Per text and item, the greatest similarity that is high enough, and the negated place of that passage."""
-        best = {}
-        for text, item, first in self._candidates(texts.words):
-            match = self.similarity(item, texts.passage(text, first, self.lengths[item])), -max(first, 0)
-            if match[0] >= self.search.min_similarity:
-                best[text, item] = max(match, best.get((text, item), match))
+        """Per text and item found in it, the greatest similarity, and the negated place of that passage."""
+
+        def match_at(text: int, item: int, first: int) -> tuple[float, int]:
+            return self.similarity(item, texts.passage(text, first, self.lengths[item])), -max(first, 0)
+
+        best, least = {}, self.search.min_similarity
+        for text, item, first in set(self.excerpts.found(texts)):
+            match = match_at(text, item, first)
+            best[text, item] = max(match, best.get((text, item), match))
+        for shingles in self.shingles:
+            for text, item, passages in shingles.candidates(texts, least):
+                for bound, first in passages:
+                    if (text, item) in best and (bound, -max(first, 0)) <= best[text, item]:
+                        break
+                    if (match := match_at(text, item, first))[0] >= least:
+                        best[text, item] = max(match, best.get((text, item), match))
         return best
 
-    def _candidates(self, words: Ragged) -> Iterator[tuple[int, int, int]]:
-        """Text, item and the word at which the item would start, wherever two of their windows are near."""
-        for base in range(0, len(words.values), _WINDOWS_AT_ONCE):
-            votes = running_votes(words.values[base : base + _WINDOWS_AT_ONCE + _LONGEST_WINDOW])
-            for size, (index, items, places) in self.classes.items():
-                window, entry = index.near(window_fingerprints(votes[: _WINDOWS_AT_ONCE + size], size))
-                text = words.owner_of(base + window)
-                inside = base + window + size <= words.offsets[text + 1]
-                found = text, items[entry], base + window - words.offsets[text] - places[entry]
-                yield from set(zip(*(column[inside].tolist() for column in found)))
-
     def _similarity(self, item: int, passage: bytes) -> float:
         size = min(self.search.shingle_words, self.lengths[item])
         ours, theirs = _weights(self.items.passage(item, 0, self.lengths[item]), size), _weights(passage, size)

@@ -2,22 +2,15 @@
 
 from __future__ import annotations
 
+import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from gaitway.llm import queries
-from gaitway.llm.decontamination import (
-    HammingIndex,
-    Search,
-    drop_contaminated,
-    find_items,
-    flag_contaminated,
-    running_votes,
-    window_fingerprints,
-    window_size,
-)
+from gaitway.llm.decontamination import HashIndex, Search, drop_contaminated, find_items, flag_contaminated
 from gaitway.sources.tables import empty_table, small_table
 from tests.comparison import assert_rows
 from tests.llm.corpus import assert_extras_kept, awkward_rows, documents, edited, prose, sentence, stored_texts
@@ -25,26 +18,17 @@ from tests.llm.corpus import assert_extras_kept, awkward_rows, documents, edited
 ITEMS = "item_id long, text string"
 
 
-@pytest.mark.parametrize("radius", [0, 3, 7, 9])
-def test_the_index_finds_every_fingerprint_within_its_radius(radius):
-    rng = np.random.default_rng(radius)
-    stored = rng.integers(0, 1 << 64, 50, np.uint64)
-    flips = [sum(1 << int(bit) for bit in rng.choice(64, n % 12, replace=False)) for n in range(3000)]
-    probes = np.resize(stored, 3000) ^ np.array(flips, np.uint64)
-    expected = np.nonzero(np.bitwise_count(probes[:, None] ^ stored) <= radius)
-    assert set(zip(*HammingIndex(stored, radius).near(probes))) == set(zip(*expected))
+def similarity(item: list[str], passage: list[str]) -> float:
+    ours, theirs = (Counter(map(" ".join, zip(words, words[1:], words[2:]))) for words in (item, passage))
+    shared, either = (len("".join(shingles.elements()).encode()) for shingles in (ours & theirs, ours | theirs))
+    return shared / either
 
 
-@pytest.mark.parametrize("size", [1, 14, 255])
-def test_sliding_fingerprints_equal_those_of_each_window_alone(size):
-    words = np.random.default_rng(size).integers(0, 1 << 64, 1500, np.uint64)
-    bits = np.unpackbits(words.view(np.uint8)).reshape(-1, 64)
-    expected = [np.packbits(2 * bits[at : at + size].sum(axis=0) > size).tobytes() for at in range(1501 - size)]
-    assert window_fingerprints(running_votes(words), size).tobytes() == b"".join(expected)
-
-
-def test_a_window_is_most_of_its_item():
-    assert all(0.8 * words <= window_size(words) <= words for words in range(1, 256))
+def test_the_index_finds_every_equal_hash():
+    rng = np.random.default_rng(0)
+    hashes = rng.integers(0, 1 << 64, 80, np.uint64)
+    stored, probes = rng.choice(hashes, 50), rng.choice(np.append(hashes, hashes ^ 1), 3000)
+    assert sorted(zip(*HashIndex(stored).equal(probes))) == list(zip(*np.nonzero(probes[:, None] == stored)))
 
 
 def test_the_query_finds_just_the_items_in_the_sample_corpus(spark, medium_data):
@@ -67,7 +51,36 @@ def test_items_of_any_length_are_found_anywhere_in_any_case(spark, shard_size):
     rows += [(4, " ".join(prose(59, 59)[:25])), (5, " ".join(prose(59, 59)[25:]))]
     items = small_table(spark, [(n, sentence(n, n)) for n in lengths], ITEMS)
     found = find_items(documents(spark, rows).coalesce(1), items, Search(shard_size=shard_size))
-    assert_rows(found, [*((n, n, 1.0, 9000 + n) for n in lengths), (1, 37, 1.0, 0)])
+    split = prose(59, 59)
+    pieces = [(4, 59, similarity(split, split[:25]), 0), (5, 59, similarity(split, split[25:]), 0)]
+    assert_rows(found, [*((n, n, 1.0, 9000 + n) for n in lengths), (1, 37, 1.0, 0), *pieces])
+
+
+def test_runs_and_lines_of_an_item_are_found_but_no_shorter_pieces(spark):
+    words = prose("item", 300)
+    item = "\n".join(" ".join(line) for line in (words[:8], words[8:150], words[150:293], words[293:]))
+    leaks = [words[:180], words[120:], words[:8], *(words[at : at + 13] for at in range(288))]
+    pieces = [*leaks, words[20:32], words[293:], words[1:9]]
+    rows = [(n, f"{sentence(n, 200)} {' '.join(piece)} {sentence(-n, 200)}") for n, piece in enumerate(pieces)]
+    rows += [(1000, " ".join(words[40:50])), (1001, " ".join(words[50:60]))]
+    found = find_items(documents(spark, rows).coalesce(1), small_table(spark, [(1, item)], ITEMS))
+    assert_rows(found.select("doc_id"), [(n,) for n in range(len(leaks))])
+
+
+def test_every_passage_that_is_similar_enough_is_found(spark):
+    rng, items, rows, expected = random.Random(1), {n: prose(n, 15 + n % 45) for n in range(1, 201)}, [], []
+    for n, item in items.items():
+        changed = edited(item, *rng.sample(range(len(item)), n % 7)).split()
+        del changed[rng.randrange(len(changed))]
+        words = prose(-n, n % 4 * 5) + changed + prose((n,), n % 3 * 5)
+        rows.append((n, " ".join(words)))
+        spans = [(max(end - len(item), 0), end) for end in range(1, len(words) + len(item))]
+        best, first = max((similarity(item, words[start:end]), -start) for start, end in spans)
+        if best >= 0.5:
+            expected.append((n, n, best, -first))
+    benchmark = small_table(spark, [(n, " ".join(item)) for n, item in items.items()], ITEMS)
+    assert_rows(find_items(documents(spark, rows), benchmark).where("similarity >= 0.5"), expected)
+    assert 100 < len(expected) < 200
 
 
 def test_similarity_weighs_shingles_by_their_length(spark):
