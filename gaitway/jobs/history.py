@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaitway import schemas
-from gaitway.config import STANDARD_BANDS, STANDARD_WINDOWS, WINDOW_KEY, Bands, WindowSpec
+from gaitway.config import SESSION_KEY, STANDARD_BANDS, STANDARD_WINDOWS, WINDOW_KEY, Bands, WindowSpec
 from gaitway.functions.times import DAY, NANOS_PER_SECOND, event_time, utc_date
 from gaitway.operators import signals
 from gaitway.operators.clocks import corrected_times
 from gaitway.operators.detection import detect_activity, label_windows
+from gaitway.operators.floods import take_census
 from gaitway.operators.samples import latest_windows
 from gaitway.sources.files import require_apart
 from gaitway.sources.tables import cached, read_dates, read_table, replace_partitions, replace_table
@@ -81,16 +82,23 @@ def compact(spark: SparkSession, source: str, target: str) -> DataFrame:
     """
     require_apart(spark, source, target)
     readings = read_table(spark, source, schemas.READINGS)
-    distinct = (
-        readings.groupBy(*schemas.READING_COLUMNS)
-        .agg(F.min("received_at").alias("received_at"), F.count("*").alias("copy_count"))
-        .withColumn("event_date", utc_date(event_time(F.col("time_ns"))))
-    )
+    dated, census = readings.withColumn("event_date", utc_date(event_time(F.col("time_ns")))), take_census(readings)
+    # One shuffle both brings copies together and lays out the files.
+    order, tasks = ("event_date", *SESSION_KEY, "time_ns"), max(census.tasks, spark.sparkContext.defaultParallelism)
+    ordinary = _first_arrivals(dated.where(~census.flooded).repartitionByRange(tasks, *order))
+    distinct = ordinary.union(_first_arrivals(dated.where(census.flooded)).hint("rebalance", "event_date"))
     with cached(distinct):
         expected, accounted = readings.count(), distinct.agg(F.sum("copy_count")).first()[0] or 0
         if accounted != expected:
             raise RuntimeError(f"compaction accounts for {accounted} of the {expected} readings of {source}")
-        return replace_table(distinct, target, "event_date")
+        return replace_table(distinct, target, "event_date", laid_out=True)
+
+
+def _first_arrivals(dated: DataFrame) -> DataFrame:
+    copies = dated.groupBy(*schemas.READING_COLUMNS, "event_date")
+    return copies.agg(F.min("received_at").alias("received_at"), F.count("*").alias("copy_count")).select(
+        *schemas.READING_COLUMNS, "received_at", "copy_count", "event_date"
+    )
 
 
 def repair_times(spark: SparkSession, source: str, target: str) -> DataFrame:
