@@ -17,6 +17,7 @@ from gaitway.functions.motion import AXES, has_finite_axes
 from gaitway.functions.numbers import floor_div, is_finite
 from gaitway.functions.times import MINUTE, NANOS_PER_MILLI, NANOS_PER_SECOND, event_time, exact_period_start
 from gaitway.operators.blocks import BLOCK, OFFSET, OWNED, split_into_blocks, within_block
+from gaitway.operators.floods import take_census
 from gaitway.operators.samples import acceleration_signal, measure
 from gaitway.operators.windows import merge_panes, pane_start
 
@@ -101,34 +102,43 @@ def align_gyroscope(
 ) -> DataFrame:
     """Give each accelerometer reading its session's latest finite gyroscope reading, if that is recent enough.
 
-    This is an as-of join done by sorting both sensors together and carrying the gyroscope forward. Copies of a
-    reading are counted first, matched once, and restored in chunks that spread over all tasks. Readings with a null
-    id can have no partner, and are not shuffled at all.
+    This is an as-of join done by sorting both sensors together and carrying the gyroscope forward, in one shuffle.
+    The call itself counts the readings to find floods. There, copies of a reading are counted first, matched once,
+    and restored in chunks that spread over all tasks. Readings with a null id can have no partner, and are not
+    shuffled at all.
     """
     sensor, time_ns, copies = F.col("sensor_type"), F.col("time_ns"), F.col("copies")
     own, identified = (*SESSION_KEY, "time_ns", *AXES), F.col("session_id").isNotNull() & F.col("device_id").isNotNull()
     timed = readings.where(time_ns.isNotNull()).withColumn("is_accelerometer", sensor == ACCELEROMETER)
     used = timed.where(identified & ((sensor == ACCELEROMETER) | ((sensor == GYROSCOPE) & has_finite_axes())))
-    # Grouping takes -0.0 for 0.0, so the sign of a zero is a key of its own, and the axes come back as aggregates.
-    signs = (F.when(F.col(axis) == 0, F.pow(axis, -1.0) < 0) for axis in AXES)
-    counted = used.groupBy(*SESSION_KEY, time_ns, "is_accelerometer", F.struct(*AXES, *signs)).agg(
-        F.count("*").alias("copies"), *(F.first(axis).alias(axis) for axis in AXES)
-    )
+    # Blocks are judged with the readings that they borrow, so that partners are found across the edge of a flood.
+    blocks = split_into_blocks(used, time_ns, block_seconds * NANOS_PER_SECOND, look_back=tolerance_ns)
+    census = take_census(blocks, F.col(BLOCK))
 
     so_far = within_block(SESSION_KEY, "is_accelerometer", *AXES).rowsBetween(Window.unboundedPreceding, 0)
     latest = F.last(F.when(~F.col("is_accelerometer"), F.struct(time_ns, *AXES)), ignorenulls=True).over(so_far)
     partner = F.when(time_ns - F.col("latest.time_ns") <= tolerance_ns, F.col("latest"))
-    matched = (
-        split_into_blocks(counted, time_ns, block_seconds * NANOS_PER_SECOND, look_back=tolerance_ns)
-        .withColumn("latest", latest)
-        .where(F.col(OWNED) & F.col("is_accelerometer"))
+    columns = (*own, *(partner[name].alias(f"gyro_{name}") for name in ("time_ns", *AXES)))
+
+    def matched(rows: DataFrame) -> DataFrame:
+        if census.tasks > int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+            rows = rows.repartition(census.tasks, BLOCK, *SESSION_KEY)
+        return rows.withColumn("latest", latest).where(F.col(OWNED) & F.col("is_accelerometer"))
+
+    # Grouping takes -0.0 for 0.0, so the sign of a zero is a key of its own, and the axes come back as aggregates.
+    signs = (F.when(F.col(axis) == 0, F.pow(axis, -1.0) < 0) for axis in AXES)
+    place = (*SESSION_KEY, time_ns, BLOCK, OFFSET, OWNED)
+    alike = blocks.where(census.flooded).groupBy(*place, "is_accelerometer", F.struct(*AXES, *signs))
+    flooded = (
+        matched(alike.agg(F.count("*").alias("copies"), *(F.first(axis).alias(axis) for axis in AXES)))
         .withColumn("chunk", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_CHUNK))))
         .repartition("chunk", time_ns, *SESSION_KEY)
         .withColumn("copy", F.explode(F.sequence("chunk", F.least(copies, F.col("chunk") + _COPIES_PER_CHUNK - 1))))
-        .select(*own, *(partner[name].alias(f"gyro_{name}") for name in ("time_ns", *AXES)))
+        .select(*columns)
     )
+    ordinary = matched(blocks.where(~census.flooded)).select(*columns)
     unmatched = timed.where(~identified & (sensor == ACCELEROMETER)).select(*own)
-    return matched.unionByName(unmatched, allowMissingColumns=True)
+    return ordinary.union(flooded).unionByName(unmatched, allowMissingColumns=True)
 
 
 def resample(

@@ -30,3 +30,20 @@ def test_compaction_shuffles_a_reading_once_and_a_flood_as_one_row(spark, answer
         compacted = answer("compact_readings", readings=rows).select("time_ns", "copy_count")
     assert_rows(compacted, [*((nanos(n), 1) for n in SECONDS), (nanos(9000), copies), (None, copies)])
     assert rows_shuffled(tmp_path) < 1.2 * len(SECONDS)
+
+
+@pytest.mark.parametrize("copies", [2, 20_000])
+def test_alignment_shuffles_a_reading_once_and_floods_of_both_sensors_as_counts(spark, answer, tmp_path, copies):
+    rows = [reading(n, sensor_type="gyroscope") if n % 2 else reading(n) for n in SECONDS]
+    rows += [reading(8999.5, sensor_type="gyroscope"), reading(9000)] * copies
+    expected = [(nanos(n), nanos(n - 1) if n else None) for n in SECONDS[::2]] + [(nanos(9000), nanos(8999.5))] * copies
+    with event_log(spark, tmp_path):
+        assert_rows(answer("align_gyroscope", readings=rows).select("time_ns", "gyro_time_ns"), expected)
+    assert rows_shuffled(tmp_path) < 1.2 * len(SECONDS)
+
+
+def test_partners_are_found_across_the_edges_of_a_flood(answer):
+    rows = [reading(119.5, sensor_type="gyroscope"), *[reading(120)] * 2000]
+    rows += [*[reading(599.5, sensor_type="gyroscope")] * 2000, reading(600)]
+    aligned = answer("align_gyroscope", readings=rows).select("time_ns", "gyro_time_ns")
+    assert_rows(aligned, [*[(nanos(120), nanos(119.5))] * 2000, (nanos(600), nanos(599.5))])
