@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaitway.config import SESSION_KEY, STANDARD_BANDS, STANDARD_WINDOWS, Bands, WindowSpec
-from gaitway.functions.motion import AXES, activity_confidence, activity_label, has_finite_axes, norm
-from gaitway.functions.times import plus_seconds
+from gaitway.functions.motion import AXES, activity_confidence, activity_label, has_finite_axes, magnitude, norm
+from gaitway.functions.times import event_time, period_number, plus_seconds
 from gaitway.operators.blocks import BLOCK, OWNED
 from gaitway.operators.joins import join_with_nulls
 from gaitway.operators.samples import measure, thin_out_copies, timed_acceleration, with_canonical_axes
@@ -25,6 +25,8 @@ from gaitway.operators.windows import (
 # Limits that suit the standard deviation of magnitude, which is undefined for a window of one sample.
 STDDEV_BANDS = Bands(0.5, 2.5, 7.0, unknown_label="unknown")
 
+_WINDOWS_PER_BLOCK = 12
+
 
 def label_windows(windows: DataFrame, bands: Bands = STANDARD_BANDS) -> DataFrame:
     """Put the ``activity`` and ``confidence`` that follow from ``avg_magnitude`` in front of that column."""
@@ -51,16 +53,20 @@ def detect_deduplicated(
     identity = ["time_ns", *SESSION_KEY, *AXES]
     samples = with_canonical_axes(timed_acceleration(readings)).select(*identity)
     if samples.isStreaming:
-        samples = measure(thin_out_copies(samples))
-        ahead = samples.withColumn("event_time", plus_seconds("event_time", stream_lead(spec)))
+        ahead = plus_seconds(event_time(F.col("time_ns")), stream_lead(spec))
         # A reading matters until its last window ends, so it is admitted and remembered by that later time. Delaying
         # the watermark by as much leaves it where plain detection has it, and event time can then take it over.
-        expiring = ahead.withColumn("expires_at", plus_seconds("event_time", spec.size_seconds)).withWatermark(
-            "expires_at", f"{spec.size_seconds + spec.delay_seconds} seconds"
+        expiring = (
+            thin_out_copies(samples)
+            .withColumn("expires_at", plus_seconds(ahead, spec.size_seconds))
+            .withWatermark("expires_at", f"{spec.size_seconds + spec.delay_seconds} seconds")
         )
+        # Dropping duplicates scatters a window's readings, and every task would send its own totals for that window.
+        # Gathered again, each reading travels once instead of once per window.
         distinct = (
             expiring.dropDuplicates([*identity, "expires_at"])
-            .drop("expires_at")
+            .select(*spec.keys, ahead.alias("event_time"), magnitude().alias("magnitude"))
+            .repartition(period_number("event_time", _WINDOWS_PER_BLOCK * spec.size_seconds), *spec.keys)
             .withMetadata("event_time", expiring.schema["expires_at"].metadata)
         )
     else:

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import nanos, reading
+from tests.builders import at, nanos, reading
 from tests.comparison import assert_rows
 from tests.test_hot_keys import event_log
 
@@ -47,3 +47,11 @@ def test_partners_are_found_across_the_edges_of_a_flood(answer):
     rows += [*[reading(599.5, sensor_type="gyroscope")] * 2000, reading(600)]
     aligned = answer("align_gyroscope", readings=rows).select("time_ns", "gyro_time_ns")
     assert_rows(aligned, [*[(nanos(120), nanos(119.5))] * 2000, (nanos(600), nanos(599.5))])
+
+
+def test_deduplicated_detection_does_not_send_a_reading_once_per_window(spark, answer, tmp_path):
+    with event_log(spark, tmp_path):
+        windows = answer("stream_detect_deduplicated", readings=[*map(reading, SECONDS)])
+    expected = [(at(end), min(end, 10)) for end in range(2, SECONDS[-1] - 9, 2)]
+    assert_rows(windows.select("event_timestamp", "reading_count"), expected)
+    assert rows_shuffled(tmp_path) < 3 * len(SECONDS)
