@@ -7,7 +7,10 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import at, nanos, reading
+from gaitway import schemas
+from gaitway.sources.deliveries import DailyDeliveries
+from gaitway.sources.tables import read_table
+from tests.builders import Inbox, at, nanos, reading
 from tests.comparison import assert_rows
 from tests.test_hot_keys import event_log
 
@@ -55,3 +58,11 @@ def test_deduplicated_detection_does_not_send_a_reading_once_per_window(spark, a
     expected = [(at(end), min(end, 10)) for end in range(2, SECONDS[-1] - 9, 2)]
     assert_rows(windows.select("event_timestamp", "reading_count"), expected)
     assert rows_shuffled(tmp_path) < 3 * len(SECONDS)
+
+
+def test_a_table_is_split_into_days_without_being_sorted(spark, tmp_path):
+    source = Inbox(tmp_path, "readings").add([reading(n, received_at=at(n % 3 * 86_400)) for n in SECONDS]).path
+    with event_log(spark, tmp_path):
+        deliveries = DailyDeliveries(read_table(spark, source, schemas.READINGS), "received_at")
+    assert [read_table(spark, deliveries.inbox, schemas.READINGS).count() for _ in deliveries] == [1000, 2000, 3000]
+    assert max(task["Peak Execution Memory"] for task in task_metrics(tmp_path)) == 0
