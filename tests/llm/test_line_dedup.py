@@ -100,6 +100,32 @@ def test_a_crowd_that_pivots_do_not_connect_is_not_expanded_to_pairs(spark, monk
     assert len(checked) > 2 and sum(checked) < 15 * len(rows)
 
 
+def pairs_joined_last(spark, monkeypatch, texts: dict[int, str]) -> list[frozenset]:
+    """The rows that the join of strays with their buckets makes, once the result is known to be right."""
+    joined, pairs_of = [], line_dedup._pairs
+
+    def recording(rows, other):
+        joined[:] = map(frozenset, rows.select("id", other).collect())
+        return pairs_of(rows, other)
+
+    monkeypatch.setattr(line_dedup, "_pairs", recording)
+    result = dedup_lines(documents(spark, texts.items()))
+    assert_rows(result.select("doc_id", "text", "n_lines", "n_removed"), expected_rows(texts))
+    return joined
+
+
+def test_lines_that_share_a_passage_are_paired_once(spark, monkeypatch):
+    texts = {n: " ".join(prose("passage", 60) + prose(n, 14 + n % 4)) for n in range(60)}
+    joined = pairs_joined_last(spark, monkeypatch, texts)
+    assert 0 < len(joined) == len(set(joined))
+
+
+def test_lines_that_use_the_same_words_unequally_often_are_not_paired(spark, monkeypatch):
+    words = ["ant", "bee", "cow", "dog", "eel", "fox"]
+    lines = ("".join(f"{word} " * (50 if word in often else 4) for word in words) for often in combinations(words, 2))
+    assert pairs_joined_last(spark, monkeypatch, dict(enumerate(lines))) == []
+
+
 def all_share_a_key_with_the_first(*lines: str) -> bool:
     hashes = word_hashes(normalise(pa.array(lines)))
     keys = line_keys(hashes, Likeness().share, commonness_of(hashes.values))
