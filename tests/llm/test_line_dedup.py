@@ -8,13 +8,14 @@ from collections import Counter
 from functools import partial
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from gaitway.llm import line_dedup, queries
 from gaitway.llm.arrays import word_hashes
 from gaitway.llm.line_dedup import Likeness, dedup_lines
-from gaitway.llm.lines import commonness_of, line_keys, normalise
+from gaitway.llm.lines import GRADE_REACH, commonness_of, length_grades, line_keys, normalise
 from gaitway.session import settings
 from tests.comparison import assert_rows
 from tests.llm import brute_force
@@ -126,6 +127,13 @@ def test_lines_that_use_the_same_words_unequally_often_are_not_paired(spark, mon
     assert pairs_joined_last(spark, monkeypatch, dict(enumerate(lines))) == []
 
 
+@pytest.mark.parametrize("percent", [30, 50, 80, 95, 100])
+def test_the_lengths_of_similar_lines_are_within_reach(percent):
+    longer, share = np.arange(1, 100_000), Likeness(percent / 100).share
+    shortest = longer - longer * (100 - percent) // 100
+    assert (length_grades(longer, share) - length_grades(shortest, share) <= GRADE_REACH).all()
+
+
 def all_share_a_key_with_the_first(*lines: str) -> bool:
     hashes = word_hashes(normalise(pa.array(lines)))
     keys = line_keys(hashes, Likeness().share, commonness_of(hashes.values))
