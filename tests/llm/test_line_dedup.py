@@ -15,7 +15,7 @@ import pytest
 from gaitway.llm import line_dedup, queries
 from gaitway.llm.arrays import word_hashes
 from gaitway.llm.line_dedup import Likeness, dedup_lines
-from gaitway.llm.lines import GRADE_REACH, commonness_of, length_grades, line_keys, normalise
+from gaitway.llm.lines import GRADE_REACH, commonness_of, hashed_words, length_grades, line_keys, normalise
 from gaitway.session import settings
 from tests.comparison import assert_rows
 from tests.llm import brute_force
@@ -127,6 +127,40 @@ def test_lines_that_use_the_same_words_unequally_often_are_not_paired(spark, mon
     assert pairs_joined_last(spark, monkeypatch, dict(enumerate(lines))) == []
 
 
+def test_lines_that_only_share_a_phrase_never_reach_the_join_of_strays(spark, monkeypatch):
+    reached, open_pairs = [], line_dedup._open_pairs
+
+    def counting(mixed, *others):
+        reached.append(mixed.select("id").distinct().count())
+        return open_pairs(mixed, *others)
+
+    monkeypatch.setattr(line_dedup, "_open_pairs", counting)
+    lines = [prose(("phrase", n % 8), 12) + prose(n, 12) for n in range(800)]
+    texts = dict(enumerate([*map(" ".join, lines), *(edited(words, 13, 16, 19, 22) for words in lines[:16])]))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "250", "spark.sql.shuffle.partitions": "1"}):
+        result = dedup_lines(documents(spark, texts.items()))
+    assert_rows(result.select("doc_id", "text", "n_lines", "n_removed"), expected_rows(texts))
+    # Only the similar lines are left, and the first and last bucket of the task, which might go on in another.
+    assert max(reached) <= 2 * 16 + 2 * 100
+
+
+@pytest.mark.parametrize("searched", [80, 4096])
+def test_a_partner_is_found_anywhere_in_a_large_bucket(spark, monkeypatch, searched):
+    monkeypatch.setattr(line_dedup, "_pivots", partial(line_dedup._pivots, searched=searched))
+    lines = [prose(("phrase", n % 4), 16) + prose(n, 9 + n % 3) for n in range(300)]
+    texts = {n: f"{' '.join(words)}\n{edited(words, *range(len(words) - 1, 15, -3))}" for n, words in enumerate(lines)}
+    result = dedup_lines(documents(spark, texts.items()))
+    assert_rows(result.select("doc_id", "text"), list(enumerate(map(" ".join, lines))))
+
+
+def test_words_of_any_length_have_equal_hashes_exactly_when_they_are_equal():
+    words = ["a" * before + odd + "a" * after for before in range(20) for odd in "abé" for after in range(20)]
+    words += ["".join(letter * 8 for letter in order) for order in ("abc", "acb", "bac", "cba")]
+    hashes = hashed_words(normalise(pa.array([*words, "", " ".join(words)])))
+    assert hashes.lengths.tolist() == [1] * len(words) + [0, len(words)]
+    assert len(set(words)) == len(set(hashes.values)) == len(set(zip(words * 2, hashes.values)))
+
+
 @pytest.mark.parametrize("percent", [30, 50, 80, 95, 100])
 def test_the_lengths_of_similar_lines_are_within_reach(percent):
     longer, share = np.arange(1, 100_000), Likeness(percent / 100).share
